@@ -18,8 +18,8 @@ def lookup(
     table that was just grouped or joined on the same key. ``coalesce`` makes the planner forget
     that partitioning, and costs nothing when the table is broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.join(table.coalesce(partitions), key if isinstance(key, str) else list(key), how)
+    unaligned = table.coalesce(_shuffle_partitions(rows))
+    return rows.join(unaligned, key if isinstance(key, str) else list(key), how)
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -33,3 +33,15 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *aggregates: Column
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition by ``key`` ahead of a step that multiplies rows.
+
+    Adaptive execution judges partitions by their input and would merge these into a few tasks.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *key)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

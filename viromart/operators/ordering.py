@@ -123,6 +123,19 @@ def with_running(
     return OrderedGroups.of(rows, group, order).with_running(**columns).rows
 
 
+def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's median of its non-null values, as a double.
+
+    Spark's own ``median`` keeps all distinct values of a group in the memory of one task.
+    """
+    counts = rows.where(F.isnotnull(value)).groupBy(*group, value).agg(F.count("*").alias("_equal"))
+    ascending = OrderedGroups.of(counts, group, [value])
+    sizes = ascending.rows.groupBy(*group).agg(F.sum("_equal").alias("_size"))
+    placed = lookup(ascending.with_running(_lower=sum_before("_equal")).rows, sizes, group)
+    middle = placed.where("2 * _lower <= _size AND 2 * (_lower + _equal) >= _size")
+    return middle.groupBy(*group).agg(F.avg(value).cast("double").alias(name))
+
+
 def _within_top(rows: DataFrame, group: Sequence[str], value: str, top: int, name: str) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(F.desc(value)))
     return rows.withColumn(name, rank).where(F.col(name) <= top)

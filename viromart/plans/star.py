@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viromart.functions.abundance import MIN_COVERAGE, is_detection, ratio
+from viromart.functions.abundance import MIN_COVERAGE, is_case, is_control, is_detection, ratio
 from viromart.operators.joins import with_group_totals
 from viromart.sources.warehouse import Warehouse
 
@@ -27,6 +27,25 @@ def with_contig(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return rows.join(warehouse.taxonomy.select("votu_id", "contig_id"), "votu_id")
 
 
+def cohort_sizes(warehouse: Warehouse) -> tuple[int, int]:
+    """The numbers of case and control samples, with or without facts."""
+    return tuple(warehouse.samples.agg(F.count_if(is_case()), F.count_if(is_control())).first())
+
+
+def mixed_strata(samples: DataFrame, *columns: str, least: int = 1) -> DataFrame:
+    """The samples whose ``stratum`` of equal ``columns`` has at ``least`` that many of each cohort.
+
+    Adds ``stratum_cases`` and ``stratum_controls``. Null counts as a value like any other.
+    """
+    sized = with_group_totals(
+        samples.withColumn("stratum", F.to_json(F.array(*columns))),
+        ["stratum"],
+        F.count_if(is_case()).alias("stratum_cases"),
+        F.count_if(is_control()).alias("stratum_controls"),
+    )
+    return sized.where(F.least("stratum_cases", "stratum_controls") >= least)
+
+
 def hellinger_profiles(warehouse: Warehouse) -> DataFrame:
     """Each detection's ``weight``: the square root of its share of its sample's detected RPKM.
 
