@@ -11,11 +11,14 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from viromart.schema import TABLES
+from viromart.portable_sql import portable_sql
+from viromart.schema import COHORTS, TABLES
 from viromart.sources.formats import COVERAGE, FILE_KINDS
 
 Rows = list[dict[str, Any]]
@@ -86,6 +89,42 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, name: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements."""
+    return duckdb_over(folder).sql(portable_sql(name)).to_arrow_table().to_pandas()
+
+
+def detected(folder: str) -> pd.DataFrame:
+    """All detections, with their sample, contig and family."""
+    rows = query(folder, "detections").astype({"rpkm": float})
+    family = rows["predicted_taxonomy"].str.split(";").str[6].fillna("")
+    return rows.assign(family=family.replace("", "Unclassified"))
+
+
+def profiles(folder: str, column: str) -> pd.DataFrame:
+    """The dense matrix of Hellinger profiles: one row per sample name, one column per value."""
+    totals = detected(folder).pivot_table("rpkm", "sample_name", column, "sum", fill_value=0)
+    return totals.div(totals.sum(axis=1), axis=0) ** 0.5
+
+
+def study_tables(counts: np.ndarray, is_case: Iterable[bool], studies: Iterable) -> dict[str, Rows]:
+    """Tables in which a sample by vOTU matrix is both read count and well-covered RPKM."""
+    samples = [
+        dict(sample_id=i, sample_name=f"s{i:03}", cohort_type=COHORTS[not case], study_accession=study)
+        for i, (case, study) in enumerate(zip(is_case, studies))
+    ]
+    votus = [
+        dict(votu_id=j, contig_id=f"c{j:03}", predicted_taxonomy=f"Viruses;r;k;p;c;o;family{j}")
+        for j in range(counts.shape[1])
+    ]
+    facts = [
+        dict(sample_id=i, votu_id=j, covered_fraction=1, raw_read_count=count, rpkm=count)
+        for (i, j), count in np.ndenumerate(counts)
+        if count
+    ]
+    return dict(dim_samples=samples, dim_viral_taxonomy=votus, fact_votu_metrics=facts)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     chosen = rows.select(*columns) if columns else rows

@@ -26,6 +26,17 @@ def taxon_or_unclassified(rank: str) -> Column:
     return F.coalesce(taxon(rank), F.lit(UNCLASSIFIED))
 
 
+def taxa() -> Column:
+    """A lineage's ``taxon_rank`` and ``taxon`` at every rank, 'Unclassified' where it names none."""
+    names = F.slice(F.split(F.nvl("predicted_taxonomy", F.lit("")), ";"), 2, len(RANKS))
+
+    def labelled(rank: Column, name: Column) -> Column:
+        named = F.when(name != "", name).otherwise(UNCLASSIFIED)
+        return F.struct(rank.alias("taxon_rank"), named.alias("taxon"))
+
+    return F.zip_with(F.lit(list(RANKS)), names, labelled)
+
+
 def cluster_members() -> Column:
     """The distinct sequences of a vOTU: its own contig and the entries of its member list."""
     entries = F.transform(F.split(F.nvl("cluster_members", F.lit("")), ","), lambda e: F.trim(e))

@@ -41,46 +41,61 @@ def _one_of(value: str, choices: Iterable[str]) -> str:
     return f"{value} IN ({listed})"
 
 
+def is_missing(cell: str) -> str:
+    return f"({cell} IS NULL OR {_one_of(cell, MISSING_TOKENS)})"
+
+
 def present(cell: str) -> str:
     """The cell as written, or null where it is missing."""
-    return f"IF({_one_of(cell, MISSING_TOKENS)}, NULL, {cell})"
+    return f"IF({is_missing(cell)}, NULL, {cell})"
 
 
-def blank_to_null(text: str) -> str:
-    """Null for text of only white space. Other text is kept unstripped."""
-    return rf"IF({text} RLIKE r'(?U)\S', {text}, NULL)"
+def is_blank(cell: str) -> str:
+    """Whether the cell holds only white space."""
+    return rf"{cell} NOT RLIKE r'(?U)\S'"
 
 
-def yes_flag(text: str) -> str:
-    """Whether the text says yes, in any case and with any white space around it."""
-    return rf"coalesce({text} RLIKE r'(?U)\A\s*[yY][eE][sS]\s*\z', false)"
+def yes_flag(cell: str) -> str:
+    """Whether the cell says yes, in any case and with any white space around it."""
+    return rf"coalesce({cell} RLIKE r'(?U)\A\s*[yY][eE][sS]\s*\z', false)"
 
 
-def number_text(cell: str) -> str:
-    """The cell where it is a plain number, else null. Spark alone would take ``inf`` or ``17d``."""
-    return f"IF({cell} RLIKE r'{NUMBER_PATTERN}', {cell}, NULL)"
+def is_number(cell: str) -> str:
+    """Whether the cell is a plain number. Spark's casts alone would take ``inf`` or ``17d`` too."""
+    return f"{cell} RLIKE r'{NUMBER_PATTERN}'"
 
 
-def to_number(number: str, sql_type: str) -> str:
-    """Number text as ``sql_type``, or null where it does not fit.
+def to_number(cell: str, sql_type: str) -> str:
+    """The cell as ``sql_type``, or null where it is no number or does not fit.
 
-    Integers are cut toward zero. Decimals are rounded half away from zero, from the digits as
-    written and not from the nearest double.
+    Integers are cut toward zero and decimals rounded half away from zero. Both start from the
+    digits as written, not from the nearest double.
     """
-    as_double = f"CAST({number} AS double)"
+    nearest = f"try_cast({cell} AS double)"
+    # The decimal parser refuses 0e99, and would spend minutes on 1e-999999999.
+    vanishes = f"(contains({cell}, 'e') OR contains({cell}, 'E')) AND abs({nearest}) < 1e-30"
     if sql_type == "double":
-        return f"IF(abs({as_double}) < double('Infinity'), {as_double}, NULL)"
-    # Exponents such as 0e99 or 1e-999999999 mean zero, but the decimal parser refuses the first
-    # and would spend minutes on the second.
-    exact = f"IF(abs({as_double}) < 1e-30, '0', {number})"
-    if sql_type == "int":
-        return f"try_cast(CAST(try_cast({exact} AS decimal(38,27)) AS bigint) AS int)"
-    return f"try_cast({exact} AS {sql_type})"
+        value = f"IF(abs({nearest}) < double('Infinity'), {nearest}, NULL)"
+    elif sql_type == "int":
+        # A double holds 15 digits exactly enough, and is much cheaper to parse.
+        exact = f"try_cast(bigint(try_cast({cell} AS decimal(38,27))) AS int)"
+        value = f"IF(octet_length({cell}) <= 15 OR {vanishes}, try_cast({nearest} AS int), {exact})"
+    else:
+        value = f"try_cast(IF({vanishes}, '0', {cell}) AS {sql_type})"
+    return f"IF({is_number(cell)}, {value}, NULL)"
+
+
+def to_text(cell: str, field: Field) -> str:
+    """The cell cut to the field's limit, or null where it is missing."""
+    limit = field.max_length
+    cut = f"IF(octet_length({cell}) > {limit}, left({cell}, {limit}), {cell})" if limit else cell
+    return f"IF({is_missing(cell)}, NULL, {cut})"
 
 
 def too_long(text: str, field: Field) -> str | None:
-    """Whether the text exceeds the field's limit. Trailing spaces do not count."""
-    return f"length(rtrim({text})) > {field.max_length}" if field.max_length else None
+    """Whether the text has more characters than the field's limit, apart from trailing spaces."""
+    limit = field.max_length
+    return f"octet_length({text}) > {limit} AND length(rtrim({text})) > {limit}" if limit else None
 
 
 def out_of_range(value: str, field: Field) -> str | None:

@@ -7,6 +7,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
+from viromart.session import parallelism
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -18,7 +20,7 @@ def lookup(
     table that was just grouped or joined on the same key. ``coalesce`` makes the planner forget
     that partitioning, and costs nothing when the table is broadcast.
     """
-    unaligned = table.coalesce(_shuffle_partitions(rows))
+    unaligned = table.coalesce(parallelism(rows.sparkSession))
     return rows.join(unaligned, key if isinstance(key, str) else list(key), how)
 
 
@@ -36,12 +38,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Partition by ``key`` ahead of a step that multiplies rows.
+    """Partition by ``key`` ahead of a step that does far more work than its input suggests.
 
     Adaptive execution judges partitions by their input and would merge these into a few tasks.
     """
-    return rows.repartition(_shuffle_partitions(rows), *key)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parallelism(rows.sparkSession), *key)

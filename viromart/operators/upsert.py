@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viromart.operators.ordering import number_rows
 from viromart.schema import Table
 
 
@@ -50,12 +49,15 @@ def overwrite_columns(
     )
 
 
-def with_new_ids(
-    rows: DataFrame, stored: DataFrame, id_column: str, order: Sequence[str]
-) -> DataFrame:
-    """Give ``rows`` consecutive ids in ``order``, continuing from the highest stored one."""
-    highest = stored.agg(F.max(id_column)).first()[0]
-    return number_rows(rows, order, id_column, start=(highest or 0) + 1)
+def highest_id(stored: DataFrame, id_column: str) -> Column:
+    """A subquery for the highest stored id, or 0, from which new ids continue."""
+    return stored.agg(F.zeroifnull(F.max(id_column))).scalar()
+
+
+def upsert(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """Apply one change per key: overwrite the updatable columns of a stored row, or insert it."""
+    inserted = with_defaults(changes.join(stored, list(table.key), "left_anti"), table)
+    return overwrite_columns(stored, changes, table.key, table.updatable).unionByName(inserted)
 
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:

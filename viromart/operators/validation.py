@@ -16,12 +16,11 @@ from viromart.operators.joins import lookup
 from viromart.sources.formats import ANNOTATION, COVERAGE, LINE_KEY, MANIFEST, SUMMARY, Cell, FileKind
 
 CELL_PROBLEMS = ("missing", "not_a_number", "overflow", "too_long", "out_of_range", "not_allowed")
-PROBLEM_COLUMNS = ("table_name", *LINE_KEY, "column_name", "cell_text", "problem")
 
 
 def named_keys(lines: DataFrame, kind: FileKind) -> DataFrame:
     """The distinct keys that each run's file of this kind names. Missing keys name nothing."""
-    named = lines.where(f"{cells.present(kind.key)} IS NOT NULL")
+    named = lines.where(f"NOT {cells.is_missing(kind.key)}")
     return named.select("run_id", kind.key).distinct()
 
 
@@ -41,93 +40,78 @@ def accepted_lines(lines: Mapping[FileKind, DataFrame], kind: FileKind) -> DataF
             lines[kind], listed_samples(lines[MANIFEST]), ["run_id", "file_sample"], "left_semi"
         )
     elif kind is ANNOTATION:
-        wanted = lines[kind].where(f"{cells.present(kind.key)} IS NOT NULL")
+        wanted = lines[kind].where(f"NOT {cells.is_missing(kind.key)}")
     else:
         return lines[kind]
     return lookup(wanted, named_keys(lines[SUMMARY], SUMMARY), ["run_id", "contig_id"], "left_semi")
 
 
-class _CellReading:
-    """The SQL that reads one cell, in steps that each build on the columns of the one before."""
-
-    def __init__(self, cell: Cell, problems: Collection[str]):
-        self.cell = cell
-        self.text, self.number, self.value, self.problem = (
-            f"_{step}_{cell.name}" for step in ("text", "number", "value", "problem")
-        )
-        self.stand_in = f"_text_{cell.fallback}" if cell.fallback else cell.default or "NULL"
-        field = cell.field
-        conditions = {
-            "missing": cell.required and f"{self.text} IS NULL",
-            "not_a_number": field.is_numeric and f"{self.number} IS NULL AND {self.text} IS NOT NULL",
-            "overflow": field.is_numeric and f"{self.value} IS NULL AND {self.number} IS NOT NULL",
-            "too_long": cells.too_long(self.text, field),
-            "out_of_range": cells.out_of_range(self.value, field),
-            "not_allowed": cells.not_allowed(f"coalesce({self.text}, {self.stand_in})", field),
-        }
-        self.conditions = {name: conditions[name] for name in problems if conditions[name]}
-
-    def clean(self) -> list[str]:
-        text = cells.present(self.cell.name)
-        if self.cell.blank_is_missing:
-            text = cells.blank_to_null(text)
-        return [f"{text} AS {self.text}", f"{cells.number_text(self.cell.name)} AS {self.number}"]
-
-    def convert(self) -> str:
-        field = self.cell.field
-        if field.is_numeric:
-            value = cells.to_number(self.number, field.type)
-        elif field.type == "boolean":
-            value = cells.yes_flag(self.text)
-        elif field.max_length:
-            value = f"substr({self.text}, 1, {field.max_length})"
-        else:
-            value = self.text
-        return f"{value} AS {self.value}"
-
-    def check(self) -> str:
-        branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in self.conditions.items())
-        return f"CASE {branches} END AS {self.problem}"
-
-    def result(self) -> str:
-        return f"coalesce({self.value}, CAST({self.stand_in} AS {self.cell.field.type})) AS {self.cell.name}"
-
-    def finding(self) -> str:
-        name = self.cell.name
-        shown = f"coalesce({self.text}, {self.stand_in})" if self.cell.fallback else name
-        return f"struct('{name}' AS column_name, {shown} AS cell_text, {self.problem} AS problem)"
-
-
 def convert_lines(
     lines: DataFrame, kind: FileKind, problems: Collection[str] = CELL_PROBLEMS
 ) -> DataFrame:
     """Convert every cell to its stored type, fill in defaults, and look for ``problems``.
 
-    The added column ``findings`` is null on a good line; see :func:`line_problems`.
+    The added column ``findings`` lists the faulty cells of a bad line, and is null on a good one.
     """
-    readings = [_CellReading(cell, problems) for cell in kind.cells]
-    checked = [reading for reading in readings if reading.conditions]
-    first_problem = f"coalesce({', '.join(reading.problem for reading in checked)})"
-    findings = f"array({', '.join(reading.finding() for reading in checked)})"
-    return (
-        lines.selectExpr("*", *(sql for reading in readings for sql in reading.clean()))
-        .selectExpr("*", *(reading.convert() for reading in readings))
-        .selectExpr("*", *(reading.check() for reading in checked))
-        .selectExpr(
-            *(column for column in lines.columns if column not in kind.columns),
-            *(reading.result() for reading in readings),
-            f"IF({first_problem} IS NULL, NULL, {findings}) AS findings",
-        )
+    checks = {cell: check for cell in kind.cells if (check := _problem(cell, problems))}
+    findings = ", ".join(_finding(cell, check) for cell, check in checks.items())
+    is_good = f"coalesce({', '.join(checks.values())}) IS NULL"
+    parsed = lines.selectExpr("*", *(f"{_parse(cell)} AS {_value(cell.name)}" for cell in kind.cells))
+    return parsed.selectExpr(
+        *(column for column in lines.columns if column not in kind.columns),
+        *(f"{_filled(cell)} AS {cell.name}" for cell in kind.cells),
+        f"IF({is_good}, NULL, filter(array({findings}), f -> f.problem IS NOT NULL)) AS findings",
     )
 
 
 def good_lines(converted: DataFrame) -> DataFrame:
-    return converted.where(F.col("findings").isNull()).drop("findings")
+    return converted.where(F.isnull("findings")).drop("findings")
 
 
 def line_problems(converted: DataFrame, kind: FileKind) -> DataFrame:
-    """One row of ``PROBLEM_COLUMNS`` for each faulty cell of converted lines."""
-    findings = converted.select(
-        F.lit(kind.table).alias("table_name"), *LINE_KEY, F.inline_outer("findings")
-    )
-    return findings.where(F.col("problem").isNotNull())
+    """Each faulty cell: its table and line, ``column_name``, ``cell_text`` and ``problem``."""
+    # A plain inline would be turned into a filter that converts every line a second time.
+    findings = converted.selectExpr(f"'{kind.table}' AS table_name", *LINE_KEY, "inline_outer(findings)")
+    return findings.where("problem IS NOT NULL")
+
+
+def _value(name: str) -> str:
+    """The column that holds a cell once parsed: null if it is missing or cannot be stored."""
+    return f"_value_{name}"
+
+
+def _parse(cell: Cell) -> str:
+    if cell.field.is_numeric:
+        return cells.to_number(cell.name, cell.field.type)
+    if cell.field.type == "boolean":
+        return cells.yes_flag(cell.name)
+    text = cells.to_text(cell.name, cell.field)
+    return f"IF({cells.is_blank(cell.name)}, NULL, {text})" if cell.blank_is_missing else text
+
+
+def _filled(cell: Cell) -> str:
+    stand_in = _value(cell.fallback) if cell.fallback else cell.default
+    if stand_in is None:
+        return _value(cell.name)
+    return f"coalesce({_value(cell.name)}, CAST({stand_in} AS {cell.field.type}))"
+
+
+def _problem(cell: Cell, problems: Collection[str]) -> str | None:
+    """SQL that names the first of ``problems`` that the cell has, if it can have any."""
+    written, value, field = cell.name, _value(cell.name), cell.field
+    missing, number = cells.is_missing(written), cells.is_number(written)
+    conditions = {
+        "missing": cell.required and missing,
+        "not_a_number": field.is_numeric and f"{value} IS NULL AND NOT ({missing} OR {number})",
+        "overflow": field.is_numeric and f"{value} IS NULL AND {number}",
+        "too_long": field.max_length and f"{cells.too_long(written, field)} AND {value} IS NOT NULL",
+        "out_of_range": cells.out_of_range(value, field),
+        "not_allowed": cells.not_allowed(_filled(cell), field),
+    }
+    branches = [f"WHEN {conditions[name]} THEN '{name}'" for name in problems if conditions[name]]
+    return f"CASE {' '.join(branches)} END" if branches else None
+
+
+def _finding(cell: Cell, problem: str) -> str:
+    shown = f"coalesce({cells.present(cell.name)}, {cell.fallback})" if cell.fallback else cell.name
+    return f"struct('{cell.name}' AS column_name, {shown} AS cell_text, {problem} AS problem)"

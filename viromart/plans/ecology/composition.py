@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viromart.functions.abundance import ratio
-from viromart.functions.annotations import RANKS, taxon_or_unclassified
+from viromart.functions.annotations import taxa, taxon_or_unclassified
 from viromart.operators.joins import lookup
-from viromart.plans.star import detections, with_cohort, with_contig
-from viromart.session import new_folder
+from viromart.plans.star import carriers_per_label, cohort_abundances, detections, with_contig
+from viromart.session import checkpoint, new_folder
 from viromart.sources.snapshots import publish_tables
 from viromart.sources.warehouse import open_warehouse
 
@@ -20,31 +20,20 @@ SKETCH_PRECISION = 14
 def taxon_abundance_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Each cohort's vOTUs, carriers and share of RPKM per taxon, at every rank from realm to family."""
     warehouse = open_warehouse(spark, location)
-    lineage = ["cohort_type", "predicted_taxonomy"]
     taxon = ["cohort_type", "taxon_rank", "taxon"]
-    detected = with_cohort(detections(warehouse), warehouse)
-
-    # A vOTU has one lineage, so vOTUs and RPKM add up from whole lineages to every rank.
-    per_lineage = (
-        detected.groupBy("cohort_type", "votu_id")
-        .agg(F.sum("rpkm").alias("rpkm"))
+    # A vOTU has one lineage, so vOTUs and RPKM add up from whole lineages. Samples do not.
+    per_lineage = checkpoint(
+        cohort_abundances(warehouse)
         .join(warehouse.taxonomy, "votu_id")
-        .groupBy(*lineage)
+        .groupBy("cohort_type", "predicted_taxonomy")
         .agg(F.count("*").alias("votus"), F.sum("rpkm").alias("rpkm"))
     )
     abundance = (
-        per_lineage.select("*", _every_rank())
+        per_lineage.select("*", F.inline(taxa()))
         .groupBy(*taxon)
         .agg(F.sum("votus").alias("votu_count"), F.sum("rpkm").alias("total_rpkm"))
     )
-    carriers = (
-        detected.join(warehouse.taxonomy, "votu_id")
-        .select(*lineage, "sample_id")
-        .distinct()
-        .select("cohort_type", "sample_id", _every_rank())
-        .groupBy(*taxon)
-        .agg(F.count_distinct("sample_id").alias("sample_count"))
-    )
+    carriers = carriers_per_label(warehouse, warehouse.taxonomy.select("votu_id", F.inline(taxa())))
     cohorts = per_lineage.groupBy("cohort_type").agg(F.sum("rpkm").alias("cohort_rpkm"))
     return lookup(abundance.join(carriers, taxon), cohorts, "cohort_type").select(
         *taxon,
@@ -116,12 +105,3 @@ def merge_richness(sketches: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("samples")).alias("approx_samples"),
         )
     )
-
-
-def _every_rank() -> Column:
-    """A generator of ``taxon_rank`` and ``taxon`` for each rank of the row's lineage."""
-    ranks = (
-        F.struct(F.lit(rank).alias("taxon_rank"), taxon_or_unclassified(rank).alias("taxon"))
-        for rank in RANKS
-    )
-    return F.inline(F.array(*ranks))

@@ -93,6 +93,36 @@ def votu_accumulation_curve(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def study_richness_estimate(spark: SparkSession, location: str) -> DataFrame:
+    """How many vOTUs each study's cohorts would show with unlimited samples, by bias-corrected Chao2.
+
+    Many vOTUs seen in just one sample (``uniques``) and few seen in two (``duplicates``) mean that
+    much is still unseen. Samples without a study are treated as one more study.
+    """
+    warehouse = open_warehouse(spark, location)
+    samples = warehouse.samples.withColumn("arm", F.struct("study_accession", "cohort_type"))
+    incidence = (
+        detections(warehouse)
+        .join(samples, "sample_id")
+        .groupBy("arm", "votu_id")
+        .count()
+        .groupBy("arm")
+        .agg(
+            F.count("*").alias("observed_votus"),
+            F.count_if(F.col("count") == 1).alias("uniques"),
+            F.count_if(F.col("count") == 2).alias("duplicates"),
+        )
+    )
+    sizes = samples.groupBy("arm").agg(F.count("*").alias("sample_count"))
+    unseen = F.expr("(1 - 1 / sample_count) * uniques * (uniques - 1) / (2 * (duplicates + 1))")
+    return (
+        sizes.join(incidence, "arm", "left")
+        .fillna(0)
+        .select("arm.*", "sample_count", "observed_votus", "uniques", "duplicates")
+        .withColumn("estimated_votus", F.col("observed_votus") + unseen)
+    )
+
+
 def sample_ordination(spark: SparkSession, location: str) -> DataFrame:
     """Each sample's place on the first two principal components of the Hellinger profiles."""
     warehouse = open_warehouse(spark, location)

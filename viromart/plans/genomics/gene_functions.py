@@ -10,7 +10,13 @@ from viromart.functions.annotations import has_known_function
 from viromart.functions.distributions import hypergeometric_tail
 from viromart.operators.false_discovery import with_q_values
 from viromart.operators.joins import lookup
-from viromart.plans.star import detections, with_cohort, with_contig
+from viromart.plans.star import (
+    carriers_per_label,
+    cohort_abundances,
+    detections,
+    with_cohort,
+    with_contig,
+)
 from viromart.session import checkpoint, materialize
 from viromart.sources.warehouse import open_warehouse
 
@@ -22,7 +28,6 @@ def function_abundance_by_cohort(spark: SparkSession, location: str) -> DataFram
     """
     warehouse = open_warehouse(spark, location)
     profile = ["cohort_type", "genomad_annotation"]
-    detected = with_cohort(detections(warehouse), warehouse)
     copies = materialize(
         warehouse.genes.where(has_known_function())
         .groupBy("contig_id", "genomad_annotation")
@@ -31,8 +36,7 @@ def function_abundance_by_cohort(spark: SparkSession, location: str) -> DataFram
         .select("votu_id", "genomad_annotation", "copies")
     )
     abundance = (
-        detected.groupBy("cohort_type", "votu_id")
-        .agg(F.sum("rpkm").alias("rpkm"))
+        cohort_abundances(warehouse)
         .join(copies, "votu_id")
         .groupBy(*profile)
         .agg(
@@ -40,11 +44,7 @@ def function_abundance_by_cohort(spark: SparkSession, location: str) -> DataFram
             F.sum(F.col("rpkm") * F.col("copies")).cast("decimal(28,4)").alias("total_rpkm"),
         )
     )
-    carriers = (
-        detected.join(copies, "votu_id")
-        .groupBy(*profile)
-        .agg(F.count_distinct("sample_id").alias("sample_count"))
-    )
+    carriers = carriers_per_label(warehouse, copies.drop("copies"))
     cohorts = warehouse.samples.groupBy("cohort_type").agg(F.count("*").alias("cohort_samples"))
     return lookup(abundance.join(carriers, profile), cohorts, "cohort_type").select(
         *profile,

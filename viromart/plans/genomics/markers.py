@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viromart.functions.annotations import taxon
 from viromart.operators.joins import lookup, union_all, with_group_totals
+from viromart.operators.ordering import number_rows
 from viromart.operators.similarity import similar_sets
 from viromart.plans.star import contig_markers
 from viromart.session import materialize
@@ -59,18 +60,23 @@ def gene_sharing_clusters(spark: SparkSession, location: str, max_passes: int =
     nothing. A cluster is named after its first contig.
     """
     warehouse = open_warehouse(spark, location)
-    markers = contig_markers(warehouse)
+    markers = materialize(contig_markers(warehouse).withColumn("marker", F.xxhash64("marker")))
+    # Ties go to the lowest label, so this order gathers fragments around the fullest genomes.
+    richest_first = [F.desc("count"), "contig_id"]
+    nodes = number_rows(markers.groupBy("contig_id").count(), richest_first, "node").drop("count")
     carriers = markers.groupBy("marker").agg(F.count("*").alias("carriers")).where("carriers > 1")
     # Whole numbers, so that sums and their ties do not depend on the order of addition.
-    rarity = F.ceil(1000 * F.log1p(warehouse.taxonomy.count() / F.col("carriers")))
-    edges = materialize(lookup(markers, carriers, "marker").withColumn("weight", rarity))
+    rarity = F.ceil(1000 * F.log1p(nodes.count() / F.col("carriers")))
+    shared = lookup(markers.join(nodes, "contig_id"), carriers, "marker")
+    edges = materialize(shared.select("node", "marker", "carriers", rarity.alias("weight")))
 
-    labelled = edges.join(_propagate_labels(edges, max_passes), "contig_id")
+    labelled = edges.join(_propagate_labels(edges, max_passes), "node")
     typical = labelled.groupBy("marker", "label", "carriers").count().where("2 * count > carriers")
-    members = (
+    members = materialize(
         lookup(labelled, typical, ["marker", "label"], "left_semi")
-        .groupBy("contig_id", "label")
+        .groupBy("node", "label")
         .agg(F.count("*").alias("typical_markers"))
+        .join(nodes, "node")
     )
     clusters = with_group_totals(
         members, ["label"], F.min("contig_id").alias("cluster"), F.count("*").alias("cluster_size")
@@ -91,21 +97,18 @@ def _plurality(votes: DataFrame, voter_group: str, choice: str, weight: Column |
 
 
 def _propagate_labels(edges: DataFrame, max_passes: int) -> DataFrame:
-    """Each contig's final ``label``.
+    """Each node's final ``label``.
 
     The two sides update in turn, and each update can only raise the weight of the edges whose ends
     agree, so the labels settle instead of oscillating.
     """
-    # Labels of genomes with many markers sort first, so fragments gather around complete genomes.
-    own_label = F.format_string("%010d %s", 10**10 - F.count("*"), "contig_id")
-    labels = materialize(edges.groupBy("contig_id").agg(own_label.alias("label")))
+    labels = edges.selectExpr("node", "node AS label").distinct()
+    of_markers = edges.groupBy("marker").agg(F.min("node").alias("label"))
     for _ in range(max_passes):
-        of_markers = _plurality(edges.join(labels, "contig_id"), "marker", "label")
-        previous = labels
-        labels = materialize(
-            _plurality(lookup(edges, of_markers, "marker"), "contig_id", "label", F.col("weight"))
-        )
-        if labels.join(previous, ["contig_id", "label"], "left_anti").isEmpty():
+        votes = lookup(edges, of_markers, "marker")
+        previous, labels = labels, materialize(_plurality(votes, "node", "label", F.col("weight")))
+        if labels.join(previous, ["node", "label"], "left_anti").isEmpty():
             return labels
+        of_markers = _plurality(edges.join(labels, "node"), "marker", "label")
     log.warning("Some labels were still changing after %d passes.", max_passes)
     return labels

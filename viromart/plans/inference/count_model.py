@@ -32,7 +32,8 @@ from viromart.sources.warehouse import Warehouse, open_warehouse
 # vOTU that only one cohort has.
 PRIOR_VARIANCE = 4.0
 
-_NEWTON_STEPS = 15
+_MAX_NEWTON_STEPS = 30
+_NEWTON_TOLERANCE = 1e-5
 
 
 def count_model_differential(spark: SparkSession, location: str) -> DataFrame:
@@ -123,12 +124,21 @@ def _fit(weighted: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("offset", "weight"))).alias("pools"),
     )
 
-    def newton_step(effect: Column, _: Column) -> Column:
-        step = (_score(effect) - effect / PRIOR_VARIANCE) / (_information(effect) + 1 / PRIOR_VARIANCE)
-        return effect + F.tanh(step)
+    def newton_step(state: Column, _: Column) -> Column:
+        effect = state["effect"]
+        slope = _information(effect) + 1 / PRIOR_VARIANCE
+        # tanh leaves small steps as they are and keeps large ones from overshooting.
+        moved = effect + F.tanh((_score(effect) - effect / PRIOR_VARIANCE) / slope)
+        settled = F.abs(effect - state["previous"]) < _NEWTON_TOLERANCE
+        return F.when(settled, state).otherwise(_estimate(moved, effect))
 
-    steps = F.array_repeat(F.lit(0), _NEWTON_STEPS)
-    return per_votu.withColumn("effect", F.aggregate(steps, F.lit(0.0), newton_step))
+    steps = F.array_repeat(F.lit(0), _MAX_NEWTON_STEPS)
+    fitted = F.aggregate(steps, _estimate(F.lit(0.0), F.lit(math.inf)), newton_step)
+    return per_votu.withColumn("effect", fitted["effect"])
+
+
+def _estimate(effect: Column, previous: Column) -> Column:
+    return F.struct(effect.alias("effect"), previous.alias("previous"))
 
 
 def _score(effect: Column) -> Column:

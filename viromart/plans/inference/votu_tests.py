@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viromart.functions.abundance import is_case, is_control
+from viromart.functions.abundance import is_case, is_control, ratio
 from viromart.functions.distributions import two_sided_normal_tail
 from viromart.operators.false_discovery import with_q_values
 from viromart.operators.joins import lookup
 from viromart.operators.ordering import sum_before, with_running
-from viromart.plans.star import cohort_sizes, detections, mixed_strata, with_cohort, with_contig
+from viromart.plans.star import (
+    cohort_abundances,
+    cohort_sizes,
+    detections,
+    mixed_strata,
+    with_cohort,
+    with_contig,
+)
 from viromart.sources.warehouse import open_warehouse
 
 # Statistics and deviations below these are rounding noise.
@@ -114,3 +121,22 @@ def log_ratio_effect_size(spark: SparkSession, location: str) -> DataFrame:
     return with_contig(per_votu, warehouse).select(
         "contig_id", "carriers_nd", "carriers_nt", "mean_nd", "mean_nt", effect_size.alias("effect_size")
     )
+
+
+def indicator_votus(spark: SparkSession, location: str) -> DataFrame:
+    """The cohort that each detected vOTU points to, and how well (Dufrene and Legendre, 1997).
+
+    ``specificity`` is that cohort's share of the two mean abundances, ``fidelity`` the share of its
+    samples that carry the vOTU, and ``indicator_value`` their product. A useful marker needs both.
+    """
+    warehouse = open_warehouse(spark, location)
+    sizes = warehouse.samples.groupBy("cohort_type").agg(F.count("*").alias("samples"))
+    per_cohort = lookup(cohort_abundances(warehouse), sizes, "cohort_type")
+    mean, fidelity = ratio("rpkm", "samples"), ratio("carriers", "samples")
+    best = F.max(F.struct(mean * fidelity, "cohort_type", mean.alias("mean"), fidelity.alias("fidelity")))
+    per_votu = per_cohort.groupBy("votu_id").agg(best.alias("best"), F.sum(mean).alias("both"))
+    return (
+        with_contig(per_votu, warehouse)
+        .selectExpr("contig_id", "best.cohort_type", "best.mean / both AS specificity", "best.fidelity")
+        .withColumn("indicator_value", F.col("specificity") * F.col("fidelity"))
+    )

@@ -2,6 +2,9 @@
 
 All pending runs are merged in one set-based pass that gives the same tables as applying their
 lines one by one. A run with any bad line changes nothing, while the other runs still load.
+
+A new row's id is the highest stored id plus the serial number of the line that inserted it. Ids thus
+rise in load order without any sort, and lines that insert nothing leave gaps.
 """
 
 from __future__ import annotations
@@ -16,10 +19,10 @@ from pyspark.sql import functions as F
 
 from viromart.functions import cells
 from viromart.operators.joins import union_all
-from viromart.operators.upsert import collapse_repeats, overwrite_columns, with_defaults, with_new_ids
+from viromart.operators.upsert import collapse_repeats, highest_id, upsert, with_defaults
 from viromart.operators.validation import accepted_lines, convert_lines, line_problems
 from viromart.schema import FACTS, GENES, MEASURES, QUALITY, SAMPLES, TAXONOMY, Table
-from viromart.session import checkpoint, concurrently, materialize
+from viromart.session import concurrently, materialize
 from viromart.sources.formats import (
     ANNOTATION,
     COVERAGE,
@@ -40,8 +43,6 @@ log = logging.getLogger(__name__)
 LOAD_LOG = "load_log"
 LOAD_PROBLEMS = "load_problems"
 
-LOAD_ORDER = ("run_id", "line_no")
-
 
 @dataclass(frozen=True)
 class CheckedRuns:
@@ -138,9 +139,13 @@ def check_lines(
     def convert(kind: FileKind) -> DataFrame:
         return materialize(convert_lines(accepted_lines(lines, kind), kind))
 
-    converted = dict(zip(lines, concurrently(spark, *(partial(convert, kind) for kind in lines))))
-    found = [line_problems(table, kind) for kind, table in converted.items()]
-    problems = materialize(union_all(found if file_problems is None else [*found, file_problems]))
+    steps = [partial(convert, kind) for kind in lines]
+    if file_problems is not None:
+        steps.append(partial(materialize, file_problems))
+    results = concurrently(spark, *steps)
+    converted = dict(zip(lines, results))
+    in_cells = [line_problems(table, kind) for kind, table in converted.items()]
+    problems = materialize(union_all([*in_cells, *results[len(lines) :]]).hint("rebalance"))
     if runs is None:
         runs = union_all(table.select("run_id") for table in lines.values()).distinct()
     outcomes, _ = concurrently(
@@ -160,27 +165,26 @@ def warn_of(problems: DataFrame) -> None:
 
 
 def stage_runs(draft: Draft, checked: CheckedRuns, accessions: DataFrame | None = None) -> None:
-    """Merge the good runs into whichever warehouse tables the draft has, and log every run."""
-    first_steps = {
+    """Merge the good runs into whichever warehouse tables the draft has, and log every run.
+
+    The lines must have a ``serial`` number, as those read from run folders do.
+    """
+    dimensions = {
         SAMPLES: lambda: _merge_samples(draft, checked.loadable(MANIFEST), accessions),
         QUALITY: lambda: _merge_contigs(draft, QUALITY, checked.loadable(SUMMARY)),
         TAXONOMY: lambda: _merge_contigs(draft, TAXONOMY, checked.loadable(SUMMARY)),
-    }
-    # Facts need the ids that the first steps hand out.
-    second_steps = {
-        FACTS: lambda: _merge_facts(draft, checked.loadable(COVERAGE)),
         GENES: lambda: _append_genes(draft, checked.loadable(ANNOTATION)),
     }
     logged = checked.outcomes.withColumn("loaded_at", F.current_timestamp())
     concurrently(
         draft.spark,
-        *(step for table, step in first_steps.items() if table.name in draft.tables),
+        *(step for table, step in dimensions.items() if table.name in draft.tables),
         partial(draft.append, LOAD_LOG, logged),
         partial(draft.append, LOAD_PROBLEMS, checked.problems),
     )
-    concurrently(
-        draft.spark, *(step for table, step in second_steps.items() if table.name in draft.tables)
-    )
+    # Facts come last, since they need the ids that the dimensions have just handed out.
+    if FACTS.name in draft.tables:
+        _merge_facts(draft, checked.loadable(COVERAGE))
 
 
 def with_sample_name(coverage: DataFrame) -> DataFrame:
@@ -206,45 +210,37 @@ def _outcomes(runs: DataFrame, problems: DataFrame) -> DataFrame:
 
 
 def _merge_samples(draft: Draft, manifest: DataFrame, accessions: DataFrame | None) -> None:
-    lines = manifest.select(*LOAD_ORDER, *MANIFEST.columns)
-    samples = collapse_repeats(lines, SAMPLES.key, LOAD_ORDER, ["cohort_type"])
+    lines = manifest.select("serial", *MANIFEST.columns)
+    samples = collapse_repeats(lines, SAMPLES.key, ["serial"], ["cohort_type"])
     if accessions is None:
-        samples = samples.withColumn("read_accession", F.lit(None).cast("string"))
+        _upsert(draft, SAMPLES, samples.withColumn("read_accession", F.lit(None).cast("string")))
     else:
-        samples = samples.join(accessions.select("sample_name", "read_accession"), "sample_name", "left")
-    _upsert(draft, SAMPLES, samples)
+        known = accessions.select("sample_name", "read_accession")
+        _upsert(draft, SAMPLES, samples.join(known, "sample_name", "left"))
 
 
 def _merge_contigs(draft: Draft, table: Table, summary: DataFrame) -> None:
-    lines = summary.select(*LOAD_ORDER, *(name for name in SUMMARY.columns if name in table.columns))
-    _upsert(draft, table, collapse_repeats(lines, table.key, LOAD_ORDER, table.updatable))
+    lines = summary.select("serial", *(name for name in SUMMARY.columns if name in table.columns))
+    _upsert(draft, table, collapse_repeats(lines, table.key, ["serial"], table.updatable))
 
 
 def _merge_facts(draft: Draft, coverage: DataFrame) -> None:
-    pair = ["sample_name", "contig_id"]
-    lines = with_sample_name(coverage).select(*pair, *LOAD_ORDER, *MEASURES)
-    facts = collapse_repeats(lines, pair, LOAD_ORDER, FACTS.updatable)
+    lines = with_sample_name(coverage)
+    # Two joins in a row on the contig would share one shuffle, and a hot contig could not be split.
     for parent in (TAXONOMY, SAMPLES, QUALITY):
-        ids = draft.read(parent.name).select(*parent.key, parent.id)
-        facts = facts.join(ids, list(parent.key))
-    _upsert(draft, FACTS, facts.drop(*pair), arrival=("run_id", "sample_id", "line_no"))
+        lines = lines.join(draft.read(parent.name).select(*parent.key, parent.id), list(parent.key))
+    resolved = lines.select("serial", *FACTS.key, QUALITY.id, *MEASURES)
+    _upsert(draft, FACTS, collapse_repeats(resolved, FACTS.key, ["serial"], FACTS.updatable))
 
 
 def _append_genes(draft: Draft, genes: DataFrame) -> None:
-    numbered = with_new_ids(genes, draft.read(GENES.name), GENES.id, LOAD_ORDER)
-    draft.append(GENES.name, with_defaults(numbered, GENES))
+    draft.append(GENES.name, with_defaults(_with_new_ids(draft, GENES, genes), GENES))
 
 
-def _upsert(
-    draft: Draft, table: Table, changes: DataFrame, arrival: Sequence[str] = LOAD_ORDER
-) -> None:
-    """Apply one change per key: update the rows that exist and insert the rest with new ids."""
-    changes = checkpoint(changes)
-    stored = draft.read(table.name)
+def _with_new_ids(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn(table.id, highest_id(draft.read(table.name), table.id) + F.col("serial"))
 
-    def merge(touched: DataFrame) -> DataFrame:
-        unknown = changes.join(touched, list(table.key), "left_anti")
-        inserted = with_defaults(with_new_ids(unknown, stored, table.id, arrival), table)
-        return overwrite_columns(touched, changes, table.key, table.updatable).unionByName(inserted)
 
-    draft.rewrite(table.name, changes.select(*table.key), merge)
+def _upsert(draft: Draft, table: Table, changes: DataFrame) -> None:
+    changes = materialize(_with_new_ids(draft, table, changes))
+    draft.rewrite(table.name, changes.select(*table.key), lambda rows: upsert(rows, changes, table))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from viromart.functions import cells
 from viromart.operators.joins import lookup, union_all
-from viromart.operators.upsert import last_per_key, with_new_ids
+from viromart.operators.ordering import number_rows
+from viromart.operators.upsert import highest_id, last_per_key
 from viromart.operators.validation import accepted_lines, convert_lines, listed_samples, named_keys
-from viromart.plans.ingest.loader import LOAD_ORDER, check_lines, with_sample_name
+from viromart.plans.ingest.loader import check_lines, with_sample_name
 from viromart.schema import FACTS, MEASURES
 from viromart.session import checkpoint
-from viromart.sources.formats import ANNOTATION, COVERAGE, FILE_KINDS, MANIFEST, SUMMARY
+from viromart.sources.formats import ANNOTATION, COVERAGE, FILE_KINDS, LOAD_ORDER, MANIFEST, SUMMARY
 from viromart.sources.landing import Lines, read_lines
 from viromart.sources.warehouse import open_warehouse
 
@@ -110,14 +111,15 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     stored = open_warehouse(spark, folder).taxonomy.select("contig_id", "votu_id")
     arrivals = (
         read_lines(spark, folder, [SUMMARY])[SUMMARY]
-        .where(f"{cells.present('contig_id')} IS NOT NULL")
+        .where(f"NOT {cells.is_missing('contig_id')}")
         .groupBy("contig_id")
         .agg(F.min(F.struct(*LOAD_ORDER)).alias("first_line"))
         .select("contig_id", "first_line.*")
     )
-    new = with_new_ids(arrivals.join(stored, "contig_id", "left_anti"), stored, "votu_id", LOAD_ORDER)
+    new = number_rows(arrivals.join(stored, "contig_id", "left_anti"), LOAD_ORDER, "arrival")
+    votu_id = highest_id(stored, "votu_id") + F.col("arrival")
     return stored.withColumn("is_new", F.lit(False)).unionByName(
-        new.select("contig_id", "votu_id", F.lit(True).alias("is_new"))
+        new.select("contig_id", votu_id.alias("votu_id"), F.lit(True).alias("is_new"))
     )
 
 

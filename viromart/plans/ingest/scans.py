@@ -26,14 +26,14 @@ def scan_tsv(spark: SparkSession, folder: str, output: str | None = None) -> Dat
     """The cells of every vOTU summary as text, bound by header name, with missing cells as null."""
     files = _read_runs(spark, folder)
     _report_problems(spark, files, [SUMMARY], output)
-    return files.lines(SUMMARY, numbered=True).selectExpr("run_id", "record_no", *_cells(SUMMARY))
+    return files.numbered_lines(SUMMARY).selectExpr("run_id", "record_no", *_cells(SUMMARY))
 
 
 def scan_sample_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cells of each listed sample's coverage file as text, tagged with the sample."""
     files = _read_runs(spark, folder)
     _report_problems(spark, files, [MANIFEST, COVERAGE], output)
-    lines = files.lines(COVERAGE, numbered=True)
+    lines = files.numbered_lines(COVERAGE)
     listed = lookup(lines, files.expected(COVERAGE), ["run_id", "file_sample"], "left_semi")
     return listed.selectExpr("run_id", "file_sample AS sample_name", "record_no", *_cells(COVERAGE))
 
@@ -50,33 +50,27 @@ def file_inventory(files: RunFiles) -> DataFrame:
     """
     file = ["run_id", "file_path"]
     counts = ["data_lines", "short_lines", "long_lines"]
-    ragged = (
-        union_all(files.records(kind).select(*file, "surplus") for kind in FILE_KINDS)
-        .groupBy(*file)
-        .agg(
-            F.count("*").alias("data_lines"),
-            F.count_if(F.col("surplus") < 0).alias("short_lines"),
-            F.count_if(F.col("surplus") > 0).alias("long_lines"),
-        )
+    ragged = files.records.groupBy(*file).agg(
+        F.count("*").alias("data_lines"),
+        F.count_if(F.col("surplus") < 0).alias("short_lines"),
+        F.count_if(F.col("surplus") > 0).alias("long_lines"),
     )
-    details = union_all(files.files(kind) for kind in FILE_KINDS).join(ragged, file, "left")
-    expected = (
-        union_all(files.expected(kind).select(*file) for kind in FILE_KINDS)
-        .withColumn("expected", F.lit(True))
-        .join(details.fillna(0, counts), file, "left")
+    present = (
+        files.present.withColumn("absent_headers", F.array_join("absent_headers", ","))
+        .join(ragged, file, "left")
+        .fillna(0, counts)
+    )
+    expected = union_all(
+        files.expected(kind).select(*file, F.lit(True).alias("expected")) for kind in FILE_KINDS
     )
     status = (
-        F.when(F.isnull("expected"), "unlisted")
-        .when(F.isnull("data_lines"), "absent")
+        F.when(F.isnull("data_lines"), "absent")
+        .when(F.isnull("expected"), "unlisted")
         .when(F.size("absent_required") > 0, "unusable")
         .otherwise("ok")
     )
-    return expected.join(files.paths, file, "full").select(
-        *file,
-        status.alias("status"),
-        F.array_join("absent_headers", ",").alias("absent_headers"),
-        *counts,
-    )
+    details = (F.expr(f"IF(expected, {c}, NULL) AS {c}") for c in ("absent_headers", *counts))
+    return expected.join(present, file, "full").select(*file, status.alias("status"), *details)
 
 
 def _read_runs(spark: SparkSession, folder: str) -> RunFiles:

@@ -30,7 +30,7 @@ def warehouse_create(spark: SparkSession, folder: str, output: str | None = None
     )
     reopened = open_warehouse(spark, draft.publish().location)
     reopened.register_views()
-    return union_all(_column_profile(spark.table(table.name), table) for table in TABLES)
+    return union_all(_column_profile(reopened.snapshot.read(table.name), table) for table in TABLES)
 
 
 def write_clustered(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viromart.functions.hashing import fingerprint
 from viromart.schema import FACTS, GENES
 from viromart.session import materialize
 from viromart.sources.warehouse import open_warehouse
@@ -14,21 +15,32 @@ def gene_deduplication(spark: SparkSession, location: str, output: str | None =
     """Keep only the latest copy of each gene, and say how many it had and whether they differed."""
     warehouse = open_warehouse(spark, location)
     gene = ["contig_id", "viral_gene_id"]
-    content = F.struct(*(name for name in GENES.columns if name not in (*gene, GENES.id)))
-    latest = materialize(
-        warehouse.genes.groupBy(*gene)
+    content = fingerprint(name for name in GENES.columns if name not in (*gene, GENES.id))
+    repeated = materialize(
+        warehouse.genes.withColumn("content", content)
+        .groupBy(*gene)
         .agg(
-            F.max(GENES.id).alias(GENES.id),
-            F.max_by(content, GENES.id).alias("content"),
+            F.max(GENES.id).alias("latest_id"),
             F.count("*").alias("copies"),
-            (F.min(content) != F.max(content)).alias("conflicting"),
+            (F.min("content") != F.max("content")).alias("conflicting"),
         )
-        .select(*gene, GENES.id, "content.*", "copies", "conflicting")
+        .where(F.col("copies") > 1)
     )
+
+    def without_earlier_copies(genes: DataFrame) -> DataFrame:
+        marked = genes.join(repeated, gene, "left")
+        return marked.where("latest_id IS NULL OR latest_id = gene_id").select(*GENES.columns)
+
     draft = warehouse.draft(output)
-    draft.replace(GENES.name, latest.select(*GENES.columns))
-    draft.publish()
-    return latest.select(*gene, GENES.id, "genomad_annotation", "copies", "conflicting")
+    draft.rewrite(GENES.name, repeated.select(*gene), without_earlier_copies)
+    history = repeated.drop(*gene).withColumnRenamed("latest_id", GENES.id)
+    return (
+        draft.publish()
+        .read(GENES.name)
+        .join(history, GENES.id, "left")
+        .select(*gene, GENES.id, "genomad_annotation", "copies", "conflicting")
+        .fillna({"copies": 1, "conflicting": False})
+    )
 
 
 def tpm_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viromart.functions.abundance import MIN_COVERAGE, is_case, is_control, is_detection, ratio
+from viromart.operators.bitsets import holders_per_label
 from viromart.operators.joins import with_group_totals
 from viromart.sources.warehouse import Warehouse
 
@@ -27,6 +28,20 @@ def with_contig(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return rows.join(warehouse.taxonomy.select("votu_id", "contig_id"), "votu_id")
 
 
+def carriers_per_label(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
+    """The ``sample_count`` of each cohort in which a vOTU with each of the ``labels`` is detected."""
+    detected = with_cohort(detections(warehouse), warehouse)
+    return holders_per_label(detected, labels, "cohort_type", "sample_id", "votu_id", "sample_count")
+
+
+def cohort_abundances(warehouse: Warehouse) -> DataFrame:
+    """The ``carriers`` of each vOTU in each cohort, and the sum of their ``rpkm``."""
+    detected = with_cohort(detections(warehouse), warehouse)
+    return detected.groupBy("cohort_type", "votu_id").agg(
+        F.count("*").alias("carriers"), F.sum("rpkm").alias("rpkm")
+    )
+
+
 def cohort_sizes(warehouse: Warehouse) -> tuple[int, int]:
     """The numbers of case and control samples, with or without facts."""
     return tuple(warehouse.samples.agg(F.count_if(is_case()), F.count_if(is_control())).first())

@@ -30,6 +30,11 @@ def configure(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a large step."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 
 from viromart.schema import FACTS, GENES, QUALITY, SAMPLES, TAXONOMY, Field
 
-# These columns name a delivered line and give the order in which lines load. ``file_sample`` is
-# the sample that a coverage file belongs to, and the empty string in the other kinds of file.
+# These columns name a delivered line. ``file_sample`` is the sample that a coverage file belongs
+# to, and the empty string in the other kinds of file.
 LINE_KEY = ("run_id", "file_sample", "line_no")
 
+# Of the lines with one key, the one that sorts last by these columns wins.
+LOAD_ORDER = ("run_id", "line_no")
+
 
 @dataclass(frozen=True)
 class Cell:

@@ -15,6 +15,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viromart.session import concurrently, configure
 from viromart.sources import filesystem
@@ -109,17 +110,11 @@ class Draft(Snapshot):
 
         Only the key columns of the other files are read, and those files stay where they are.
         """
-        holders = (
-            self.read(table)
-            .select("_metadata.file_path", *keys.columns)
-            .join(keys, keys.columns, "left_semi")
-            .select("file_path")
-            .distinct()
-        )
-        touched = {filesystem.from_uri(row.file_path) for row in holders.collect()}
-        kept = self._files(table) - touched
+        files = self._files(table)
+        touched = self._files_holding(table, keys) if files else set()
         written = self._write(table, change(self._scan(table, sorted(touched))))
-        self.tables[table] = StoredTable(self.tables[table].schema, (*sorted(kept), written))
+        paths = (*sorted(files - touched), written)
+        self.tables[table] = StoredTable(self.tables[table].schema, paths)
 
     def delete(self, table: str, keys: DataFrame) -> None:
         """Leave out the rows that match any of ``keys`` on all of its columns."""
@@ -141,6 +136,11 @@ class Draft(Snapshot):
         tables, properties = dict(self.tables), dict(self.properties)
         return Snapshot(self.spark, self.location, self.version, tables, properties)
 
+    def _files_holding(self, table: str, keys: DataFrame) -> set[str]:
+        rows = self.read(table).select(F.col("_metadata.file_path").alias("_file"), *keys.columns)
+        files = rows.join(keys, keys.columns, "left_semi").select("_file").distinct()
+        return {filesystem.from_uri(uri) for (uri,) in files.collect()}
+
     def _write(self, table: str, rows: DataFrame, folders: Sequence[str] = ()) -> str:
         path = f"{self.location}/{table}/v{self.version}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*folders).parquet(path)

@@ -14,11 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from viromart.functions.annotations import is_high_confidence
 from viromart.operators.upsert import collapse_repeats, last_per_key, overwrite_columns
 from viromart.operators.validation import convert_lines
-from viromart.plans.ingest.loader import LOAD_ORDER, with_sample_name
+from viromart.plans.ingest.loader import with_sample_name
 from viromart.plans.reports.catalog import high_confidence_set
 from viromart.schema import FACTS, MEASURES, QUALITY, TAXONOMY
-from viromart.session import checkpoint
-from viromart.sources.formats import ANNOTATION, COVERAGE, MANIFEST, SUMMARY
+from viromart.sources.formats import ANNOTATION, COVERAGE, LOAD_ORDER, MANIFEST, SUMMARY
 from viromart.sources.landing import read_lines
 from viromart.sources.snapshots import Draft, Snapshot, publish_tables
 from viromart.sources.warehouse import Warehouse, open_warehouse

@@ -35,8 +35,8 @@ def replay(
 
     arrival = F.unix_micros("received_at") if arrival is None else arrival
     arrivals = union_all(table.select(arrival.alias("arrival")) for table in tables)
-    bounds = arrivals.approxQuantile("arrival", [i / batches for i in range(1, batches)], 0.01)
-    batch_of_row = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
+    ends = arrivals.approxQuantile("arrival", [(i + 1) / batches for i in range(batches)], 0.01)
+    batch_of_row = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
 
     staged, inboxes, streams = [], [], []
     for table in tables:

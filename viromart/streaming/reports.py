@@ -12,11 +12,11 @@ from viromart.functions.abundance import cohort_maxima, is_detection
 from viromart.operators.ordering import top_ranks
 from viromart.operators.upsert import last_per_key
 from viromart.operators.validation import convert_lines, good_lines
-from viromart.plans.ingest.loader import LOAD_ORDER, with_sample_name
+from viromart.plans.ingest.loader import with_sample_name
 from viromart.plans.reports.abundance import with_enrichment
 from viromart.plans.star import with_cohort, with_contig
-from viromart.session import checkpoint, materialize
-from viromart.sources.formats import COVERAGE, MANIFEST, SUMMARY
+from viromart.session import materialize
+from viromart.sources.formats import COVERAGE, LOAD_ORDER, MANIFEST, SUMMARY
 from viromart.sources.landing import read_lines
 from viromart.sources.snapshots import Draft
 from viromart.sources.warehouse import Warehouse, open_warehouse
@@ -70,7 +70,7 @@ def maintain_differential(facts: DataFrame, location: str, *, warehouse: Warehou
         return with_contig(with_enrichment(rows), warehouse)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changed = checkpoint(batch)
+        changed = materialize(batch)
         draft.rewrite(
             "labels",
             changed.select("votu_id"),

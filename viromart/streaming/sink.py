@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viromart.operators.validation import accepted_lines, convert_lines, good_lines
-from viromart.session import checkpoint, materialize
+from viromart.session import materialize
 from viromart.sources.formats import LINE_KEY, FileKind
 from viromart.sources.snapshots import Draft, Snapshot, StoredTable
 
@@ -64,7 +64,7 @@ def merge_rows(
 
     A change replaces the stored row, unless ``combine`` reduces the two to one. Returns the keys.
     """
-    changes = checkpoint(changes)
+    changes = materialize(changes)
     keys = changes.select(*key)
 
     def merge(touched: DataFrame) -> DataFrame:
@@ -82,6 +82,5 @@ def usable_lines(draft: Draft, lines: Mapping[FileKind, DataFrame], kind: FileKi
     accepted = accepted_lines(lines, kind).withColumn("written", F.struct(*kind.columns))
     bad = F.isnotnull("findings")
     converted = materialize(convert_lines(accepted, kind).withColumn("written", F.when(bad, F.col("written"))))
-    problems = F.filter("findings", lambda finding: finding["problem"].isNotNull())
-    draft.append(QUARANTINE, converted.where(bad).select(*LINE_KEY, "written.*", problems.alias("problems")))
+    draft.append(QUARANTINE, converted.where(bad).select(*LINE_KEY, "written.*", "findings"))
     return good_lines(converted).drop("written")
