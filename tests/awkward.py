@@ -57,8 +57,9 @@ DOCUMENTS = [
 ]
 
 GOOD_NUMBERS = ["0", "1", "0.8", " .75 ", "+1.E0", "0.7499995", "0.749999", "-0.00000004", "0e99", "1e-400"]
-BAD_CELLS = ["", "NA", " NA", " ", "inf", "1,5", "17d", "1e400", "٣", "1\n", "-1", "100.005", "nd"]
+BAD_CELLS = ["", "NA", " NA", " ", "inf", "1,5", "17d", "1e400", "٣", "1\n", "nd"]
 BAD_CELLS += ["2147483648", "999.99995", "x" * 600]
+NEAR_BOUNDS = ["-1", "-0.4", "1.0000014", "1.0000015", "100.004", "100.005"]
 ODD_TEXTS = [None, "NA", " ", "plain", '"', '"a"\t""', "two\nlines\r", "%0A", "\\", "😀" * 20, "a" + " " * 600]
 
 
@@ -101,7 +102,7 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
     for kind in (MANIFEST, SUMMARY, COVERAGE, ANNOTATION):
         tables[kind.table] = []
     for run_id in (2, 9, 10, 11, 30, 31, 32, 100, 101, 2**40):
-        for kind, sample, lines in _run(dice, spoiled=dice.random() < 0.5):
+        for kind, sample, lines in _run(dice, spoiled=run_id % 2 == 1):
             tables[kind.table] += _landed(dice, run_id, sample, lines)
     for rows in tables.values():
         dice.shuffle(rows)
@@ -233,7 +234,9 @@ def _run(dice: _Dice, spoiled: bool) -> list[tuple[FileKind, str, Rows]]:
             if line.get("sample_name") in COHORTS:
                 line["cohort_type"] = None
             if kind in spoiled_kinds:
-                line |= {name: dice.choice(BAD_CELLS) for name in dice.some(list(line), 1 / len(line))}
+                line[dice.choice(kind.columns)] = dice.choice(BAD_CELLS)
+                bounded = [cell.name for cell in kind.cells if cell.field.minimum]
+                line |= {name: dice.choice(NEAR_BOUNDS) for name in dice.some(bounded, 0.3)}
             made += [line] * dice.choice([1, 1, 1, 2])
         return made
 
@@ -244,7 +247,7 @@ def _run(dice: _Dice, spoiled: bool) -> list[tuple[FileKind, str, Rows]]:
         (ANNOTATION, "", lines(ANNOTATION, 12, contig_id=named, viral_gene_id=["g1", "g2", "nan"])),
         *((COVERAGE, sample, lines(COVERAGE, 7, contig_id=named)) for sample in samples),
     ]
-    return dice.some(files, 0.9)
+    return dice.some(files, 0.93)
 
 
 def _landed(dice: _Dice, run_id: int, sample: str, lines: Rows) -> Rows:

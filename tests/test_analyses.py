@@ -34,7 +34,7 @@ def within_cohorts(matrix: np.ndarray, is_case: np.ndarray) -> float:
     return sum(((part - part.mean(axis=0)) ** 2).sum() for part in (matrix[is_case], matrix[~is_case]))
 
 
-@pytest.mark.parametrize("data", ["awkward", "medium"])
+@pytest.mark.parametrize("data", ["awkward", "small", "medium"])
 def test_ordination_matches_a_dense_decomposition(spark, request, data):
     folder = request.getfixturevalue(data)
     matrix = profiles(folder, "contig_id")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.support import settings
 from viromart.jobs import all_jobs
 from viromart.operators.joins import with_group_totals
-from viromart.session import materialize, shared_root
+from viromart.session import concurrently, materialize, scratch_folder, scratch_scope, shared_root
+from viromart.sources import filesystem
 
 # Jobs that return one lazy plan, so that all of their work can be inspected.
 LAZY_JOBS = [
@@ -65,7 +66,7 @@ def test_a_check_reads_only_the_cells_that_it_checks(spark, small, capsys):
 
 
 def test_the_ranking_prunes_before_its_first_shuffle(spark, small, capsys, monkeypatch):
-    monkeypatch.setattr("viromart.operators.ordering.checkpoint", lambda rows: rows)
+    monkeypatch.setattr("viromart.operators.ordering.materialize", lambda rows: rows)
     plan = plan_of(all_jobs()["cohort_abundance_ranking"](spark, small), capsys)
     assert re.search(r"dense_rank\(rpkm#\d+\), 10, Partial", plan)
 
@@ -88,6 +89,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_folders_made_inside_it(spark, tmp_path):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: scratch_folder(spark, "inside"))
+    filesystem.remove_transient_folder(spark, str(tmp_path))
+    assert filesystem.exists(spark, outside) and tmp_path.exists()
+    assert not filesystem.exists(spark, inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

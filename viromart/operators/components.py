@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viromart.operators.joins import lookup, union_all
-from viromart.session import checkpoint
+from viromart.session import materialize
 
 # A task shortcuts the edges of this many Arrow batches at a time.
 _BATCHES_AT_ONCE = 200
@@ -34,14 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     finished = []
     while True:
-        pending = checkpoint(pending.distinct().mapInArrow(_shortcut, pending.schema))
-        unsettled = checkpoint(_unsettled_nodes(pending))
+        pending = materialize(pending.distinct().mapInArrow(_shortcut, pending.schema))
+        unsettled = materialize(_unsettled_nodes(pending))
         if unsettled.isEmpty():
             return union_all([*finished, pending]).select("node", F.col("parent").alias("component"))
         above_unsettled = pending.join(unsettled, "node", "left_semi").select("parent")
         open_stars = above_unsettled.union(unsettled).distinct()
         finished.append(lookup(pending, open_stars, "parent", "left_anti"))
-        lowered = checkpoint(_large_star(lookup(pending, open_stars, "parent", "left_semi")))
+        lowered = materialize(_large_star(lookup(pending, open_stars, "parent", "left_semi")))
         pending = _small_star(lowered)
 
 

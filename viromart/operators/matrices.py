@@ -8,16 +8,15 @@ no harder than a hot join key. Only square matrices of the vectors' length are e
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viromart.operators.joins import lookup
-from viromart.session import checkpoint, materialize
+from viromart.operators.vectors import gram_matrix, map_vectors, vector_times
+from viromart.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +41,7 @@ def principal_scores(
     cells = materialize(cells)
     at_random = cells.withColumn("vector", _random_vector("column", _NEW_DIRECTIONS, -0.5))
     table = _with_constant(_sum_by("row", at_random, _NEW_DIRECTIONS), "vector")
-    gram = _gram(table, 1 + _NEW_DIRECTIONS)
+    gram = gram_matrix(table, 1 + _NEW_DIRECTIONS)
     noise = _NOISE * np.trace(gram[1:, 1:])
     new, kept_axes, kept_images = _centring(gram)[:, 1:], gram[:, :0], gram[:, :0]
 
@@ -50,7 +49,7 @@ def principal_scores(
     for _ in range(max_passes):
         kept, added = kept_axes.shape[1], new.shape[1]
         table = _extend(cells, table, np.hstack([kept_axes, new, kept_images]), kept, added)
-        gram = _gram(table, 1 + 2 * (kept + added))
+        gram = gram_matrix(table, 1 + 2 * (kept + added))
         variances, axes, images = _best_axes(gram, noise)
 
         residuals = images - axes * variances
@@ -60,7 +59,7 @@ def principal_scores(
         if all(errors[axis] <= allowed[axis] for axis in inexact if axis < components):
             scores = np.zeros((len(gram), components))
             scores[:, : len(variances)] = (images / np.sqrt(variances))[:, :components]
-            return table.select("row", _map_vectors(partial(_times, scores)).alias("scores"))
+            return table.select("row", vector_times(scores).alias("scores"))
 
         new = (residuals[:, inexact] / errors[inexact])[:, :_NEW_DIRECTIONS]
         kept_axes, kept_images = axes[:, :_KEPT_DIRECTIONS], images[:, :_KEPT_DIRECTIONS]
@@ -79,12 +78,12 @@ def nonnegative_factors(
     # Rows start as random mixtures, made uneven so that the factors soon grow apart.
     start = F.transform(_random_vector("row", rank, 0.0), lambda weight: weight**8)
     rows = materialize(cells.select("row").distinct().withColumn("vector", start))
-    row_gram, explained = _gram(rows, rank), 0.0
+    row_gram, explained = gram_matrix(rows, rank), 0.0
     for _ in range(max_passes):
         columns = _fit_side(cells, rows, "row", row_gram)
-        column_gram = _gram(columns, rank)
+        column_gram = gram_matrix(columns, rank)
         rows = _fit_side(cells, columns, "column", column_gram)
-        row_gram = _gram(rows, rank)
+        row_gram = gram_matrix(rows, rank)
         previous, explained = explained, float((row_gram * column_gram).sum())
         if explained - previous <= tolerance * explained:
             break
@@ -95,8 +94,8 @@ def nonnegative_factors(
     order = np.argsort(-np.diag(row_gram) * lengths**2, kind="stable")
     scale = np.diag(np.where(lengths > 0, lengths, 1.0))
     return (
-        rows.withColumn("vector", _map_vectors(partial(_times, scale[:, order]))),
-        columns.withColumn("vector", _map_vectors(partial(_times, np.linalg.inv(scale)[:, order]))),
+        rows.withColumn("vector", vector_times(scale[:, order])),
+        columns.withColumn("vector", vector_times(np.linalg.inv(scale)[:, order])),
     )
 
 
@@ -117,43 +116,6 @@ def _product(cells: DataFrame, factor: DataFrame, side: str, length: int) -> Dat
     return _sum_by(other_side, lookup(cells, factor.select(side, "vector"), side), length)
 
 
-def _as_matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _times(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return rows @ matrix
-
-
-def _map_vectors(function: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """Apply ``function`` to each batch of the ``vector`` column, taken as the rows of a matrix."""
-
-    @F.arrow_udf("array<double>")
-    def apply(vectors: pa.Array) -> pa.Array:
-        result = function(_as_matrix(vectors))
-        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
-        return pa.ListArray.from_arrays(offsets, result.ravel())
-
-    return apply("vector")
-
-
-def _gram(factor: DataFrame, length: int) -> np.ndarray:
-    """The inner products between the components of ``vector``, over all rows."""
-
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((length, length))
-        for batch in batches:
-            rows = _as_matrix(batch["vector"])
-            total += rows.T @ rows
-        yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
-
-    parts = factor.select("vector").mapInArrow(of_task, "entry bigint, value double")
-    gram = np.zeros(length * length)
-    for entry, value in parts.groupBy("entry").sum("value").collect():
-        gram[entry] = value
-    return gram.reshape(length, length)
-
-
 def _with_constant(rows: DataFrame, *arrays: str) -> DataFrame:
     """Store the arrays as one vector behind a constant 1, through which they can be centred."""
     return materialize(rows.select("row", F.concat(F.array(F.lit(1.0)), *arrays).alias("vector")))
@@ -172,7 +134,7 @@ def _extend(cells: DataFrame, table: DataFrame, mix: np.ndarray, kept: int, adde
     ``mix`` yields all of that but the images of the added directions, which take one product with
     the transposed matrix and one with the matrix.
     """
-    mixed = checkpoint(table.select("row", _map_vectors(partial(_times, mix)).alias("mixed")))
+    mixed = materialize(table.select("row", vector_times(mix).alias("mixed")))
     directions = mixed.withColumn("vector", F.slice("mixed", kept + 1, added))
     images = _product(cells, _product(cells, directions, "row", added), "column", added)
     return _with_constant(mixed.join(images, "row"), "mixed", "vector")
@@ -201,7 +163,7 @@ def _gaps(variances: np.ndarray) -> np.ndarray:
 def _fit_side(cells: DataFrame, factor: DataFrame, side: str, gram: np.ndarray) -> DataFrame:
     """The best non-negative factor of the other side, given this side's factor and its Gram matrix."""
     products = _product(cells, factor, side, len(gram))
-    return materialize(products.withColumn("vector", _map_vectors(partial(_nonnegative_fit, gram))))
+    return materialize(products.withColumn("vector", map_vectors(partial(_nonnegative_fit, gram))))
 
 
 def _nonnegative_fit(gram: np.ndarray, products: np.ndarray) -> np.ndarray:

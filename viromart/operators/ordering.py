@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viromart.operators.joins import lookup
-from viromart.session import checkpoint
+from viromart.session import materialize
 
 _SLICE = "_slice"
 
@@ -22,7 +22,7 @@ def number_rows(
     Each sorted range counts its own rows, and only one offset per range is exchanged.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(
+    placed = materialize(
         ranges.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     sizes = sorted(placed.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
@@ -81,7 +81,7 @@ class OrderedGroups:
     ) -> OrderedGroups:
         # Range bounds come from a random sample, so the slices are fixed before they are used.
         sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced), tuple(group), tuple(order))
+        return cls(materialize(sliced), tuple(group), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -149,6 +149,6 @@ def top_ranks(rows: DataFrame, group: Sequence[str], value: str, top: int, name:
     task. Group and value columns must not be null.
     """
     by_task = rows.withColumn(_SLICE, F.spark_partition_id())
-    leaders = checkpoint(_within_top(by_task, [*group, _SLICE], value, top, name).drop(_SLICE, name))
+    leaders = materialize(_within_top(by_task, [*group, _SLICE], value, top, name).drop(_SLICE, name))
     ranks = _within_top(leaders.select(*group, value).distinct(), group, value, top, name)
     return lookup(leaders, ranks.withColumn(name, F.col(name).cast("bigint")), [*group, value])

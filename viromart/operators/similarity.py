@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from viromart.operators.joins import lookup, spread, with_group_totals
 from viromart.operators.ordering import OrderedGroups, count_before
 from viromart.operators.pairs import block_of, every_block, pairs_sharing
-from viromart.session import checkpoint, materialize
+from viromart.session import materialize
 
 # Roughly the fewest prefix items per class. More give fewer candidates but more signatures.
 _ITEMS_PER_CLASS = 4
@@ -39,7 +39,7 @@ def similar_sets(contents: DataFrame, threshold: float, min_size: int) -> DataFr
     rarest_first = OrderedGroups.of(items, ["member"], ["frequency", "item"])
 
     ranked = rarest_first.with_running(position=count_before()).rows
-    candidates = _candidates(checkpoint(_signatures(ranked, least, min_size)), least)
+    candidates = _candidates(materialize(_signatures(ranked, least, min_size)), least)
     distinct_pairs = _verify(candidates, rarest_first.rows, least)
     equal_pairs = leaders.where(F.col("copies") > 1).select(
         F.struct("*").alias("a"), F.struct("*").alias("b"), F.col("size").alias("shared_items")

@@ -9,7 +9,7 @@ from viromart.functions.abundance import ratio
 from viromart.functions.annotations import taxa, taxon_or_unclassified
 from viromart.operators.joins import lookup
 from viromart.plans.star import carriers_per_label, cohort_abundances, detections, with_contig
-from viromart.session import checkpoint, new_folder
+from viromart.session import materialize, new_folder
 from viromart.sources.snapshots import publish_tables
 from viromart.sources.warehouse import open_warehouse
 
@@ -22,7 +22,7 @@ def taxon_abundance_rollup(spark: SparkSession, location: str) -> DataFrame:
     warehouse = open_warehouse(spark, location)
     taxon = ["cohort_type", "taxon_rank", "taxon"]
     # A vOTU has one lineage, so vOTUs and RPKM add up from whole lineages. Samples do not.
-    per_lineage = checkpoint(
+    per_lineage = materialize(
         cohort_abundances(warehouse)
         .join(warehouse.taxonomy, "votu_id")
         .groupBy("cohort_type", "predicted_taxonomy")

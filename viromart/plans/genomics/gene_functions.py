@@ -17,7 +17,7 @@ from viromart.plans.star import (
     with_cohort,
     with_contig,
 )
-from viromart.session import checkpoint, materialize
+from viromart.session import materialize
 from viromart.sources.warehouse import open_warehouse
 
 
@@ -72,7 +72,7 @@ def function_enrichment(spark: SparkSession, location: str) -> DataFrame:
     functions = warehouse.genes.where(has_known_function()).select(
         "contig_id", F.explode(F.array("genomad_annotation", F.lit(None))).alias("genomad_annotation")
     )
-    counts = checkpoint(
+    counts = materialize(
         lookup(functions.distinct(), with_contig(maxima, warehouse), "contig_id")
         .groupBy("genomad_annotation")
         .agg(F.count("*").alias("carriers"), F.count_if(leans).alias("case_carriers"))
@@ -85,7 +85,7 @@ def function_enrichment(spark: SparkSession, location: str) -> DataFrame:
             "p_value": hypergeometric_tail(hits, carriers, leaning, universe),
         }
     )
-    return with_q_values(checkpoint(tests), "genomad_annotation")
+    return with_q_values(materialize(tests), "genomad_annotation")
 
 
 def resistance_gene_burden(spark: SparkSession, location: str) -> DataFrame:

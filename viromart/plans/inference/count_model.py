@@ -25,7 +25,7 @@ from viromart.functions.distributions import logistic, two_sided_normal_tail
 from viromart.operators.false_discovery import with_q_values
 from viromart.operators.joins import lookup, with_group_totals
 from viromart.plans.star import mixed_strata
-from viromart.session import checkpoint, materialize
+from viromart.session import materialize
 from viromart.sources.warehouse import Warehouse, open_warehouse
 
 # The variance of a weak normal prior on the log fold change. It keeps the estimate finite for a
@@ -55,7 +55,7 @@ def count_model_differential(spark: SparkSession, location: str) -> DataFrame:
     )
     return (
         warehouse.taxonomy.select("votu_id", "contig_id")
-        .join(with_q_values(checkpoint(tests), "votu_id"), "votu_id", "left")
+        .join(with_q_values(materialize(tests), "votu_id"), "votu_id", "left")
         .drop("votu_id")
         .fillna(0, ["strata", "carriers"])
     )

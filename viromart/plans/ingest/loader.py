@@ -10,7 +10,7 @@ rise in load order without any sort, and lines that insert nothing leave gaps.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +26,6 @@ from viromart.session import concurrently, materialize
 from viromart.sources.formats import (
     ANNOTATION,
     COVERAGE,
-    FILE_KINDS,
     MANIFEST,
     STANDARD_LAYOUT,
     SUMMARY,
@@ -101,8 +100,8 @@ def load_runs(
     if not pending[:max_runs]:
         log.info("No run under %s is left to load.", input_root)
         return None
-    files = folders.only(pending[:max_runs]).read(layout)
-    checked = check_files(files, cohort_labels=cohort_labels)
+    files = folders.only(pending[:max_runs]).read(layout=layout)
+    checked = check_files(files, cohort_labels)
     if not dry_run:
         draft = current.draft()
         stage_runs(draft, checked, accessions)
@@ -118,16 +117,12 @@ def pending_runs(folders: RunFolders, current: Snapshot) -> list[int]:
     return sorted(row.run_id for row in unseen.collect())
 
 
-def check_files(
-    files: RunFiles,
-    kinds: Sequence[FileKind] = FILE_KINDS,
-    cohort_labels: Mapping[str, str] | None = None,
-) -> CheckedRuns:
-    """Validate the files of the given kinds, their structure as well as their cells."""
-    lines = {kind: files.lines(kind) for kind in kinds}
+def check_files(files: RunFiles, cohort_labels: Mapping[str, str] | None = None) -> CheckedRuns:
+    """Validate the files that were read, their structure as well as their cells."""
+    lines = {kind: files.lines(kind) for kind in files.kinds}
     if cohort_labels:
         lines[MANIFEST] = _relabel_cohorts(lines[MANIFEST], cohort_labels)
-    return check_lines(lines, files.runs, files.problems(kinds))
+    return check_lines(lines, files.runs, files.problems())
 
 
 def check_lines(

@@ -12,7 +12,7 @@ from viromart.operators.upsert import highest_id, last_per_key
 from viromart.operators.validation import accepted_lines, convert_lines, listed_samples, named_keys
 from viromart.plans.ingest.loader import check_lines, with_sample_name
 from viromart.schema import FACTS, MEASURES
-from viromart.session import checkpoint
+from viromart.session import materialize
 from viromart.sources.formats import ANNOTATION, COVERAGE, FILE_KINDS, LOAD_ORDER, MANIFEST, SUMMARY
 from viromart.sources.landing import Lines, read_lines
 from viromart.sources.warehouse import open_warehouse
@@ -43,7 +43,7 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
     Each listed sample gets a further row, 'sample_metrics' or, without any coverage, 'missing_file'.
     """
     lines = read_lines(spark, folder)
-    files = checkpoint(
+    files = materialize(
         _line_tallies(lines)
         .groupBy("run_id", "phase", "file_sample")
         .agg(*(F.sum(tally).alias(tally) for tally in ("read", "accepted", "bad")))

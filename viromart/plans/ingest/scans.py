@@ -6,8 +6,6 @@ reader that loads use. What cannot be read is logged and published at ``output``
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,15 @@ from viromart.functions import cells
 from viromart.operators.joins import lookup, union_all
 from viromart.plans.ingest.loader import warn_of
 from viromart.session import new_folder
-from viromart.sources.formats import COVERAGE, FILE_KINDS, MANIFEST, SUMMARY, FileKind
+from viromart.sources.formats import (
+    COVERAGE,
+    FILE_KINDS,
+    MANIFEST,
+    STANDARD_LAYOUT,
+    SUMMARY,
+    FileKind,
+    RunLayout,
+)
 from viromart.sources.landing import read_file_lines
 from viromart.sources.run_export import write_run_folders
 from viromart.sources.run_folders import RunFiles, RunFolders
@@ -24,15 +30,13 @@ from viromart.sources.snapshots import publish_tables
 
 def scan_tsv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cells of every vOTU summary as text, bound by header name, with missing cells as null."""
-    files = _read_runs(spark, folder)
-    _report_problems(spark, files, [SUMMARY], output)
+    files = _read_and_report(_export(spark, folder), [SUMMARY], output)
     return files.numbered_lines(SUMMARY).selectExpr("run_id", "record_no", *_cells(SUMMARY))
 
 
 def scan_sample_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cells of each listed sample's coverage file as text, tagged with the sample."""
-    files = _read_runs(spark, folder)
-    _report_problems(spark, files, [MANIFEST, COVERAGE], output)
+    files = _read_and_report(_export(spark, folder), [MANIFEST, COVERAGE], output)
     lines = files.numbered_lines(COVERAGE)
     listed = lookup(lines, files.expected(COVERAGE), ["run_id", "file_sample"], "left_semi")
     return listed.selectExpr("run_id", "file_sample AS sample_name", "record_no", *_cells(COVERAGE))
@@ -40,14 +44,15 @@ def scan_sample_files(spark: SparkSession, folder: str, output: str | None = Non
 
 def scan_optional_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Take stock of each run before loading it; see :func:`file_inventory`."""
-    return file_inventory(_read_runs(spark, folder))
+    return file_inventory(_export(spark, folder))
 
 
-def file_inventory(files: RunFiles) -> DataFrame:
+def file_inventory(folders: RunFolders, layout: RunLayout = STANDARD_LAYOUT) -> DataFrame:
     """One row per file that is expected or present: 'absent', 'unlisted', 'unusable' or 'ok'.
 
     Files that a load would open also show the headers they lack and count their ragged lines.
     """
+    files = folders.read(layout=layout)
     file = ["run_id", "file_path"]
     counts = ["data_lines", "short_lines", "long_lines"]
     ragged = files.records.groupBy(*file).agg(
@@ -64,25 +69,28 @@ def file_inventory(files: RunFiles) -> DataFrame:
         files.expected(kind).select(*file, F.lit(True).alias("expected")) for kind in FILE_KINDS
     )
     status = (
-        F.when(F.isnull("data_lines"), "absent")
-        .when(F.isnull("expected"), "unlisted")
+        F.when(F.isnull("expected"), "unlisted")
+        .when(F.isnull("data_lines"), "absent")
         .when(F.size("absent_required") > 0, "unusable")
         .otherwise("ok")
     )
-    details = (F.expr(f"IF(expected, {c}, NULL) AS {c}") for c in ("absent_headers", *counts))
-    return expected.join(present, file, "full").select(*file, status.alias("status"), *details)
+    return (
+        expected.join(present, file, "left")
+        .join(folders.paths(), file, "full")
+        .select(*file, status.alias("status"), "absent_headers", *counts)
+    )
 
 
-def _read_runs(spark: SparkSession, folder: str) -> RunFiles:
-    return RunFolders.under(spark, write_run_folders(read_file_lines(spark, folder))).read()
+def _export(spark: SparkSession, folder: str) -> RunFolders:
+    return RunFolders.under(spark, write_run_folders(read_file_lines(spark, folder)))
 
 
 def _cells(kind: FileKind) -> list[str]:
     return [f"{cells.present(name)} AS {name}" for name in kind.columns]
 
 
-def _report_problems(
-    spark: SparkSession, files: RunFiles, kinds: Sequence[FileKind], output: str | None
-) -> None:
+def _read_and_report(folders: RunFolders, kinds: list[FileKind], output: str | None) -> RunFiles:
+    spark, files = folders.spark, folders.read(kinds)
     location = output or new_folder(spark, "scan")
-    warn_of(publish_tables(spark, location, {"problems": files.problems(kinds)}).read("problems"))
+    warn_of(publish_tables(spark, location, {"problems": files.problems()}).read("problems"))
+    return files

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viromart.operators.joins import union_all
+from viromart.operators.joins import lookup, union_all
 from viromart.plans.star import with_contig
 from viromart.schema import FACTS, GENES, QUALITY, SAMPLES, TAXONOMY, Table
 from viromart.session import concurrently, materialize
@@ -92,8 +92,12 @@ def _requests(spark: SparkSession, location: str, given: DataFrame | None) -> Da
     return read_delete_requests(spark, location) if given is None else given
 
 
+def _table(kind: str) -> Table:
+    return TARGETS[kind][0]
+
+
 def _key_column(kind: str) -> str:
-    return TARGETS[kind][0].key[0]
+    return _table(kind).key[0]
 
 
 def _targets(requests: DataFrame, kind: str) -> DataFrame:
@@ -104,28 +108,21 @@ def _targets(requests: DataFrame, kind: str) -> DataFrame:
 
 def _judge(warehouse: Warehouse, requests: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Give each distinct request its outcome. The facts are read once for all kinds."""
-    targets = materialize(
-        union_all(
-            _targets(requests, kind)
-            .join(warehouse.snapshot.read(TARGETS[kind][0].name), _key_column(kind), "left")
-            .selectExpr(
-                f"'{kind}' AS target_kind",
-                f"{_key_column(kind)} AS target_key",
-                f"{TARGETS[kind][0].id} AS row_id",
-            )
-            for kind in kinds
-        )
+    targets = union_all(
+        _targets(requests, kind)
+        .join(warehouse.snapshot.read(_table(kind).name), _key_column(kind), "left")
+        .select(F.lit(kind), _key_column(kind), _table(kind).id)
+        .toDF("target_kind", "target_key", "row_id")
+        for kind in kinds
     )
     row = ["target_kind", "row_id"]
-    found = targets.where(F.isnotnull("row_id"))
-    parents = warehouse.facts.select(*(F.col(TARGETS[kind][0].id).alias(kind) for kind in kinds))
-    blocking = parents.unpivot([], list(kinds), *row).join(found, row)
-    counted = (
-        targets.withColumn("blocks", F.lit(False))
-        .unionByName(blocking.withColumn("blocks", F.lit(True)))
-        .groupBy("target_kind", "target_key", "row_id")
-        .agg(F.count_if("blocks").alias("blocking_facts"))
+    blocking = (
+        warehouse.facts.select(*(F.col(_table(kind).id).alias(kind) for kind in kinds))
+        .unpivot([], list(kinds), *row)
+        .groupBy(*row)
+        .agg(F.count("*").alias("blocking_facts"))
     )
+    counted = lookup(targets, blocking, row, "left").fillna(0, ["blocking_facts"])
     outcome = (
         F.when(F.isnull("row_id"), "not_found")
         .when(F.col("blocking_facts") > 0, "refused")

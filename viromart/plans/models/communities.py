@@ -2,53 +2,26 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viromart.functions.annotations import taxon_or_unclassified
+from viromart.operators.clustering import k_means
 from viromart.operators.matrices import nonnegative_factors
 from viromart.plans.star import detections, hellinger_profiles, with_contig
-from viromart.session import checkpoint, concurrently
+from viromart.session import materialize
 from viromart.sources.warehouse import Warehouse, open_warehouse
 
 # Profiles are dense vectors with one entry per family. Virus taxonomy knows a few hundred.
 MAX_FAMILIES = 10_000
 
 
-def virome_types(
-    spark: SparkSession, location: str, types: int = 4, restarts: int = 4, seed: int = 0
-) -> DataFrame:
-    """Group the samples into community types by k-means on their Hellinger profiles of families.
-
-    The best of several starts is kept. ``squared_distance`` is to the mean profile of the type.
-    """
+def virome_types(spark: SparkSession, location: str, types: int = 4, seed: int = 0) -> DataFrame:
+    """Group the samples into community types by k-means on their Hellinger profiles of families."""
     warehouse = open_warehouse(spark, location)
-    profiles = checkpoint(_family_profiles(warehouse))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("prediction", F.lit(0))
-    else:
-        starts = (KMeans(k=types, seed=seed + start, initSteps=3, maxIter=50) for start in range(restarts))
-        models = concurrently(spark, *(partial(kmeans.fit, profiles) for kmeans in starts))
-        assigned = min(models, key=_badness).transform(profiles)
-
-    means = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features")).alias("mean"))
-    squares = F.zip_with(
-        vector_to_array(F.col("features")), vector_to_array(F.col("mean")), lambda a, b: (a - b) * (a - b)
-    )
-    return (
-        assigned.join(F.broadcast(means), "prediction")
-        .join(warehouse.samples, "sample_id")
-        .select(
-            "sample_name",
-            "cohort_type",
-            (F.col("prediction") + 1).alias("virome_type"),
-            F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("squared_distance"),
-        )
+    grouped = k_means(materialize(_family_profiles(warehouse)), types, seed)
+    return grouped.join(warehouse.samples, "sample_id").selectExpr(
+        "sample_name", "cohort_type", "group AS virome_type", "squared_distance"
     )
 
 
@@ -84,7 +57,7 @@ def virome_signatures(spark: SparkSession, location: str, signatures: int = 6) -
 
 
 def _family_profiles(warehouse: Warehouse) -> DataFrame:
-    """Each sample's ``features``: per family, the square root of its share of the detected RPKM."""
+    """Each sample's ``vector``: per family, the square root of its share of the detected RPKM."""
     votus = warehouse.taxonomy.select("votu_id", taxon_or_unclassified("family").alias("family"))
     families = [row.family for row in votus.select("family").distinct().orderBy("family").take(MAX_FAMILIES + 1)]
     if len(families) > MAX_FAMILIES:
@@ -102,10 +75,5 @@ def _family_profiles(warehouse: Warehouse) -> DataFrame:
             F.sum("rpkm").cast("double").alias("total"),
         )
         .sortWithinPartitions("sample_id")
-        .select("sample_id", array_to_vector(profile).alias("features"))
+        .select("sample_id", profile.alias("vector"))
     )
-
-
-def _badness(model: KMeansModel) -> tuple[int, float]:
-    """Fewer non-empty groups are worse than any cost."""
-    return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def configure(spark: SparkSession) -> None:
     """Apply the settings that the jobs rely on, unless the session has made its own choice."""
@@ -32,7 +36,8 @@ def configure(spark: SparkSession) -> None:
 
 def parallelism(spark: SparkSession) -> int:
     """Into how many tasks the session divides a large step."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -60,19 +65,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A newly made folder under the shared folder, which goes away when the application ends."""
     folder = new_folder(spark, purpose)
     filesystem.make_transient_folder(spark, folder)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give up the scratch folders that a block makes as soon as it ends, for jobs that never do."""
+    made: list[str] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            filesystem.remove_transient_folder(spark, folder)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`checkpoint`, but as a Parquet table.
+    """Compute ``rows`` once into a table in the shared folder, which survives lost executors.
 
-    Later steps then read only the columns they need, and joins are planned from its real size.
+    This cuts their lineage. Unlike after a checkpoint, later steps read only the columns that they
+    need, and joins are planned from the table's real size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
@@ -83,5 +97,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in running]

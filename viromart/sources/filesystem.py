@@ -59,6 +59,13 @@ def make_transient_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(hadoop_path)
 
 
+def remove_transient_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early that this application made as transient. Any other path is left alone."""
+    system, hadoop_path = _resolve(spark, folder)
+    if system.cancelDeleteOnExit(hadoop_path):
+        system.delete(hadoop_path, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist."""
     system, target_path = _resolve(spark, target)

@@ -17,6 +17,7 @@ from viromart.operators.validation import convert_lines
 from viromart.plans.ingest.loader import with_sample_name
 from viromart.plans.reports.catalog import high_confidence_set
 from viromart.schema import FACTS, MEASURES, QUALITY, TAXONOMY
+from viromart.session import materialize
 from viromart.sources.formats import ANNOTATION, COVERAGE, LOAD_ORDER, MANIFEST, SUMMARY
 from viromart.sources.landing import read_lines
 from viromart.sources.snapshots import Draft, Snapshot, publish_tables
@@ -63,7 +64,7 @@ def maintain_genes(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         lines = usable_lines(draft, {ANNOTATION: batch, SUMMARY: summary}, ANNOTATION)
-        arrived = collapse_repeats(lines.select(*columns), GENE, LOAD_ORDER, updatable=[])
+        arrived = materialize(collapse_repeats(lines.select(*columns), GENE, LOAD_ORDER, []))
         # Narrowing the long list of known genes to this batch first spares it a shuffle.
         known = warehouse.genes.select(*GENE).union(draft.read("genes").select(*GENE))
         repeats = known.join(arrived, list(GENE), "left_semi").distinct()

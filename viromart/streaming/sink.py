@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viromart.operators.validation import accepted_lines, convert_lines, good_lines
-from viromart.session import materialize
+from viromart.session import materialize, scratch_scope
 from viromart.sources.formats import LINE_KEY, FileKind
 from viromart.sources.snapshots import Draft, Snapshot, StoredTable
 
@@ -37,7 +37,8 @@ def apply_once(
         batch.write.format("noop").mode("append").save()
         return
     draft = current.draft()
-    apply(draft, batch)
+    with scratch_scope(batch.sparkSession):
+        apply(draft, batch)
     draft.properties[_LAST_BATCH] = batch_id
     draft.publish()
 
