@@ -1,29 +1,34 @@
 """k-means that does not depend on a lucky start.
 
 One start of k-means often ends in a poor optimum, and every further start costs many passes over
-the data. So the data is first summarised by many small clusters. Hundreds of starts are tried on
-that summary, and only the best is refined on all rows.
+the data. So one pass first condenses all rows into a few weighted points. Hundreds of starts are
+tried on those, and only the best is refined on all rows.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viromart.operators.vectors import map_vectors, sum_over_batches
+from viromart.operators.vectors import as_matrix, as_vectors, map_vectors, sum_over_batches
+from viromart.session import parallelism
 
-_SUMMARY_CLUSTERS_PER_GROUP = 16
+_SUMMARY_POINTS_PER_GROUP = 16
 _STARTS = 200
 _STEPS_PER_START = 10
 
 # Refinement ends once no mean moves by more than this in any component.
 _SETTLED = 1e-3
 
+# Points within this squared distance are the same point.
+_COINCIDENT = 1e-13
+
 
 def k_means(points: DataFrame, groups: int, seed: int, max_passes: int = 50) -> DataFrame:
     """Replace each row's ``vector`` by its ``group``, from 1, and ``squared_distance`` to its mean.
@@ -31,17 +36,13 @@ def k_means(points: DataFrame, groups: int, seed: int, max_passes: int = 50) ->
     No group is empty, so there are fewer only if there are fewer distinct vectors.
     """
     others = [column for column in points.columns if column != "vector"]
-    if points.isEmpty():
+    summary = _summarise(points, groups * _SUMMARY_POINTS_PER_GROUP, seed)
+    if summary is None:
         return points.selectExpr(*others, "1 AS group", "0d AS squared_distance")
 
-    features = points.select(array_to_vector(F.col("vector")).alias("features"))
-    summary = KMeans(k=groups * _SUMMARY_CLUSTERS_PER_GROUP, maxIter=2, seed=seed).fit(features)
-    sizes = np.array(summary.summary.clusterSizes)
-    small_clusters = np.array(summary.clusterCenters())[np.flatnonzero(sizes)]
-    proposed = centres = means = _best_start(small_clusters, sizes[sizes > 0], groups, seed)
-
+    proposed = centres = means = _best_start(summary[:, 1:], summary[:, 0], groups, seed)
     for _ in range(max_passes):
-        shape = (len(proposed), 1 + proposed.shape[1])
+        shape = (len(proposed), summary.shape[1])
         totals = sum_over_batches(points, partial(_group_totals, proposed), shape)
         if not totals[:, 0].all():
             break
@@ -58,32 +59,73 @@ def k_means(points: DataFrame, groups: int, seed: int, max_passes: int = 50) ->
     return assigned.selectExpr(*others, "int(vector[0]) AS group", "vector[1] AS squared_distance")
 
 
+def _summarise(points: DataFrame, size: int, seed: int) -> np.ndarray | None:
+    """At most ``size`` rows of a weight and a vector that stand for all points, if there are any.
+
+    Every task condenses its own rows, and then a few tasks condense the results of all.
+    """
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
+        for batch in batches:
+            kept = [_condense(np.vstack([*kept, as_matrix(batch["vector"])]), size, seed)]
+        yield from (pa.record_batch({"vector": as_vectors(rows)}) for rows in kept)
+
+    weighted = points.select(F.array_prepend("vector", 1.0).alias("vector"))
+    condensed = (
+        weighted.mapInArrow(of_task, weighted.schema)
+        .repartition(math.isqrt(parallelism(points.sparkSession)))
+        .mapInArrow(of_task, weighted.schema)
+        .collect()
+    )
+    return _condense(np.array([row.vector for row in condensed]), size, seed) if condensed else None
+
+
+def _condense(weighted: np.ndarray, size: int, seed: int) -> np.ndarray:
+    rows, weights = weighted[:, 1:], weighted[:, 0]
+    centres = _spread_centres(rows, weights, size, np.random.default_rng(seed))
+    totals = _group_totals(centres, rows, weights)
+    return np.hstack([totals[:, :1], totals[:, 1:] / totals[:, :1]])
+
+
 def _squared_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.column_stack([((rows - centre) ** 2).sum(axis=1) for centre in centres])
+    lengths = np.einsum("ij,ij->i", rows, rows)
+    distances = lengths[:, None] - 2 * (rows @ centres.T) + (centres**2).sum(axis=1)
+    return np.where(distances > _COINCIDENT, distances, 0)
 
 
-def _group_totals(centres: np.ndarray, rows: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+def _group_totals(
+    centres: np.ndarray, rows: np.ndarray, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
     """For each centre, the weight of the rows nearest to it, followed by their weighted sum."""
     nearest = _squared_distances(rows, centres).argmin(axis=1)
     membership = (nearest == np.arange(len(centres))[:, None]) * weights
     return np.column_stack([membership.sum(axis=1), membership @ rows])
 
 
+def _spread_centres(
+    rows: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
+    """Choose up to ``count`` distinct rows by the k-means++ rule, which favours distant ones."""
+    chosen, chances, distances = [], weights, np.inf
+    while len(chosen) < count and chances.any():
+        chosen.append(random.choice(len(rows), p=chances / chances.sum()))
+        distances = np.minimum(distances, _squared_distances(rows, rows[chosen[-1:]])[:, 0])
+        chances = weights * distances
+    return rows[chosen]
+
+
 def _best_start(rows: np.ndarray, weights: np.ndarray, groups: int, seed: int) -> np.ndarray:
-    """The centres of least cost among many runs of k-means++ on weighted rows."""
+    """The centres of least cost among many runs of k-means on weighted rows."""
     random = np.random.default_rng(seed)
 
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return weights * _squared_distances(rows, centres).min(axis=1)
-
     def one_start() -> np.ndarray:
-        centres = random.choice(rows, 1, p=weights / weights.sum())
-        while len(centres) < groups and (chances := costs(centres)).any():
-            centres = np.vstack([centres, random.choice(rows, p=chances / chances.sum())])
+        centres = _spread_centres(rows, weights, groups, random)
         for _ in range(_STEPS_PER_START):
             totals = _group_totals(centres, rows, weights)
             if totals[:, 0].all():
                 centres = totals[:, 1:] / totals[:, :1]
         return centres
 
-    return min((one_start() for _ in range(_STARTS)), key=lambda centres: costs(centres).sum())
+    starts = (one_start() for _ in range(_STARTS))
+    return min(starts, key=lambda centres: weights @ _squared_distances(rows, centres).min(axis=1))

@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 BatchFunction = Callable[[np.ndarray], np.ndarray]
 
 
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def map_vectors(function: BatchFunction) -> Column:
     """A new vector for each row, from a function that returns one row for each of its input."""
 
     @F.arrow_udf("array<double>")
     def apply(vectors: pa.Array) -> pa.Array:
-        result = function(_as_matrix(vectors))
-        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
-        return pa.ListArray.from_arrays(offsets, result.ravel())
+        return as_vectors(function(as_matrix(vectors)))
 
     return apply("vector")
 
@@ -33,7 +40,7 @@ def sum_over_batches(table: DataFrame, function: BatchFunction, shape: tuple[int
     """Add up a small matrix of the given shape that ``function`` makes of each batch."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((function(_as_matrix(batch["vector"])) for batch in batches), np.zeros(shape))
+        total = sum((function(as_matrix(batch["vector"])) for batch in batches), np.zeros(shape))
         yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
 
     parts = table.select("vector").mapInArrow(of_task, "entry bigint, value double")
@@ -46,7 +53,3 @@ def sum_over_batches(table: DataFrame, function: BatchFunction, shape: tuple[int
 def gram_matrix(table: DataFrame, length: int) -> np.ndarray:
     """The inner products between the components of the vectors, over all rows."""
     return sum_over_batches(table, lambda rows: rows.T @ rows, (length, length))
-
-
-def _as_matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
