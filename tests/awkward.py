@@ -56,11 +56,14 @@ DOCUMENTS = [
     '{"topology": "DTR", "classification": {"calibrated": true}, "flags": [["reviewed"]]}',
 ]
 
-GOOD_NUMBERS = ["0", "1", "0.8", " .75 ", "+1.E0", "0.7499995", "0.749999", "-0.00000004", "0e99", "1e-400"]
+GOOD_NUMBERS = ["0", "1", "0.8", " .75 ", "+1.E0", "0.7499995", "0.749999", "-0.00000004"]
+GOOD_NUMBERS += ["0e99", "1e-400"]
+LARGER_NUMBERS = ["12.9", "2.5e1", "3.99999999999999999999", "7.00005"]
 BAD_CELLS = ["", "NA", " NA", " ", "inf", "1,5", "17d", "1e400", "٣", "1\n", "nd"]
 BAD_CELLS += ["2147483648", "999.99995", "x" * 600]
 NEAR_BOUNDS = ["-1", "-0.4", "1.0000014", "1.0000015", "100.004", "100.005"]
-ODD_TEXTS = [None, "NA", " ", "plain", '"', '"a"\t""', "two\nlines\r", "%0A", "\\", "😀" * 20, "a" + " " * 600]
+ODD_TEXTS = [None, "NA", " ", "plain", '"', '"a"\t""', "two\nlines\r", "%0A", "\\"]
+ODD_TEXTS += ["😀" * 20, "a" + " " * 600]
 
 
 class _Dice(random.Random):
@@ -161,6 +164,10 @@ def _taxonomy(dice: _Dice) -> Rows:
     ]
 
 
+def _odd_abundance(dice: _Dice) -> float | None:
+    return dice.maybe(-3, 0, 0.0001, 1, 2, 4, dice.randrange(99))
+
+
 def _facts(dice: _Dice, samples: Rows, quality: Rows, taxonomy: Rows) -> Rows:
     quality_ids = {row["contig_id"]: row["quality_id"] for row in quality}
     facts = []
@@ -180,7 +187,7 @@ def _facts(dice: _Dice, samples: Rows, quality: Rows, taxonomy: Rows) -> Rows:
                     covered_fraction=1 if deep else dice.maybe(0, 0.749999, 0.75, 0.7505, 1.000001),
                     contig_length=dice.maybe(0, 60, 100),
                     raw_read_count=dice.maybe(0, 1, 700, 9000, 2**31 - 1 if deep else 5),
-                    rpkm=dice.choice([1, 2]) if deep else dice.maybe(-3, 0, 0.0001, 1, 2, 4, dice.randrange(99)),
+                    rpkm=dice.choice([1, 2]) if deep else _odd_abundance(dice),
                     tpm=dice.maybe(0, 1),
                 )
             )
@@ -214,7 +221,7 @@ def _good_cell(dice: _Dice, cell: Cell) -> str | None:
     if cell.field.allowed:
         return dice.choice([*cell.field.allowed, *([] if cell.fallback else ["null"])])
     if cell.field.is_numeric:
-        unbounded = [] if cell.field.maximum else ["12.9", "2.5e1", "3.99999999999999999999", "7.00005"]
+        unbounded = [] if cell.field.maximum else LARGER_NUMBERS
         return dice.choice([*GOOD_NUMBERS, *unbounded, *([] if cell.required else [None, "#N/A"])])
     if cell.field.type == "boolean":
         return dice.choice(["yes", "\tYES ", "No", "yes!", None])
@@ -252,13 +259,16 @@ def _run(dice: _Dice, spoiled: bool) -> list[tuple[FileKind, str, Rows]]:
 
 def _landed(dice: _Dice, run_id: int, sample: str, lines: Rows) -> Rows:
     def moment() -> Any:
-        return NOON + timedelta(hours=12 * dice.randrange(-5, 6), microseconds=dice.choice([0, -1, 1]))
+        half_days = timedelta(hours=12 * dice.randrange(-5, 6))
+        return NOON + half_days + timedelta(microseconds=dice.choice([0, -1, 1]))
 
     rows = [
         line | dict(run_id=run_id, line_no=3 * number + 1, received_at=moment())
         for number, line in enumerate(lines)
     ]
-    return [row | dict(sample_name=sample, produced_at=moment()) for row in rows] if sample else rows
+    if sample:
+        return [row | dict(sample_name=sample, produced_at=moment()) for row in rows]
+    return rows
 
 
 def _file_lines(dice: _Dice, run_id: int, broken: bool) -> Rows:
@@ -269,9 +279,10 @@ def _file_lines(dice: _Dice, run_id: int, broken: bool) -> Rows:
 
     files = {"notes/read me.txt": ["Sample", "s1"]}
     for kind, sample, lines in _run(dice, spoiled=broken):
-        droppable = [cell for cell in kind.cells if broken or (cell.optional and kind is not MANIFEST)]
-        dropped = dice.some(droppable, 0.05)
-        cells = dice.sample(kept := [cell for cell in kind.cells if cell not in dropped], len(kept))
+        harmless = [cell for cell in kind.cells if cell.optional and kind is not MANIFEST]
+        dropped = dice.some(kind.cells if broken else harmless, 0.05)
+        kept = [cell for cell in kind.cells if cell not in dropped]
+        cells = dice.sample(kept, len(kept))
         text = ["\t".join([*(field(cell.header) for cell in cells), "Note", cells[0].header])]
         for line in lines:
             ending = dice.choice([[], ["x"], ["x", "y"], ["x", "y", ""] if broken else []])

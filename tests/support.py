@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from viromart.portable_sql import portable_sql
-from viromart.schema import COHORTS, TABLES
+from viromart.schema import CASE, CONTROL, TABLES
 from viromart.sources.formats import COVERAGE, FILE_KINDS
 
 Rows = list[dict[str, Any]]
@@ -85,7 +85,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -109,9 +110,10 @@ def profiles(folder: str, column: str) -> pd.DataFrame:
 
 def study_tables(counts: np.ndarray, is_case: Iterable[bool], studies: Iterable) -> dict[str, Rows]:
     """Tables in which a sample by vOTU matrix is both read count and well-covered RPKM."""
+    cohorts = (CASE if case else CONTROL for case in is_case)
     samples = [
-        dict(sample_id=i, sample_name=f"s{i:03}", cohort_type=COHORTS[not case], study_accession=study)
-        for i, (case, study) in enumerate(zip(is_case, studies))
+        dict(sample_id=i, sample_name=f"s{i:03}", cohort_type=cohort, study_accession=study)
+        for i, (cohort, study) in enumerate(zip(cohorts, studies))
     ]
     votus = [
         dict(votu_id=j, contig_id=f"c{j:03}", predicted_taxonomy=f"Viruses;r;k;p;c;o;family{j}")
@@ -161,7 +163,7 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
 
 def _sort_key(row: tuple) -> list:
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
-    return [(value is None, type(value).__name__, 0 if value is None else value) for value in exact_first]
+    return [(type(value).__name__, 0 if value is None else value) for value in exact_first]
 
 
 def _same_value(found: Any, wanted: Any) -> bool:

@@ -23,11 +23,12 @@ def results(spark, request) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]
     def run(job: str, folder: str) -> pa.Table:
         return all_jobs()[job](spark, folder).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {
-            (case["job"], case["data"]): pool.submit(run, case["job"], request.getfixturevalue(case["data"]))
-            for case in selected
+            (case["job"], case["data"]): pool.submit(run, case["job"], folders[case["data"]])
+            for case in cases
         }
         pool.shutdown(cancel_futures=True)
 

@@ -22,8 +22,9 @@ from viromart.sources.snapshots import Snapshot
 
 
 def marker_folder(tmp_path, markers: dict[str, list[str]], families: dict[str, str]) -> str:
+    lineages = {name: f"Viruses;r;k;p;c;o;{family}" for name, family in families.items()}
     taxonomy = [
-        dict(votu_id=number, contig_id=name, predicted_taxonomy=f"V;r;k;p;c;o;{families.get(name, '')}")
+        dict(votu_id=number, contig_id=name, predicted_taxonomy=lineages.get(name))
         for number, name in enumerate(markers)
     ]
     genes = [dict(contig_id=name, genomad_marker=m) for name, own in markers.items() for m in own]
@@ -31,7 +32,7 @@ def marker_folder(tmp_path, markers: dict[str, list[str]], families: dict[str, s
 
 
 def within_cohorts(matrix: np.ndarray, is_case: np.ndarray) -> float:
-    return sum(((part - part.mean(axis=0)) ** 2).sum() for part in (matrix[is_case], matrix[~is_case]))
+    return sum(len(part) * part.var(axis=0).sum() for part in (matrix[is_case], matrix[~is_case]))
 
 
 @pytest.mark.parametrize("data", ["awkward", "small", "medium"])
@@ -53,8 +54,10 @@ def test_richness_estimates_are_close_and_merge_across_studies(spark, medium, tm
     sketches = Snapshot.latest(spark, str(tmp_path)).read("richness_sketches")
     study = facts["study_accession"].mode()[0]
     one_study = merge_richness(sketches.where(sketches.study_accession == study))
-    for estimates, rows in [(everything, facts), (one_study, facts[facts["study_accession"] == study])]:
-        groups = pd.concat([rows, rows.assign(cohort_type="ALL")]).groupby(["family", "cohort_type"])
+    of_study = facts[facts["study_accession"] == study]
+    for estimates, rows in [(everything, facts), (one_study, of_study)]:
+        with_totals = pd.concat([rows, rows.assign(cohort_type="ALL")])
+        groups = with_totals.groupby(["family", "cohort_type"])
         assert estimates.count() == len(groups)
         for family, cohort, detections, votus, samples in estimates.collect():
             group = groups.get_group((family, cohort))
@@ -66,7 +69,8 @@ def test_richness_estimates_are_close_and_merge_across_studies(spark, medium, tm
 @pytest.mark.parametrize("data", ["awkward", "medium"])
 def test_quantiles_are_values_at_about_the_right_position(spark, request, data):
     folder = request.getfixturevalue(data)
-    tiers = pd.DataFrame(read_rows(folder, "dim_quality_benchmarks"))[["quality_id", "checkv_quality"]]
+    quality = pd.DataFrame(read_rows(folder, "dim_quality_benchmarks"))
+    tiers = quality[["quality_id", "checkv_quality"]]
     groups = detected(folder).merge(tiers).groupby(["cohort_type", "checkv_quality"])["rpkm"]
     quantiles = approx_rpkm_quantiles(spark, folder).collect()
     assert len(quantiles) == 6 * len(groups)
@@ -89,10 +93,12 @@ def test_rarefied_samples_have_equal_depth(spark, awkward):
 @pytest.mark.parametrize("data", ["awkward", "small"])
 def test_function_enrichment_equals_exact_counting(spark, request, data):
     folder = request.getfixturevalue(data)
-    maxima = query(folder, "votu_maxima").set_index("contig_id")[["rpkm_nd", "rpkm_nt"]].clip(lower=0)
+    by_contig = query(folder, "votu_maxima").set_index("contig_id")
+    maxima = by_contig[["rpkm_nd", "rpkm_nt"]].clip(lower=0)
     leans = (maxima["rpkm_nd"] >= 2 * maxima["rpkm_nt"])[maxima.sum(axis=1) > 0]
     genes = query(folder, "known_genes")
-    carriers = genes[genes["contig_id"].isin(leans.index)].groupby("genomad_annotation")["contig_id"].unique()
+    genes = genes[genes["contig_id"].isin(leans.index)]
+    carriers = genes.groupby("genomad_annotation")["contig_id"].unique()
     universe = leans[leans.index.isin(genes["contig_id"])]
     n, leaning = len(universe), int(universe.sum())
 
@@ -101,9 +107,11 @@ def test_function_enrichment_equals_exact_counting(spark, request, data):
     for row in found.itertuples():
         own = leans[carriers[row.genomad_annotation]]
         draws, hits = len(own), int(own.sum())
-        ways = sum(math.comb(leaning, k) * math.comb(n - leaning, draws - k) for k in range(hits, draws + 1))
+        at_least = range(hits, draws + 1)
+        ways = sum(math.comb(leaning, k) * math.comb(n - leaning, draws - k) for k in at_least)
         assert (row.carriers, row.case_carriers) == (draws, hits)
-        assert (row.expected, row.p_value) == pytest.approx((draws * leaning / n, ways / math.comb(n, draws)))
+        assert row.expected == pytest.approx(draws * leaning / n)
+        assert row.p_value == pytest.approx(ways / math.comb(n, draws))
     scaled = found["p_value"] * len(found) / np.arange(1, len(found) + 1)
     assert found["q_value"].tolist() == pytest.approx(scaled[::-1].cummin()[::-1].tolist())
 
@@ -111,7 +119,8 @@ def test_function_enrichment_equals_exact_counting(spark, request, data):
 @pytest.mark.usefixtures("many_partitions")
 def test_permutation_test_matches_trying_every_shuffle(spark, tmp_path):
     dice = np.random.default_rng(0)
-    studies = ["shifted"] * 10 + ["plain"] * 9 + ["tiny"] * 4 + ["alike"] * 4 + ["lopsided"] * 3 + [None] * 4
+    sizes = {"shifted": 10, "plain": 9, "tiny": 4, "alike": 4, "lopsided": 3, None: 4}
+    studies = [study for study, size in sizes.items() for _ in range(size)]
     is_case = np.arange(len(studies)) % 2 == 0
     counts = dice.integers(1, 9, (len(studies), 12)) * (dice.random((len(studies), 12)) < 0.6)
     counts[0:10:2, 0] += 15
@@ -123,21 +132,30 @@ def test_permutation_test_matches_trying_every_shuffle(spark, tmp_path):
     assert sorted(found) == ["plain", "shifted", "tiny"]
     for study, (n, r_squared, pseudo_f, p_value) in found.items():
         inside = np.array(studies) == study
-        matrix, labels = np.sqrt(counts / counts.sum(axis=1, keepdims=True))[inside], is_case[inside]
+        matrix = np.sqrt(counts / counts.sum(axis=1, keepdims=True))[inside]
+        labels = is_case[inside]
         total, within = ((matrix - matrix.mean(axis=0)) ** 2).sum(), within_cohorts(matrix, labels)
         shuffles = [np.isin(range(n), cases) for cases in combinations(range(n), labels.sum())]
-        reaching = np.mean([within_cohorts(matrix, shuffle) <= within + 1e-12 for shuffle in shuffles])
-        assert (r_squared, pseudo_f) == pytest.approx((1 - within / total, (n - 2) * (total / within - 1)))
-        assert p_value == pytest.approx(reaching, abs=0.05)
+        shuffled = np.array([within_cohorts(matrix, shuffle) for shuffle in shuffles])
+        assert r_squared == pytest.approx(1 - within / total)
+        assert pseudo_f == pytest.approx((n - 2) * (total / within - 1))
+        assert p_value == pytest.approx(np.mean(shuffled <= within + 1e-12), abs=0.05)
 
 
-def test_permutation_statistics_hold_over_long_batches(spark, medium):
+def test_permutation_test_is_repeatable_and_right_on_larger_studies(spark, medium):
     matrix = profiles(medium, "contig_id")
-    samples = pd.DataFrame(read_rows(medium, "dim_samples")).set_index("sample_name").loc[matrix.index]
-    for study, n, r_squared, _, _ in cohort_permutation_test(spark, medium).collect():
+    stored = pd.DataFrame(read_rows(medium, "dim_samples"))
+    samples = stored.set_index("sample_name").loc[matrix.index]
+    tested = tuples(cohort_permutation_test(spark, medium))
+    assert tested == tuples(cohort_permutation_test(spark, medium))
+    for study, n, r_squared, _, p_value in tested:
         inside = samples[samples["study_accession"] == study]
         own = matrix.loc[inside.index].to_numpy()
-        within = within_cohorts(own, (inside["cohort_type"] == "ND").to_numpy())
+        own, labels = own[:, own.any(axis=0)], (inside["cohort_type"] == "ND").to_numpy()
+        within = within_cohorts(own, labels)
+        shuffles = np.random.default_rng(0).permuted(np.tile(labels, (2000, 1)), axis=1)
+        reaching = [within_cohorts(own, shuffle) <= within + 1e-12 for shuffle in shuffles]
+        assert p_value == pytest.approx(np.mean(reaching), abs=0.07)
         assert (n, r_squared) == pytest.approx((len(own), 1 - within / (n * own.var(axis=0).sum())))
 
 
@@ -148,7 +166,8 @@ def test_count_model_sees_through_study_and_depth(spark, tmp_path):
     is_case = dice.random(240) < np.array([0.2, 0.4, 0.6, 0.8])[study]
     depth = np.where(is_case, 3, 1) * dice.lognormal(0, 0.4, 240)
     effect = np.array([2, -2, 1, -1] + [0] * 196)
-    means = dice.lognormal(2, 0.8, (4, 200))[study] * depth[:, None] * 2.0 ** np.outer(is_case, effect)
+    baselines = dice.lognormal(2, 0.8, (4, 200))
+    means = baselines[study] * depth[:, None] * 2.0 ** np.outer(is_case, effect)
     counts = dice.poisson(dice.gamma(2, means / 2))
     counts = np.column_stack([counts, 5 * is_case, np.zeros(240, int)])
     folder = write_folder(tmp_path, **study_tables(counts, is_case, [f"S{s}" for s in study]))
@@ -158,7 +177,8 @@ def test_count_model_sees_through_study_and_depth(spark, tmp_path):
     assert changed["log2_fold_change"].tolist() == pytest.approx(effect[:4], abs=0.5)
     assert (changed["q_value"] < 0.01).all()
     assert 0.01 < (unchanged["p_value"] < 0.05).mean() < 0.1
-    assert (unchanged["log2_fold_change"] / unchanged["standard_error"]).std() == pytest.approx(1, abs=0.2)
+    z_scores = unchanged["log2_fold_change"] / unchanged["standard_error"]
+    assert z_scores.std() == pytest.approx(1, abs=0.2)
     assert unchanged["dispersion"].median() == pytest.approx(0.5, abs=0.15)
     assert 3 < exclusive["log2_fold_change"] < 20
     assert unseen["carriers"] == 0 and math.isnan(unseen["p_value"])
@@ -182,12 +202,14 @@ def test_propagation_equals_voting_afresh_in_every_step(spark, request, data):
         family = "".join((votu["predicted_taxonomy"] or "").split(";")[6:7])
         state[votu["contig_id"]] = (family, 0) if family else (None, None)
     for step in count(1):
-        votes = {marker: winner(state[name][0] for name in names) for marker, names in carriers.items()}
-        chosen = {name: winner(votes[m] for m in markers[name]) for name in state if not state[name][0]}
+        votes = {marker: winner(state[name][0] for name in carriers[marker]) for marker in carriers}
+        unassigned = [name for name in state if not state[name][0]]
+        chosen = {name: winner(votes[marker] for marker in markers[name]) for name in unassigned}
         if not any(chosen.values()):
             break
         state |= {name: (family, step) for name, family in chosen.items() if family}
-    assert tuples(taxonomy_propagation(spark, folder)) == [(name, *state[name]) for name in sorted(state)]
+    expected = [(name, *state[name]) for name in sorted(state)]
+    assert tuples(taxonomy_propagation(spark, folder)) == expected
 
 
 def test_propagation_follows_a_chain_to_its_end(spark, tmp_path):
@@ -199,7 +221,10 @@ def test_propagation_follows_a_chain_to_its_end(spark, tmp_path):
 def test_a_ubiquitous_marker_does_not_merge_gene_sharing_clusters(spark, tmp_path):
     dice = np.random.default_rng(2)
     markers = {
-        f"genus{genus}-{member}": ["everywhere", *(f"m{genus}-{m}" for m in dice.choice(8, 5, replace=False))]
+        f"genus{genus}-{member}": [
+            "everywhere",
+            *(f"m{genus}-{marker}" for marker in dice.choice(8, 5, replace=False)),
+        ]
         for genus in range(5)
         for member in range(8)
     }

@@ -22,15 +22,18 @@ def test_from_one_pipeline_folder_to_a_saved_report(spark, tmp_path, capsys):
 
     assert main(["create", warehouse]) == 0
     assert main([*load, "--dry-run"]) == 1
+    assert "Cases|not_allowed" in capsys.readouterr().out
     assert main([*load, "--cohort-label", "Cases=ND"]) == 0
+    assert "|committed|2|6|11|8|" in capsys.readouterr().out.replace(" ", "")
     samples = open_warehouse(spark, warehouse).samples
     assert tuples(samples, "sample_name", "cohort_type", "read_accession") == [
         ("Cases", "ND", "RDS1"),
         ("NT", "NT", None),
     ]
 
-    assert main(["run", warehouse, "differential_abundance", "--save", f"{tmp_path}/result"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/result").count() == 5
+    job = ["run", warehouse, "cohort_abundance_ranking", "--set", "top=1"]
+    assert main([*job, "--save", f"{tmp_path}/result"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 3
     assert main(["sql", warehouse, "SELECT count(*) * 101 FROM fact_votu_metrics"]) == 0
     assert "1111" in capsys.readouterr().out
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
-from fractions import Fraction
 
 import pytest
 from pyspark.errors import PySparkException
@@ -78,11 +77,12 @@ def test_the_last_of_repeated_json_keys_counts(spark, tmp_path):
     folder = documents(
         tmp_path,
         '{"topology": 1, "topology": "a\\"b", "classification": {"fdr": "x", "fdr": "2E-3"}}',
-        '{"topology": {"k": [1, true]}, "classification": {"fdr": 1}, "classification": []}',
+        '{"topology": {"k": [1.0, true], "a": 2},'
+        ' "classification": {"fdr": 1}, "classification": []}',
     )
     assert tuples(json_annotations(spark, folder), "topology", "fdr") == [
         ('a"b', 0.002),
-        ('{"k":[1,true]}', None),
+        ('{"k":[1.0,true],"a":2}', None),
     ]
     assert json_containment_search(spark, folder, {"topology": 1}).isEmpty()
     profile = tuples(json_field_profile(spark, folder), "json_path", "value_type")
@@ -112,9 +112,11 @@ def test_a_false_discovery_rate_that_is_no_number_fails_the_report(spark, tmp_pa
     ],
 )
 def test_json_containment_respects_types(spark, tmp_path, wanted, matches):
-    values = ["1", "1.0e0", '"1"', "true", "null", '[1, {"b": 2, "c": 3}]', '{"b": 2}', '"{}"', "1.25"]
+    array = '[1, {"b": 2, "c": 3}]'
+    values = ["1", "1.0e0", '"1"', "true", "null", array, '{"b": 2}', '"{}"', "1.25"]
     folder = documents(tmp_path, *(f'{{"a": {value}}}' for value in values), '{"A": null}')
-    assert tuples(json_containment_search(spark, folder, {"a": wanted}), "votu_id") == list(zip(matches))
+    found = json_containment_search(spark, folder, {"a": wanted})
+    assert tuples(found, "votu_id") == list(zip(matches))
 
 
 def test_normal_tail_keeps_its_precision_far_out(spark):
@@ -133,4 +135,4 @@ def test_hypergeometric_tail_equals_exact_counting(spark):
             math.comb(marked, k) * math.comb(population - marked, draws - k)
             for k in range(hits, min(draws, marked) + 1)
         )
-        assert found == pytest.approx(float(Fraction(ways, math.comb(population, draws))), rel=1e-9, abs=0)
+        assert found == pytest.approx(ways / math.comb(population, draws), rel=1e-9, abs=0)

@@ -90,7 +90,8 @@ def test_any_fault_rejects_its_own_run_and_no_other(spark, location, runs):
     ragged = example_run()
     ragged[ANNOTATION, ""][1]["amr_annotation"] = "one\ttoo many"
     write_run(runs / "21", ragged)
-    expected += [(20, 1, "virus_score", None, "missing_header"), (21, 3, None, None, "too_many_fields")]
+    expected.append((20, 1, "virus_score", None, "missing_header"))
+    expected.append((21, 3, None, None, "too_many_fields"))
 
     sound = example_run()
     sound[COVERAGE, "unlisted"] = [{"contig_id": "c1", "rpkm": "never\tchecked"}]
@@ -100,7 +101,8 @@ def test_any_fault_rejects_its_own_run_and_no_other(spark, location, runs):
     warehouse = open_warehouse(spark, location)
     problems = warehouse.snapshot.read(LOAD_PROBLEMS)
     assert tuples(problems, "run_id", "line_no", "column_name", "cell_text", "problem") == expected
-    assert tuples(warehouse.snapshot.read(LOAD_LOG).where("status = 'committed'"), "run_id") == [(30,)]
+    committed = warehouse.snapshot.read(LOAD_LOG).where("status = 'committed'")
+    assert tuples(committed, "run_id") == [(30,)]
     assert sizes(spark, location) == [2, 6, 6, 8, 11]
     assert set(tuples(warehouse.taxonomy, "genome_type")) == {("Unknown",)}
 
@@ -114,7 +116,8 @@ def test_any_fault_rejects_its_own_run_and_no_other(spark, location, runs):
     ],
 )
 def test_an_absent_file_counts_as_empty(spark, location, runs, caplog, absent, expected):
-    write_run(runs / "1", {file: lines for file, lines in example_run().items() if file not in absent})
+    present = {file: lines for file, lines in example_run().items() if file not in absent}
+    write_run(runs / "1", present)
     load_runs(spark, str(runs), location)
     assert sizes(spark, location) == expected
     assert ("missing_file" in caplog.text) == ((COVERAGE, "NT") in absent)
@@ -130,7 +133,7 @@ def test_a_dry_run_and_a_missing_root_write_nothing(spark, location, runs):
     assert sorted(Path(location).rglob("*")) == before
 
 
-def test_a_load_that_dies_midway_is_invisible_and_can_be_repeated(spark, location, runs, monkeypatch):
+def test_a_load_that_dies_is_invisible_and_can_be_repeated(spark, location, runs, monkeypatch):
     for run_id in ("1", "2"):
         write_run(runs / run_id, example_run())
     load_runs(spark, str(runs), location, max_runs=1)
@@ -155,7 +158,7 @@ def test_loading_samples_equals_applying_manifest_lines_in_turn(spark, awkward):
     lines = duckdb_over(awkward).sql(portable_sql("checked_lines")).to_arrow_table().to_pylist()
     manifest = [line for line in lines if line["table_name"] == MANIFEST.table]
     rejected = {line["run_id"] for line in manifest if line["is_bad"]}
-    accessions = {row["sample_name"]: row["read_accession"] for row in read_rows(awkward, "accession_map")}
+    accessions = dict(row.values() for row in read_rows(awkward, "accession_map"))
     stored = {row["sample_name"]: row for row in read_rows(awkward, "dim_samples")}
     defaults = {"sequencing_platform": "Illumina HiSeq", "study_accession": "STU0000000"}
 
@@ -164,12 +167,13 @@ def test_loading_samples_equals_applying_manifest_lines_in_turn(spark, awkward):
         if line["run_id"] not in rejected:
             cells = dict(line["cell"])
             name = cells["sample_name"]
-            expected[name] = expected.get(name, defaults) | cells | {"read_accession": accessions.get(name)}
+            cells["read_accession"] = accessions.get(name)
+            expected[name] = expected.get(name, defaults) | cells
 
     loaded = load_samples(spark, awkward).toArrow().to_pylist()
     assert len(loaded) == len(expected) > len(stored)
     assert all(row | expected[row["sample_name"]] == row for row in loaded)
     new = [row for row in loaded if row["sample_name"] not in stored]
     assert min(row["sample_id"] for row in new) > max(row["sample_id"] for row in stored.values())
-    assert len({row["sample_id"] for row in new}) == len({row["sample_uuid"] for row in new}) == len(new)
+    assert all(len({row[key] for row in new}) == len(new) for key in ("sample_id", "sample_uuid"))
     assert all(len(row["sample_uuid"]) == 36 and row["created_at"] for row in new)

@@ -37,7 +37,13 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 PRICES = Table(
     "prices",
-    fields=(Field("id", "int"), Field("name"), Field("old", "int"), Field("new", "int"), Field("unit", default="'g'")),
+    fields=(
+        Field("id", "int"),
+        Field("name"),
+        Field("old", "int"),
+        Field("new", "int"),
+        Field("unit", default="'g'"),
+    ),
     key=("name",),
     updatable=("new",),
 )
@@ -49,7 +55,8 @@ def skewed() -> list[tuple[str, int, int | None]]:
     """Rows of a group, a unique position and a value."""
     dice = random.Random(0)
     groups = ["hot"] * 6 + ["a", "b", "z"]
-    rows = [(dice.choice(groups), position, dice.choice([None, *range(20)])) for position in range(300)]
+    values = [None, *range(20)]
+    rows = [(dice.choice(groups), position, dice.choice(values)) for position in range(300)]
     return dice.sample(rows, len(rows))
 
 
@@ -73,7 +80,8 @@ def test_upsert_equals_applying_rows_one_by_one(spark, lines):
         first = expected.get(name, (number, name, old, new, "g"))
         expected[name] = (*first[:3], new, first[4])
 
-    rows = spark.createDataFrame([(n, *line) for n, line in enumerate(lines)], "id int, name string, old int, new int")
+    numbered = [(number, *line) for number, line in enumerate(lines)]
+    rows = spark.createDataFrame(numbered, "id int, name string, old int, new int")
     changes = collapse_repeats(rows, PRICES.key, ["id"], PRICES.updatable)
     merged = upsert(spark.createDataFrame(stored.values(), PRICES.ddl), changes, PRICES)
     assert tuples(merged) == sorted(expected.values())
@@ -86,7 +94,8 @@ def test_numbering_has_no_gaps(spark, skewed):
 
 
 def test_running_aggregates_carry_across_slices(spark, skewed):
-    ordered = OrderedGroups.of(spark.createDataFrame(skewed, "g string, position int, v int"), ["g"], ["position"])
+    rows = spark.createDataFrame(skewed, "g string, position int, v int")
+    ordered = OrderedGroups.of(rows, ["g"], ["position"])
     assert max(count for _, count in ordered.sliced.groupBy("_slice").count().collect()) < 80
     running = ordered.with_running(n=count_before(), total=sum_before("v"), high=max_before("v"))
     for group, position, _, n, total, high in running.rows.collect():
@@ -97,7 +106,8 @@ def test_running_aggregates_carry_across_slices(spark, skewed):
 
 def test_median_and_top_ranks(spark, skewed):
     rows = spark.createDataFrame(skewed, "g string, position int, v int")
-    values = {group: [v for g, _, v in skewed if g == group and v is not None] for group, _, _ in skewed}
+    groups = {row[0] for row in skewed}
+    values = {group: [v for g, _, v in skewed if g == group and v is not None] for group in groups}
     medians = {group: statistics.median(known) for group, known in values.items()}
     assert dict(exact_median(rows, ["g"], "v", "median").collect()) == medians
 
@@ -131,8 +141,9 @@ def test_holders_are_counted_once_per_label(spark):
 
 def test_tiles_give_each_pair_once(spark, monkeypatch):
     monkeypatch.setattr(pairs, "ROWS_PER_BLOCK", 4)
-    rows = [("hot", member, 30) for member in range(30)] + [("two", 7, 2), ("two", 3, 2), ("one", 1, 1)]
-    found = pairs.pairs_sharing(spark.createDataFrame(rows, ["key", "m", "size"]), ["key"], "m", "size")
+    rows = [("two", 7, 2), ("two", 3, 2), ("one", 1, 1), *(("hot", m, 30) for m in range(30))]
+    table = spark.createDataFrame(rows, ["key", "m", "size"])
+    found = pairs.pairs_sharing(table, ["key"], "m", "size")
     expected = [("hot", *pair) for pair in combinations(range(30), 2)] + [("two", 3, 7)]
     assert tuples(found, "key", "a.m", "b.m") == expected
 
@@ -154,15 +165,18 @@ def test_similarity_join_misses_no_pair(spark, monkeypatch, threshold, min_size)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if min(len(a), len(b)) >= min_size and len(a & b) / len(a | b) >= threshold
     ]
-    contents = spark.createDataFrame([(i, item) for i, s in enumerate(sets) for item in s], ["member", "item"])
+    rows = [(member, item) for member, items in enumerate(sets) for item in items]
+    contents = spark.createDataFrame(rows, ["member", "item"])
     assert tuples(similar_sets(contents, threshold, min_size)) == expected
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(4).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 600)), (-2, -1), (700, 700)]
+    hub = [(999, spoke) for spoke in range(500, 600)]
+    edges = [*zip(chain, chain[1:]), *hub, (-2, -1), (700, 700)]
     found = dict(connected_components(spark.createDataFrame(edges, ["a", "b"])).collect())
-    assert found == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 600), 999], 500) | {-1: -2}
+    around_hub = dict.fromkeys([*range(501, 600), 999], 500)
+    assert found == dict.fromkeys(range(1, 200), 0) | around_hub | {-1: -2}
 
 
 def test_draws_are_hypergeometric_and_ignore_partitioning(spark):
@@ -189,8 +203,9 @@ def test_draws_are_hypergeometric_and_ignore_partitioning(spark):
 def test_shuffles_across_blocks_are_uniform_permutations(spark):
     members = [("g", member, member < 2, 7, 2) for member in range(7)]
     table = spark.createDataFrame(members, ["group", "member", "label", "size", "positives"])
-    shuffled = tuples(with_shuffled_labels(table, 4200, seed=0, labels_per_block=2), "member", "labels")
-    bits = np.array([np.unpackbits(np.frombuffer(packed, np.uint8), count=4201) for _, packed in shuffled])
+    shuffled = with_shuffled_labels(table, 4200, seed=0, labels_per_block=2)
+    packed = [np.frombuffer(labels, np.uint8) for _, labels in tuples(shuffled, "member", "labels")]
+    bits = np.unpackbits(packed, axis=1, count=4201)
     assert bits[:, 0].tolist() == [1, 1, 0, 0, 0, 0, 0]
     assert (bits.sum(axis=0) == 2).all()
     _, frequencies = np.unique(bits[:, 1:], axis=1, return_counts=True)

@@ -82,7 +82,8 @@ def test_clustering_moves_rows_but_changes_none(spark, tmp_path, awkward):
     given = open_warehouse(spark, awkward)
     clustered = cluster_tables(given, str(tmp_path))
     for table in TABLES:
-        assert tuples(clustered.snapshot.read(table.name)) == tuples(given.snapshot.read(table.name))
+        after, before = (side.snapshot.read(table.name) for side in (clustered, given))
+        assert tuples(after) == tuples(before)
     for folder, rows in {
         "well_covered=true": given.facts.where("covered_fraction >= 0.75"),
         "tier=Complete": given.quality.where("checkv_quality = 'Complete'"),

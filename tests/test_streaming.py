@@ -29,7 +29,7 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert (final.version, final.read("numbers").count()) == (2, 10)
 
 
-def test_state_survives_a_crash_between_publishing_and_saving_progress(spark, awkward, tmp_path, monkeypatch):
+def test_state_survives_a_crash_just_after_publishing(spark, awkward, tmp_path, monkeypatch):
     coverage = read_lines(spark, awkward)[COVERAGE]
     inbox, location = f"{tmp_path}/inbox", f"{tmp_path}/monitor"
     coverage.where("line_no < 10").write.parquet(inbox)
@@ -73,11 +73,11 @@ def test_batch_boundaries_do_not_matter_and_bad_lines_are_quarantined(spark, awk
 def test_each_new_gene_is_appended_once_from_one_of_its_lines(spark, request, data):
     folder = request.getfixturevalue(data)
     lines = query(folder, "good_lines").query(f"table_name == '{ANNOTATION.table}'")
-    usable = {
-        (c["contig_id"], c["viral_gene_id"], run_id, line_no, c["genomad_annotation"], c["virus_hallmark"])
-        for run_id, line_no, c in zip(lines["run_id"], lines["line_no"], map(dict, lines["cell"]))
-    }
-    stored = {(row["contig_id"], row["viral_gene_id"]) for row in read_rows(folder, "dim_gene_annotations")}
-    appended = tuples(stream_gene_append(spark, folder))
+    result = stream_gene_append(spark, folder)
+    candidates = [line | dict(line["cell"]) for line in lines.to_dict("records")]
+    usable = {tuple(line[column] for column in result.columns) for line in candidates}
+    genes = read_rows(folder, "dim_gene_annotations")
+    stored = {(gene["contig_id"], gene["viral_gene_id"]) for gene in genes}
+    appended = tuples(result)
     assert [row[:2] for row in appended] == sorted({row[:2] for row in usable} - stored) != []
     assert set(appended) <= usable

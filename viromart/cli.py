@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 from viromart.jobs import all_jobs
 from viromart.plans.ingest.loader import load_runs
 from viromart.plans.reports.standard import write_reports
-from viromart.sources.formats import STANDARD_LAYOUT, RunLayout
+from viromart.sources.formats import FILE_KINDS, LINE_KEY, STANDARD_LAYOUT, RunLayout
 from viromart.sources.warehouse import create_warehouse, open_warehouse
 
 ROWS_SHOWN = 50
@@ -52,7 +53,10 @@ def _load(options: argparse.Namespace) -> int:
     )
     if checked is None:
         return 0
-    checked.outcomes.orderBy("run_id").show(ROWS_SHOWN)
+    phases = [kind.phase for kind in FILE_KINDS]
+    loaded = checked.counts().groupBy("run_id").pivot("measure", phases).sum("row_count")
+    checked.outcomes.join(loaded, "run_id", "left").orderBy("run_id").show(ROWS_SHOWN)
+    checked.problems.orderBy(*LINE_KEY).show(ROWS_SHOWN)
     return int(not checked.outcomes.where("status = 'rejected'").isEmpty())
 
 
@@ -69,7 +73,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a job, and show or save its result."""
-    result = all_jobs()[options.job](_session(), options.warehouse)
+    result = all_jobs()[options.job](_session(), options.warehouse, **dict(options.set))
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -82,6 +86,15 @@ def _jobs(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """A job's parameter. Its value is read as JSON if it can be, and as text otherwise."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="viromart", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
@@ -104,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
 
     commands[_reports].add_argument("output")
     commands[_sql].add_argument("statement")
-    commands[_run].add_argument("job", choices=all_jobs(), metavar="job")
-    commands[_run].add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
+
+    run = commands[_run].add_argument
+    run("job", choices=all_jobs(), metavar="job")
+    run("--save", metavar="FOLDER", help="write the result as Parquet")
+    run("--set", metavar="PARAMETER=VALUE", type=_parameter, action="append", default=[])
     return parser

@@ -27,7 +27,7 @@ def taxon_or_unclassified(rank: str) -> Column:
 
 
 def taxa() -> Column:
-    """A lineage's ``taxon_rank`` and ``taxon`` at every rank, 'Unclassified' where it names none."""
+    """A lineage's ``taxon_rank`` and ``taxon`` at every rank, 'Unclassified' where it has none."""
     names = F.slice(F.split(F.nvl("predicted_taxonomy", F.lit("")), ";"), 2, len(RANKS))
 
     def labelled(rank: Column, name: Column) -> Column:

@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         pending = materialize(pending.distinct().mapInArrow(_shortcut, pending.schema))
         unsettled = materialize(_unsettled_nodes(pending))
         if unsettled.isEmpty():
-            return union_all([*finished, pending]).select("node", F.col("parent").alias("component"))
+            return union_all([*finished, pending]).selectExpr("node", "parent AS component")
         above_unsettled = pending.join(unsettled, "node", "left_semi").select("parent")
         open_stars = above_unsettled.union(unsettled).distinct()
         finished.append(lookup(pending, open_stars, "parent", "left_anti"))
@@ -48,7 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _unsettled_nodes(edges: DataFrame) -> DataFrame:
     """Nodes that have a parent and any further edge, which no node of a star has."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    degrees = ends.groupBy("node").agg(F.bool_or("has_parent").alias("has_parent"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("node").agg(
+        F.bool_or("has_parent").alias("has_parent"), F.count("*").alias("edges")
+    )
     return degrees.where("has_parent AND edges > 1").select("node")
 
 
@@ -77,7 +79,8 @@ def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, other = ends.reshape(2, -1)
         root = np.arange(len(ids))
         while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+            lower, higher = np.sort([root[one], root[other]], axis=0)
+            np.minimum.at(root, higher, lower)
             while (root[root] != root).any():
                 root = root[root]
         below = root != np.arange(len(ids))

@@ -9,7 +9,7 @@ from viromart.operators.ordering import OrderedGroups, count_before, min_before
 
 
 def with_q_values(tests: DataFrame, key: str) -> DataFrame:
-    """Add ``q_value``, the Benjamini-Hochberg adjustment of the non-null ``p_value`` of all rows."""
+    """Add ``q_value``, the Benjamini-Hochberg adjustment of ``p_value``, which is never null."""
     one_family = tests.withColumn("_family", F.lit(0))
     largest_first = OrderedGroups.of(one_family, ["_family"], [F.desc("p_value"), key])
     total = largest_first.rows.count()

@@ -128,7 +128,9 @@ def _centring(gram: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _extend(cells: DataFrame, table: DataFrame, mix: np.ndarray, kept: int, added: int) -> DataFrame:
+def _extend(
+    cells: DataFrame, table: DataFrame, mix: np.ndarray, kept: int, added: int
+) -> DataFrame:
     """The next table: the kept and the added directions, followed by the images of both.
 
     ``mix`` yields all of that but the images of the added directions, which take one product with
@@ -161,7 +163,7 @@ def _gaps(variances: np.ndarray) -> np.ndarray:
 
 
 def _fit_side(cells: DataFrame, factor: DataFrame, side: str, gram: np.ndarray) -> DataFrame:
-    """The best non-negative factor of the other side, given this side's factor and its Gram matrix."""
+    """The best non-negative factor of the other side, given this side's and its Gram matrix."""
     products = _product(cells, factor, side, len(gram))
     return materialize(products.withColumn("vector", map_vectors(partial(_nonnegative_fit, gram))))
 

@@ -97,12 +97,13 @@ class OrderedGroups:
         totals = self.sliced.groupBy(*key).agg(
             *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())
         )
-        carried_in = F.struct(
-            *(spec.aggregate(name).over(earlier_slices).alias(name) for name, spec in columns.items())
-        )
+        carried_in = [
+            spec.aggregate(name).over(earlier_slices).alias(name) for name, spec in columns.items()
+        ]
         # Only the first group of a slice can have begun earlier: at most one row per slice.
         carried = (
-            totals.withColumns({"_carried": carried_in, "_slices": F.count("*").over(earlier_slices)})
+            totals.withColumn("_carried", F.struct(*carried_in))
+            .withColumn("_slices", F.count("*").over(earlier_slices))
             .where(F.col("_slices") > 0)
             .select(*key, "_carried")
         )
@@ -136,7 +137,9 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -
     return middle.groupBy(*group).agg(F.avg(value).cast("double").alias(name))
 
 
-def _within_top(rows: DataFrame, group: Sequence[str], value: str, top: int, name: str) -> DataFrame:
+def _within_top(
+    rows: DataFrame, group: Sequence[str], value: str, top: int, name: str
+) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(F.desc(value)))
     return rows.withColumn(name, rank).where(F.col(name) <= top)
 
@@ -149,6 +152,7 @@ def top_ranks(rows: DataFrame, group: Sequence[str], value: str, top: int, name:
     task. Group and value columns must not be null.
     """
     by_task = rows.withColumn(_SLICE, F.spark_partition_id())
-    leaders = materialize(_within_top(by_task, [*group, _SLICE], value, top, name).drop(_SLICE, name))
+    of_tasks = _within_top(by_task, [*group, _SLICE], value, top, name)
+    leaders = materialize(of_tasks.drop(_SLICE, name))
     ranks = _within_top(leaders.select(*group, value).distinct(), group, value, top, name)
     return lookup(leaders, ranks.withColumn(name, F.col(name).cast("bigint")), [*group, value])

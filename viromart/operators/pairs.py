@@ -27,38 +27,39 @@ def every_block(size: str) -> Column:
 
 
 def pairs_sharing(rows: DataFrame, key: Sequence[str], member: str, size: str) -> DataFrame:
-    """Each unordered pair of rows with equal ``key``, as structs ``a`` and ``b`` of the other columns.
+    """Each unordered pair of rows with equal ``key``, as structs ``a`` and ``b``.
 
     ``a`` has the lower ``member``. ``size`` must bound the number of rows with the key. Rows are
     hashed into blocks and each pair of blocks meets on its own, so a hot key spreads over tasks.
     """
     others = [name for name in rows.columns if name not in (*key, member, size)]
     tile = [*key, "_low", "_high"]
-    placed = spread(
-        rows.select(
-            *key,
-            F.struct(member, *others).alias("_row"),
-            block_of(member, size).alias("_block"),
-            every_block(size).alias("_partner"),
-        ).withColumns({"_low": F.least("_block", "_partner"), "_high": F.greatest("_block", "_partner")}),
-        tile,
+    blocks = rows.select(
+        *key,
+        F.struct(member, *others).alias("_row"),
+        block_of(member, size).alias("_block"),
+        every_block(size).alias("_partner"),
     )
+    corners = {"_low": F.least("_block", "_partner"), "_high": F.greatest("_block", "_partner")}
+    placed = spread(blocks.withColumns(corners), tile)
     once = f"l._block < r._block OR (_low = _high AND l._row.{member} < r._row.{member})"
     in_order = f"l._row.{member} < r._row.{member}"
     return (
         placed.alias("l")
         .join(placed.alias("r").hint("merge"), tile)
         .where(once)
-        .selectExpr(*key, f"IF({in_order}, l._row, r._row) AS a", f"IF({in_order}, r._row, l._row) AS b")
+        .selectExpr(
+            *key, f"IF({in_order}, l._row, r._row) AS a", f"IF({in_order}, r._row, l._row) AS b"
+        )
     )
 
 
 def overlap_matrix(cells: DataFrame) -> DataFrame:
-    """Compare every two members of each ``matrix``, given rows of ``member``, ``item`` and ``amount``.
+    """Compare every two members of a ``matrix``, from their ``member``, ``item`` and ``amount``.
 
-    Returns ``member_a < member_b`` with the number of items that both have, ``shared_items``, and the
-    sum of the lesser amounts, ``shared_amount``. The result is a full matrix, so this is only for
-    reports that are one. Work goes into shared items alone, and no member is gathered in one row.
+    Returns ``member_a < member_b`` with the number of items that both have, ``shared_items``, and
+    the sum of the lesser amounts, ``shared_amount``. The result is a full matrix, so this is only
+    for reports that are one. Work goes into shared items alone, and no member becomes one row.
     """
     members = cells.select("matrix", "member").distinct()
     sizes = members.groupBy("matrix").agg(F.count("*").alias("members"))
@@ -66,8 +67,9 @@ def overlap_matrix(cells: DataFrame) -> DataFrame:
     padded = cells.withColumn("real", F.lit(True)).unionByName(
         members.withColumns({"item": F.lit(0), "amount": F.lit(0), "real": F.lit(False)})
     )
+    sized = lookup(padded, sizes, "matrix")
     return (
-        pairs_sharing(lookup(padded, sizes, "matrix"), ["matrix", "item", "real"], "member", "members")
+        pairs_sharing(sized, ["matrix", "item", "real"], "member", "members")
         .groupBy(F.col("a.member").alias("member_a"), F.col("b.member").alias("member_b"))
         .agg(
             F.count_if("real").alias("shared_items"),

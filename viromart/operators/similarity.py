@@ -24,7 +24,7 @@ _ITEMS_PER_CLASS = 4
 
 
 def similar_sets(contents: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """All pairs of sets with at least ``min_size`` items and a Jaccard index of ``threshold`` or more.
+    """All pairs of sets of at least ``min_size`` items whose Jaccard index reaches ``threshold``.
 
     ``contents`` has one row per ``member``, which names a set, and ``item``. The result has
     ``member_a < member_b``, ``shared_items`` and ``jaccard``.
@@ -35,8 +35,10 @@ def similar_sets(contents: DataFrame, threshold: float, min_size: int) -> DataFr
 
     copies = materialize(_group_equal_sets(contents, min_size))
     leaders = copies.where(F.col("member") == F.col("leader")).select("member", "size", "copies")
-    items = with_group_totals(contents, ["item"], F.count("*").alias("frequency")).join(leaders, "member")
-    rarest_first = OrderedGroups.of(items, ["member"], ["frequency", "item"])
+    items = with_group_totals(contents, ["item"], F.count("*").alias("frequency"))
+    rarest_first = OrderedGroups.of(
+        items.join(leaders, "member"), group=["member"], order=["frequency", "item"]
+    )
 
     ranked = rarest_first.with_running(position=count_before()).rows
     candidates = _candidates(materialize(_signatures(ranked, least, min_size)), least)
@@ -48,9 +50,9 @@ def similar_sets(contents: DataFrame, threshold: float, min_size: int) -> DataFr
 
 
 def _group_equal_sets(contents: DataFrame, min_size: int) -> DataFrame:
-    """Each set's ``size``, its number of ``copies`` and their ``leader``, by a 128-bit fingerprint."""
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash_{seed}") for seed in (1, 2)]
-    sets = contents.groupBy("member").agg(F.count("*").alias("size"), *fingerprint)
+    """Each set's ``size``, its number of ``copies`` and their ``leader``, by a 128-bit hash."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash_{seed}") for seed in (1, 2))
+    sets = contents.groupBy("member").agg(F.count("*").alias("size"), *hashes)
     return with_group_totals(
         sets.where(F.col("size") >= min_size),
         ["size", "hash_1", "hash_2"],
@@ -60,7 +62,8 @@ def _group_equal_sets(contents: DataFrame, min_size: int) -> DataFrame:
 
 
 def _ceil_times(value: str, factor: Fraction) -> Column:
-    return F.expr(f"(({value}) * {factor.numerator} + {factor.denominator - 1}) div {factor.denominator}")
+    numerator, denominator = factor.as_integer_ratio()
+    return F.expr(f"(({value}) * {numerator} + {denominator - 1}) div {denominator}")
 
 
 def _signatures(ranked: DataFrame, least: Fraction, min_size: int) -> DataFrame:
@@ -107,7 +110,7 @@ def _candidates(signatures: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, items: DataFrame, least: Fraction) -> DataFrame:
-    """Count the shared items of each candidate pair, and keep the pairs that reach the threshold."""
+    """Count the shared items of each candidate pair, and keep those that reach the threshold."""
     shareable = items.where(F.col("frequency") > 1).select("member", "item")
     shared = (
         candidates.withColumn("member", F.col("a.member"))
@@ -117,7 +120,8 @@ def _verify(candidates: DataFrame, items: DataFrame, least: Fraction) -> DataFra
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared_items"))
     )
-    return shared.where(F.col("shared_items") * least.denominator >= _union_size() * least.numerator)
+    similar = F.col("shared_items") * least.denominator >= _union_size() * least.numerator
+    return shared.where(similar)
 
 
 def _union_size() -> Column:
@@ -129,9 +133,8 @@ def _unfold(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     block = ["leader", "block"]
     members = copies.select("leader", block_of("member", "copies").alias("block"), "member")
     for side in ("a", "b"):
-        per_block = pairs.select(
-            "*", F.col(f"{side}.member").alias("leader"), every_block(f"{side}.copies").alias("block")
-        )
+        leader = F.col(f"{side}.member").alias("leader")
+        per_block = pairs.select("*", leader, every_block(f"{side}.copies").alias("block"))
         unfolded = spread(per_block, block).join(members, block)
         pairs = unfolded.withColumnRenamed("member", f"copy_{side}").drop(*block)
     return pairs.where("a.member != b.member OR copy_a < copy_b").select(

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from viromart.functions import cells
 from viromart.operators.joins import lookup
-from viromart.sources.formats import ANNOTATION, COVERAGE, LINE_KEY, MANIFEST, SUMMARY, Cell, FileKind
+from viromart.sources.formats import (
+    ANNOTATION,
+    COVERAGE,
+    LINE_KEY,
+    MANIFEST,
+    SUMMARY,
+    Cell,
+    FileKind,
+)
 
 CELL_PROBLEMS = ("missing", "not_a_number", "overflow", "too_long", "out_of_range", "not_allowed")
 
@@ -56,8 +64,8 @@ def convert_lines(
     checks = {cell: check for cell in kind.cells if (check := _problem(cell, problems))}
     findings = ", ".join(_finding(cell, check) for cell, check in checks.items())
     is_good = f"coalesce({', '.join(checks.values())}) IS NULL"
-    parsed = lines.selectExpr("*", *(f"{_parse(cell)} AS {_value(cell.name)}" for cell in kind.cells))
-    return parsed.selectExpr(
+    values = (f"{_parse(cell)} AS {_value(cell.name)}" for cell in kind.cells)
+    return lines.selectExpr("*", *values).selectExpr(
         *(column for column in lines.columns if column not in kind.columns),
         *(f"{_filled(cell)} AS {cell.name}" for cell in kind.cells),
         f"IF({is_good}, NULL, filter(array({findings}), f -> f.problem IS NOT NULL)) AS findings",
@@ -71,7 +79,8 @@ def good_lines(converted: DataFrame) -> DataFrame:
 def line_problems(converted: DataFrame, kind: FileKind) -> DataFrame:
     """Each faulty cell: its table and line, ``column_name``, ``cell_text`` and ``problem``."""
     # A plain inline would be turned into a filter that converts every line a second time.
-    findings = converted.selectExpr(f"'{kind.table}' AS table_name", *LINE_KEY, "inline_outer(findings)")
+    line = (f"'{kind.table}' AS table_name", *LINE_KEY)
+    findings = converted.selectExpr(*line, "inline_outer(findings)")
     return findings.where("problem IS NOT NULL")
 
 
@@ -100,11 +109,12 @@ def _problem(cell: Cell, problems: Collection[str]) -> str | None:
     """SQL that names the first of ``problems`` that the cell has, if it can have any."""
     written, value, field = cell.name, _value(cell.name), cell.field
     missing, number = cells.is_missing(written), cells.is_number(written)
+    too_long = cells.too_long(written, field)
     conditions = {
         "missing": cell.required and missing,
         "not_a_number": field.is_numeric and f"{value} IS NULL AND NOT ({missing} OR {number})",
         "overflow": field.is_numeric and f"{value} IS NULL AND {number}",
-        "too_long": field.max_length and f"{cells.too_long(written, field)} AND {value} IS NOT NULL",
+        "too_long": too_long and f"{too_long} AND {value} IS NOT NULL",
         "out_of_range": cells.out_of_range(value, field),
         "not_allowed": cells.not_allowed(_filled(cell), field),
     }

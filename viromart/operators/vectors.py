@@ -36,7 +36,9 @@ def vector_times(matrix: np.ndarray) -> Column:
     return map_vectors(lambda rows: rows @ matrix)
 
 
-def sum_over_batches(table: DataFrame, function: BatchFunction, shape: tuple[int, int]) -> np.ndarray:
+def sum_over_batches(
+    table: DataFrame, function: BatchFunction, shape: tuple[int, int]
+) -> np.ndarray:
     """Add up a small matrix of the given shape that ``function`` makes of each batch."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ SKETCH_PRECISION = 14
 
 
 def taxon_abundance_rollup(spark: SparkSession, location: str) -> DataFrame:
-    """Each cohort's vOTUs, carriers and share of RPKM per taxon, at every rank from realm to family."""
+    """Each cohort's vOTUs, carriers and share of RPKM per taxon, from realm down to family."""
     warehouse = open_warehouse(spark, location)
     taxon = ["cohort_type", "taxon_rank", "taxon"]
     # A vOTU has one lineage, so vOTUs and RPKM add up from whole lineages. Samples do not.
@@ -54,7 +54,8 @@ def core_virome(spark: SparkSession, location: str) -> DataFrame:
         scoped = rows.withColumnRenamed("study_accession", "study").selectExpr("*", scopes)
         return scoped.where(F.isnotnull("study_accession"))
 
-    sizes = in_each_scope(warehouse.samples).groupBy(*group).agg(F.count("*").alias("group_samples"))
+    memberships = in_each_scope(warehouse.samples)
+    sizes = memberships.groupBy(*group).agg(F.count("*").alias("group_samples"))
     carried = (
         in_each_scope(detections(warehouse).join(warehouse.samples, "sample_id"))
         .groupBy(*group, "votu_id")
@@ -71,7 +72,9 @@ def core_virome(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def approx_taxon_richness(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def approx_taxon_richness(
+    spark: SparkSession, location: str, output: str | None = None
+) -> DataFrame:
     """Estimate distinct vOTUs and carriers per family, for each cohort and for both ('ALL').
 
     HyperLogLog sketches per study, cohort and family are published at ``output`` as
@@ -91,7 +94,8 @@ def approx_taxon_richness(spark: SparkSession, location: str, output: str | None
         )
     )
     target = output or new_folder(spark, "richness")
-    return merge_richness(publish_tables(spark, target, {"richness_sketches": sketches}).read("richness_sketches"))
+    published = publish_tables(spark, target, {"richness_sketches": sketches})
+    return merge_richness(published.read("richness_sketches"))
 
 
 def merge_richness(sketches: DataFrame) -> DataFrame:

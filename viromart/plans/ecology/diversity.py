@@ -40,16 +40,22 @@ def sample_alpha_diversity(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sample_beta_diversity(spark: SparkSession, location: str) -> DataFrame:
-    """The Jaccard and Bray-Curtis distance matrices of each study, over samples with a detection."""
+    """Each study's Jaccard and Bray-Curtis distance matrices, over samples with a detection."""
     warehouse = open_warehouse(spark, location)
     samples = warehouse.samples.where(F.isnotnull("study_accession"))
     cells = (
         detections(warehouse)
         .join(samples, "sample_id")
-        .selectExpr("study_accession AS matrix", "sample_id AS member", "votu_id AS item", "rpkm AS amount")
+        .select("study_accession", "sample_id", "votu_id", "rpkm")
+        .toDF("matrix", "member", "item", "amount")
+    )
+    described = (
+        detections(warehouse)
+        .groupBy("sample_id")
+        .agg(F.count("*").alias("votus"), F.sum("rpkm").alias("rpkm"))
+        .join(samples, "sample_id")
+        .select("sample_id", "sample_name", "study_accession", "cohort_type", "votus", "rpkm")
     )
-    totals = detections(warehouse).groupBy("sample_id").agg(F.count("*").alias("votus"), F.sum("rpkm").alias("rpkm"))
-    described = samples.select("sample_id", "sample_name", "study_accession", "cohort_type").join(totals, "sample_id")
 
     shared, both_rpkm = F.col("shared_items"), F.col("a.rpkm") + F.col("b.rpkm")
     in_either = F.col("a.votus") + F.col("b.votus") - shared
@@ -65,7 +71,7 @@ def sample_beta_diversity(spark: SparkSession, location: str) -> DataFrame:
 
 
 def votu_accumulation_curve(spark: SparkSession, location: str) -> DataFrame:
-    """How many vOTUs each sample added to its cohort, in the order the samples were first loaded."""
+    """How many vOTUs each sample added to its cohort, in the order the samples were loaded."""
     warehouse = open_warehouse(spark, location)
     arrival = F.struct(F.isnull("created_at").alias("undated"), "created_at", "sample_id")
     discoveries = (
@@ -94,7 +100,7 @@ def votu_accumulation_curve(spark: SparkSession, location: str) -> DataFrame:
 
 
 def study_richness_estimate(spark: SparkSession, location: str) -> DataFrame:
-    """How many vOTUs each study's cohorts would show with unlimited samples, by bias-corrected Chao2.
+    """How many vOTUs each study's cohorts would show with unlimited samples, by corrected Chao2.
 
     Many vOTUs seen in just one sample (``uniques``) and few seen in two (``duplicates``) mean that
     much is still unseen. Samples without a study are treated as one more study.
@@ -126,7 +132,8 @@ def study_richness_estimate(spark: SparkSession, location: str) -> DataFrame:
 def sample_ordination(spark: SparkSession, location: str) -> DataFrame:
     """Each sample's place on the first two principal components of the Hellinger profiles."""
     warehouse = open_warehouse(spark, location)
-    scores = principal_scores(hellinger_profiles(warehouse).toDF("row", "column", "value"), components=2)
-    return warehouse.samples.join(scores.withColumnRenamed("row", "sample_id"), "sample_id").selectExpr(
+    cells = hellinger_profiles(warehouse).toDF("row", "column", "value")
+    scores = principal_scores(cells, components=2).withColumnRenamed("row", "sample_id")
+    return warehouse.samples.join(scores, "sample_id").selectExpr(
         "sample_name", "cohort_type", "scores[0] AS pc1", "scores[1] AS pc2"
     )

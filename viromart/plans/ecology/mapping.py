@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def sample_mapping_summary(spark: SparkSession, location: str) -> DataFrame:
-    """Per sample: facts, detections, median depth, and the reads on good genomes and on proviruses."""
+    """Per sample: facts, detections, median depth, and reads on good genomes and on proviruses."""
     warehouse = open_warehouse(spark, location)
 
     def reads_where(condition: Column) -> Column:
@@ -42,11 +42,12 @@ def sample_mapping_summary(spark: SparkSession, location: str) -> DataFrame:
     )
     depths = exact_median(detections(warehouse), ["sample_id"], "mean_depth", "median_depth")
     counts = ["fact_count", "detections", "total_reads"]
+    shares = ["high_confidence_share", "provirus_share"]
     return (
         warehouse.samples.join(mapped, "sample_id", "left")
         .join(depths, "sample_id", "left")
         .fillna(0, counts)
-        .select("sample_name", "cohort_type", *counts, "median_depth", "high_confidence_share", "provirus_share")
+        .select("sample_name", "cohort_type", *counts, "median_depth", *shares)
     )
 
 
@@ -64,7 +65,11 @@ def coverage_threshold_sweep(spark: SparkSession, location: str) -> DataFrame:
         with_cohort(detections(warehouse, min_coverage=0), warehouse)
         .withColumns({"step": step, "fact_step": step})
         .groupingSets([["cohort_type", unit] for unit in units], "cohort_type", *units)
-        .agg(F.max("step").alias("step"), F.count("*").alias("facts"), F.sum("raw_read_count").alias("reads"))
+        .agg(
+            F.max("step").alias("step"),
+            F.count("*").alias("facts"),
+            F.sum("raw_read_count").alias("reads"),
+        )
         .selectExpr(
             "cohort_type",
             "step",
@@ -94,7 +99,8 @@ def approx_rpkm_quantiles(
 ) -> DataFrame:
     """Quantiles of detected RPKM per cohort and quality tier, from mergeable summaries."""
     warehouse = open_warehouse(spark, location)
-    quantiles = F.percentile_approx("rpkm", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    fractions = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx("rpkm", fractions, QUANTILE_ACCURACY)
     labelled = F.inline(F.arrays_zip(F.lit(list(percents)), "quantiles"))
     return (
         with_cohort(detections(warehouse), warehouse)
@@ -106,8 +112,10 @@ def approx_rpkm_quantiles(
     )
 
 
-def rarefy_read_counts(spark: SparkSession, location: str, depth: int = 10_000, seed: int = 0) -> DataFrame:
-    """Subsample each sample to ``depth`` reads, without replacement, so that richness is comparable.
+def rarefy_read_counts(
+    spark: SparkSession, location: str, depth: int = 10_000, seed: int = 0
+) -> DataFrame:
+    """Subsample each sample to ``depth`` reads, without replacement, to make richness comparable.
 
     All facts with reads count, whatever their coverage. Samples with fewer reads are left out.
     """

@@ -15,7 +15,9 @@ from viromart.session import materialize
 from viromart.sources.warehouse import open_warehouse
 
 
-def votu_cooccurrence(spark: SparkSession, location: str, min_prevalence: float = 0.05) -> DataFrame:
+def votu_cooccurrence(
+    spark: SparkSession, location: str, min_prevalence: float = 0.05
+) -> DataFrame:
     """The Jaccard index and phi correlation of every two prevalent vOTUs across all samples.
 
     There are at most (mean detections per sample) / ``min_prevalence`` prevalent vOTUs, so the

@@ -10,7 +10,8 @@ WITH ordered AS (
     GROUP BY ALL
 )
 SELECT sample_name, cohort_type, sample_no, count(votu_id) AS new_votus,
-       (sum(count(votu_id)) OVER (PARTITION BY cohort_type ORDER BY sample_no))::BIGINT AS total_votus
+       (sum(count(votu_id)) OVER (PARTITION BY cohort_type ORDER BY sample_no))::BIGINT
+           AS total_votus
 FROM ordered
 LEFT JOIN discoveries USING (cohort_type, sample_no)
 GROUP BY sample_name, cohort_type, sample_no

@@ -12,7 +12,7 @@ from viromart.sources.warehouse import Warehouse, open_warehouse
 
 
 def cluster_membership(spark: SparkSession, location: str) -> DataFrame:
-    """One row per vOTU and member sequence. ``votus_of_member`` is above 1 where clusterings overlap."""
+    """One row per vOTU and member sequence, with the number of vOTUs that claim the member."""
     members = _members(open_warehouse(spark, location))
     return lookup(members, _shared_members(members), "member_id", "left").select(
         "contig_id",
@@ -24,7 +24,7 @@ def cluster_membership(spark: SparkSession, location: str) -> DataFrame:
 
 
 def votu_cluster_merge(spark: SparkSession, location: str) -> DataFrame:
-    """Group the vOTUs that share members, directly or through others, under their longest contig."""
+    """Group vOTUs that share members, directly or through others, under their longest contig."""
     warehouse = open_warehouse(spark, location)
     members = _members(warehouse)
     # Linking each vOTU to one holder of a member connects them all without forming every pair.
@@ -32,7 +32,7 @@ def votu_cluster_merge(spark: SparkSession, location: str) -> DataFrame:
     grouped = (
         warehouse.taxonomy.join(warehouse.quality, "contig_id", "left")
         .join(connected_components(links).withColumnRenamed("node", "votu_id"), "votu_id", "left")
-        .select("contig_id", "virus_length_bp", F.coalesce("component", "votu_id").alias("component"))
+        .selectExpr("contig_id", "virus_length_bp", "coalesce(component, votu_id) AS component")
     )
     length = F.col("virus_length_bp").cast("bigint")
     longest = F.min(F.struct(length.isNull(), -length, "contig_id"))["contig_id"]
@@ -46,7 +46,8 @@ def _members(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.taxonomy.select("votu_id", "contig_id", cluster_members().alias("members"))
         .withColumn("cluster_size", F.size("members").cast("bigint"))
-        .select("votu_id", "contig_id", "cluster_size", F.explode_outer("members").alias("member_id"))
+        .withColumn("member_id", F.explode_outer("members"))
+        .drop("members")
     )
 
 

@@ -69,9 +69,8 @@ def function_enrichment(spark: SparkSession, location: str) -> DataFrame:
         .agg(*cohort_maxima("rpkm"))
     )
     # Every contig also gets a null function, whose counts are then those of the universe.
-    functions = warehouse.genes.where(has_known_function()).select(
-        "contig_id", F.explode(F.array("genomad_annotation", F.lit(None))).alias("genomad_annotation")
-    )
+    with_null = F.explode(F.array("genomad_annotation", F.lit(None))).alias("genomad_annotation")
+    functions = warehouse.genes.where(has_known_function()).select("contig_id", with_null)
     counts = materialize(
         lookup(functions.distinct(), with_contig(maxima, warehouse), "contig_id")
         .groupBy("genomad_annotation")
@@ -89,7 +88,7 @@ def function_enrichment(spark: SparkSession, location: str) -> DataFrame:
 
 
 def resistance_gene_burden(spark: SparkSession, location: str) -> DataFrame:
-    """Per sample and drug resistance, the detected vOTUs that carry it and their share of its RPKM."""
+    """Per sample and drug resistance, the detected vOTUs that carry it and their share of RPKM."""
     warehouse = open_warehouse(spark, location)
     resistances = (
         warehouse.genes.where(F.col("amr_annotation") != "")

@@ -48,7 +48,8 @@ def taxonomy_propagation(spark: SparkSession, location: str) -> DataFrame:
         open_edges = materialize(open_edges.join(newest, "contig_id", "left_anti"))
         newest = materialize(_plurality(lookup(open_edges, votes, "marker"), "contig_id", "family"))
         if newest.isEmpty():
-            return warehouse.taxonomy.select("contig_id").join(union_all(assigned), "contig_id", "left")
+            contigs = warehouse.taxonomy.select("contig_id")
+            return contigs.join(union_all(assigned), "contig_id", "left")
 
 
 def gene_sharing_clusters(spark: SparkSession, location: str, max_passes: int = 30) -> DataFrame:
@@ -56,8 +57,8 @@ def gene_sharing_clusters(spark: SparkSession, location: str, max_passes: int =
 
     Markers take the most frequent label of their carriers, and vOTUs the label of most of their
     markers, where rare markers weigh more. A marker is *typical* of a cluster that has most of its
-    carriers. A vOTU without a typical marker of its cluster stays alone, so a ubiquitous gene groups
-    nothing. A cluster is named after its first contig.
+    carriers. A vOTU without a typical marker of its cluster stays alone, so a ubiquitous gene
+    groups nothing. A cluster is named after its first contig.
     """
     warehouse = open_warehouse(spark, location)
     markers = materialize(contig_markers(warehouse).withColumn("marker", F.xxhash64("marker")))
@@ -90,10 +91,10 @@ def gene_sharing_clusters(spark: SparkSession, location: str, max_passes: int =
     )
 
 
-def _plurality(votes: DataFrame, voter_group: str, choice: str, weight: Column | int = 1) -> DataFrame:
+def _plurality(votes: DataFrame, group: str, choice: str, weight: Column | int = 1) -> DataFrame:
     """The ``choice`` with the most weight in each group. Ties go to the one that sorts first."""
-    tallies = votes.groupBy(voter_group, choice).agg((-F.sum(F.lit(weight))).alias("against"))
-    return tallies.groupBy(voter_group).agg(F.min(F.struct("against", choice))[choice].alias(choice))
+    tallies = votes.groupBy(group, choice).agg((-F.sum(F.lit(weight))).alias("against"))
+    return tallies.groupBy(group).agg(F.min(F.struct("against", choice))[choice].alias(choice))
 
 
 def _propagate_labels(edges: DataFrame, max_passes: int) -> DataFrame:

@@ -13,7 +13,8 @@ WITH kept AS (
     SELECT contig_id, unnest([1, greatest(size, 0) + 1]) FROM kept
 ), stretches AS (
     SELECT contig_id, lead(place) OVER (PARTITION BY contig_id ORDER BY place) - place AS bases,
-           EXISTS (FROM spans s WHERE s.contig_id = c.contig_id AND opens <= place AND place < closes)
+           EXISTS (FROM spans s WHERE s.contig_id = c.contig_id AND opens <= place
+               AND place < closes)
                AS covered
     FROM cuts c
 ), coverage AS (

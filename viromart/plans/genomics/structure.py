@@ -23,7 +23,8 @@ def gene_neighbor_pairs(spark: SparkSession, location: str, min_votus: int = 2)
     return (
         genes.alias("l")
         .join(genes.alias("r"), next_door)
-        .groupBy(F.least(*functions).alias("function_a"), F.greatest(*functions).alias("function_b"))
+        .withColumns({"function_a": F.least(*functions), "function_b": F.greatest(*functions)})
+        .groupBy("function_a", "function_b")
         .agg(
             F.count("*").alias("pair_count"),
             F.count_distinct("l.contig_id").alias("votu_count"),

@@ -39,19 +39,22 @@ _NEWTON_TOLERANCE = 1e-5
 def count_model_differential(spark: SparkSession, location: str) -> DataFrame:
     """Each vOTU's log2 fold change of cases over controls, adjusted for study, platform and depth.
 
-    ``strata`` and ``carriers`` count the evidence. The estimates are null for a vOTU without reads in
+    ``strata`` and ``carriers`` count the evidence. Estimates are null for a vOTU without reads in
     a stratum that has both cohorts. ``dispersion`` is null where the data set no upper bound on it.
     """
     warehouse = open_warehouse(spark, location)
     fits = _fit(_weigh(materialize(_stratum_sums(warehouse))))
+    effect, no_effect = F.col("effect"), F.lit(0.0)
+    precision = _information(effect) + 1 / PRIOR_VARIANCE
+    z_score = _score(no_effect) / F.sqrt(_information(no_effect))
     tests = fits.select(
         "votu_id",
         "strata",
         "carriers",
         "dispersion",
-        (F.col("effect") / math.log(2)).alias("log2_fold_change"),
-        (1 / F.sqrt(_information(F.col("effect")) + 1 / PRIOR_VARIANCE) / math.log(2)).alias("standard_error"),
-        two_sided_normal_tail(_score(F.lit(0.0)) / F.sqrt(_information(F.lit(0.0)))).alias("p_value"),
+        (effect / math.log(2)).alias("log2_fold_change"),
+        (1 / F.sqrt(precision) / math.log(2)).alias("standard_error"),
+        two_sided_normal_tail(z_score).alias("p_value"),
     )
     return (
         warehouse.taxonomy.select("votu_id", "contig_id")
@@ -62,7 +65,7 @@ def count_model_differential(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _stratum_sums(warehouse: Warehouse) -> DataFrame:
-    """Per vOTU and stratum: the cases' share of the scaled reads, and how concentrated those are."""
+    """Per vOTU and stratum: the cases' share of the scaled reads, and how concentrated they are."""
     counts = warehouse.facts.where(F.col("raw_read_count") > 0)
     depths = counts.groupBy("sample_id").agg(F.sum("raw_read_count").alias("depth"))
     sequenced = warehouse.samples.join(depths, "sample_id")
@@ -87,7 +90,7 @@ def _stratum_sums(warehouse: Warehouse) -> DataFrame:
 
 
 def _weigh(sums: DataFrame) -> DataFrame:
-    """Add the vOTU's ``dispersion``, and as ``weight`` how many independent reads a stratum is worth."""
+    """Add the vOTU's ``dispersion``, and as ``weight`` the independent reads a stratum is worth."""
     samples, reads = F.col("samples"), F.col("reads")
     relative_variance = (samples * F.col("concentration") - 1) / (samples - 1)
     observed_rho = F.try_divide(reads * relative_variance - 1, reads - 1)

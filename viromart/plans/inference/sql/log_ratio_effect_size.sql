@@ -2,7 +2,8 @@
 WITH cohorts AS (
     SELECT contig_id, cohort_type, count(*) AS carriers, avg(log_ratio) AS mean,
            var_samp(log_ratio) * (carriers - 1) AS squares
-    FROM (SELECT *, ln(rpkm) - avg(ln(rpkm)) OVER (PARTITION BY sample_id) AS log_ratio FROM detections)
+    FROM (SELECT *, ln(rpkm) - avg(ln(rpkm)) OVER (PARTITION BY sample_id) AS log_ratio
+        FROM detections)
     GROUP BY contig_id, cohort_type
     HAVING carriers >= 2
 ), paired AS (

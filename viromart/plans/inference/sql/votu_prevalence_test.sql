@@ -14,7 +14,8 @@ WITH strata AS (
     SELECT contig_id, sum(a)::BIGINT AS carriers_nd, sum(c)::BIGINT AS carriers_nt,
            sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio,
            sum(a - (a + b) * (a + c) / n) ** 2
-               / nullif(sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))), 0) AS chi_square
+               / nullif(sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))), 0)
+                   AS chi_square
     FROM counts
     GROUP BY ALL
 )

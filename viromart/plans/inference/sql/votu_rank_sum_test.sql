@@ -9,7 +9,8 @@ WITH tested AS (
     CROSS JOIN dim_samples s
     LEFT JOIN detections d ON d.contig_id = t.contig_id AND d.sample_id = s.sample_id
 ), scored AS (
-    SELECT contig_id, detections, count(*)::DOUBLE AS n, count(*) FILTER (cohort_type = 'ND') AS cases,
+    SELECT contig_id, detections, count(*)::DOUBLE AS n,
+           count(*) FILTER (cohort_type = 'ND') AS cases,
            sum(lowest_rank + (ties - 1) / 2) FILTER (cohort_type = 'ND') - cases * (cases + 1) / 2
                AS u_nd,
            cases * (n - cases) / 12 * (n + 1 - sum(ties * ties - 1) / (n * (n - 1))) AS variance,

@@ -62,7 +62,8 @@ def votu_rank_sum_test(spark: SparkSession, location: str, min_detections: int =
     tests = with_contig(per_votu, warehouse).select(
         "contig_id", "detections", u_nd.alias("u_nd"), z_score.alias("z_score")
     )
-    return with_q_values(tests.withColumn("p_value", two_sided_normal_tail(F.col("z_score"))), "contig_id")
+    p_value = two_sided_normal_tail(F.col("z_score"))
+    return with_q_values(tests.withColumn("p_value", p_value), "contig_id")
 
 
 def votu_prevalence_test(spark: SparkSession, location: str) -> DataFrame:
@@ -71,8 +72,9 @@ def votu_prevalence_test(spark: SparkSession, location: str) -> DataFrame:
     A study in which a vOTU is never detected adds nothing to its sums, and is not visited.
     """
     warehouse = open_warehouse(spark, location)
+    samples = mixed_strata(warehouse.samples, "study_accession")
     tables = (
-        lookup(detections(warehouse), mixed_strata(warehouse.samples, "study_accession"), "sample_id")
+        lookup(detections(warehouse), samples, "sample_id")
         .groupBy("votu_id", "stratum", "stratum_cases", "stratum_controls")
         .agg(F.count_if(is_case()).alias("a"), F.count_if(is_control()).alias("c"))
     )
@@ -114,12 +116,12 @@ def log_ratio_effect_size(spark: SparkSession, location: str) -> DataFrame:
         .agg(*moments)
         .where("carriers_nd >= 2 AND carriers_nt >= 2")
     )
-    pooled = F.expr(
-        "sqrt((carriers_nd * variance_nd + carriers_nt * variance_nt) / (carriers_nd + carriers_nt - 2))"
-    )
-    effect_size = F.when(pooled >= NEGLIGIBLE_DEVIATION, (F.col("mean_nd") - F.col("mean_nt")) / pooled)
+    squares = F.expr("carriers_nd * variance_nd + carriers_nt * variance_nt")
+    pooled = F.sqrt(squares / F.expr("carriers_nd + carriers_nt - 2"))
+    difference = F.col("mean_nd") - F.col("mean_nt")
+    effect_size = F.when(pooled >= NEGLIGIBLE_DEVIATION, difference / pooled).alias("effect_size")
     return with_contig(per_votu, warehouse).select(
-        "contig_id", "carriers_nd", "carriers_nt", "mean_nd", "mean_nt", effect_size.alias("effect_size")
+        "contig_id", "carriers_nd", "carriers_nt", "mean_nd", "mean_nt", effect_size
     )
 
 
@@ -131,12 +133,15 @@ def indicator_votus(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, location)
     sizes = warehouse.samples.groupBy("cohort_type").agg(F.count("*").alias("samples"))
-    per_cohort = lookup(cohort_abundances(warehouse), sizes, "cohort_type")
-    mean, fidelity = ratio("rpkm", "samples"), ratio("carriers", "samples")
-    best = F.max(F.struct(mean * fidelity, "cohort_type", mean.alias("mean"), fidelity.alias("fidelity")))
-    per_votu = per_cohort.groupBy("votu_id").agg(best.alias("best"), F.sum(mean).alias("both"))
+    per_cohort = lookup(cohort_abundances(warehouse), sizes, "cohort_type").withColumns(
+        {"mean": ratio("rpkm", "samples"), "fidelity": ratio("carriers", "samples")}
+    )
+    best = F.max(F.struct(F.col("mean") * F.col("fidelity"), "cohort_type", "mean", "fidelity"))
+    per_votu = per_cohort.groupBy("votu_id").agg(
+        best.alias("best"), (best["mean"] / F.sum("mean")).alias("specificity")
+    )
     return (
         with_contig(per_votu, warehouse)
-        .selectExpr("contig_id", "best.cohort_type", "best.mean / both AS specificity", "best.fidelity")
+        .select("contig_id", "best.cohort_type", "specificity", "best.fidelity")
         .withColumn("indicator_value", F.col("specificity") * F.col("fidelity"))
     )

@@ -3,7 +3,7 @@
 All pending runs are merged in one set-based pass that gives the same tables as applying their
 lines one by one. A run with any bad line changes nothing, while the other runs still load.
 
-A new row's id is the highest stored id plus the serial number of the line that inserted it. Ids thus
+A new row's id is the highest stored id plus the serial number of the line that inserted it. So ids
 rise in load order without any sort, and lines that insert nothing leave gaps.
 """
 
@@ -21,6 +21,7 @@ from viromart.functions import cells
 from viromart.operators.joins import union_all
 from viromart.operators.upsert import collapse_repeats, highest_id, upsert, with_defaults
 from viromart.operators.validation import accepted_lines, convert_lines, line_problems
+from viromart.plans.ingest.tallies import run_counts
 from viromart.schema import FACTS, GENES, MEASURES, QUALITY, SAMPLES, TAXONOMY, Table
 from viromart.session import concurrently, materialize
 from viromart.sources.formats import (
@@ -47,18 +48,25 @@ LOAD_PROBLEMS = "load_problems"
 class CheckedRuns:
     """Runs after validation.
 
-    ``converted`` holds their accepted lines in stored types, ``problems`` everything that is wrong
+    ``converted`` holds their accepted ``lines`` in stored types, ``problems`` all that is wrong
     with them, and ``outcomes`` one row per run with its status, 'committed' or 'rejected'.
     """
 
+    lines: Lines
     converted: Lines
     problems: DataFrame
     outcomes: DataFrame
 
     def loadable(self, kind: FileKind) -> DataFrame:
         """The accepted lines of this kind in runs that were not rejected."""
-        committed = self.outcomes.where(F.col("status") == "committed")
-        return self.converted[kind].drop("findings").join(committed, "run_id", "left_semi")
+        return self._of_committed_runs(self.converted[kind].drop("findings"))
+
+    def counts(self) -> DataFrame:
+        """How much each committed run loads; see :func:`run_counts`."""
+        return self._of_committed_runs(run_counts(self.lines, self.converted))
+
+    def _of_committed_runs(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.outcomes.where("status = 'committed'"), "run_id", "left_semi")
 
 
 def load_runs(
@@ -146,7 +154,7 @@ def check_lines(
     outcomes, _ = concurrently(
         spark, lambda: materialize(_outcomes(runs, problems)), lambda: warn_of(problems)
     )
-    return CheckedRuns(converted, problems, outcomes)
+    return CheckedRuns(lines, converted, problems, outcomes)
 
 
 def warn_of(problems: DataFrame) -> None:
@@ -201,7 +209,7 @@ def _outcomes(runs: DataFrame, problems: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.count_if(~is_warning).alias("faults"), F.count_if(is_warning).alias("missing_files"))
     )
-    return counts.withColumn("status", F.when(F.col("faults") > 0, "rejected").otherwise("committed"))
+    return counts.withColumn("status", F.expr("IF(faults > 0, 'rejected', 'committed')"))
 
 
 def _merge_samples(draft: Draft, manifest: DataFrame, accessions: DataFrame | None) -> None:

@@ -6,75 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viromart.functions import cells
-from viromart.operators.joins import lookup, union_all
 from viromart.operators.ordering import number_rows
 from viromart.operators.upsert import highest_id, last_per_key
-from viromart.operators.validation import accepted_lines, convert_lines, listed_samples, named_keys
+from viromart.operators.validation import accepted_lines, convert_lines
 from viromart.plans.ingest.loader import check_lines, with_sample_name
+from viromart.plans.ingest.tallies import run_counts, run_verdicts
 from viromart.schema import FACTS, MEASURES
-from viromart.session import materialize
-from viromart.sources.formats import ANNOTATION, COVERAGE, FILE_KINDS, LOAD_ORDER, MANIFEST, SUMMARY
+from viromart.sources.formats import COVERAGE, LOAD_ORDER, MANIFEST, SUMMARY
 from viromart.sources.landing import Lines, read_lines
 from viromart.sources.warehouse import open_warehouse
 
 
 def load_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each run whether it would commit, and if not, in which phase it first fails."""
-    failing = (
-        F.when(F.bool_or((F.col("phase") == kind.phase) & (F.col("bad") > 0)), kind.phase)
-        for kind in FILE_KINDS
-    )
-    return (
-        _line_tallies(read_lines(spark, folder))
-        .groupBy("run_id")
-        .agg(
-            F.sum("read").alias("lines_read"),
-            (F.sum("read") - F.sum("accepted")).alias("lines_dropped"),
-            F.sum("bad").alias("bad_lines"),
-            (F.sum("bad") == 0).alias("would_commit"),
-            F.coalesce(*failing).alias("failing_phase"),
-        )
-    )
+    lines = read_lines(spark, folder)
+    return run_verdicts(lines, _converted(lines))
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Count what each good run loads: samples, vOTUs, metric lines and genes.
-
-    Each listed sample gets a further row, 'sample_metrics' or, without any coverage, 'missing_file'.
-    """
+    """Count the samples, vOTUs, genes and metric lines, also per sample, of each good run."""
     lines = read_lines(spark, folder)
-    files = materialize(
-        _line_tallies(lines)
-        .groupBy("run_id", "phase", "file_sample")
-        .agg(*(F.sum(tally).alias(tally) for tally in ("read", "accepted", "bad")))
-    )
-    good_runs = files.groupBy("run_id").agg(F.sum("bad").alias("bad")).where("bad = 0").drop("bad")
-    phases = ", ".join(f"'{kind.phase}'" for kind in FILE_KINDS)
-    coverage_files = files.where(F.col("phase") == COVERAGE.phase)
-
-    def counted(rows: DataFrame, measure: str, count: str, sample: str = "''") -> DataFrame:
-        return rows.selectExpr(
-            "run_id", f"{measure} AS measure", f"{sample} AS sample_name", f"{count} AS row_count"
-        )
-
-    parts = [
-        counted(good_runs, f"explode(array({phases}))", "0"),
-        counted(named_keys(lines[MANIFEST], MANIFEST), f"'{MANIFEST.phase}'", "1"),
-        counted(named_keys(lines[SUMMARY], SUMMARY), f"'{SUMMARY.phase}'", "1"),
-        counted(files.where(F.col("phase").isin(COVERAGE.phase, ANNOTATION.phase)), "phase", "accepted"),
-        counted(
-            listed_samples(lines[MANIFEST]).join(coverage_files, ["run_id", "file_sample"], "left"),
-            "IF(read IS NULL, 'missing_file', 'sample_metrics')",
-            "coalesce(accepted, 0)",
-            sample="file_sample",
-        ),
-    ]
-    report = (
-        union_all(parts)
-        .groupBy("run_id", "measure", "sample_name")
-        .agg(F.sum("row_count").alias("row_count"))
-    )
-    return lookup(report, good_runs, "run_id", "left_semi")
+    return run_counts(lines, _converted(lines))
 
 
 def load_change_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +59,7 @@ def load_change_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Number newly delivered contigs without gaps in order of arrival; stored vOTUs keep their id."""
+    """Number new contigs without gaps in order of arrival, while stored vOTUs keep their id."""
     stored = open_warehouse(spark, folder).taxonomy.select("contig_id", "votu_id")
     arrivals = (
         read_lines(spark, folder, [SUMMARY])[SUMMARY]
@@ -150,14 +102,5 @@ def quality_tier_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _line_tallies(lines: Lines) -> DataFrame:
-    """Rows that add up to the lines ``read``, ``accepted`` and found ``bad`` in each file."""
-    tallies = []
-    for kind, table in lines.items():
-        file = ("run_id", f"'{kind.phase}' AS phase", "file_sample")
-        converted = convert_lines(accepted_lines(lines, kind), kind)
-        tallies += [
-            table.selectExpr(*file, "1 AS read", "0 AS accepted", "0 AS bad"),
-            converted.selectExpr(*file, "0 AS read", "1 AS accepted", "int(findings IS NOT NULL) AS bad"),
-        ]
-    return union_all(tallies)
+def _converted(lines: Lines) -> Lines:
+    return {kind: convert_lines(accepted_lines(lines, kind), kind) for kind in lines}

@@ -9,7 +9,8 @@ WITH lines AS (
     GROUP BY ALL
 ), judged AS (
     SELECT *,
-           EXISTS (FROM lines m WHERE m.run_id = l.run_id AND m.line_sample = l.file_sample) AS listed,
+           EXISTS (FROM lines m WHERE m.run_id = l.run_id AND m.line_sample = l.file_sample)
+               AS listed,
            EXISTS (FROM lines s WHERE s.table_name = 'raw_votu_summary'
                                   AND s.run_id = l.run_id AND s.contig = l.contig) AS known
     FROM lines l

@@ -3,7 +3,8 @@
 WITH parsed AS (
     SELECT *,
            places IS NOT NULL OR column_name = 'genomad_evalue' AS wants_number,
-           regexp_full_match(content, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') AS is_number,
+           regexp_full_match(content, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+               AS is_number,
            try_cast(trim(content) AS DOUBLE) AS nearest,
            if(abs(nearest) < 1e-12, 0, try_cast(trim(content) AS DECIMAL(38, 24))) AS exact,
            CASE WHEN NOT is_number THEN NULL

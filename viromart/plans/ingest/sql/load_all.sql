@@ -2,7 +2,8 @@
 WITH compared(table_name, was_stored, differs) AS (
     SELECT 'dim_samples', sample_id IS NOT NULL,
            d.cohort_type IS NOT NULL
-               AND (s.cohort_type, s.read_accession) IS DISTINCT FROM (d.cohort_type, a.read_accession)
+               AND (s.cohort_type, s.read_accession)
+                   IS DISTINCT FROM (d.cohort_type, a.read_accession)
     FROM dim_samples s
     FULL JOIN delivered_samples d USING (sample_name)
     LEFT JOIN accession_map a USING (sample_name)

@@ -3,7 +3,8 @@ WITH numbered AS (
     SELECT d.*, serial
     FROM delivered_contigs d
     JOIN (
-        SELECT (run_id, line_no) AS first_line, row_number() OVER (ORDER BY run_id, line_no) AS serial
+        SELECT (run_id, line_no) AS first_line,
+               row_number() OVER (ORDER BY run_id, line_no) AS serial
         FROM raw_votu_summary
     ) USING (first_line)
 ), quality AS (
@@ -12,7 +13,8 @@ WITH numbered AS (
     SELECT (SELECT coalesce(max(quality_id), 0) FROM dim_quality_benchmarks) + serial,
            contig_id, checkv_quality, earliest['miuvig_quality'], completeness,
            earliest['completeness_method'], earliest['virus_length_bp']::INT,
-           regexp_full_match(earliest['provirus'], '[\s\pZ]*[yY][eE][sS][\s\pZ]*'), earliest['provirus_coordinates'],
+           regexp_full_match(earliest['provirus'], '[\s\pZ]*[yY][eE][sS][\s\pZ]*'),
+           earliest['provirus_coordinates'],
            earliest['gene_count']::INT, earliest['viral_genes']::INT, earliest['host_genes']::INT,
            earliest['kmer_freq']::DECIMAL(5, 2)
     FROM numbered ANTI JOIN dim_quality_benchmarks USING (contig_id)

@@ -40,7 +40,7 @@ def delete_restrict(
 def delete_cascade(
     spark: SparkSession, location: str, output: str | None = None, requests: DataFrame | None = None
 ) -> DataFrame:
-    """Delete the requested vOTUs that have no facts, with their genes, and show what each contig keeps."""
+    """Delete the requested vOTUs that have no facts, with their genes, and show what is left."""
     before = open_warehouse(spark, location)
     verdicts = _judge(before, _requests(spark, location, requests), ["votu"])
     after = _publish_without(before, _granted(verdicts, ["votu"]), output)
@@ -52,8 +52,9 @@ def delete_cascade(
         "genes_after": after.genes,
         "quality_after": after.quality,
     }
+    tagged = (rows.select("contig_id", F.lit(tag).alias("source")) for tag, rows in sources.items())
     counts = (
-        union_all(rows.select("contig_id", F.lit(name).alias("source")) for name, rows in sources.items())
+        union_all(tagged)
         .groupBy("contig_id")
         .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
     )

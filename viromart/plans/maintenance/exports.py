@@ -53,10 +53,14 @@ def abundance_matrix(spark: SparkSession, location: str, output: str | None = No
     draft = Snapshot.latest(spark, output or new_folder(spark, "matrix")).draft()
     votus = warehouse.taxonomy.select("contig_id", "votu_id")
     samples = warehouse.samples.select("sample_name", "cohort_type", "sample_id")
+
+    def write_labels(axis: str, labels: DataFrame, name: str) -> None:
+        draft.replace(f"{axis}_labels", number_rows(labels, [name], f"{axis}_index"))
+
     concurrently(
         spark,
-        lambda: draft.replace("row_labels", number_rows(votus, ["contig_id"], "row_index")),
-        lambda: draft.replace("column_labels", number_rows(samples, ["sample_name"], "column_index")),
+        lambda: write_labels("row", votus, "contig_id"),
+        lambda: write_labels("column", samples, "sample_name"),
     )
     cells = (
         detections(warehouse)

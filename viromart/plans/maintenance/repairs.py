@@ -60,4 +60,4 @@ def tpm_refresh(spark: SparkSession, location: str, output: str | None = None) -
     draft = warehouse.draft(output)
     draft.replace(FACTS.name, facts.withColumn("tpm", F.col("new_tpm")).select(*FACTS.columns))
     draft.publish()
-    return facts.select("metric_id", "sample_id", "votu_id", F.col("tpm").alias("old_tpm"), "new_tpm")
+    return facts.selectExpr("metric_id", "sample_id", "votu_id", "tpm AS old_tpm", "new_tpm")

@@ -6,6 +6,7 @@ WITH contigs AS (
     FROM dim_viral_taxonomy LEFT JOIN dim_gene_annotations USING (contig_id)
     GROUP BY contig_id
 )
-SELECT contig_id, deleted, if(deleted, genes, 0) AS genes_deleted, if(deleted, 0, genes) AS genes_left,
+SELECT contig_id, deleted, if(deleted, genes, 0) AS genes_deleted,
+       if(deleted, 0, genes) AS genes_left,
        contig_id IN (SELECT contig_id FROM dim_quality_benchmarks) AS has_quality_row
 FROM contigs

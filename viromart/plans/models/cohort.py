@@ -21,7 +21,7 @@ PRIOR_EFFECT_VARIANCE = 1.0
 
 
 def cohort_classifier(spark: SparkSession, location: str, folds: int = 5) -> DataFrame:
-    """Score every sample with a model that saw no label of its fold, ``sample_id`` modulo ``folds``.
+    """Score every sample with a model that saw no label of its fold, its id modulo ``folds``.
 
     The model is naive Bayes on presence, in which each vOTU counts as far as the training samples
     suggest that it matters. It is a table of counts, so all folds train in one aggregation and the
@@ -31,9 +31,11 @@ def cohort_classifier(spark: SparkSession, location: str, folds: int = 5) -> Dat
     samples = warehouse.samples.withColumn("fold", F.pmod("sample_id", F.lit(folds)).cast("int"))
     detected = detections(warehouse).join(samples, "sample_id")
 
-    # These have one row per fold.
-    sizes = F.broadcast(_training_counts(samples, [], folds).toDF("fold", "all_cases", "all_controls"))
-    model = materialize(_evidence(_training_counts(detected, ["votu_id"], folds).join(sizes, "fold")))
+    # The two broadcast tables have one row per fold.
+    per_fold = _training_counts(samples, [], folds)
+    sizes = F.broadcast(per_fold.toDF("fold", "all_cases", "all_controls"))
+    carriers = _training_counts(detected, ["votu_id"], folds)
+    model = materialize(_evidence(carriers.join(sizes, "fold")))
     baselines = F.broadcast(model.groupBy("fold").agg(F.sum("if_absent").alias("all_absent")))
 
     found = (
@@ -43,12 +45,13 @@ def cohort_classifier(spark: SparkSession, location: str, folds: int = 5) -> Dat
     )
     prior = F.log((F.col("all_cases") + 1) / (F.col("all_controls") + 1))
     probability = logistic(prior + F.zeroifnull("all_absent") + F.zeroifnull("found"))
+    predicted = F.when(F.col("probability_nd") >= 0.5, CASE).otherwise(CONTROL)
     return (
         samples.join(found, "sample_id", "left")
         .join(sizes, "fold")
         .join(baselines, "fold", "left")
         .select("sample_name", "fold", "cohort_type", probability.alias("probability_nd"))
-        .withColumn("predicted_cohort", F.when(F.col("probability_nd") >= 0.5, CASE).otherwise(CONTROL))
+        .withColumn("predicted_cohort", predicted)
     )
 
 
@@ -68,7 +71,7 @@ def _training_counts(rows: DataFrame, group: list[str], folds: int) -> DataFrame
 
 
 def _evidence(counts: DataFrame) -> DataFrame:
-    """The log-likelihood ratios of a vOTU's presence and absence, times the chance that it matters."""
+    """The log-likelihood ratios of a vOTU's presence and absence, times the chance it matters."""
     cases, controls = F.col("cases"), F.col("controls")
     all_cases, all_controls = F.col("all_cases"), F.col("all_controls")
     pooled = (cases + controls + 0.5) / (all_cases + all_controls + 1)

@@ -29,9 +29,9 @@ def virome_signatures(spark: SparkSession, location: str, signatures: int = 6) -
     """Learn sets of vOTUs that rise and fall together, and each sample's mixture of them.
 
     The Hellinger profiles are factorised into non-negative parts, numbered from the strongest. Rows
-    of ``kind`` 'votu' give a signature's composition, whose weights add up to 1 over its vOTUs. Rows
-    of ``kind`` 'sample' give a sample's mixture, whose weights add up to 1 over its signatures.
-    Weights of zero are left out.
+    of ``kind`` 'votu' give a signature's composition, whose weights add up to 1 over its vOTUs.
+    Rows of ``kind`` 'sample' give a sample's mixture, whose weights add up to 1 over its
+    signatures. Weights of zero are left out.
     """
     warehouse = open_warehouse(spark, location)
     cells = hellinger_profiles(warehouse).toDF("row", "column", "value")
@@ -41,11 +41,15 @@ def virome_signatures(spark: SparkSession, location: str, signatures: int = 6) -
     squares = F.transform("vector", lambda value: value * value)
     total = F.aggregate("weights", F.lit(0.0), lambda subtotal, weight: subtotal + weight)
     compositions = with_contig(of_votus.withColumnRenamed("column", "votu_id"), warehouse).select(
-        F.lit("votu").alias("kind"), F.col("contig_id").alias("name"), squares.alias("weights"), F.lit(1.0).alias("total")
+        F.lit("votu").alias("kind"),
+        F.col("contig_id").alias("name"),
+        squares.alias("weights"),
+        F.lit(1.0).alias("total"),
     )
     mixtures = (
         warehouse.samples.join(of_samples.withColumnRenamed("row", "sample_id"), "sample_id")
-        .select(F.lit("sample").alias("kind"), F.col("sample_name").alias("name"), squares.alias("weights"))
+        .withColumn("weights", squares)
+        .selectExpr("'sample' AS kind", "sample_name AS name", "weights")
         .withColumn("total", total)
     )
     return (
@@ -59,21 +63,20 @@ def virome_signatures(spark: SparkSession, location: str, signatures: int = 6) -
 def _family_profiles(warehouse: Warehouse) -> DataFrame:
     """Each sample's ``vector``: per family, the square root of its share of the detected RPKM."""
     votus = warehouse.taxonomy.select("votu_id", taxon_or_unclassified("family").alias("family"))
-    families = [row.family for row in votus.select("family").distinct().orderBy("family").take(MAX_FAMILIES + 1)]
+    distinct = votus.select("family").distinct().orderBy("family")
+    families = [row.family for row in distinct.take(MAX_FAMILIES + 1)]
     if len(families) > MAX_FAMILIES:
         raise ValueError(f"The lineages name more than {MAX_FAMILIES} families.")
     names = F.split(F.lit(";".join(families)), ";")
-    profile = F.transform(names, lambda name: F.sqrt(F.zeroifnull(F.col("rpkm")[name]) / F.col("total")))
+    rpkm, total = F.col("rpkm"), F.col("total")
+    profile = F.transform(names, lambda name: F.sqrt(F.zeroifnull(rpkm[name]) / total))
+    entries = F.collect_list(F.struct("family", rpkm.cast("double")))
     return (
         detections(warehouse)
         .join(votus, "votu_id")
         .groupBy("sample_id", "family")
         .agg(F.sum("rpkm").alias("rpkm"))
         .groupBy("sample_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("family", F.col("rpkm").cast("double")))).alias("rpkm"),
-            F.sum("rpkm").cast("double").alias("total"),
-        )
-        .sortWithinPartitions("sample_id")
+        .agg(F.map_from_entries(entries).alias("rpkm"), F.sum("rpkm").cast("double").alias("total"))
         .select("sample_id", profile.alias("vector"))
     )

@@ -84,13 +84,14 @@ def host_type_classifier(spark: SparkSession, location: str) -> DataFrame:
 def completeness_regression(spark: SparkSession, location: str, seed: int = 0) -> DataFrame:
     """Estimate how complete each contig's genome is, in percent.
 
-    Related viruses have genomes of similar size, so a contig's length over the size of its relatives
-    is a first estimate. A random forest refines that with the contig's other measurements.
+    Related viruses have genomes of similar size, so a contig's length over its relatives' size is
+    a first estimate. A random forest refines that with the contig's other measurements.
     """
     warehouse = open_warehouse(spark, location)
     completeness = F.col("completeness")
     determined = (F.col("checkv_quality") != UNDETERMINED_TIER) & (completeness != 0)
-    contigs = _with_split(warehouse.taxonomy.join(warehouse.quality, "contig_id"), F.when(determined, completeness))
+    catalog = warehouse.taxonomy.join(warehouse.quality, "contig_id")
+    contigs = _with_split(catalog, F.when(determined, completeness))
     measurements = [
         "virus_length_bp",
         "gene_count",
@@ -121,27 +122,31 @@ def completeness_regression(spark: SparkSession, location: str, seed: int = 0) -
     if training.isEmpty():
         return examples.select(*reported, F.lit(50.0).alias("predicted_completeness"))
     forest = RandomForestRegressor(
-        numTrees=12, maxDepth=7, maxBins=64, minInstancesPerNode=4, featureSubsetStrategy="0.7", seed=seed
+        numTrees=12,
+        maxDepth=7,
+        maxBins=64,
+        minInstancesPerNode=4,
+        featureSubsetStrategy="0.7",
+        seed=seed,
     )
     predicted = F.greatest(F.least("prediction", F.lit(100.0)), F.lit(0.0))
-    return forest.fit(training).transform(examples).select(*reported, predicted.alias("predicted_completeness"))
+    scored = forest.fit(training).transform(examples)
+    return scored.select(*reported, predicted.alias("predicted_completeness"))
 
 
 def _with_split(votus: DataFrame, known_value: Column) -> DataFrame:
     """Add ``data_split``, and a ``label`` that only training rows have."""
     held_out = F.col("votu_id") % HOLD_OUT_ONE_IN == 0
-    return votus.withColumns(
-        {
-            "data_split": F.when(known_value.isNull(), "unlabelled").when(held_out, "test").otherwise("train"),
-            "label": F.when(~held_out, known_value.cast("double")),
-        }
-    )
+    split = F.when(known_value.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+    label = F.when(~held_out, known_value.cast("double"))
+    return votus.withColumns({"data_split": split, "label": label})
 
 
 def _features(*values: Column | str) -> Column:
     """A feature vector in which unknown values are zero."""
     columns = (F.col(value) if isinstance(value, str) else value for value in values)
-    return array_to_vector(F.array(*(F.zeroifnull(c.cast("double")) for c in columns))).alias("features")
+    numbers = (F.zeroifnull(column.cast("double")) for column in columns)
+    return array_to_vector(F.array(*numbers)).alias("features")
 
 
 def _marker_hosts(warehouse: Warehouse, votus: DataFrame) -> DataFrame:
@@ -171,7 +176,7 @@ def _with_genome_size(contigs: DataFrame) -> DataFrame:
     the relatives disagree, and is 1 where there are too few to tell.
     """
     size = F.col("size")
-    contigs = materialize(contigs.withColumn("size", F.log(F.col("virus_length_bp") / F.col("label"))))
+    contigs = materialize(contigs.withColumn("size", F.expr("ln(virus_length_bp / label)")))
     overall = contigs.agg(F.zeroifnull(F.avg(size))).first()[0]
     sized = contigs.withColumn("expected_size", F.lit(overall))
     for level in ("genome_type", "relatives"):

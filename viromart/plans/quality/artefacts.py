@@ -1,4 +1,4 @@
-"""Screens for vOTUs whose abundance may come from the laboratory or the mapping, not from biology."""
+"""Screens for vOTUs whose abundance may come from the laboratory or from the mapping."""
 
 from __future__ import annotations
 
@@ -52,9 +52,11 @@ def study_specific_votus(
     counted = with_group_totals(per_study, ["votu_id"], F.sum("carriers").alias("all_carriers"))
     carriers, study_samples = F.col("carriers"), F.col("study_samples")
     other_carriers, other_samples = F.col("all_carriers") - carriers, all_samples - study_samples
-    specific = lookup(counted.where(carriers >= min_carriers), sizes, "study_accession").where(
-        (other_samples > 0) & (ratio(other_carriers * study_samples, carriers) * fold <= other_samples)
+    candidates = lookup(counted.where(carriers >= min_carriers), sizes, "study_accession")
+    rare_elsewhere = fold * other_carriers.cast("double") * study_samples <= (
+        carriers.cast("double") * other_samples
     )
+    specific = candidates.where((other_samples > 0) & rare_elsewhere)
     return with_contig(specific, warehouse).select(
         "contig_id",
         "study_accession",

@@ -20,6 +20,7 @@ def warehouse_audit(spark: SparkSession, location: str) -> DataFrame:
     distinct_genes = warehouse.genes.groupBy("contig_id").agg(
         F.count_distinct("viral_gene_id").alias("distinct_genes")
     )
+    with_genes = quality.join(distinct_genes, "contig_id", "left")
     start, end, length = F.col("gene_start"), F.col("gene_end"), F.col("virus_length_bp")
     return union_all(
         [
@@ -29,7 +30,7 @@ def warehouse_audit(spark: SparkSession, location: str) -> DataFrame:
                 taxonomy_without_quality=F.isnull("quality_id"),
             ),
             _offenders(
-                quality.join(taxonomy, "contig_id", "left").join(distinct_genes, "contig_id", "left"),
+                with_genes.join(taxonomy, "contig_id", "left"),
                 "quality_id",
                 quality_without_taxonomy=F.isnull("votu_id"),
                 gene_count_mismatch=F.col("gene_count") != F.col("distinct_genes"),

@@ -1,6 +1,7 @@
 -- uses: present_cells
 WITH lines AS (
-    SELECT table_name, run_id, file_sample, line_no, list(cell_text ORDER BY column_name) AS written,
+    SELECT table_name, run_id, file_sample, line_no,
+           list(cell_text ORDER BY column_name) AS written,
            max(content) FILTER (column_name = CASE table_name
                WHEN 'raw_manifest' THEN 'sample_name'
                WHEN 'raw_genes' THEN 'viral_gene_id'

@@ -4,7 +4,8 @@ WITH RECURSIVE visited(votu_id, json_path, content) AS (
     FROM dim_viral_taxonomy
     WHERE json_valid(raw_genomad_annotations)
     UNION ALL
-    SELECT votu_id, json_path || if(json_type(content) = 'ARRAY', '[]', '.' || child.key), child.value
+    SELECT votu_id, json_path || if(json_type(content) = 'ARRAY', '[]', '.' || child.key),
+           child.value
     FROM visited, json_each(content) AS child
     WHERE json_type(content) IN ('ARRAY', 'OBJECT')
 )

@@ -29,9 +29,11 @@ def with_contig(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def carriers_per_label(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
-    """The ``sample_count`` of each cohort in which a vOTU with each of the ``labels`` is detected."""
+    """For each cohort and label, the ``sample_count`` that has a vOTU with the label detected."""
     detected = with_cohort(detections(warehouse), warehouse)
-    return holders_per_label(detected, labels, "cohort_type", "sample_id", "votu_id", "sample_count")
+    return holders_per_label(
+        detected, labels, "cohort_type", holder="sample_id", item="votu_id", name="sample_count"
+    )
 
 
 def cohort_abundances(warehouse: Warehouse) -> DataFrame:
@@ -68,7 +70,8 @@ def hellinger_profiles(warehouse: Warehouse) -> DataFrame:
     """
     detected = detections(warehouse).select("sample_id", "votu_id", "rpkm")
     shares = with_group_totals(detected, ["sample_id"], F.sum("rpkm").alias("sample_rpkm"))
-    return shares.select("sample_id", "votu_id", F.sqrt(ratio("rpkm", "sample_rpkm")).alias("weight"))
+    weight = F.sqrt(ratio("rpkm", "sample_rpkm"))
+    return shares.select("sample_id", "votu_id", weight.alias("weight"))
 
 
 def contig_markers(warehouse: Warehouse) -> DataFrame:

@@ -60,7 +60,7 @@ def make_transient_folder(spark: SparkSession, folder: str) -> None:
 
 
 def remove_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder early that this application made as transient. Any other path is left alone."""
+    """Remove a folder that this application made as transient. Any other path is left alone."""
     system, hadoop_path = _resolve(spark, folder)
     if system.cancelDeleteOnExit(hadoop_path):
         system.delete(hadoop_path, True)

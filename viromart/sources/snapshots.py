@@ -120,6 +120,12 @@ class Draft(Snapshot):
         """Leave out the rows that match any of ``keys`` on all of its columns."""
         self.rewrite(table, keys, lambda rows: rows.join(keys, keys.columns, "left_anti"))
 
+    def exchange(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete the rows that match ``keys`` and add ``rows``, in one write."""
+        self.rewrite(
+            table, keys, lambda old: old.join(keys, keys.columns, "left_anti").unionByName(rows)
+        )
+
     def publish(self) -> Snapshot:
         """Make every write of this draft visible at once."""
         prefix = f"{self.location}/"

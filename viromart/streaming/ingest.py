@@ -32,7 +32,12 @@ _FIXED_MEASURES = tuple(name for name in MEASURES if name not in FACTS.updatable
 
 
 def maintain_metrics(
-    coverage: DataFrame, location: str, *, manifest: DataFrame, summary: DataFrame, warehouse: Warehouse
+    coverage: DataFrame,
+    location: str,
+    *,
+    manifest: DataFrame,
+    summary: DataFrame,
+    warehouse: Warehouse,
 ) -> DataStreamWriter:
     """Keep ``metrics`` current: the state of every pair of sample and contig that has had a line.
 
@@ -41,7 +46,7 @@ def maintain_metrics(
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = usable_lines(draft, {COVERAGE: batch, MANIFEST: manifest, SUMMARY: summary}, COVERAGE)
+        lines = usable_lines(draft, batch, COVERAGE, {MANIFEST: manifest, SUMMARY: summary})
         changes = _combine_pairs(_as_pair_states(lines))
         stored = (
             changes.select(*PAIR)
@@ -63,7 +68,7 @@ def maintain_genes(
     columns = [*GENE, *LOAD_ORDER, *(name for name in ANNOTATION.columns if name not in GENE)]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = usable_lines(draft, {ANNOTATION: batch, SUMMARY: summary}, ANNOTATION)
+        lines = usable_lines(draft, batch, ANNOTATION, {SUMMARY: summary})
         arrived = materialize(collapse_repeats(lines.select(*columns), GENE, LOAD_ORDER, []))
         # Narrowing the long list of known genes to this batch first spares it a shuffle.
         known = warehouse.genes.select(*GENE).union(draft.read("genes").select(*GENE))
@@ -74,7 +79,9 @@ def maintain_genes(
     return versioned_sink(genes, location, apply)
 
 
-def maintain_high_confidence(summaries: DataFrame, location: str, *, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_high_confidence(
+    summaries: DataFrame, location: str, *, warehouse: Warehouse
+) -> DataStreamWriter:
     """Keep ``high_confidence`` current, admitting upgraded genomes and dropping downgraded ones.
 
     ``latest_lines`` remembers dropped contigs too, so that an older run cannot bring one back.
@@ -84,7 +91,7 @@ def maintain_high_confidence(summaries: DataFrame, location: str, *, warehouse:
     latest = partial(last_per_key, key=["contig_id"], order=LOAD_ORDER)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = usable_lines(draft, {SUMMARY: batch}, SUMMARY).select(*columns)
+        lines = usable_lines(draft, batch, SUMMARY, other_files={}).select(*columns)
         contigs = merge_rows(draft, "latest_lines", latest(lines), ["contig_id"], latest)
         admitted = (
             draft.read("latest_lines")
@@ -92,15 +99,12 @@ def maintain_high_confidence(summaries: DataFrame, location: str, *, warehouse:
             .join(contigs, "contig_id", "left_semi")
             .select("contig_id", *values, F.col("run_id").alias("last_run"))
         )
-        draft.rewrite(
-            "high_confidence",
-            contigs,
-            lambda touched: touched.join(contigs, "contig_id", "left_anti").unionByName(admitted),
-        )
+        draft.exchange("high_confidence", contigs, admitted)
 
     spark = summaries.sparkSession
     if "high_confidence" not in Snapshot.latest(spark, location).tables:
-        stored = high_confidence_set(warehouse).selectExpr("contig_id", *values, "bigint(NULL) AS last_run")
+        no_run = F.lit(None).cast("bigint").alias("last_run")
+        stored = high_confidence_set(warehouse).select("contig_id", *values, no_run)
         publish_tables(spark, location, {"high_confidence": stored})
     declare_table(location, "latest_lines", convert_lines(summaries, SUMMARY).select(*columns))
     return versioned_sink(summaries, location, apply)
@@ -109,12 +113,16 @@ def maintain_high_confidence(summaries: DataFrame, location: str, *, warehouse:
 def stream_metrics_upsert(
     spark: SparkSession, folder: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Replay the landed coverage, and return every pair that it touched with its ``lines_applied``."""
+    """Replay the landed coverage, and return each pair it touched with its ``lines_applied``."""
     lines = read_lines(spark, folder, [MANIFEST, SUMMARY, COVERAGE])
     maintain = partial(
-        maintain_metrics, manifest=lines[MANIFEST], summary=lines[SUMMARY], warehouse=open_warehouse(spark, folder)
+        maintain_metrics,
+        manifest=lines[MANIFEST],
+        summary=lines[SUMMARY],
+        warehouse=open_warehouse(spark, folder),
     )
-    return replay(maintain, [lines[COVERAGE]], output, batches).read("metrics").select(*PAIR, *MEASURES, "lines_applied")
+    metrics = replay(maintain, [lines[COVERAGE]], output, batches).read("metrics")
+    return metrics.select(*PAIR, *MEASURES, "lines_applied")
 
 
 def stream_gene_append(
@@ -122,7 +130,8 @@ def stream_gene_append(
 ) -> DataFrame:
     """Replay the landed genes, and return each appended gene with the line that was kept."""
     lines = read_lines(spark, folder, [SUMMARY, ANNOTATION])
-    maintain = partial(maintain_genes, summary=lines[SUMMARY], warehouse=open_warehouse(spark, folder))
+    warehouse = open_warehouse(spark, folder)
+    maintain = partial(maintain_genes, summary=lines[SUMMARY], warehouse=warehouse)
     appended = replay(maintain, [lines[ANNOTATION]], output, batches).read("genes")
     return appended.select(*GENE, *LOAD_ORDER, "genomad_annotation", "virus_hallmark")
 
@@ -130,7 +139,7 @@ def stream_gene_append(
 def stream_high_confidence_view(
     spark: SparkSession, folder: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Replay the landed summaries over the stored dimensions, and return the high-confidence set."""
+    """Replay the landed summaries over the stored dimensions, and return the curated set."""
     summaries = read_lines(spark, folder, [SUMMARY])[SUMMARY]
     maintain = partial(maintain_high_confidence, warehouse=open_warehouse(spark, folder))
     return replay(maintain, [summaries], output, batches).read("high_confidence")

@@ -26,7 +26,7 @@ _SECOND, _DAY = timedelta(seconds=1), timedelta(days=1)
 
 
 def maintain_delivery_counts(coverage: DataFrame, location: str) -> DataStreamWriter:
-    """Keep ``daily_counts`` current: coverage lines, files and delays by the UTC day of production."""
+    """Keep ``daily_counts`` current: coverage lines, files and delays by UTC day of production."""
     file = ["produced_day", "run_id", "file_sample"]
     delay = F.unix_micros("received_at") - F.unix_micros("produced_at")
     day = F.date_from_unix_date(_whole(_DAY, F.unix_micros("produced_at")).cast("int"))
@@ -57,7 +57,9 @@ def maintain_delivery_counts(coverage: DataFrame, location: str) -> DataStreamWr
     return versioned_sink(files, location, apply)
 
 
-def maintain_coverage_status(manifest: DataFrame, coverage: DataFrame, location: str) -> DataStreamWriter:
+def maintain_coverage_status(
+    manifest: DataFrame, coverage: DataFrame, location: str
+) -> DataStreamWriter:
     """Keep ``statuses`` current: whether each listed sample's coverage is missing, late or on time.
 
     The two streams are united and aggregated. Joining them would hold every line in state for good.
@@ -81,7 +83,10 @@ def maintain_coverage_status(manifest: DataFrame, coverage: DataFrame, location:
         wait = _whole(_SECOND, F.unix_micros("covered_at") - F.unix_micros("listed_at"))
         status = F.when(wait.isNull(), "missing").when(wait > FILE_DEADLINE // _SECOND, "late")
         return per_file.where(F.isnotnull("listed_at")).select(
-            *file, "coverage_lines", wait.alias("wait_seconds"), status.otherwise("on_time").alias("status")
+            *file,
+            "coverage_lines",
+            wait.alias("wait_seconds"),
+            status.otherwise("on_time").alias("status"),
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -118,4 +123,5 @@ def _micros(span: timedelta) -> int:
 
 def _whole(unit: timedelta, micros: Column) -> Column:
     """Microseconds as whole units, rounded down also when negative."""
-    return F.call_function("div", micros - F.pmod(micros, F.lit(_micros(unit))), F.lit(_micros(unit)))
+    size = F.lit(_micros(unit))
+    return F.call_function("div", micros - F.pmod(micros, size), size)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viromart.operators.joins import union_all
-from viromart.session import new_folder, scratch_folder
+from viromart.session import concurrently, new_folder, scratch_folder
 from viromart.sources import filesystem
 from viromart.sources.snapshots import Snapshot
 
@@ -25,7 +26,7 @@ def replay(
 ) -> Snapshot:
     """Stream ``tables`` through ``maintain(*streams, location)`` and return what it published.
 
-    The rows arrive as files, in about equal ``batches`` in order of ``arrival``, by default the time
+    The rows arrive as files, in about equal ``batches`` in order of ``arrival``, by default when
     they were received. The query stops after every batch and resumes from its saved progress.
     """
     spark = tables[0].sparkSession
@@ -38,17 +39,28 @@ def replay(
     ends = arrivals.approxQuantile("arrival", [(i + 1) / batches for i in range(batches)], 0.01)
     batch_of_row = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
 
-    staged, inboxes, streams = [], [], []
-    for table in tables:
-        staged.append(scratch_folder(spark, "history"))
-        inboxes.append(scratch_folder(spark, "inbox"))
-        table.withColumn("batch", batch_of_row).write.parquet(staged[-1], "append", partitionBy="batch")
-        streams.append(spark.readStream.schema(table.schema).parquet(inboxes[-1], recursiveFileLookup=True))
-
-    writer = maintain(*streams, location).trigger(availableNow=True)
+    feeds = concurrently(spark, *(partial(_Feed, table, batch_of_row) for table in tables))
+    writer = maintain(*(feed.stream for feed in feeds), location).trigger(availableNow=True)
     for batch in range(batches):
-        for history, inbox in zip(staged, inboxes):
-            if filesystem.exists(spark, f"{history}/batch={batch}"):
-                filesystem.rename(spark, f"{history}/batch={batch}", f"{inbox}/{batch}")
+        for feed in feeds:
+            feed.deliver(batch)
         writer.start().awaitTermination()
     return Snapshot.latest(spark, location)
+
+
+class _Feed:
+    """A table that is cut into batches of files, and a stream of the batches delivered so far."""
+
+    def __init__(self, table: DataFrame, batch_of_row: Column):
+        self._spark = table.sparkSession
+        self._waiting = scratch_folder(self._spark, "waiting")
+        self._inbox = scratch_folder(self._spark, "inbox")
+        batched = table.withColumn("batch", batch_of_row)
+        batched.write.mode("append").partitionBy("batch").parquet(self._waiting)
+        reader = self._spark.readStream.schema(table.schema)
+        self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
+
+    def deliver(self, batch: int) -> None:
+        files = f"{self._waiting}/batch={batch}"
+        if filesystem.exists(self._spark, files):
+            filesystem.rename(self._spark, files, f"{self._inbox}/{batch}")

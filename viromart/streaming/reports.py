@@ -42,7 +42,7 @@ def maintain_ranking(
         return with_sample_name(lines).select(*PAIR, *LOAD_ORDER, "covered_fraction", "rpkm")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = usable_lines(draft, {COVERAGE: batch, MANIFEST: manifest, SUMMARY: summary}, COVERAGE)
+        lines = usable_lines(draft, batch, COVERAGE, {MANIFEST: manifest, SUMMARY: summary})
         merge_rows(draft, "latest_coverage", latest(abundances(lines)), PAIR, latest)
         detected = draft.read("latest_coverage").where(is_detection()).join(cohorts, "sample_name")
         leaders = top_ranks(detected, ["cohort_type"], "rpkm", top, "abundance_rank")
@@ -50,11 +50,14 @@ def maintain_ranking(
 
     state = abundances(convert_lines(coverage, COVERAGE))
     declare_table(location, "latest_coverage", state)
-    declare_table(location, "ranking", state.selectExpr("*", "'' AS cohort_type", "0L AS abundance_rank").select(*published))
+    ranked = state.selectExpr("*", "'' AS cohort_type", "0L AS abundance_rank")
+    declare_table(location, "ranking", ranked.select(*published))
     return versioned_sink(coverage, location, apply)
 
 
-def maintain_differential(facts: DataFrame, location: str, *, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_differential(
+    facts: DataFrame, location: str, *, warehouse: Warehouse
+) -> DataStreamWriter:
     """Keep each vOTU's cohort comparison current in ``labels``.
 
     Spark's streaming state holds three numbers per vOTU, and a batch rewrites only those that it
@@ -71,11 +74,7 @@ def maintain_differential(facts: DataFrame, location: str, *, warehouse: Warehou
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         changed = materialize(batch)
-        draft.rewrite(
-            "labels",
-            changed.select("votu_id"),
-            lambda touched: touched.join(changed, "votu_id", "left_anti").unionByName(labelled(changed)),
-        )
+        draft.exchange("labels", changed.select("votu_id"), labelled(changed))
 
     declare_table(location, "labels", labelled(maxima))
     return versioned_sink(maxima, location, apply)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from viromart.operators.validation import accepted_lines, convert_lines, good_lines
 from viromart.session import materialize, scratch_scope
 from viromart.sources.formats import LINE_KEY, FileKind
+from viromart.sources.landing import Lines
 from viromart.sources.snapshots import Draft, Snapshot, StoredTable
 
 QUARANTINE = "quarantine"
@@ -19,7 +20,7 @@ _LAST_BATCH = "last_batch"
 
 
 def declare_table(location: str, table: str, like: DataFrame) -> None:
-    """Publish an empty table with the columns of ``like``, unless it exists, so that it can be read."""
+    """Publish an empty table with the columns of ``like``, unless it exists already."""
     current = Snapshot.latest(like.sparkSession, location)
     if table not in current.tables:
         draft = current.draft()
@@ -46,7 +47,7 @@ def apply_once(
 def versioned_sink(
     stream: DataFrame, location: str, apply: Callable[[Draft, DataFrame], None]
 ) -> DataStreamWriter:
-    """A writer that applies each batch of new or changed rows, and keeps its progress at ``location``."""
+    """A writer that applies each batch of new or changed rows to the tables at ``location``."""
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{location}/{PROGRESS_FOLDER}")
@@ -78,10 +79,11 @@ def merge_rows(
     return keys
 
 
-def usable_lines(draft: Draft, lines: Mapping[FileKind, DataFrame], kind: FileKind) -> DataFrame:
-    """The good accepted lines of a batch, typed. Each bad line goes to the quarantine as written."""
-    accepted = accepted_lines(lines, kind).withColumn("written", F.struct(*kind.columns))
+def usable_lines(draft: Draft, batch: DataFrame, kind: FileKind, other_files: Lines) -> DataFrame:
+    """The good accepted lines of a batch, typed. Bad lines go to the quarantine as written."""
+    accepted = accepted_lines({**other_files, kind: batch}, kind)
+    converted = convert_lines(accepted.withColumn("written", F.struct(*kind.columns)), kind)
     bad = F.isnotnull("findings")
-    converted = materialize(convert_lines(accepted, kind).withColumn("written", F.when(bad, F.col("written"))))
-    draft.append(QUARANTINE, converted.where(bad).select(*LINE_KEY, "written.*", "findings"))
-    return good_lines(converted).drop("written")
+    judged = materialize(converted.withColumn("written", F.when(bad, F.col("written"))))
+    draft.append(QUARANTINE, judged.where(bad).select(*LINE_KEY, "written.*", "findings"))
+    return good_lines(judged).drop("written")

@@ -1,6 +1,7 @@
 -- uses: missing_tokens
 SELECT run_id, sample_name, count(c.line_no) AS coverage_lines,
-       floor((epoch_us(min(c.received_at)) - epoch_us(min(listed_at))) / 1e6)::BIGINT AS wait_seconds,
+       floor((epoch_us(min(c.received_at)) - epoch_us(min(listed_at))) / 1e6)::BIGINT
+           AS wait_seconds,
        CASE WHEN coverage_lines = 0 THEN 'missing'
             WHEN wait_seconds > 172800 THEN 'late'
             ELSE 'on_time' END AS status
