@@ -86,8 +86,11 @@ class Snapshot:
         return {filesystem.from_uri(uri) for uri in self.read(table).inputFiles()}
 
     def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.tables[table].schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        schema = self.tables[table].schema
+        if not paths:
+            # The limit tells the optimizer that this is empty, so that it drops joins with it.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class Draft(Snapshot):

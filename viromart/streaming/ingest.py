@@ -47,15 +47,17 @@ def maintain_metrics(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         lines = usable_lines(draft, batch, COVERAGE, {MANIFEST: manifest, SUMMARY: summary})
-        changes = _combine_pairs(_as_pair_states(lines))
-        stored = (
-            changes.select(*PAIR)
-            .join(warehouse.samples, "sample_name")
-            .join(warehouse.taxonomy, "contig_id")
-            .join(warehouse.facts, list(FACTS.key))
+        changes = materialize(
+            _combine_pairs(_as_pair_states(lines))
+            .join(warehouse.samples.select("sample_name", "sample_id"), "sample_name", "left")
+            .join(warehouse.taxonomy.select("contig_id", "votu_id"), "contig_id", "left")
         )
-        changes = overwrite_columns(changes, stored, PAIR, _FIXED_MEASURES)
-        merge_rows(draft, "metrics", changes, PAIR, _combine_pairs)
+        stored = warehouse.facts.join(changes.select(*PAIR, *FACTS.key), list(FACTS.key))
+
+        def combine(states: DataFrame) -> DataFrame:
+            return overwrite_columns(_combine_pairs(states), stored, PAIR, _FIXED_MEASURES)
+
+        merge_rows(draft, "metrics", changes.drop(*FACTS.key), PAIR, combine)
 
     declare_table(location, "metrics", _as_pair_states(convert_lines(coverage, COVERAGE)))
     return versioned_sink(coverage, location, apply)
@@ -92,7 +94,9 @@ def maintain_high_confidence(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         lines = usable_lines(draft, batch, SUMMARY, other_files={}).select(*columns)
-        contigs = merge_rows(draft, "latest_lines", latest(lines), ["contig_id"], latest)
+        changes = materialize(latest(lines))
+        contigs = changes.select("contig_id")
+        merge_rows(draft, "latest_lines", changes, ["contig_id"], latest)
         admitted = (
             draft.read("latest_lines")
             .where(is_high_confidence())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viromart.functions import cells
+from viromart.session import materialize
 from viromart.sources.formats import COVERAGE, MANIFEST
 from viromart.sources.landing import read_lines
 from viromart.sources.snapshots import Draft
@@ -49,7 +50,7 @@ def maintain_delivery_counts(coverage: DataFrame, location: str) -> DataStreamWr
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        merge_rows(draft, "files", batch, file)
+        merge_rows(draft, "files", materialize(batch), file)
         draft.replace("daily_counts", daily(draft.read("files")))
 
     declare_table(location, "files", files)
@@ -90,7 +91,7 @@ def maintain_coverage_status(
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        merge_rows(draft, "statuses", statuses(batch), file)
+        merge_rows(draft, "statuses", materialize(statuses(batch)), file)
 
     declare_table(location, "statuses", statuses(files))
     return versioned_sink(files, location, apply)

@@ -43,7 +43,7 @@ def maintain_ranking(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         lines = usable_lines(draft, batch, COVERAGE, {MANIFEST: manifest, SUMMARY: summary})
-        merge_rows(draft, "latest_coverage", latest(abundances(lines)), PAIR, latest)
+        merge_rows(draft, "latest_coverage", materialize(latest(abundances(lines))), PAIR, latest)
         detected = draft.read("latest_coverage").where(is_detection()).join(cohorts, "sample_name")
         leaders = top_ranks(detected, ["cohort_type"], "rpkm", top, "abundance_rank")
         draft.replace("ranking", leaders.select(*published))

@@ -61,22 +61,23 @@ def merge_rows(
     changes: DataFrame,
     key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+) -> None:
     """Merge one change per key into a table, rewriting only the files that hold those keys.
 
-    A change replaces the stored row, unless ``combine`` reduces the two to one. Returns the keys.
+    A change replaces the stored row, unless ``combine`` reduces the two to one. ``changes`` is read
+    several times, and should be materialized so that a small batch is broadcast.
     """
-    changes = materialize(changes)
     keys = changes.select(*key)
 
     def merge(touched: DataFrame) -> DataFrame:
-        merged = changes
-        if combine is not None:
-            merged = combine(changes.unionByName(touched.join(keys, list(key), "left_semi")))
-        return touched.join(keys, list(key), "left_anti").unionByName(merged)
-
-    draft.rewrite(table, keys, merge)
-    return keys
+        earlier = touched.join(keys, list(key), "left_semi")
+        others = touched.join(keys, list(key), "left_anti")
+        return others.unionByName(combine(changes.unionByName(earlier)))
+
+    if combine is None:
+        draft.exchange(table, keys, changes)
+    else:
+        draft.rewrite(table, keys, merge)
 
 
 def usable_lines(draft: Draft, batch: DataFrame, kind: FileKind, other_files: Lines) -> DataFrame:
