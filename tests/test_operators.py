@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from viromart.operators import pairs
+from viromart.operators import pairs, similarity
 from viromart.operators.bitsets import holders_per_label
 from viromart.operators.components import connected_components
 from viromart.operators.false_discovery import with_q_values
@@ -29,7 +29,6 @@ from viromart.operators.ordering import (
     top_ranks,
 )
 from viromart.operators.sampling import draw_without_replacement, with_shuffled_labels
-from viromart.operators.similarity import similar_sets
 from viromart.operators.upsert import collapse_repeats, upsert
 from viromart.schema import Field, Table
 
@@ -142,10 +141,14 @@ def test_holders_are_counted_once_per_label(spark):
 def test_tiles_give_each_pair_once(spark, monkeypatch):
     monkeypatch.setattr(pairs, "ROWS_PER_BLOCK", 4)
     rows = [("two", 7, 2), ("two", 3, 2), ("one", 1, 1), *(("hot", m, 30) for m in range(30))]
-    table = spark.createDataFrame(rows, ["key", "m", "size"])
-    found = pairs.pairs_sharing(table, ["key"], "m", "size")
+    table = spark.createDataFrame(rows, ["key", "member", "size"])
+    sides = (
+        table.selectExpr("key", f"member AS member_{side}", "size AS rows_a", "size AS rows_b")
+        for side in "ab"
+    )
+    found = pairs.join_in_tiles(*sides, key=["key"]).where("member_a < member_b")
     expected = [("hot", *pair) for pair in combinations(range(30), 2)] + [("two", 3, 7)]
-    assert tuples(found, "key", "a.m", "b.m") == expected
+    assert tuples(found, "key", "member_a", "member_b") == expected
 
 
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.3, 4), (0.5, 5), (0.8, 10)])
@@ -167,7 +170,23 @@ def test_similarity_join_misses_no_pair(spark, monkeypatch, threshold, min_size)
     ]
     rows = [(member, item) for member, items in enumerate(sets) for item in items]
     contents = spark.createDataFrame(rows, ["member", "item"])
-    assert tuples(similar_sets(contents, threshold, min_size)) == expected
+    assert tuples(similarity.similar_sets(contents, threshold, min_size)) == expected
+
+
+def test_sets_that_share_too_little_are_never_compared(spark, monkeypatch):
+    compared = []
+    verify = similarity._verify
+
+    def counting_verify(candidates, *arguments):
+        compared.append(candidates.count())
+        return verify(candidates, *arguments)
+
+    monkeypatch.setattr(similarity, "_verify", counting_verify)
+    # Every set has the same four items and three of its own, so any two have an index of 0.4.
+    items = "explode(array(-1, -2, -3, -4, 3 * id, 3 * id + 1, 3 * id + 2)) AS item"
+    contents = spark.range(500).selectExpr("id AS member", items)
+    assert similarity.similar_sets(contents, 0.5, 5).isEmpty()
+    assert compared == [0]
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):

@@ -12,46 +12,31 @@ from viromart.operators.joins import lookup, spread
 ROWS_PER_BLOCK = 256
 
 
-def block_count(size: Column | str) -> Column:
-    """Into how many blocks a group of ``size`` rows is split."""
-    return F.ceil((F.col(size) if isinstance(size, str) else size) / ROWS_PER_BLOCK)
-
-
 def block_of(member: str, size: str) -> Column:
-    return F.pmod(F.xxhash64(member), block_count(size))
+    """The block that a member falls into, when its group of ``size`` rows is split by hash."""
+    return F.pmod(F.xxhash64(member), _block_count(size))
 
 
 def every_block(size: str) -> Column:
-    """A generator of one row for each block of the group."""
-    return F.explode(F.sequence(F.lit(0), block_count(size) - 1))
+    """A generator of one row for each block of a group of ``size`` rows."""
+    return F.explode(F.sequence(F.lit(0), _block_count(size) - 1))
 
 
-def pairs_sharing(rows: DataFrame, key: Sequence[str], member: str, size: str) -> DataFrame:
-    """Each unordered pair of rows with equal ``key``, as structs ``a`` and ``b``.
+def join_in_tiles(side_a: DataFrame, side_b: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A many-to-many join in which a hot key spreads over many tasks.
 
-    ``a`` has the lower ``member``. ``size`` must bound the number of rows with the key. Rows are
-    hashed into blocks and each pair of blocks meets on its own, so a hot key spreads over tasks.
+    The sides name their rows ``member_a`` and ``member_b``. Both have ``rows_a`` and ``rows_b``,
+    which bound each side's number of rows with the key. Each side is hashed into blocks, and every
+    block of one meets every block of the other on its own.
     """
-    others = [name for name in rows.columns if name not in (*key, member, size)]
-    tile = [*key, "_low", "_high"]
-    blocks = rows.select(
-        *key,
-        F.struct(member, *others).alias("_row"),
-        block_of(member, size).alias("_block"),
-        every_block(size).alias("_partner"),
-    )
-    corners = {"_low": F.least("_block", "_partner"), "_high": F.greatest("_block", "_partner")}
-    placed = spread(blocks.withColumns(corners), tile)
-    once = f"l._block < r._block OR (_low = _high AND l._row.{member} < r._row.{member})"
-    in_order = f"l._row.{member} < r._row.{member}"
-    return (
-        placed.alias("l")
-        .join(placed.alias("r").hint("merge"), tile)
-        .where(once)
-        .selectExpr(
-            *key, f"IF({in_order}, l._row, r._row) AS a", f"IF({in_order}, r._row, l._row) AS b"
-        )
-    )
+    tile = [*key, "block_a", "block_b"]
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        in_block = rows.withColumn(f"block_{own}", block_of(f"member_{own}", f"rows_{own}"))
+        in_tiles = in_block.withColumn(f"block_{other}", every_block(f"rows_{other}"))
+        return spread(in_tiles.drop("rows_a", "rows_b"), tile)
+
+    return placed(side_a, "a", "b").join(placed(side_b, "b", "a").hint("merge"), tile)
 
 
 def overlap_matrix(cells: DataFrame) -> DataFrame:
@@ -62,18 +47,23 @@ def overlap_matrix(cells: DataFrame) -> DataFrame:
     for reports that are one. Work goes into shared items alone, and no member becomes one row.
     """
     members = cells.select("matrix", "member").distinct()
-    sizes = members.groupBy("matrix").agg(F.count("*").alias("members"))
+    sizes = members.groupBy("matrix").agg(*(F.count("*").alias(f"rows_{side}") for side in "ab"))
     # An extra item that every member has, in no amount, brings in the pairs that share nothing.
     padded = cells.withColumn("real", F.lit(True)).unionByName(
         members.withColumns({"item": F.lit(0), "amount": F.lit(0), "real": F.lit(False)})
     )
     sized = lookup(padded, sizes, "matrix")
+    sides = (
+        sized.withColumnsRenamed({"member": f"member_{side}", "amount": f"amount_{side}"})
+        for side in "ab"
+    )
     return (
-        pairs_sharing(sized, ["matrix", "item", "real"], "member", "members")
-        .groupBy(F.col("a.member").alias("member_a"), F.col("b.member").alias("member_b"))
+        join_in_tiles(*sides, key=["matrix", "item", "real"])
+        .where("member_a < member_b")
+        .groupBy("member_a", "member_b")
         .agg(
             F.count_if("real").alias("shared_items"),
-            F.sum(F.least("a.amount", "b.amount")).alias("shared_amount"),
+            F.sum(F.least("amount_a", "amount_b")).alias("shared_amount"),
         )
     )
 
@@ -84,7 +74,11 @@ def with_both_members(pairs: DataFrame, members: DataFrame, key: str) -> DataFra
     The two are swapped where needed, so that ``a`` sorts first by the table's first other column.
     """
     details = F.struct(*(name for name in members.columns if name != key))
-    for side in ("a", "b"):
+    for side in "ab":
         table = members.select(F.col(key).alias(f"member_{side}"), details.alias(side))
         pairs = lookup(pairs, table, f"member_{side}")
     return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+
+
+def _block_count(size: str) -> Column:
+    return F.ceil(F.col(size) / ROWS_PER_BLOCK)

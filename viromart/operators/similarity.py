@@ -3,8 +3,9 @@
 Equal sets are folded into one. Each remaining set orders its items rarest first. Two sets that are
 similar enough must share ``k + 1`` items among their first few, and so, with the items hashed into
 ``k`` classes, two items of one class (the k-wise prefix filter of Wang et al., SIGMOD 2016). Only
-sets that share such a pair of rare items are compared. A common item therefore pairs up nothing by
-itself, and ``k`` grows with the set, so that a huge set is never gathered in one place.
+sets that share such a pair, a *signature*, are compared. Common items therefore pair up sets only
+if they could make them similar, and ``k`` grows with the set, so that a huge set is never gathered
+in one place.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 
 from viromart.operators.joins import lookup, spread, with_group_totals
 from viromart.operators.ordering import OrderedGroups, count_before
-from viromart.operators.pairs import block_of, every_block, pairs_sharing
+from viromart.operators.pairs import block_of, every_block, join_in_tiles
 from viromart.session import materialize
 
 # Roughly the fewest prefix items per class. More give fewer candidates but more signatures.
 _ITEMS_PER_CLASS = 4
 
+_SET = ("member", "size", "copies")
+_PAIR = tuple(f"{column}_{side}" for side in "ab" for column in _SET)
+
 
 def similar_sets(contents: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """All pairs of sets of at least ``min_size`` items whose Jaccard index reaches ``threshold``.
@@ -34,19 +38,23 @@ def similar_sets(contents: DataFrame, threshold: float, min_size: int) -> DataFr
         raise ValueError("The threshold and minimum size must imply at least two shared items.")
 
     copies = materialize(_group_equal_sets(contents, min_size))
-    leaders = copies.where(F.col("member") == F.col("leader")).select("member", "size", "copies")
-    items = with_group_totals(contents, ["item"], F.count("*").alias("frequency"))
-    rarest_first = OrderedGroups.of(
-        items.join(leaders, "member"), group=["member"], order=["frequency", "item"]
-    )
-
-    ranked = rarest_first.with_running(position=count_before()).rows
+    leaders = copies.where("member = leader").select(*_SET)
+    items = _shareable_items(contents.join(leaders, "member"))
+    ranked = items.with_running(commoner=count_before()).rows
     candidates = _candidates(materialize(_signatures(ranked, least, min_size)), least)
-    distinct_pairs = _verify(candidates, rarest_first.rows, least)
-    equal_pairs = leaders.where(F.col("copies") > 1).select(
-        F.struct("*").alias("a"), F.struct("*").alias("b"), F.col("size").alias("shared_items")
-    )
-    return _unfold(distinct_pairs.unionByName(equal_pairs), copies)
+
+    with_itself = (*_as_side("a"), *_as_side("b"), "size AS shared_items")
+    equal_pairs = leaders.where("copies > 1").selectExpr(*with_itself)
+    return _unfold(_verify(candidates, items.rows, least).unionByName(equal_pairs), copies)
+
+
+def _as_side(side: str) -> list[str]:
+    return [f"{column} AS {column}_{side}" for column in _SET]
+
+
+def _ceil_times(value: str, factor: Fraction) -> Column:
+    numerator, denominator = factor.as_integer_ratio()
+    return F.expr(f"(({value}) * {numerator} + {denominator - 1}) div {denominator}")
 
 
 def _group_equal_sets(contents: DataFrame, min_size: int) -> DataFrame:
@@ -58,88 +66,111 @@ def _group_equal_sets(contents: DataFrame, min_size: int) -> DataFrame:
         ["size", "hash_1", "hash_2"],
         F.min("member").alias("leader"),
         F.count("*").alias("copies"),
-    ).select("member", "leader", "size", "copies")
+    ).select(*_SET, "leader")
 
 
-def _ceil_times(value: str, factor: Fraction) -> Column:
-    numerator, denominator = factor.as_integer_ratio()
-    return F.expr(f"(({value}) * {numerator} + {denominator - 1}) div {denominator}")
+def _shareable_items(items: DataFrame) -> OrderedGroups:
+    """The items that several sets have, commonest first within each set."""
+    frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
+    shareable = lookup(items, frequencies.where("frequency > 1"), "item")
+    return OrderedGroups.of(shareable, ["member"], [F.desc("frequency"), "item"])
 
 
 def _signatures(ranked: DataFrame, least: Fraction, min_size: int) -> DataFrame:
-    """Hashes of the same-class item pairs in each set's prefix.
+    """Each set's signatures, marked by whether they serve it ``as_smaller`` or ``as_larger`` set.
 
-    A pair of sets uses the ``2 ** level`` classes of the larger one, so a set takes part at every
-    level from its own to that of its largest possible partner.
+    A pair of sets uses the ``2 ** level`` classes of the larger one. The smaller one must share a
+    greater part of its items, which leaves it a shorter prefix.
     """
 
     def level(size: Column) -> Column:
         classes = size * float(min(least, 1 - least) / _ITEMS_PER_CLASS)
         return F.floor(F.log2(F.greatest(classes, F.lit(1.0))))
 
-    levels = F.sequence(level(F.col("size")), level(_ceil_times("size", 1 / least)))
-    least_overlap = F.greatest(
-        _ceil_times("size", least), _ceil_times(f"size + {min_size}", least / (1 + least))
+    def in_prefix(least_overlap: Column) -> Column:
+        return F.col("commoner") + classes + 1 >= least_overlap
+
+    classes, own_level = F.pow(2, "level").cast("bigint"), level(F.col("size"))
+    share_of_both = least / (1 + least)
+    with_any_set = F.greatest(
+        _ceil_times("size", least), _ceil_times(f"size + {min_size}", share_of_both)
     )
-    in_prefix = F.col("position") <= F.col("size") - least_overlap + F.col("classes")
+    entry = F.struct(
+        F.xxhash64("item").alias("item"),
+        in_prefix(_ceil_times("2 * size", share_of_both)).alias("as_smaller"),
+        (in_prefix(with_any_set) & (F.col("level") == own_level)).alias("as_larger"),
+    )
+    levels = F.sequence(own_level, level(_ceil_times("size", 1 / least)))
     return (
-        ranked.where(F.col("frequency") > 1)
-        .withColumn("level", F.explode(levels))
-        .withColumns({"classes": F.pow(2, "level").cast("bigint"), "item": F.xxhash64("item")})
-        .where(in_prefix)
-        .groupBy("member", "size", "copies", "level", F.pmod("item", "classes"))
-        .agg(F.collect_list("item").alias("items"))
-        .select("*", F.posexplode("items").alias("i", "first"))
-        .select("*", F.posexplode("items").alias("j", "second"))
-        .where("i < j")
+        ranked.withColumn("level", F.explode(levels))
+        .withColumn("entry", entry)
+        .where("entry.as_smaller OR entry.as_larger")
+        .groupBy(*_SET, "level", F.pmod("entry.item", classes).alias("class"))
+        .agg(F.collect_list("entry").alias("entries"))
+        .withColumn("one", F.explode("entries"))
+        .withColumn("other", F.explode("entries"))
+        .where("one.item < other.item")
         .selectExpr(
-            "member",
-            "size",
-            "copies",
-            "xxhash64(level, least(first, second), greatest(first, second)) AS signature",
+            *_SET,
+            "xxhash64(level, one.item, other.item) AS signature",
+            "one.as_smaller AND other.as_smaller AS as_smaller",
+            "one.as_larger AND other.as_larger AS as_larger",
         )
     )
 
 
 def _candidates(signatures: DataFrame, least: Fraction) -> DataFrame:
-    sharers = signatures.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1")
-    pairs = pairs_sharing(lookup(signatures, sharers, "signature"), ["signature"], "member", "sets")
-    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    comparable = smaller * least.denominator >= larger * least.numerator
-    return pairs.where(comparable).select("a", "b").distinct()
+    """The pairs of comparable size that share a signature, with the smaller set as side a."""
+    sharers = signatures.groupBy("signature").agg(
+        F.count_if("as_smaller").alias("rows_a"),
+        F.count_if("as_larger").alias("rows_b"),
+        F.count("*").alias("sets"),
+    )
+    useful = sharers.where("rows_a > 0 AND rows_b > 0 AND sets > 1")
+    shared = lookup(signatures, useful, "signature")
+    smaller, larger = (
+        shared.where(role).selectExpr("signature", "rows_a", "rows_b", *_as_side(side))
+        for side, role in (("a", "as_smaller"), ("b", "as_larger"))
+    )
+    return (
+        join_in_tiles(smaller, larger, ["signature"])
+        .where("size_a < size_b OR (size_a = size_b AND member_a < member_b)")
+        .where(F.col("size_a") >= _ceil_times("size_b", least))
+        .select(*_PAIR)
+        .distinct()
+    )
 
 
 def _verify(candidates: DataFrame, items: DataFrame, least: Fraction) -> DataFrame:
     """Count the shared items of each candidate pair, and keep those that reach the threshold."""
-    shareable = items.where(F.col("frequency") > 1).select("member", "item")
-    shared = (
-        candidates.withColumn("member", F.col("a.member"))
-        .join(shareable, "member")
-        .withColumn("member", F.col("b.member"))
-        .join(shareable, ["member", "item"], "left_semi")
-        .groupBy("a", "b")
+    of_a, of_b = (items.selectExpr(f"member AS member_{side}", "item") for side in "ab")
+    return (
+        candidates.join(of_a, "member_a")
+        .join(of_b, ["member_b", "item"], "left_semi")
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_items"))
+        .where(F.col("shared_items") >= _ceil_times("size_a + size_b - shared_items", least))
     )
-    similar = F.col("shared_items") * least.denominator >= _union_size() * least.numerator
-    return shared.where(similar)
-
-
-def _union_size() -> Column:
-    return F.col("a.size") + F.col("b.size") - F.col("shared_items")
 
 
 def _unfold(pairs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Replace both leaders of each pair by all their copies, one block of copies at a time."""
-    block = ["leader", "block"]
-    members = copies.select("leader", block_of("member", "copies").alias("block"), "member")
-    for side in ("a", "b"):
-        leader = F.col(f"{side}.member").alias("leader")
-        per_block = pairs.select("*", leader, every_block(f"{side}.copies").alias("block"))
-        unfolded = spread(per_block, block).join(members, block)
-        pairs = unfolded.withColumnRenamed("member", f"copy_{side}").drop(*block)
-    return pairs.where("a.member != b.member OR copy_a < copy_b").select(
-        F.least("copy_a", "copy_b").alias("member_a"),
-        F.greatest("copy_a", "copy_b").alias("member_b"),
-        "shared_items",
-        (F.col("shared_items") / _union_size()).alias("jaccard"),
+    """Replace both leaders of each pair by all their copies, one tile of copies at a time."""
+    blocks = copies.groupBy("leader", block_of("member", "copies")).agg(F.collect_list("member"))
+    tile = ["member_a", "member_b"]
+    for side in "ab":
+        tile.append(f"block_{side}")
+        pairs = spread(pairs.withColumn(tile[-1], every_block(f"copies_{side}")), tile)
+    for side in "ab":
+        block = [f"member_{side}", f"block_{side}"]
+        pairs = lookup(pairs, blocks.toDF(*block, f"all_{side}"), block)
+    return (
+        pairs.withColumn("copy_a", F.explode("all_a"))
+        .withColumn("copy_b", F.explode("all_b"))
+        .where("member_a != member_b OR copy_a < copy_b")
+        .selectExpr(
+            "least(copy_a, copy_b) AS member_a",
+            "greatest(copy_a, copy_b) AS member_b",
+            "shared_items",
+            "shared_items / (size_a + size_b - shared_items) AS jaccard",
+        )
     )

@@ -115,6 +115,8 @@ class Draft(Snapshot):
         """
         files = self._files(table)
         touched = self._files_holding(table, keys) if files else set()
+        if not touched <= files:
+            raise RuntimeError(f"Cannot tell which files of {table} these are: {touched - files}")
         written = self._write(table, change(self._scan(table, sorted(touched))))
         paths = (*sorted(files - touched), written)
         self.tables[table] = StoredTable(self.tables[table].schema, paths)
