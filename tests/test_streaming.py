@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, duckdb_over, query, read_rows, settings, tuples
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    duckdb_over,
+    query,
+    read_rows,
+    settings,
+    tuples,
+    write_folder,
+)
 from viromart.portable_sql import portable_sql
+from viromart.schema import COHORTS, MEASURES
 from viromart.sources.formats import ANNOTATION, COVERAGE
 from viromart.sources.landing import read_lines
 from viromart.sources.snapshots import Draft, Snapshot
 from viromart.streaming.ingest import stream_gene_append, stream_metrics_upsert
 from viromart.streaming.monitors import maintain_delivery_counts, stream_delivery_monitor
+from viromart.streaming.reports import stream_abundance_ranking
 from viromart.streaming.sink import QUARANTINE, apply_once
 
 
@@ -69,6 +82,31 @@ def test_batch_boundaries_do_not_matter_and_bad_lines_are_quarantined(spark, awk
         stream_metrics_upsert(spark, awkward, str(tmp_path))
 
 
+def test_a_correction_lets_a_pair_from_below_the_cut_move_up(spark, tmp_path):
+    def line(sample: str, contig: int, rpkm: int, day: int) -> dict:
+        return dict.fromkeys(MEASURES, "1") | dict(
+            run_id=1,
+            sample_name=sample,
+            line_no=100 * day + contig,
+            received_at=NOON + timedelta(days=day),
+            contig_id=f"c{contig}",
+            rpkm=str(rpkm),
+        )
+
+    contigs = range(1, 13)
+    folder = write_folder(
+        tmp_path,
+        raw_manifest=[dict(run_id=1, line_no=n, sample_name=s) for n, s in enumerate(COHORTS)],
+        raw_votu_summary=[dict(run_id=1, line_no=n, contig_id=f"c{n}") for n in contigs],
+        raw_coverage=[
+            *(line(sample, contig, rpkm=contig, day=0) for sample in COHORTS for contig in contigs),
+            line("ND", 12, rpkm=0, day=1),
+        ],
+    )
+    cases = stream_abundance_ranking(spark, folder, batches=2).where("cohort_type = 'ND'")
+    assert tuples(cases, "abundance_rank", "rpkm") == [(rank, 12 - rank) for rank in range(1, 11)]
+
+
 @pytest.mark.parametrize("data", ["awkward", "small"])
 def test_each_new_gene_is_appended_once_from_one_of_its_lines(spark, request, data):
     folder = request.getfixturevalue(data)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from viromart.operators.validation import convert_lines, good_lines
 from viromart.plans.ingest.loader import with_sample_name
 from viromart.plans.reports.abundance import with_enrichment
 from viromart.plans.star import with_cohort, with_contig
+from viromart.schema import COHORTS
 from viromart.session import materialize
 from viromart.sources.formats import COVERAGE, LOAD_ORDER, MANIFEST, SUMMARY
 from viromart.sources.landing import read_lines
@@ -31,7 +33,8 @@ def maintain_ranking(
     """Publish each cohort's current leaders as ``ranking`` after every batch.
 
     A correction can lower a leader and let any other pair move up, so ``latest_coverage`` keeps the
-    last line of every pair.
+    last line of every pair. Usually the pairs above the previous cut-off still fill the ranking,
+    and the Parquet statistics then spare reading the rest.
     """
     listed = good_lines(convert_lines(manifest, MANIFEST)).select(*MANIFEST.columns, *LOAD_ORDER)
     cohorts = materialize(last_per_key(listed, ["sample_name"], LOAD_ORDER).drop(*LOAD_ORDER))
@@ -41,12 +44,19 @@ def maintain_ranking(
     def abundances(lines: DataFrame) -> DataFrame:
         return with_sample_name(lines).select(*PAIR, *LOAD_ORDER, "covered_fraction", "rpkm")
 
+    def rank(draft: Draft, least_rpkm: Decimal) -> None:
+        pairs = draft.read("latest_coverage").where(is_detection() & (F.col("rpkm") >= least_rpkm))
+        candidates = pairs.join(cohorts, "sample_name")
+        leaders = top_ranks(candidates, ["cohort_type"], "rpkm", top, "abundance_rank")
+        draft.replace("ranking", leaders.select(*published))
+
     def apply(draft: Draft, batch: DataFrame) -> None:
         lines = usable_lines(draft, batch, COVERAGE, {MANIFEST: manifest, SUMMARY: summary})
         merge_rows(draft, "latest_coverage", materialize(latest(abundances(lines))), PAIR, latest)
-        detected = draft.read("latest_coverage").where(is_detection()).join(cohorts, "sample_name")
-        leaders = top_ranks(detected, ["cohort_type"], "rpkm", top, "abundance_rank")
-        draft.replace("ranking", leaders.select(*published))
+        previous = _cut_off(draft.read("ranking"), top)
+        rank(draft, previous)
+        if previous and not _cut_off(draft.read("ranking"), top):
+            rank(draft, Decimal(0))
 
     state = abundances(convert_lines(coverage, COVERAGE))
     declare_table(location, "latest_coverage", state)
@@ -98,3 +108,10 @@ def stream_differential_abundance(
     maintain = partial(maintain_differential, warehouse=warehouse)
     labels = replay(maintain, [facts], output, batches, arrival=F.col("metric_id")).read("labels")
     return labels.select("contig_id", "facts_seen", "rpkm_nd", "rpkm_nt", "enrichment_pattern")
+
+
+def _cut_off(ranking: DataFrame, top: int) -> Decimal:
+    """The lowest RPKM in a ranking, or 0 unless every cohort has all of its ``top`` ranks."""
+    last_ranks = ranking.where(F.col("abundance_rank") == top)
+    full_cohorts, lowest = last_ranks.agg(F.count_distinct("cohort_type"), F.min("rpkm")).first()
+    return lowest if full_cohorts == len(COHORTS) else Decimal(0)
