@@ -8,6 +8,7 @@ import pytest
 
 from tests.example_run import example_run, write_run
 from tests.support import duckdb_over, read_rows, tuples
+from viromart.operators.constraints import ConstraintError
 from viromart.plans.ingest.backfills import load_samples
 from viromart.plans.ingest.loader import LOAD_LOG, LOAD_PROBLEMS, load_runs
 from viromart.plans.reports.catalog import HIGH_CONFIDENCE_TABLE, high_confidence_votus
@@ -120,7 +121,8 @@ def test_an_absent_file_counts_as_empty(spark, location, runs, caplog, absent, e
     write_run(runs / "1", present)
     load_runs(spark, str(runs), location)
     assert sizes(spark, location) == expected
-    assert ("missing_file" in caplog.text) == ((COVERAGE, "NT") in absent)
+    assert caplog.text.count("missing_file") == len(absent)
+    assert all(f"{kind.table}: 1 x missing_file" in caplog.text for kind, _ in absent)
 
 
 def test_a_dry_run_and_a_missing_root_write_nothing(spark, location, runs):
@@ -133,6 +135,22 @@ def test_a_dry_run_and_a_missing_root_write_nothing(spark, location, runs):
     assert sorted(Path(location).rglob("*")) == before
 
 
+def test_ambiguous_accessions_fail_the_load(spark, location, runs):
+    write_run(runs / "1", example_run())
+    twice = [("ND", "A"), ("ND", "B")]
+    accessions = spark.createDataFrame(twice, ["sample_name", "read_accession"])
+    with pytest.raises(ConstraintError, match="repeated_key: ND"):
+        load_runs(spark, str(runs), location, accessions=accessions)
+    assert sizes(spark, location) == [0, 0, 0, 0, 0]
+
+
+def test_a_backfill_never_supersedes_its_source_or_another_warehouse(spark, location, awkward):
+    with pytest.raises(ValueError):
+        load_samples(spark, awkward, output=awkward)
+    with pytest.raises(FileExistsError):
+        load_samples(spark, awkward, output=location)
+
+
 def test_a_load_that_dies_is_invisible_and_can_be_repeated(spark, location, runs, monkeypatch):
     for run_id in ("1", "2"):
         write_run(runs / run_id, example_run())

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viromart.functions import cells
-from viromart.operators.joins import lookup, union_all
+from viromart.operators.joins import lookup
 from viromart.plans.ingest.loader import warn_of
 from viromart.session import new_folder
 from viromart.sources.formats import (
     COVERAGE,
-    FILE_KINDS,
     MANIFEST,
     STANDARD_LAYOUT,
     SUMMARY,
@@ -65,9 +64,6 @@ def file_inventory(folders: RunFolders, layout: RunLayout = STANDARD_LAYOUT) ->
         .join(ragged, file, "left")
         .fillna(0, counts)
     )
-    expected = union_all(
-        files.expected(kind).select(*file, F.lit(True).alias("expected")) for kind in FILE_KINDS
-    )
     status = (
         F.when(F.isnull("expected"), "unlisted")
         .when(F.isnull("data_lines"), "absent")
@@ -75,7 +71,8 @@ def file_inventory(folders: RunFolders, layout: RunLayout = STANDARD_LAYOUT) ->
         .otherwise("ok")
     )
     return (
-        expected.join(present, file, "left")
+        files.all_expected()
+        .join(present, file, "left")
         .join(folders.paths(), file, "full")
         .select(*file, status.alias("status"), "absent_headers", *counts)
     )

@@ -52,7 +52,7 @@ def tpm_refresh(spark: SparkSession, location: str, output: str | None = None) -
     positive = warehouse.facts.where(F.col("rpkm") > 0)
     totals = materialize(positive.groupBy("sample_id").agg(F.sum("rpkm").alias("total")))
     # Integer division gives the exact quotient in units of 0.0001, rounded half up. Decimal
-    # division would round once before that, and could then land on the wrong side of a half.
+    # division is itself rounded first, and could then land on the wrong side of a half.
     exact = F.expr("((rpkm * 20000000000 + total) div (total * 2)) * 0.0001")
     new_tpm = F.when(F.col("rpkm") > 0, exact).when(F.col("rpkm") == 0, 0).cast(FACTS["tpm"].type)
     facts = warehouse.facts.join(totals, "sample_id", "left").withColumn("new_tpm", new_tpm)

@@ -22,6 +22,8 @@ from viromart.sources import filesystem
 
 VERSIONS_FOLDER = "_versions"
 
+_ORIGIN = "branched_from"
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job published to the same location first. Nothing was changed; run again."""
@@ -74,13 +76,16 @@ class Snapshot:
         """Begin the next version, here or at another ``location``.
 
         A draft elsewhere shares the files of unchanged tables with this snapshot, so branching a
-        warehouse copies nothing.
+        warehouse copies nothing. It may supersede an earlier branch of the same origin, but no
+        other tables.
         """
-        target = self
+        target, properties = self, dict(self.properties)
         if location is not None and filesystem.qualify(self.spark, location) != self.location:
             target = Snapshot.latest(self.spark, location)
-        tables, properties = dict(self.tables), dict(self.properties)
-        return Draft(self.spark, target.location, target.version + 1, tables, properties)
+            if target.version and target.properties.get(_ORIGIN) != self.location:
+                raise FileExistsError(f"{location} holds tables that are no branch of these.")
+            properties[_ORIGIN] = self.location
+        return Draft(self.spark, target.location, target.version + 1, dict(self.tables), properties)
 
     def _files(self, table: str) -> set[str]:
         return {filesystem.from_uri(uri) for uri in self.read(table).inputFiles()}
