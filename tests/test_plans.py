@@ -66,11 +66,19 @@ def test_a_check_reads_only_the_cells_that_it_checks(spark, small, capsys):
 
 
 def test_the_ranking_prunes_before_its_first_shuffle(spark, small, capsys, monkeypatch):
-    monkeypatch.setattr("viromart.operators.ordering.materialize", lambda rows: rows)
+    for module in ("operators.ordering", "plans.reports.abundance"):
+        monkeypatch.setattr(f"viromart.{module}.materialize", lambda rows: rows)
     plan = plan_of(all_jobs()["cohort_abundance_ranking"](spark, small), capsys)
     assert re.search(r"dense_rank\(rpkm#\d+\), 10, Partial", plan)
 
 
+def test_the_ranking_sends_its_leaders_to_dimensions_too_large_to_broadcast(spark, medium, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        plan = plan_of(all_jobs()["cohort_abundance_ranking"](spark, medium), capsys)
+    assert "BroadcastHashJoin Inner BuildLeft" in plan
+    assert "BroadcastHashJoin LeftSemi BuildRight" in plan
+
+
 def test_a_hot_key_is_split_when_totals_are_joined_back(spark, capsys):
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("IF(id % 3 = 0, 0, id)"))
     tiny_limits = {

@@ -1,6 +1,8 @@
 """Loading coverage, genes and vOTU summaries line by line as they arrive.
 
 Unlike in a batch load, a bad line does not reject its run. It alone is set aside in ``quarantine``.
+Manifests, summaries and the warehouse are static: a stream sees them as they were when it was
+built, so build it anew once they have grown, before the lines that depend on them arrive.
 """
 
 from __future__ import annotations
