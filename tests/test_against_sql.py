@@ -19,17 +19,19 @@ WITHOUT_SQL = [name for name in all_jobs() if name not in sql_names()]
 @pytest.fixture(scope="module")
 def results(spark, request) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
     """The results of the selected cases. Jobs on tiny data mostly wait, so several run at once."""
-
-    def run(job: str, folder: str) -> pa.Table:
-        return all_jobs()[job](spark, folder).toArrow()
-
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
+
+    # The awkward tables stay spread over several tasks and files, as large tables would be.
+    spread_out = spark.newSession()
+    spread_out.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spread_out.conf.set("spark.sql.shuffle.partitions", "3")
+
+    def run(job: str, data: str) -> pa.Table:
+        return all_jobs()[job](spread_out if data == "awkward" else spark, folders[data]).toArrow()
+
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {
-            (case["job"], case["data"]): pool.submit(run, case["job"], folders[case["data"]])
-            for case in cases
-        }
+        yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 

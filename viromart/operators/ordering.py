@@ -74,6 +74,7 @@ class OrderedGroups:
     sliced: DataFrame
     group: tuple[str, ...]
     order: tuple[Column | str, ...]
+    is_one_slice: bool
 
     @classmethod
     def of(
@@ -81,7 +82,8 @@ class OrderedGroups:
     ) -> OrderedGroups:
         # Range bounds come from a random sample, so the slices are fixed before they are used.
         sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), tuple(group), tuple(order))
+        table = materialize(sliced)
+        return cls(table, tuple(group), tuple(order), is_one_slice=len(table.inputFiles()) <= 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -107,6 +109,8 @@ class OrderedGroups:
             .where(F.col("_slices") > 0)
             .select(*key, "_carried")
         )
+        if self.is_one_slice:
+            carried = carried.limit(0)
         running = {
             name: spec.combine(
                 F.col("_carried")[name], spec.aggregate(spec.value).over(earlier_rows)

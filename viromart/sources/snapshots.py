@@ -116,10 +116,11 @@ class Draft(Snapshot):
     ) -> None:
         """Replace the files that hold any of ``keys`` with ``change`` of their rows.
 
-        Only the key columns of the other files are read, and those files stay where they are.
+        Only the key columns of the other files are read, and those files stay where they are. A
+        table of a single file is rewritten without looking.
         """
         files = self._files(table)
-        touched = self._files_holding(table, keys) if files else set()
+        touched = self._files_holding(table, keys) if len(files) > 1 else files
         if not touched <= files:
             raise RuntimeError(f"Cannot tell which files of {table} these are: {touched - files}")
         written = self._write(table, change(self._scan(table, sorted(touched))))
