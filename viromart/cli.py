@@ -8,11 +8,13 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from viromart.jobs import all_jobs
+from viromart.operators.constraints import enforce, invalid_values
 from viromart.plans.ingest.loader import load_runs
 from viromart.plans.reports.standard import write_reports
+from viromart.schema import SAMPLES, Table
 from viromart.sources.formats import FILE_KINDS, LINE_KEY, STANDARD_LAYOUT, RunLayout
 from viromart.sources.warehouse import create_warehouse, open_warehouse
 
@@ -31,6 +33,14 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("viromart").getOrCreate()
 
 
+def _read_accessions(spark: SparkSession, path: str) -> DataFrame:
+    """A tab-separated accession file, whose values must fit the sample dimension."""
+    table = Table("accessions", (SAMPLES["sample_name"], SAMPLES["read_accession"]))
+    rows = spark.read.csv(path, sep="\t", header=True)
+    enforce(invalid_values(rows, table))
+    return rows
+
+
 def _create(options: argparse.Namespace) -> None:
     """Create an empty warehouse."""
     create_warehouse(_session(), options.warehouse)
@@ -39,7 +49,7 @@ def _create(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> int:
     """Load the run folders that the warehouse has not seen yet."""
     spark = _session()
-    accessions = options.accessions and spark.read.csv(options.accessions, sep="\t", header=True)
+    accessions = _read_accessions(spark, options.accessions) if options.accessions else None
     checked = load_runs(
         spark,
         options.input_root,

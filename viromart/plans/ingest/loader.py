@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viromart.functions import cells
-from viromart.operators.constraints import enforce, invalid_values, repeated_keys
+from viromart.operators.constraints import enforce, repeated_keys
 from viromart.operators.joins import union_all
 from viromart.operators.upsert import collapse_repeats, highest_id, upsert, with_defaults
 from viromart.operators.validation import accepted_lines, convert_lines, line_problems
@@ -44,8 +44,6 @@ log = logging.getLogger(__name__)
 LOAD_LOG = "load_log"
 LOAD_PROBLEMS = "load_problems"
 
-_ACCESSIONS = Table("accessions", (SAMPLES["sample_name"], SAMPLES["read_accession"]))
-
 
 @dataclass(frozen=True)
 class CheckedRuns:
@@ -221,9 +219,8 @@ def _merge_samples(draft: Draft, manifest: DataFrame, accessions: DataFrame | No
     if accessions is None:
         _upsert(draft, SAMPLES, samples.withColumn("read_accession", F.lit(None).cast("string")))
     else:
-        known = accessions.select(*_ACCESSIONS.columns)
-        repeated = repeated_keys(known, _ACCESSIONS.name, SAMPLES.key)
-        enforce(invalid_values(known, _ACCESSIONS).unionByName(repeated))
+        known = accessions.select("sample_name", "read_accession")
+        enforce(repeated_keys(known, "accessions", SAMPLES.key))
         _upsert(draft, SAMPLES, samples.join(known, "sample_name", "left"))
 
 
