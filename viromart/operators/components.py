@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viromart.operators.joins import lookup, union_all
-from viromart.session import materialize
+from viromart.session import materialize, release
 
 # A task shortcuts the edges of this many Arrow batches at a time.
 _BATCHES_AT_ONCE = 200
@@ -32,17 +32,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(one, other).cast("bigint").alias("node"),
         F.least(one, other).cast("bigint").alias("parent"),
     )
-    finished = []
+    finished, superseded = [], []
     while True:
-        pending = materialize(pending.distinct().mapInArrow(_shortcut, pending.schema))
-        unsettled = materialize(_unsettled_nodes(pending))
+        current = materialize(pending.distinct().mapInArrow(_shortcut, pending.schema))
+        release(*superseded)
+        unsettled = materialize(_unsettled_nodes(current))
         if unsettled.isEmpty():
-            return union_all([*finished, pending]).selectExpr("node", "parent AS component")
-        above_unsettled = pending.join(unsettled, "node", "left_semi").select("parent")
-        open_stars = above_unsettled.union(unsettled).distinct()
-        finished.append(lookup(pending, open_stars, "parent", "left_anti"))
-        lowered = materialize(_large_star(lookup(pending, open_stars, "parent", "left_semi")))
-        pending = _small_star(lowered)
+            release(unsettled)
+            return union_all([*finished, current]).selectExpr("node", "parent AS component")
+        above_unsettled = current.join(unsettled, "node", "left_semi").select("parent")
+        open_stars = materialize(above_unsettled.union(unsettled).distinct())
+        finished.append(materialize(current.join(open_stars, "parent", "left_anti")))
+        lowered = materialize(_large_star(current.join(open_stars, "parent", "left_semi")))
+        pending, superseded = _small_star(lowered), [current, unsettled, open_stars, lowered]
 
 
 def _unsettled_nodes(edges: DataFrame) -> DataFrame:

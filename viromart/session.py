@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,12 @@ DEFAULT_SETTINGS = {
 }
 
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def configure(spark: SparkSession) -> None:
+def configure(spark: SparkSession, settings: Mapping[str, str] = DEFAULT_SETTINGS) -> None:
     """Apply the settings that the jobs rely on, unless the session has made its own choice."""
-    for name, value in DEFAULT_SETTINGS.items():
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
@@ -71,7 +73,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give up the scratch folders that a block makes as soon as it ends, for jobs that never do."""
+    """Give up the scratch folders that a block makes as soon as it ends."""
     made: list[str] = []
     outer = _scoped_folders.set(made)
     try:
@@ -88,10 +90,28 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts their lineage. Unlike after a checkpoint, later steps read only the columns that they
     need, and joins are planned from the table's real size.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and give up the tables that it made on the way."""
     folder = scratch_folder(spark, "table")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope(spark):
+        return _store(compute(), folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Give up materialized tables that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            filesystem.remove_transient_folder(table.sparkSession, folder)
+
+
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder, compression="zstd")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
