@@ -52,7 +52,8 @@ def plan_curriculum(
         sources = materialize(_source_targets(rows, schedules, budget_share, max_epochs))
         queue_order = [F.xxhash64("row_key", F.lit(seed)), "doc_id", "row"]
         queued = with_running(rows, ["origin"], queue_order, ahead=sum_before("size"))
-        used = _with_uses(materialize(lookup(queued, sources, "origin")))
+        with_targets = materialize(lookup(queued, sources, "origin"))
+        used = _with_uses(materialize(_defer_first_left_out(with_targets)))
         return used.select(
             "doc_id",
             "size",
@@ -122,26 +123,50 @@ def _source_targets(
         limited = totals.limited
 
 
+def _whole_epochs() -> Column:
+    return F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)))
+
+
+def _room() -> Column:
+    """How many words of its source's last, partial epoch are left when a document's turn comes."""
+    return F.col("target") - _whole_epochs() * F.col("source_size") - F.col("ahead")
+
+
+def _first_left_out(queued: DataFrame) -> DataFrame:
+    return queued.where((_room() >= 0) & (_room() < F.col("size")))
+
+
+def _defer_first_left_out(queued: DataFrame) -> DataFrame:
+    """Move each source's first document that does not fit to the end of its queue.
+
+    Long documents are the likeliest to be that one, and would leave the widest gap.
+    """
+    deferred = _first_left_out(queued).select("origin", F.struct("row", "ahead", "size").alias("it"))
+    ahead = (
+        F.when(F.col("row") == F.col("it.row"), F.col("source_size") - F.col("size"))
+        .when(F.col("ahead") > F.col("it.ahead"), F.col("ahead") - F.col("it.size"))
+        .otherwise(F.col("ahead"))
+    )
+    return queued.join(deferred, "origin", "left").withColumn("ahead", ahead).drop("it")
+
+
 def _with_uses(queued: DataFrame) -> DataFrame:
-    """Add ``uses``: the source's whole epochs, and one more for the documents of the last part.
+    """Add ``uses``: the source's whole epochs, and one more for the documents of the partial one.
 
-    That part is the head of the queue as far as it fits, and the one later document that best fills
+    Those are the head of the queue as far as it fits, and the one later document that best fills
     what is then missing.
     """
-    epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)))
-    remainder = F.col("target") - epochs * F.col("source_size")
-    fits = F.col("ahead") + F.col("size") <= remainder
-    first_left_out = queued.where(~fits & (F.col("ahead") <= remainder))
-    gaps = first_left_out.select("origin", (remainder - F.col("ahead")).alias("gap"))
-    error = F.abs(F.col("gap") - F.col("size"))
+    fits, error = F.col("size") <= _room(), F.abs(F.col("gap") - F.col("size"))
+    gaps = _first_left_out(queued).select("origin", _room().alias("gap"))
     closers = (
-        lookup(queued.where(~fits), gaps, "origin")
+        queued.where(~fits)
+        .join(gaps, "origin")
         .where(error < F.col("gap"))
         .groupBy("origin")
         .agg(F.min_by("row", F.struct(error, "ahead")).alias("closer"))
     )
-    in_last_part = fits | F.col("row").eqNullSafe(F.col("closer"))
-    uses = F.when(F.col("size") > 0, epochs + in_last_part.cast("long")).otherwise(0)
+    in_partial_epoch = fits | F.col("row").eqNullSafe(F.col("closer"))
+    uses = F.when(F.col("size") > 0, _whole_epochs() + in_partial_epoch.cast("long")).otherwise(0)
     return lookup(queued, closers, "origin", "left").withColumn("uses", uses)
 
 

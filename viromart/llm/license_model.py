@@ -66,6 +66,10 @@ def fit_license_model(
     def features(words: list[str]) -> list[int]:
         return sorted(place[gram] for gram in _ngrams(words) if gram in place)
 
+    def phrases(words: list[str]) -> list[int]:
+        # Single words would let a template match wherever they occur, in whatever order.
+        return [index for index in features(words) if " " in vocabulary[index]] or features(words)
+
     random = np.random.default_rng(0)
     names = _names(wordings)
     filler = sorted({word for words in wordings[0] for word in words} - names)
@@ -92,7 +96,7 @@ def fit_license_model(
         weights=sharpness * weights.T,
         intercepts=sharpness * intercepts + unknown_odds * (np.arange(len(paragraphs)) == 0),
         templates={
-            family: list(filter(None, map(features, texts)))
+            family: list(filter(None, map(phrases, texts)))
             for family, texts in zip(templates, wordings[1:])
         },
     )
