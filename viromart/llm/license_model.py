@@ -66,9 +66,12 @@ def fit_license_model(
     def features(words: list[str]) -> list[int]:
         return sorted(place[gram] for gram in _ngrams(words) if gram in place)
 
+    commonplace = {feature for words in wordings[0] for feature in features(words)}
+
     def phrases(words: list[str]) -> list[int]:
-        # Single words would let a template match wherever they occur, in whatever order.
-        return [index for index in features(words) if " " in vocabulary[index]] or features(words)
+        # Neither single words nor the likes of "licensed under" may make a template match.
+        telling = [feature for feature in features(words) if feature not in commonplace]
+        return [feature for feature in telling if " " in vocabulary[feature]] or telling
 
     random = np.random.default_rng(0)
     names = _names(wordings)
@@ -85,6 +88,8 @@ def fit_license_model(
         ]
         values = np.array([feature for row in rows for feature in row], np.int64)
         labels = np.repeat(np.arange(len(counts)), counts)
+        # An example that has lost all that told its family has become an unknown one.
+        labels[list(map(commonplace.issuperset, rows))] = 0
         return Ragged(values, offsets_of(list(map(len, rows)))), labels
 
     weights, intercepts = _regress(*examples(damage=0.05), len(vocabulary), l1, l2)
