@@ -19,7 +19,7 @@ from viromart.llm.optimise import minimise
 from viromart.llm.texts import Ragged
 from viromart.llm.tokenizer import BatchEncoder, Encode, Tokenizer
 
-FRAGMENTS = [*"ab AZ  \n\t.'9▁āΣé́ 語", "the", "'s", "<|endoftext|>", "</s>", "x" * 9]
+FRAGMENTS = [*"ab AZ ~ \n\t.'9▁āΣé́ 語", "the", "'s", "<|endoftext|>", "</s>", "x" * 9]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1)
 
 

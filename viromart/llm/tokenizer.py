@@ -36,6 +36,10 @@ _SLICE_BYTES = 8 << 20
 _SPACE_MARK = "▁"
 _IDS = pa.list_(pa.uint32())
 
+# New words are encoded this many to a call, with a rare word between them to tell them apart.
+_WORDS_PER_CALL = 128
+_DIVIDER = "~"
+
 # Awkward words. A tokenizer is used word by word only if no two of them affect each other's ids.
 _PROBES = ("the", "of", "New", "York", "it's", "12", ".", "(", "\n", "a\n", "\tb", "́", "ΟΣ", "語")
 
@@ -73,7 +77,9 @@ class Tokenizer:
         loaded = tokenizers.Tokenizer.from_buffer(self.model)
         loaded.no_truncation()
         loaded.no_padding()
-        return lambda text: loaded.encode(text, add_special_tokens=False).ids
+        # Spark runs one task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return lambda text: loaded.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def is_wordwise(self) -> bool:
         """Whether a space after a word ends its tokens, and starts the next word as a text starts."""
@@ -129,6 +135,8 @@ class BatchEncoder:
     def __init__(self, encode: Encode, memo_bytes: int = _MEMO_BYTES) -> None:
         self._encode, self._memo_bytes = encode, memo_bytes
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        divider, ignores_spaces = encode(_DIVIDER), encode(f" {_DIVIDER}  ") == encode(_DIVIDER)
+        self._divider_id = divider[0] if len(divider) == 1 and ignores_spaces else None
 
     def whole(self, texts: pa.Array) -> Ragged:
         return Ragged.from_arrow(self._encode_each(texts.cast(pa.large_binary())))
@@ -143,6 +151,16 @@ class BatchEncoder:
         ids = (self._encode(text.decode(errors="replace")) for text in texts.to_pylist())
         return pa.array(ids, _IDS)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Like :meth:`_encode_each`, in one call if the ids can be told apart afterwards."""
+        if self._divider_id is not None:
+            joined = f" {_DIVIDER} ".encode().join([b"", *words.to_pylist(), b""])
+            ids = np.array(self._encode(joined.decode(errors="replace")), np.uint32)
+            dividers = np.flatnonzero(ids == self._divider_id)
+            if len(dividers) == len(words) + 1:
+                return Ragged(ids, dividers).where(ids != self._divider_id).to_arrow()
+        return self._encode_each(words)
+
     def _recall(self, distinct: pa.Array) -> pa.Array:
         """The ids of each distinct word, encoding those that are new."""
         while self._words.nbytes + self._ids.nbytes > self._memo_bytes and len(self._words):
@@ -156,7 +174,8 @@ class BatchEncoder:
         new = distinct.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        groups = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, groups)])
         return self._ids.take(place)
 
 
