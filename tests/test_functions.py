@@ -25,6 +25,12 @@ NUMBERS = {
         " -0.4 ": 0,
         "+1.5E3": 1500,
         "0.99999999999999999999": 0,
+        "0." + "9" * 29: 0,
+        "-9." + "9" * 60: -9,
+        "1" + "9" * 40 + "e-39": 19,
+        "100." + "0" * 30: 100,
+        "0.00000000000001e17": 1000,
+        "1e2147483647": None,
         "2147483647.9": 2**31 - 1,
         "-2147483648.900000000": -(2**31),
         "2147483648": None,
@@ -41,6 +47,8 @@ NUMBERS = {
         "1e-999999999": 0,
         "9999.995": None,
         "1e99999999999": None,
+        "1e2147483647": None,
+        "1.5e2": 150,
         "1,5": None,
         ".": None,
     },
@@ -90,6 +98,34 @@ def test_the_last_of_repeated_json_keys_counts(spark, tmp_path):
     assert ("$.topology", "number") not in profile
 
 
+def test_json_numbers_are_kept_as_written(spark, tmp_path):
+    values = ["1e400", "0.12345678901234567890123", '[-1.50,{"7":"8"},2E+3]']
+    folder = documents(tmp_path, *(f'{{"n": 5, "topology": {value}}}' for value in values))
+    found = tuples(json_annotations(spark, folder), "contig_id", "topology")
+    assert [topology for _, topology in found] == values
+
+
+def test_trailing_text_spoils_a_document_but_deep_nesting_does_not(spark, tmp_path):
+    start, deep = '{"topology": "DTR"', "[" * 1100 + '"]"' + "]" * 1100
+    texts = [start + "} x", start + "},1]", start + "}]", f'{start}, "deep": {deep}}}', start + "} "]
+    folder = documents(tmp_path, *texts)
+    found = tuples(json_annotations(spark, folder), "contig_id", "topology")
+    assert [topology for _, topology in found] == [None, None, None, "DTR", "DTR"]
+    matches = json_containment_search(spark, folder, {"topology": "DTR"})
+    assert tuples(matches, "votu_id") == [(3,), (4,)]
+    with pytest.raises(Exception, match="nested too deeply: c3"):
+        json_field_profile(spark, folder)
+
+
+def test_the_profile_reaches_every_level(spark, tmp_path):
+    folder = documents(tmp_path, "[" * 9 + "1, 2, null" + "]" * 9, "null", "[] x")
+    assert tuples(json_field_profile(spark, folder).where("value_type != 'array'")) == [
+        ("$", "null", 1, 1),
+        ("$" + "[]" * 9, "null", 1, 1),
+        ("$" + "[]" * 9, "number", 2, 1),
+    ]
+
+
 @pytest.mark.parametrize("value", ['"high"', '"NaN"', "true", "[0.1]"])
 def test_a_false_discovery_rate_that_is_no_number_fails_the_report(spark, tmp_path, value):
     folder = documents(tmp_path, f'{{"classification": {{"fdr": {value}}}}}')

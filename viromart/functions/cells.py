@@ -72,16 +72,22 @@ def to_number(cell: str, sql_type: str) -> str:
     digits as written, not from the nearest double.
     """
     nearest = f"try_cast({cell} AS double)"
-    # The decimal parser refuses 0e99, and would spend minutes on 1e-999999999.
-    vanishes = f"(contains({cell}, 'e') OR contains({cell}, 'E')) AND abs({nearest}) < 1e-30"
     if sql_type == "double":
         value = f"IF(abs({nearest}) < double('Infinity'), {nearest}, NULL)"
     elif sql_type == "int":
-        # A double holds 15 digits exactly enough, and is much cheaper to parse.
-        exact = f"try_cast(bigint(try_cast({cell} AS decimal(38,27))) AS int)"
-        value = f"IF(octet_length({cell}) <= 15 OR {vanishes}, try_cast({nearest} AS int), {exact})"
+        # A double is cut rightly unless over 15 digits rounded it up to the next whole number.
+        whole = f"try_cast({nearest} AS bigint)"
+        digits = rf"rpad(regexp_replace({cell}, r'\A[ +\-0.]*|\.|[eE ].*', ''), 20, '0')"
+        is_exact = f"{whole} = 0 OR startswith({digits}, ltrim('-', string({whole})))"
+        excess = f"IF(octet_length({cell}) <= 15 OR {is_exact}, 0, int(sign({nearest})))"
+        value = f"try_cast({whole} - {excess} AS int)"
     else:
-        value = f"try_cast(IF({vanishes}, '0', {cell}) AS {sql_type})"
+        # The decimal parser refuses 0e99, spends minutes on 1e-999999999 and fails on 1e2147483647.
+        tamed = (
+            f"CASE WHEN NOT (contains({cell}, 'e') OR contains({cell}, 'E')) THEN {cell}"
+            f" WHEN abs({nearest}) < 1e-30 THEN '0' WHEN abs({nearest}) < 1e38 THEN {cell} END"
+        )
+        value = f"try_cast({tamed} AS {sql_type})"
     return f"IF({is_number(cell)}, {value}, NULL)"
 
 
