@@ -8,7 +8,7 @@ tried on those, and only the best is refined on all rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viromart.operators.vectors import as_matrix, as_vectors, map_vectors, sum_over_batches
+from viromart.operators.vectors import (
+    as_matrices,
+    as_matrix,
+    as_vectors,
+    map_vectors,
+    sum_over_batches,
+)
 from viromart.session import parallelism
 
 _SUMMARY_POINTS_PER_GROUP = 16
@@ -30,52 +36,78 @@ _SETTLED = 1e-3
 _COINCIDENT = 1e-13
 
 
-def k_means(points: DataFrame, groups: int, seed: int, max_passes: int = 50) -> DataFrame:
+def k_means(points: DataFrame, width: int, groups: int, seed: int) -> DataFrame:
     """Replace each row's ``vector`` by its ``group``, from 1, and ``squared_distance`` to its mean.
 
-    No group is empty, so there are fewer only if there are fewer distinct vectors.
+    A vector maps positions below ``width`` to values. No group is empty, so there are fewer only if
+    there are fewer distinct vectors.
     """
     others = [column for column in points.columns if column != "vector"]
-    summary = _summarise(points, groups * _SUMMARY_POINTS_PER_GROUP, seed)
+    summary = _summarise(points, width, groups * _SUMMARY_POINTS_PER_GROUP, seed)
     if summary is None:
         return points.selectExpr(*others, "1 AS group", "0d AS squared_distance")
-
-    proposed = centres = means = _best_start(summary[:, 1:], summary[:, 0], groups, seed)
-    for _ in range(max_passes):
-        shape = (len(proposed), summary.shape[1])
-        totals = sum_over_batches(points, partial(_group_totals, proposed), shape)
-        if not totals[:, 0].all():
-            break
-        centres, means = proposed, totals[:, 1:] / totals[:, :1]
-        if np.abs(means - centres).max() < _SETTLED:
-            break
-        proposed = means
+    centres, means = refine(points, _best_start(summary[:, 1:], summary[:, 0], groups, seed))
 
     def assign(rows: np.ndarray) -> np.ndarray:
         nearest = _squared_distances(rows, centres).argmin(axis=1)
         return np.column_stack([nearest + 1, ((rows - means[nearest]) ** 2).sum(axis=1)])
 
-    assigned = points.withColumn("vector", map_vectors(assign))
+    assigned = points.withColumn("vector", map_vectors(assign, width))
     return assigned.selectExpr(*others, "int(vector[0]) AS group", "vector[1] AS squared_distance")
 
 
-def _summarise(points: DataFrame, size: int, seed: int) -> np.ndarray | None:
+def refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move the centres until they settle, and return them with the means of their groups.
+
+    A centre that is left without points moves to the point furthest from all centres. That lowers
+    the cost, as every other step does, so the search ends.
+    """
+    width = centres.shape[1]
+    while True:
+        shape = (len(centres), 1 + width)
+        totals = sum_over_batches(points, partial(_group_totals, centres), shape, width)
+        if not totals[:, 0].all():
+            others = np.delete(centres, totals[:, 0].argmin(), axis=0)
+            centres = np.vstack([others, *_furthest_point(points, others)])
+            continue
+        means = totals[:, 1:] / totals[:, :1]
+        if np.abs(means - centres).max() < _SETTLED:
+            return centres, means
+        centres = means
+
+
+def _furthest_point(points: DataFrame, centres: np.ndarray) -> list[np.ndarray]:
+    """The point with the greatest distance to its nearest centre, or none if all lie on one."""
+    width = centres.shape[1]
+    gap = map_vectors(lambda rows: _squared_distances(rows, centres).min(1, keepdims=True), width)
+    vector, distance = points.select("vector", gap[0].alias("gap")).orderBy(F.desc("gap")).first()
+    return [np.bincount(list(vector), list(vector.values()), width)] if distance else []
+
+
+def _summarise(points: DataFrame, width: int, size: int, seed: int) -> np.ndarray | None:
     """At most ``size`` rows of a weight and a vector that stand for all points, if there are any.
 
     Every task condenses its own rows, and then a few tasks condense the results of all.
     """
 
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense_all(matrices: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         kept = []
-        for batch in batches:
-            kept = [_condense(np.vstack([*kept, as_matrix(batch["vector"])]), size, seed)]
+        for weighted in matrices:
+            kept = [_condense(np.vstack([*kept, weighted]), size, seed)]
         yield from (pa.record_batch({"vector": as_vectors(rows)}) for rows in kept)
 
-    weighted = points.select(F.array_prepend("vector", 1.0).alias("vector"))
+    def of_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (rows for batch in batches for rows in as_matrices(batch["vector"], width))
+        return condense_all(np.insert(rows, 0, 1.0, axis=1) for rows in matrices)
+
+    def of_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return condense_all(as_matrix(batch["vector"]) for batch in batches)
+
     condensed = (
-        weighted.mapInArrow(of_task, weighted.schema)
+        points.select("vector")
+        .mapInArrow(of_points, "vector array<double>")
         .repartition(math.isqrt(parallelism(points.sparkSession)))
-        .mapInArrow(of_task, weighted.schema)
+        .mapInArrow(of_summaries, "vector array<double>")
         .collect()
     )
     return _condense(np.array([row.vector for row in condensed]), size, seed) if condensed else None

@@ -7,7 +7,6 @@ no harder than a hot join key. Only square matrices of the vectors' length are e
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 import numpy as np
@@ -16,9 +15,7 @@ from pyspark.sql import functions as F
 
 from viromart.operators.joins import lookup
 from viromart.operators.vectors import gram_matrix, map_vectors, vector_times
-from viromart.session import materialize
-
-log = logging.getLogger(__name__)
+from viromart.session import materialize, release
 
 # Directions added per pass of the eigensolver, and the most that it carries into the next.
 _NEW_DIRECTIONS = 16
@@ -67,7 +64,7 @@ def principal_scores(
 
 
 def nonnegative_factors(
-    cells: DataFrame, rank: int, tolerance: float = 0.002, max_passes: int = 50
+    cells: DataFrame, rank: int, tolerance: float = 0.002
 ) -> tuple[DataFrame, DataFrame]:
     """Non-negative row and column factors whose product is close to the matrix, zeros included.
 
@@ -79,16 +76,17 @@ def nonnegative_factors(
     start = F.transform(_random_vector("row", rank, 0.0), lambda weight: weight**8)
     rows = materialize(cells.select("row").distinct().withColumn("vector", start))
     row_gram, explained = gram_matrix(rows, rank), 0.0
-    for _ in range(max_passes):
+    while True:
         columns = _fit_side(cells, rows, "row", row_gram)
+        release(rows)
         column_gram = gram_matrix(columns, rank)
         rows = _fit_side(cells, columns, "column", column_gram)
         row_gram = gram_matrix(rows, rank)
         previous, explained = explained, float((row_gram * column_gram).sum())
-        if explained - previous <= tolerance * explained:
+        if not explained - previous > tolerance * explained:
             break
-    else:
-        log.warning("The factorisation was still improving after %d passes.", max_passes)
+        release(columns)
+    release(cells)
 
     lengths = np.sqrt(np.diag(column_gram))
     order = np.argsort(-np.diag(row_gram) * lengths**2, kind="stable")
@@ -139,7 +137,9 @@ def _extend(
     mixed = materialize(table.select("row", vector_times(mix).alias("mixed")))
     directions = mixed.withColumn("vector", F.slice("mixed", kept + 1, added))
     images = _product(cells, _product(cells, directions, "row", added), "column", added)
-    return _with_constant(mixed.join(images, "row"), "mixed", "vector")
+    extended = _with_constant(mixed.join(images, "row"), "mixed", "vector")
+    release(table, mixed)
+    return extended
 
 
 def _best_axes(gram: np.ndarray, noise: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,4 +1,7 @@
-"""NumPy on a column of short vectors, named ``vector``, one Arrow batch at a time."""
+"""NumPy on a column of short vectors, named ``vector``, one Arrow batch at a time.
+
+A vector is an array or, where a ``width`` is given, a map from position to value.
+"""
 
 from __future__ import annotations
 
@@ -12,22 +15,39 @@ from pyspark.sql import functions as F
 # Takes a batch of vectors as the rows of a matrix.
 BatchFunction = Callable[[np.ndarray], np.ndarray]
 
+_CELLS_AT_ONCE = 1 << 22
+
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def as_matrices(vectors: pa.Array, width: int | None = None) -> Iterator[np.ndarray]:
+    """Arrays as one matrix, or maps from position to value as a few rows of ``width`` at a time."""
+    if width is None:
+        yield as_matrix(vectors)
+        return
+    offsets = vectors.offsets.to_numpy()
+    positions, values = vectors.keys.to_numpy(), vectors.items.to_numpy()
+    step = max(_CELLS_AT_ONCE // width, 1)
+    for start in range(0, len(vectors), step):
+        bounds = offsets[start : start + step + 1]
+        matrix, entries = np.zeros((len(bounds) - 1, width)), slice(bounds[0], bounds[-1])
+        matrix[np.repeat(np.arange(len(matrix)), np.diff(bounds)), positions[entries]] = values[entries]
+        yield matrix
+
+
 def as_vectors(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def map_vectors(function: BatchFunction) -> Column:
+def map_vectors(function: BatchFunction, width: int | None = None) -> Column:
     """A new vector for each row, from a function that returns one row for each of its input."""
 
     @F.arrow_udf("array<double>")
     def apply(vectors: pa.Array) -> pa.Array:
-        return as_vectors(function(as_matrix(vectors)))
+        return as_vectors(np.vstack([function(rows) for rows in as_matrices(vectors, width)]))
 
     return apply("vector")
 
@@ -37,12 +57,13 @@ def vector_times(matrix: np.ndarray) -> Column:
 
 
 def sum_over_batches(
-    table: DataFrame, function: BatchFunction, shape: tuple[int, int]
+    table: DataFrame, function: BatchFunction, shape: tuple[int, int], width: int | None = None
 ) -> np.ndarray:
     """Add up a small matrix of the given shape that ``function`` makes of each batch."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((function(as_matrix(batch["vector"])) for batch in batches), np.zeros(shape))
+        matrices = (rows for batch in batches for rows in as_matrices(batch["vector"], width))
+        total = sum(map(function, matrices), np.zeros(shape))
         yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
 
     parts = table.select("vector").mapInArrow(of_task, "entry bigint, value double")

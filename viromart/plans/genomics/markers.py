@@ -6,7 +6,6 @@ edge for each, where a network of vOTUs alone would need one for every pair of t
 
 from __future__ import annotations
 
-import logging
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +16,9 @@ from viromart.operators.joins import lookup, union_all, with_group_totals
 from viromart.operators.ordering import number_rows
 from viromart.operators.similarity import similar_sets
 from viromart.plans.star import contig_markers
-from viromart.session import materialize
+from viromart.session import materialize, release
 from viromart.sources.warehouse import open_warehouse
 
-log = logging.getLogger(__name__)
-
 
 def similar_votus(
     spark: SparkSession, location: str, min_jaccard: float = 0.5, min_markers: int = 5
@@ -45,14 +42,15 @@ def taxonomy_propagation(spark: SparkSession, location: str) -> DataFrame:
     for step in count():
         assigned.append(newest.withColumn("assigned_round", F.lit(step)))
         votes = _plurality(open_edges.join(newest, "contig_id"), "marker", "family")
-        open_edges = materialize(open_edges.join(newest, "contig_id", "left_anti"))
+        voted, open_edges = open_edges, materialize(open_edges.join(newest, "contig_id", "anti"))
         newest = materialize(_plurality(lookup(open_edges, votes, "marker"), "contig_id", "family"))
+        release(voted)
         if newest.isEmpty():
             contigs = warehouse.taxonomy.select("contig_id")
             return contigs.join(union_all(assigned), "contig_id", "left")
 
 
-def gene_sharing_clusters(spark: SparkSession, location: str, max_passes: int = 30) -> DataFrame:
+def gene_sharing_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Group vOTUs into genus-like clusters by label propagation through their markers.
 
     Markers take the most frequent label of their carriers, and vOTUs the label of most of their
@@ -71,7 +69,7 @@ def gene_sharing_clusters(spark: SparkSession, location: str, max_passes: int =
     shared = lookup(markers.join(nodes, "contig_id"), carriers, "marker")
     edges = materialize(shared.select("node", "marker", "carriers", rarity.alias("weight")))
 
-    labelled = edges.join(_propagate_labels(edges, max_passes), "node")
+    labelled = edges.join(_propagate_labels(edges), "node")
     typical = labelled.groupBy("marker", "label", "carriers").count().where("2 * count > carriers")
     members = materialize(
         lookup(labelled, typical, ["marker", "label"], "left_semi")
@@ -97,19 +95,19 @@ def _plurality(votes: DataFrame, group: str, choice: str, weight: Column | int =
     return tallies.groupBy(group).agg(F.min(F.struct("against", choice))[choice].alias(choice))
 
 
-def _propagate_labels(edges: DataFrame, max_passes: int) -> DataFrame:
+def _propagate_labels(edges: DataFrame) -> DataFrame:
     """Each node's final ``label``.
 
     The two sides update in turn, and each update can only raise the weight of the edges whose ends
-    agree, so the labels settle instead of oscillating.
+    agree or, on a tie, lower a label. So the labels settle instead of oscillating.
     """
     labels = edges.selectExpr("node", "node AS label").distinct()
     of_markers = edges.groupBy("marker").agg(F.min("node").alias("label"))
-    for _ in range(max_passes):
+    while True:
         votes = lookup(edges, of_markers, "marker")
         previous, labels = labels, materialize(_plurality(votes, "node", "label", F.col("weight")))
-        if labels.join(previous, ["node", "label"], "left_anti").isEmpty():
+        is_settled = labels.join(previous, ["node", "label"], "left_anti").isEmpty()
+        release(previous)
+        if is_settled:
             return labels
         of_markers = _plurality(edges.join(labels, "node"), "marker", "label")
-    log.warning("Some labels were still changing after %d passes.", max_passes)
-    return labels

@@ -9,8 +9,8 @@ share of the reads is beta-binomial:
     rho                   = dispersion / (dispersion + samples)
 
 So a few sums per vOTU and stratum are all that is needed, and zeros only have to be counted. The
-dispersion comes from the method of moments, the fold change from Newton's method on the
-quasi-likelihood, and the p-value from the score test.
+dispersion comes from the method of moments, the fold change from the root of the
+quasi-likelihood's score, and the p-value from the score test.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ from viromart.sources.warehouse import Warehouse, open_warehouse
 # vOTU that only one cohort has.
 PRIOR_VARIANCE = 4.0
 
-_MAX_NEWTON_STEPS = 30
-_NEWTON_TOLERANCE = 1e-5
+# The z-score of a two-sided p-value of 0.05.
+_SIGNIFICANT_Z = 1.96
+
+_EFFECT_TOLERANCE = 1e-6
 
 
 def count_model_differential(spark: SparkSession, location: str) -> DataFrame:
@@ -41,12 +43,16 @@ def count_model_differential(spark: SparkSession, location: str) -> DataFrame:
 
     ``strata`` and ``carriers`` count the evidence. Estimates are null for a vOTU without reads in
     a stratum that has both cohorts. ``dispersion`` is null where the data set no upper bound on it.
+    A vOTU with so few carriers that no outcome could be significant gets no ``q_value``, and so
+    does not dilute those of the others (Tarone, 1990).
     """
     warehouse = open_warehouse(spark, location)
     fits = _fit(_weigh(materialize(_stratum_sums(warehouse))))
     effect, no_effect = F.col("effect"), F.lit(0.0)
     precision = _information(effect) + 1 / PRIOR_VARIANCE
     z_score = _score(no_effect) / F.sqrt(_information(no_effect))
+    expected = F.col("observed") - _score(no_effect)
+    widest_score = F.greatest(expected, F.col("weight") - expected)
     tests = fits.select(
         "votu_id",
         "strata",
@@ -55,10 +61,14 @@ def count_model_differential(spark: SparkSession, location: str) -> DataFrame:
         (effect / math.log(2)).alias("log2_fold_change"),
         (1 / F.sqrt(precision) / math.log(2)).alias("standard_error"),
         two_sided_normal_tail(z_score).alias("p_value"),
+        (widest_score >= _SIGNIFICANT_Z * F.sqrt(_information(no_effect))).alias("is_testable"),
     )
+    tests = materialize(tests)
+    testable = tests.where("is_testable").select("votu_id", "p_value")
     return (
         warehouse.taxonomy.select("votu_id", "contig_id")
-        .join(with_q_values(materialize(tests), "votu_id"), "votu_id", "left")
+        .join(tests.drop("is_testable"), "votu_id", "left")
+        .join(with_q_values(testable, "votu_id").drop("p_value"), "votu_id", "left")
         .drop("votu_id")
         .fillna(0, ["strata", "carriers"])
     )
@@ -111,37 +121,28 @@ def _weigh(sums: DataFrame) -> DataFrame:
 def _fit(weighted: DataFrame) -> DataFrame:
     """One row per vOTU with its log fold change as ``effect``.
 
-    Strata differ only in their offset now. Pooling those whose offsets agree to two places leaves a
-    short array even for a vOTU in every stratum, so all Newton steps run inside one expression.
+    Strata differ only in their offset now, so those with the same ratio of cases to controls are
+    pooled, and the whole search runs inside one expression. The score falls as the effect rises and
+    never exceeds the total weight, so halving that bracket is sure to end at the root.
     """
     weight = F.col("weight")
-    pools = weighted.groupBy("votu_id", "dispersion", F.round("offset", 2).alias("pool")).agg(
+    pools = weighted.groupBy("votu_id", "dispersion", "offset").agg(
         F.count("*").alias("strata"),
         F.sum("carriers").alias("carriers"),
         F.sum(weight * F.col("case_share")).alias("observed"),
         F.sum(weight).alias("weight"),
-        (F.sum(weight * F.col("offset")) / F.sum(weight)).alias("offset"),
     )
     per_votu = pools.groupBy("votu_id", "dispersion").agg(
-        *(F.sum(name).alias(name) for name in ("strata", "carriers", "observed")),
+        *(F.sum(name).alias(name) for name in ("strata", "carriers", "observed", "weight")),
         F.sort_array(F.collect_list(F.struct("offset", "weight"))).alias("pools"),
     )
+    reach = PRIOR_VARIANCE * weight
 
-    def newton_step(state: Column, _: Column) -> Column:
-        effect = state["effect"]
-        slope = _information(effect) + 1 / PRIOR_VARIANCE
-        # tanh leaves small steps as they are and keeps large ones from overshooting.
-        moved = effect + F.tanh((_score(effect) - effect / PRIOR_VARIANCE) / slope)
-        settled = F.abs(effect - state["previous"]) < _NEWTON_TOLERANCE
-        return F.when(settled, state).otherwise(_estimate(moved, effect))
-
-    steps = F.array_repeat(F.lit(0), _MAX_NEWTON_STEPS)
-    fitted = F.aggregate(steps, _estimate(F.lit(0.0), F.lit(math.inf)), newton_step)
-    return per_votu.withColumn("effect", fitted["effect"])
-
+    def halve(effect: Column, step: Column) -> Column:
+        return effect + F.signum(_score(effect) - effect / PRIOR_VARIANCE) * reach / F.pow(2, step)
 
-def _estimate(effect: Column, previous: Column) -> Column:
-    return F.struct(effect.alias("effect"), previous.alias("previous"))
+    steps = F.sequence(F.lit(1), F.ceil(F.log2(reach / _EFFECT_TOLERANCE)))
+    return per_votu.withColumn("effect", F.aggregate(steps, F.lit(0.0), halve))
 
 
 def _score(effect: Column) -> Column:

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from viromart.functions.annotations import taxon_or_unclassified
 from viromart.operators.clustering import k_means
 from viromart.operators.matrices import nonnegative_factors
+from viromart.operators.ordering import number_rows
 from viromart.plans.star import detections, hellinger_profiles, with_contig
 from viromart.session import materialize
 from viromart.sources.warehouse import Warehouse, open_warehouse
 
-# Profiles are dense vectors with one entry per family. Virus taxonomy knows a few hundred.
-MAX_FAMILIES = 10_000
-
 
 def virome_types(spark: SparkSession, location: str, types: int = 4, seed: int = 0) -> DataFrame:
     """Group the samples into community types by k-means on their Hellinger profiles of families."""
     warehouse = open_warehouse(spark, location)
-    grouped = k_means(materialize(_family_profiles(warehouse)), types, seed)
+    votus = warehouse.taxonomy.select("votu_id", taxon_or_unclassified("family").alias("family"))
+    families = number_rows(votus.select("family").distinct(), ["family"], "position", start=0)
+    profiles = materialize(_family_profiles(warehouse, votus.join(families, "family")))
+    grouped = k_means(profiles, families.count(), types, seed)
     return grouped.join(warehouse.samples, "sample_id").selectExpr(
         "sample_name", "cohort_type", "group AS virome_type", "squared_distance"
     )
@@ -60,21 +61,14 @@ def virome_signatures(spark: SparkSession, location: str, signatures: int = 6) -
     )
 
 
-def _family_profiles(warehouse: Warehouse) -> DataFrame:
-    """Each sample's ``vector``: per family, the square root of its share of the detected RPKM."""
-    votus = warehouse.taxonomy.select("votu_id", taxon_or_unclassified("family").alias("family"))
-    distinct = votus.select("family").distinct().orderBy("family")
-    families = [row.family for row in distinct.take(MAX_FAMILIES + 1)]
-    if len(families) > MAX_FAMILIES:
-        raise ValueError(f"The lineages name more than {MAX_FAMILIES} families.")
-    names = F.split(F.lit(";".join(families)), ";")
-    rpkm, total = F.col("rpkm"), F.col("total")
-    profile = F.transform(names, lambda name: F.sqrt(F.zeroifnull(rpkm[name]) / total))
-    entries = F.collect_list(F.struct("family", rpkm.cast("double")))
+def _family_profiles(warehouse: Warehouse, votus: DataFrame) -> DataFrame:
+    """Each sample's ``vector``: by family ``position``, the root of its share of detected RPKM."""
+    profile = F.transform_values("rpkm", lambda _, rpkm: F.sqrt(rpkm / F.col("total")))
+    entries = F.collect_list(F.struct("position", F.col("rpkm").cast("double")))
     return (
         detections(warehouse)
         .join(votus, "votu_id")
-        .groupBy("sample_id", "family")
+        .groupBy("sample_id", "position")
         .agg(F.sum("rpkm").alias("rpkm"))
         .groupBy("sample_id")
         .agg(F.map_from_entries(entries).alias("rpkm"), F.sum("rpkm").cast("double").alias("total"))
