@@ -47,20 +47,31 @@ def overlap_matrix(cells: DataFrame) -> DataFrame:
     for reports that are one. Work goes into shared items alone, and no member becomes one row.
     """
     members = cells.select("matrix", "member").distinct()
-    sizes = members.groupBy("matrix").agg(*(F.count("*").alias(f"rows_{side}") for side in "ab"))
     # An extra item that every member has, in no amount, brings in the pairs that share nothing.
     padded = cells.withColumn("real", F.lit(True)).unionByName(
         members.withColumns({"item": F.lit(0), "amount": F.lit(0), "real": F.lit(False)})
     )
-    sized = lookup(padded, sizes, "matrix")
-    sides = (
-        sized.withColumnsRenamed({"member": f"member_{side}", "amount": f"amount_{side}"})
-        for side in "ab"
-    )
+    key = ["matrix", "item", "real"]
+    holders = padded.groupBy(*key).agg(F.count("*").alias("holders")).where("holders > 1")
+    placed = lookup(padded, holders, key).withColumn("block", block_of("member", "holders"))
+
+    def side(own: str, other: str, other_blocks: Column) -> DataFrame:
+        names = {name: f"{name}_{own}" for name in ("member", "amount", "block")}
+        in_tiles = placed.withColumn(f"block_{other}", F.explode(other_blocks))
+        return spread(in_tiles.drop("holders").withColumnsRenamed(names), tile)
+
+    # Two blocks meet in one tile only, the one with the lower block on side a.
+    tile = [*key, "block_a", "block_b"]
+    lower = side("a", "b", F.sequence("block", _block_count("holders") - 1))
+    higher = side("b", "a", F.sequence(F.lit(0), "block"))
+    members_of_pair = ("member_a", "member_b")
     return (
-        join_in_tiles(*sides, key=["matrix", "item", "real"])
-        .where("member_a < member_b")
-        .groupBy("member_a", "member_b")
+        lower.join(higher.hint("merge"), tile)
+        .where("block_a < block_b OR member_a < member_b")
+        .groupBy(
+            F.least(*members_of_pair).alias("member_a"),
+            F.greatest(*members_of_pair).alias("member_b"),
+        )
         .agg(
             F.count_if("real").alias("shared_items"),
             F.sum(F.least("amount_a", "amount_b")).alias("shared_amount"),

@@ -23,6 +23,9 @@ from viromart.session import materialize
 # Roughly the fewest prefix items per class. More give fewer candidates but more signatures.
 _ITEMS_PER_CLASS = 4
 
+# Sets are intersected in chunks of about this many items.
+_ITEMS_PER_CHUNK = 1024
+
 _SET = ("member", "size", "copies")
 _PAIR = tuple(f"{column}_{side}" for side in "ab" for column in _SET)
 
@@ -142,13 +145,31 @@ def _candidates(signatures: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, items: DataFrame, least: Fraction) -> DataFrame:
-    """Count the shared items of each candidate pair, and keep those that reach the threshold."""
-    of_a, of_b = (items.selectExpr(f"member AS member_{side}", "item") for side in "ab")
+    """Count the shared items of each candidate pair, and keep those that reach the threshold.
+
+    Both sets are hashed into the ``2 ** level`` chunks of the larger one. A pair then finds one row
+    per chunk and side, so the pairs of a set with very many candidates can be split over tasks.
+    """
+
+    def level(size: Column) -> Column:
+        return F.ceil(F.log2(F.greatest(size / _ITEMS_PER_CHUNK, F.lit(1.0))))
+
+    chunk_count = F.pow(2, "level").cast("bigint")
+    levels = F.sequence(level(F.col("size")), level(_ceil_times("size", 1 / least)))
+    chunks = (
+        items.withColumn("level", F.explode(levels))
+        .groupBy("member", "level", F.pmod(F.xxhash64("item"), chunk_count))
+        .agg(F.collect_list("item"))
+    )
+    paired = candidates.withColumn("level", level(F.col("size_b"))).withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0), chunk_count - 1))
+    )
+    for side in "ab":
+        chunk = [f"member_{side}", "level", "chunk"]
+        paired = lookup(paired, chunks.toDF(*chunk, f"items_{side}"), chunk)
     return (
-        candidates.join(of_a, "member_a")
-        .join(of_b, ["member_b", "item"], "left_semi")
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared_items"))
+        paired.groupBy(*_PAIR)
+        .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared_items"))
         .where(F.col("shared_items") >= _ceil_times("size_a + size_b - shared_items", least))
     )
 
