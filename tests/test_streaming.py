@@ -22,9 +22,15 @@ from viromart.schema import COHORTS, MEASURES
 from viromart.sources.formats import ANNOTATION, COVERAGE
 from viromart.sources.landing import read_lines
 from viromart.sources.snapshots import Draft, Snapshot
+from viromart.sources.warehouse import open_warehouse
 from viromart.streaming.ingest import stream_gene_append, stream_metrics_upsert
 from viromart.streaming.monitors import maintain_delivery_counts, stream_delivery_monitor
-from viromart.streaming.reports import stream_abundance_ranking
+from viromart.streaming.reports import (
+    LABEL_CHANGES,
+    current_labels,
+    maintain_differential,
+    stream_abundance_ranking,
+)
 from viromart.streaming.sink import QUARANTINE, apply_once
 
 
@@ -82,6 +88,26 @@ def test_batch_boundaries_do_not_matter_and_bad_lines_are_quarantined(spark, awk
         stream_metrics_upsert(spark, awkward, str(tmp_path))
 
 
+def test_a_batch_only_adds_its_own_changes_until_they_are_compacted(spark, small, tmp_path):
+    warehouse = open_warehouse(spark, small)
+    inbox, location = f"{tmp_path}/inbox", f"{tmp_path}/labels"
+
+    def feed(facts) -> Snapshot:
+        facts.write.parquet(inbox, mode="append")
+        stream = spark.readStream.schema(facts.schema).parquet(inbox)
+        writer = maintain_differential(stream, location, warehouse=warehouse)
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return Snapshot.latest(spark, location)
+
+    before, after = feed(warehouse.facts), feed(warehouse.facts.limit(1))
+    assert before.read_unshared(LABEL_CHANGES.table, after).isEmpty()
+    assert after.read_unshared(LABEL_CHANGES.table, before).count() == 1
+
+    compacted = LABEL_CHANGES.compact(after)
+    assert compacted.read(LABEL_CHANGES.table).count() == before.read(LABEL_CHANGES.table).count()
+    assert tuples(current_labels(compacted, warehouse)) == tuples(current_labels(after, warehouse))
+
+
 def test_a_correction_lets_a_pair_from_below_the_cut_move_up(spark, tmp_path):
     def line(sample: str, contig: int, rpkm: int, day: int) -> dict:
         return dict.fromkeys(MEASURES, "1") | dict(

@@ -6,7 +6,7 @@ An accepted line is *bad* when one of its cells has a problem.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +43,23 @@ def accepted_lines(lines: Mapping[FileKind, DataFrame], kind: FileKind) -> DataF
     Coverage needs its sample in the manifest and its contig in the summary of its own run, and a
     gene needs an id and such a contig. Whether a key is stored already plays no part.
     """
-    if kind is COVERAGE:
-        wanted = lookup(
-            lines[kind], listed_samples(lines[MANIFEST]), ["run_id", "file_sample"], "left_semi"
-        )
-    elif kind is ANNOTATION:
-        wanted = lines[kind].where(f"NOT {cells.is_missing(kind.key)}")
-    else:
-        return lines[kind]
-    return lookup(wanted, named_keys(lines[SUMMARY], SUMMARY), ["run_id", "contig_id"], "left_semi")
+    return accept(lines[kind], kind, vouching_keys(lines, kind))
+
+
+def vouching_keys(lines: Mapping[FileKind, DataFrame], kind: FileKind) -> list[DataFrame]:
+    """The tables of distinct keys, from other files, that a line of this kind must be found in."""
+    samples = [listed_samples(lines[MANIFEST])] if kind is COVERAGE else []
+    contigs = [named_keys(lines[SUMMARY], SUMMARY)] if kind in (COVERAGE, ANNOTATION) else []
+    return samples + contigs
+
+
+def accept(lines: DataFrame, kind: FileKind, vouching: Iterable[DataFrame]) -> DataFrame:
+    """The accepted ones of ``lines``, given their :func:`vouching_keys`."""
+    if kind is ANNOTATION:
+        lines = lines.where(f"NOT {cells.is_missing(kind.key)}")
+    for keys in vouching:
+        lines = lookup(lines, keys, keys.columns, "left_semi")
+    return lines
 
 
 def convert_lines(

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from viromart.functions import cells
 from viromart.functions.annotations import is_high_confidence
+from viromart.operators.joins import lookup
 from viromart.operators.upsert import collapse_repeats, last_per_key, overwrite_columns
 from viromart.operators.validation import convert_lines
 from viromart.plans.ingest.loader import with_sample_name
 from viromart.plans.reports.catalog import high_confidence_set
+from viromart.plans.star import with_contig
 from viromart.schema import FACTS, MEASURES, QUALITY, TAXONOMY
 from viromart.session import materialize
 from viromart.sources.formats import ANNOTATION, COVERAGE, LOAD_ORDER, MANIFEST, SUMMARY
@@ -25,44 +28,43 @@ from viromart.sources.landing import read_lines
 from viromart.sources.snapshots import Draft, Snapshot, publish_tables
 from viromart.sources.warehouse import Warehouse, open_warehouse
 from viromart.streaming.replay import DEFAULT_BATCHES, replay
-from viromart.streaming.sink import declare_table, merge_rows, usable_lines, versioned_sink
+from viromart.streaming.sink import ChangeLog, declare_table, line_screen, versioned_sink
 
 PAIR = ("sample_name", "contig_id")
 GENE = ("contig_id", "viral_gene_id")
 
 _FIXED_MEASURES = tuple(name for name in MEASURES if name not in FACTS.updatable)
+_CONTIG_VALUES = (*QUALITY.updatable, *TAXONOMY.updatable)
+
+METRIC_CHANGES = ChangeLog("metric_changes", lambda states: _combine_pairs(states))
+CONTIG_CHANGES = ChangeLog(
+    "contig_changes", partial(last_per_key, key=["contig_id"], order=LOAD_ORDER)
+)
 
 
 def maintain_metrics(
-    coverage: DataFrame,
-    location: str,
-    *,
-    manifest: DataFrame,
-    summary: DataFrame,
-    warehouse: Warehouse,
+    coverage: DataFrame, location: str, *, manifest: DataFrame, summary: DataFrame
 ) -> DataStreamWriter:
-    """Keep ``metrics`` current: the state of every pair of sample and contig that has had a line.
+    """Record the state of every pair of sample and contig, for :func:`current_metrics`.
 
     A pair remembers which lines were its first and last, so one that arrives out of order still has
-    the effect that it would have had in load order. Stored facts keep their insert-only measures.
+    the effect that it would have had in load order.
     """
+    usable_lines = line_screen(COVERAGE, {MANIFEST: manifest, SUMMARY: summary})
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = usable_lines(draft, batch, COVERAGE, {MANIFEST: manifest, SUMMARY: summary})
-        changes = materialize(
-            _combine_pairs(_as_pair_states(lines))
-            .join(warehouse.samples.select("sample_name", "sample_id"), "sample_name", "left")
-            .join(warehouse.taxonomy.select("contig_id", "votu_id"), "contig_id", "left")
-        )
-        stored = warehouse.facts.join(changes.select(*PAIR, *FACTS.key), list(FACTS.key))
+        METRIC_CHANGES.append(draft, _as_pair_states(usable_lines(draft, batch)))
 
-        def combine(states: DataFrame) -> DataFrame:
-            return overwrite_columns(_combine_pairs(states), stored, PAIR, _FIXED_MEASURES)
+    states = _as_pair_states(convert_lines(coverage, COVERAGE))
+    declare_table(location, METRIC_CHANGES.table, states)
+    return versioned_sink(coverage, location, apply)
 
-        merge_rows(draft, "metrics", changes.drop(*FACTS.key), PAIR, combine)
 
-    declare_table(location, "metrics", _as_pair_states(convert_lines(coverage, COVERAGE)))
-    return versioned_sink(coverage, location, apply)
+def current_metrics(streamed: Snapshot, warehouse: Warehouse) -> DataFrame:
+    """Every pair that has had a line. Stored facts keep their insert-only measures."""
+    stored = with_contig(warehouse.facts, warehouse).join(warehouse.samples, "sample_id")
+    metrics = overwrite_columns(METRIC_CHANGES.read(streamed), stored, PAIR, _FIXED_MEASURES)
+    return metrics.select(*PAIR, *MEASURES, "lines_applied")
 
 
 def maintain_genes(
@@ -70,12 +72,17 @@ def maintain_genes(
 ) -> DataStreamWriter:
     """Append to ``genes`` each gene that neither the warehouse nor an earlier batch has."""
     columns = [*GENE, *LOAD_ORDER, *(name for name in ANNOTATION.columns if name not in GENE)]
+    usable_lines = line_screen(ANNOTATION, {SUMMARY: summary})
+    # Only genes of delivered contigs can be accepted, so no batch needs the rest of the warehouse.
+    contig = F.expr(cells.to_text("contig_id", TAXONOMY["contig_id"])).alias("contig_id")
+    delivered = summary.select(contig).distinct()
+    stored = materialize(lookup(warehouse.genes.select(*GENE), delivered, "contig_id", "left_semi"))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = usable_lines(draft, batch, ANNOTATION, {SUMMARY: summary})
+        lines = usable_lines(draft, batch)
         arrived = materialize(collapse_repeats(lines.select(*columns), GENE, LOAD_ORDER, []))
         # Narrowing the long list of known genes to this batch first spares it a shuffle.
-        known = warehouse.genes.select(*GENE).union(draft.read("genes").select(*GENE))
+        known = stored.union(draft.read("genes").select(*GENE))
         repeats = known.join(arrived, list(GENE), "left_semi").distinct()
         draft.append("genes", arrived.join(repeats, list(GENE), "left_anti"))
 
@@ -86,49 +93,39 @@ def maintain_genes(
 def maintain_high_confidence(
     summaries: DataFrame, location: str, *, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Keep ``high_confidence`` current, admitting upgraded genomes and dropping downgraded ones.
+    """Record each contig's latest tier, for :func:`current_high_confidence`.
 
-    ``latest_lines`` remembers dropped contigs too, so that an older run cannot bring one back.
+    Downgraded contigs are remembered too, so that an older run cannot bring one back.
     """
-    values = [*QUALITY.updatable, *TAXONOMY.updatable]
-    columns = ["contig_id", *LOAD_ORDER, *values]
-    latest = partial(last_per_key, key=["contig_id"], order=LOAD_ORDER)
+    usable_lines = line_screen(SUMMARY, other_files={})
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = usable_lines(draft, batch, SUMMARY, other_files={}).select(*columns)
-        changes = materialize(latest(lines))
-        contigs = changes.select("contig_id")
-        merge_rows(draft, "latest_lines", changes, ["contig_id"], latest)
-        admitted = (
-            draft.read("latest_lines")
-            .where(is_high_confidence())
-            .join(contigs, "contig_id", "left_semi")
-            .select("contig_id", *values, F.col("run_id").alias("last_run"))
-        )
-        draft.exchange("high_confidence", contigs, admitted)
+        lines = usable_lines(draft, batch)
+        CONTIG_CHANGES.append(draft, lines.select("contig_id", *LOAD_ORDER, *_CONTIG_VALUES))
 
     spark = summaries.sparkSession
-    if "high_confidence" not in Snapshot.latest(spark, location).tables:
-        no_run = F.lit(None).cast("bigint").alias("last_run")
-        stored = high_confidence_set(warehouse).select("contig_id", *values, no_run)
-        publish_tables(spark, location, {"high_confidence": stored})
-    declare_table(location, "latest_lines", convert_lines(summaries, SUMMARY).select(*columns))
+    if CONTIG_CHANGES.table not in Snapshot.latest(spark, location).tables:
+        before_any_line = (F.lit(None).cast("bigint").alias(name) for name in LOAD_ORDER)
+        stored = high_confidence_set(warehouse)
+        start = stored.select("contig_id", *before_any_line, *_CONTIG_VALUES)
+        publish_tables(spark, location, {CONTIG_CHANGES.table: start})
     return versioned_sink(summaries, location, apply)
 
 
+def current_high_confidence(streamed: Snapshot) -> DataFrame:
+    """The curated set, with upgraded genomes admitted and downgraded ones dropped."""
+    admitted = CONTIG_CHANGES.read(streamed).where(is_high_confidence())
+    return admitted.select("contig_id", *_CONTIG_VALUES, F.col("run_id").alias("last_run"))
+
+
 def stream_metrics_upsert(
     spark: SparkSession, folder: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Replay the landed coverage, and return each pair it touched with its ``lines_applied``."""
     lines = read_lines(spark, folder, [MANIFEST, SUMMARY, COVERAGE])
-    maintain = partial(
-        maintain_metrics,
-        manifest=lines[MANIFEST],
-        summary=lines[SUMMARY],
-        warehouse=open_warehouse(spark, folder),
-    )
-    metrics = replay(maintain, [lines[COVERAGE]], output, batches).read("metrics")
-    return metrics.select(*PAIR, *MEASURES, "lines_applied")
+    maintain = partial(maintain_metrics, manifest=lines[MANIFEST], summary=lines[SUMMARY])
+    streamed = replay(maintain, [lines[COVERAGE]], output, batches)
+    return current_metrics(streamed, open_warehouse(spark, folder))
 
 
 def stream_gene_append(
@@ -148,7 +145,7 @@ def stream_high_confidence_view(
     """Replay the landed summaries over the stored dimensions, and return the curated set."""
     summaries = read_lines(spark, folder, [SUMMARY])[SUMMARY]
     maintain = partial(maintain_high_confidence, warehouse=open_warehouse(spark, folder))
-    return replay(maintain, [summaries], output, batches).read("high_confidence")
+    return current_high_confidence(replay(maintain, [summaries], output, batches))
 
 
 def _as_pair_states(lines: DataFrame) -> DataFrame:

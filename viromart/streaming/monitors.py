@@ -17,7 +17,7 @@ from viromart.sources.formats import COVERAGE, MANIFEST
 from viromart.sources.landing import read_lines
 from viromart.sources.snapshots import Draft
 from viromart.streaming.replay import DEFAULT_BATCHES, replay
-from viromart.streaming.sink import declare_table, merge_rows, versioned_sink
+from viromart.streaming.sink import declare_table, versioned_sink
 
 # A line is late this long after it was produced, and a file this long after its manifest came.
 LINE_DEADLINE = timedelta(hours=24)
@@ -50,7 +50,8 @@ def maintain_delivery_counts(coverage: DataFrame, location: str) -> DataStreamWr
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        merge_rows(draft, "files", materialize(batch), file)
+        changed = materialize(batch)
+        draft.exchange("files", changed.select(*file), changed)
         draft.replace("daily_counts", daily(draft.read("files")))
 
     declare_table(location, "files", files)
@@ -91,7 +92,8 @@ def maintain_coverage_status(
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        merge_rows(draft, "statuses", materialize(statuses(batch)), file)
+        changed = materialize(statuses(batch))
+        draft.exchange("statuses", changed.select(*file), changed)
 
     declare_table(location, "statuses", statuses(files))
     return versioned_sink(files, location, apply)

@@ -27,7 +27,7 @@ def replay(
     """Stream ``tables`` through ``maintain(*streams, location)`` and return what it published.
 
     The rows arrive as files, in about equal ``batches`` in order of ``arrival``, by default when
-    they were received. The query stops after every batch and resumes from its saved progress.
+    they were received. The query stops before the last batch and resumes from its saved progress.
     """
     spark = tables[0].sparkSession
     location = output or new_folder(spark, "stream")
@@ -40,11 +40,23 @@ def replay(
     batch_of_row = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
 
     feeds = concurrently(spark, *(partial(_Feed, table, batch_of_row) for table in tables))
-    writer = maintain(*(feed.stream for feed in feeds), location).trigger(availableNow=True)
-    for batch in range(batches):
+    writer = maintain(*(feed.stream for feed in feeds), location)
+
+    def deliver(batch: int) -> None:
         for feed in feeds:
             feed.deliver(batch)
-        writer.start().awaitTermination()
+
+    query = writer.start()
+    try:
+        for batch in range(batches - 1):
+            deliver(batch)
+            # The first wait can end on a look at the inbox that came just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    deliver(batches - 1)
+    writer.trigger(availableNow=True).start().awaitTermination()
     return Snapshot.latest(spark, location)
 
 

@@ -9,22 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from viromart.functions.abundance import cohort_maxima, is_detection
+from viromart.functions.abundance import (
+    ENRICHMENT_FOLD,
+    cohort_maxima,
+    enrichment_pattern,
+    is_detection,
+    rpkm_or_zero,
+)
 from viromart.operators.ordering import top_ranks
 from viromart.operators.upsert import last_per_key
 from viromart.operators.validation import convert_lines, good_lines
 from viromart.plans.ingest.loader import with_sample_name
-from viromart.plans.reports.abundance import with_enrichment
 from viromart.plans.star import with_cohort, with_contig
 from viromart.schema import COHORTS
 from viromart.session import materialize
 from viromart.sources.formats import COVERAGE, LOAD_ORDER, MANIFEST, SUMMARY
 from viromart.sources.landing import read_lines
-from viromart.sources.snapshots import Draft
+from viromart.sources.snapshots import Draft, Snapshot
 from viromart.sources.warehouse import Warehouse, open_warehouse
 from viromart.streaming.ingest import PAIR
 from viromart.streaming.replay import DEFAULT_BATCHES, replay
-from viromart.streaming.sink import declare_table, merge_rows, usable_lines, versioned_sink
+from viromart.streaming.sink import ChangeLog, declare_table, line_screen, versioned_sink
+
+COVERAGE_CHANGES = ChangeLog("coverage_changes", partial(last_per_key, key=PAIR, order=LOAD_ORDER))
+LABEL_CHANGES = ChangeLog("labels", partial(last_per_key, key=["votu_id"], order=["facts_seen"]))
 
 
 def maintain_ranking(
@@ -32,34 +40,36 @@ def maintain_ranking(
 ) -> DataStreamWriter:
     """Publish each cohort's current leaders as ``ranking`` after every batch.
 
-    A correction can lower a leader and let any other pair move up, so ``latest_coverage`` keeps the
-    last line of every pair. Usually the pairs above the previous cut-off still fill the ranking,
-    and the Parquet statistics then spare reading the rest.
+    A correction can lower a leader and let any other pair move up, so the lines of every pair are
+    kept. Usually the pairs above the previous cut-off still fill the ranking, and only those few
+    then have to be resolved to their last line.
     """
     listed = good_lines(convert_lines(manifest, MANIFEST)).select(*MANIFEST.columns, *LOAD_ORDER)
     cohorts = materialize(last_per_key(listed, ["sample_name"], LOAD_ORDER).drop(*LOAD_ORDER))
-    latest = partial(last_per_key, key=PAIR, order=LOAD_ORDER)
+    usable_lines = line_screen(COVERAGE, {MANIFEST: manifest, SUMMARY: summary})
     published = [*PAIR, "cohort_type", "abundance_rank", "rpkm"]
 
     def abundances(lines: DataFrame) -> DataFrame:
         return with_sample_name(lines).select(*PAIR, *LOAD_ORDER, "covered_fraction", "rpkm")
 
     def rank(draft: Draft, least_rpkm: Decimal) -> None:
-        pairs = draft.read("latest_coverage").where(is_detection() & (F.col("rpkm") >= least_rpkm))
-        candidates = pairs.join(cohorts, "sample_name")
+        is_high = is_detection() & (F.col("rpkm") >= least_rpkm)
+        changes = draft.read(COVERAGE_CHANGES.table)
+        once_high = materialize(changes.where(is_high).select(*PAIR).distinct())
+        pairs = COVERAGE_CHANGES.resolve(changes.join(once_high, list(PAIR), "left_semi"))
+        candidates = pairs.where(is_high).join(cohorts, "sample_name")
         leaders = top_ranks(candidates, ["cohort_type"], "rpkm", top, "abundance_rank")
         draft.replace("ranking", leaders.select(*published))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = usable_lines(draft, batch, COVERAGE, {MANIFEST: manifest, SUMMARY: summary})
-        merge_rows(draft, "latest_coverage", materialize(latest(abundances(lines))), PAIR, latest)
+        COVERAGE_CHANGES.append(draft, abundances(usable_lines(draft, batch)))
         previous = _cut_off(draft.read("ranking"), top)
         rank(draft, previous)
         if previous and not _cut_off(draft.read("ranking"), top):
             rank(draft, Decimal(0))
 
     state = abundances(convert_lines(coverage, COVERAGE))
-    declare_table(location, "latest_coverage", state)
+    declare_table(location, COVERAGE_CHANGES.table, state)
     ranked = state.selectExpr("*", "'' AS cohort_type", "0L AS abundance_rank")
     declare_table(location, "ranking", ranked.select(*published))
     return versioned_sink(coverage, location, apply)
@@ -68,9 +78,9 @@ def maintain_ranking(
 def maintain_differential(
     facts: DataFrame, location: str, *, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Keep each vOTU's cohort comparison current in ``labels``.
+    """Record each vOTU's cohort comparison, for :func:`current_labels`.
 
-    Spark's streaming state holds three numbers per vOTU, and a batch rewrites only those that it
+    Spark's streaming state holds three numbers per vOTU, and a batch appends only those that it
     changed. A label is withdrawn if a negative abundance takes the vOTU's total to zero or below.
     """
     maxima = (
@@ -78,16 +88,21 @@ def maintain_differential(
         .groupBy("votu_id")
         .agg(F.count("*").alias("facts_seen"), *cohort_maxima("rpkm"))
     )
-
-    def labelled(rows: DataFrame) -> DataFrame:
-        return with_contig(with_enrichment(rows), warehouse)
+    cases, controls = rpkm_or_zero("rpkm_nd"), rpkm_or_zero("rpkm_nt")
+    label = F.when(cases + controls > 0, enrichment_pattern(cases, controls, ENRICHMENT_FOLD))
+    labels = maxima.withColumns({"rpkm_nd": cases, "rpkm_nt": controls, "enrichment_pattern": label})
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changed = materialize(batch)
-        draft.exchange("labels", changed.select("votu_id"), labelled(changed))
+        draft.append(LABEL_CHANGES.table, batch)
+
+    declare_table(location, LABEL_CHANGES.table, labels)
+    return versioned_sink(labels, location, apply)
 
-    declare_table(location, "labels", labelled(maxima))
-    return versioned_sink(maxima, location, apply)
+
+def current_labels(streamed: Snapshot, warehouse: Warehouse) -> DataFrame:
+    """The latest comparison of every vOTU that has any abundance."""
+    labels = with_contig(LABEL_CHANGES.read(streamed).dropna(subset="enrichment_pattern"), warehouse)
+    return labels.select("contig_id", "facts_seen", "rpkm_nd", "rpkm_nt", "enrichment_pattern")
 
 
 def stream_abundance_ranking(
@@ -106,8 +121,8 @@ def stream_differential_abundance(
     warehouse = open_warehouse(spark, location)
     facts = warehouse.facts.select("metric_id", "sample_id", "votu_id", "rpkm")
     maintain = partial(maintain_differential, warehouse=warehouse)
-    labels = replay(maintain, [facts], output, batches, arrival=F.col("metric_id")).read("labels")
-    return labels.select("contig_id", "facts_seen", "rpkm_nd", "rpkm_nt", "enrichment_pattern")
+    streamed = replay(maintain, [facts], output, batches, arrival=F.col("metric_id"))
+    return current_labels(streamed, warehouse)
 
 
 def _cut_off(ranking: DataFrame, top: int) -> Decimal:

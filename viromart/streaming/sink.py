@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from viromart.operators.validation import accepted_lines, convert_lines, good_lines
+from viromart.operators.validation import accept, convert_lines, good_lines, vouching_keys
 from viromart.session import materialize, scratch_scope
 from viromart.sources.formats import LINE_KEY, FileKind
 from viromart.sources.landing import Lines
@@ -55,36 +56,43 @@ def versioned_sink(
     )
 
 
-def merge_rows(
-    draft: Draft,
-    table: str,
-    changes: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Merge one change per key into a table, rewriting only the files that hold those keys.
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table to which each batch only appends its changes, so that it costs what it brings.
 
-    A change replaces the stored row, unless ``combine`` reduces the two to one. ``changes`` is read
-    several times, and should be materialized so that a small batch is broadcast.
+    ``resolve`` reduces any of the rows to one per key, in the same columns and whatever their order.
     """
-    keys = changes.select(*key)
-
-    def merge(touched: DataFrame) -> DataFrame:
-        earlier = touched.join(keys, list(key), "left_semi")
-        others = touched.join(keys, list(key), "left_anti")
-        return others.unionByName(combine(changes.unionByName(earlier)))
-
-    if combine is None:
-        draft.exchange(table, keys, changes)
-    else:
-        draft.rewrite(table, keys, merge)
-
-
-def usable_lines(draft: Draft, batch: DataFrame, kind: FileKind, other_files: Lines) -> DataFrame:
-    """The good accepted lines of a batch, typed. Bad lines go to the quarantine as written."""
-    accepted = accepted_lines({**other_files, kind: batch}, kind)
-    converted = convert_lines(accepted.withColumn("written", F.struct(*kind.columns)), kind)
-    bad = F.isnotnull("findings")
-    judged = materialize(converted.withColumn("written", F.when(bad, F.col("written"))))
-    draft.append(QUARANTINE, judged.where(bad).select(*LINE_KEY, "written.*", "findings"))
-    return good_lines(judged).drop("written")
+
+    table: str
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def append(self, draft: Draft, changes: DataFrame) -> None:
+        draft.append(self.table, self.resolve(changes))
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current row of every key."""
+        return self.resolve(snapshot.read(self.table))
+
+    def compact(self, snapshot: Snapshot) -> Snapshot:
+        """Publish the table without its superseded rows. Do this while the stream is stopped."""
+        draft = snapshot.draft()
+        draft.replace(self.table, self.read(snapshot))
+        return draft.publish()
+
+
+def line_screen(kind: FileKind, other_files: Lines) -> Callable[[Draft, DataFrame], DataFrame]:
+    """A function that gives a batch's good accepted lines, typed, and quarantines the bad ones.
+
+    The keys of the static ``other_files`` are worked out now, once for all batches.
+    """
+    vouching = [materialize(keys) for keys in vouching_keys(other_files, kind)]
+
+    def usable_lines(draft: Draft, batch: DataFrame) -> DataFrame:
+        accepted = accept(batch, kind, vouching)
+        converted = convert_lines(accepted.withColumn("written", F.struct(*kind.columns)), kind)
+        bad = F.isnotnull("findings")
+        judged = materialize(converted.withColumn("written", F.when(bad, F.col("written"))))
+        draft.append(QUARANTINE, judged.where(bad).select(*LINE_KEY, "written.*", "findings"))
+        return good_lines(judged).drop("written")
+
+    return usable_lines
