@@ -7,14 +7,14 @@ from pathlib import Path
 import pytest
 
 from tests.example_run import example_run, write_run
-from tests.support import duckdb_over, read_rows, tuples
+from tests.support import duckdb_over, read_rows, tuples, write_folder
 from viromart.operators.constraints import ConstraintError
-from viromart.plans.ingest.backfills import load_samples
+from viromart.plans.ingest.backfills import load_retry, load_samples
 from viromart.plans.ingest.loader import LOAD_LOG, LOAD_PROBLEMS, load_runs
 from viromart.plans.reports.catalog import HIGH_CONFIDENCE_TABLE, high_confidence_votus
 from viromart.portable_sql import portable_sql
-from viromart.schema import FACTS, TABLES
-from viromart.sources.formats import ANNOTATION, COVERAGE, MANIFEST, SUMMARY
+from viromart.schema import FACTS, MEASURES, TABLES
+from viromart.sources.formats import ANNOTATION, COVERAGE, MANIFEST, STANDARD_LAYOUT, SUMMARY
 from viromart.sources.snapshots import Draft
 from viromart.sources.warehouse import create_warehouse, open_warehouse
 
@@ -26,6 +26,7 @@ FAULTS = [
     ((SUMMARY, ""), "completeness", "100.005", "out_of_range"),
     ((SUMMARY, ""), "virus_score", "1.0001", "out_of_range"),
     ((SUMMARY, ""), "marker_enrichment", "1000", "overflow"),
+    ((SUMMARY, ""), "completeness", "1e2147483647", "overflow"),
     ((SUMMARY, ""), "genome_type", "x" * 21, "too_long"),
     ((COVERAGE, "ND"), "covered_fraction", "1.000002", "out_of_range"),
     ((COVERAGE, "NT"), "raw_read_count", "-1", "out_of_range"),
@@ -125,6 +126,73 @@ def test_an_absent_file_counts_as_empty(spark, location, runs, caplog, absent, e
     assert all(f"{kind.table}: 1 x missing_file" in caplog.text for kind, _ in absent)
 
 
+def test_exactly_the_listed_coverage_files_are_read(spark, location, runs):
+    run, names = example_run(), ["_S1", ".x", "a*[b] c"]
+    run[MANIFEST, ""] = [{"sample_name": name, "cohort_type": "ND"} for name in [*names, ".."]]
+    run |= {(COVERAGE, name): run[COVERAGE, "ND"] for name in names}
+    write_run(runs / "01", run)
+    (runs / "01/04_READ_MAPPING/NT/NT_CoverM.tsv.gz").write_text("opening this as gzip would fail")
+    known = [("_S1", "A" * 21), (".x", "B" * 20)]
+    accessions = spark.createDataFrame(known, ["sample_name", "read_accession"])
+    load_runs(spark, str(runs), location, accessions=accessions)
+
+    warehouse = open_warehouse(spark, location)
+    assert sizes(spark, location) == [4, 6, 6, 8, 15]
+    assert tuples(warehouse.samples.select("sample_name", "read_accession").dropna()) == known[1:]
+    assert tuples(warehouse.snapshot.read(LOAD_PROBLEMS), "file_sample", "cell_text", "problem") == [
+        ("", "A" * 21, "too_long"),
+        ("..", None, "missing_file"),
+    ]
+
+
+def test_unfinished_files_reject_a_run_until_it_is_corrected_and_retried(spark, location, runs):
+    broken_cell = example_run()
+    broken_cell[ANNOTATION, ""][0]["genomad_annotation"] = '"large\nsubunit"'
+    for run_id, run in enumerate([example_run()] * 3 + [broken_cell]):
+        write_run(runs / str(run_id), run)
+    (runs / "1" / STANDARD_LAYOUT.summary).write_text("")
+    (runs / "2" / STANDARD_LAYOUT.annotation).write_text("")
+    problems = load_runs(spark, str(runs), location).problems.select("run_id", "problem").distinct()
+    assert tuples(problems) == [(1, "missing_header"), (2, "missing_header"), (3, "unclosed_quote")]
+
+    write_run(runs / "1", example_run())
+    assert load_runs(spark, str(runs), location) is None
+    retried = load_runs(spark, str(runs), location, retry=True).outcomes
+    assert tuples(retried, "run_id", "status") == [(1, "committed"), (2, "rejected"), (3, "rejected")]
+    assert sizes(spark, location) == [2, 6, 6, 16, 11]
+
+
+def test_a_retried_run_loses_its_bad_lines_and_overrides_later_runs(spark, tmp_path):
+    def contig(run_id, line_no, name, score):
+        cells = dict(contig_id=name, virus_length_bp="9", virus_score=score)
+        return dict(run_id=run_id, line_no=line_no, **cells)
+
+    def lines_for(**cells):
+        places = [(1, 5, "c1"), (1, 7, "c2"), (1, 9, "bad"), (2, 5, "c1")]
+        return [dict(run_id=run, line_no=no, contig_id=name, **cells) for run, no, name in places]
+
+    folder = write_folder(
+        tmp_path,
+        raw_manifest=[dict(run_id=run_id, line_no=1, sample_name="ND") for run_id in (1, 2)],
+        raw_votu_summary=[
+            contig(1, 1, "c1", "0.25"),
+            contig(1, 4, "bad", "high"),
+            contig(1, 8, "c2", "1"),
+            contig(2, 1, "c1", "0.5"),
+        ],
+        raw_coverage=lines_for(sample_name="ND", **dict.fromkeys(MEASURES, "1")),
+        raw_genes=lines_for(viral_gene_id="g"),
+    )
+    expected = [("c1", 0.25, 2, 1, 1, 0, 1), ("c2", 1, 1, 1, 1, 1, 1)]
+    assert tuples(load_retry(spark, folder)) == expected
+
+
+def test_a_second_backfill_continues_the_first(spark, awkward, tmp_path):
+    first = tuples(load_samples(spark, awkward, str(tmp_path)))
+    assert tuples(load_samples(spark, awkward, str(tmp_path))) == first
+    assert sizes(spark, str(tmp_path)) == [len(first), *sizes(spark, awkward)[1:]]
+
+
 def test_a_dry_run_and_a_missing_root_write_nothing(spark, location, runs):
     before = sorted(Path(location).rglob("*"))
     with pytest.raises(FileNotFoundError):

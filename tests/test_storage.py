@@ -12,6 +12,7 @@ from viromart.plans.maintenance.deletes import delete_restrict, sample_withdrawa
 from viromart.plans.maintenance.exports import abundance_matrix, star_export
 from viromart.plans.maintenance.layout import cluster_tables, warehouse_create
 from viromart.plans.maintenance.repairs import gene_deduplication, tpm_refresh
+from viromart.plans.reports.catalog import high_confidence_votus
 from viromart.schema import TABLES
 from viromart.sources.snapshots import ConcurrentUpdateError, Snapshot, publish_tables
 from viromart.sources.warehouse import create_warehouse, open_warehouse
@@ -114,6 +115,8 @@ def test_withdrawn_samples_take_their_facts_along(spark, tmp_path, awkward):
     gone = facts[0]["sample_id"]
     requests = spark.createDataFrame([("sample", names[gone])], ["target_kind", "target_key"])
     sample_withdrawal(spark, awkward, str(tmp_path), requests)
+    # A later job at the same output builds on the withdrawal instead of undoing it.
+    high_confidence_votus(spark, awkward, str(tmp_path))
     after = open_warehouse(spark, str(tmp_path))
     assert tuples(after.samples, "sample_id") == sorted(zip(set(names) - {gone}))
     kept = [(fact["metric_id"],) for fact in facts if fact["sample_id"] != gone]

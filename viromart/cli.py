@@ -59,6 +59,7 @@ def _load(options: argparse.Namespace) -> int:
         layout=RunLayout(summary=options.summary_file, annotation=options.gene_file),
         cohort_labels=dict(label.rsplit("=", 1) for label in options.cohort_label),
         run_id=options.run_id,
+        retry=options.retry,
         reload=options.reload,
     )
     if checked is None:
@@ -119,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     load("input_root", help="a folder of run folders that are named by their id")
     load("--dry-run", action="store_true", help="check everything and store nothing")
     load("--run-id", type=int, help="take the input root itself as the folder of this run")
+    load("--retry", action="store_true", help="also take up runs that were rejected before")
     load("--reload", action="store_true", help="also load runs that were seen before")
     load("--accessions", metavar="TSV", help="a file of sample_name and read_accession")
     load("--summary-file", metavar="PATH", default=STANDARD_LAYOUT.summary)

@@ -56,8 +56,15 @@ def highest_id(stored: DataFrame, id_column: str) -> Column:
 
 def upsert(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """Apply one change per key: overwrite the updatable columns of a stored row, or insert it."""
-    inserted = with_defaults(changes.join(stored, list(table.key), "left_anti"), table)
-    return overwrite_columns(stored, changes, table.key, table.updatable).unionByName(inserted)
+    others = [name for name in table.columns if name not in table.key]
+    proposed = with_defaults(changes, table).select(*table.key, F.struct(*others).alias("_new"))
+    both = stored.withColumn("_stored", F.lit(True)).join(proposed, list(table.key), "full")
+
+    def merged(name: str) -> str:
+        takes_new = "_new IS NOT NULL" if name in table.updatable else "_stored IS NULL"
+        return name if name in table.key else f"IF({takes_new}, _new.{name}, {name}) AS {name}"
+
+    return both.selectExpr(*map(merged, table.columns))
 
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:

@@ -10,7 +10,7 @@ rise in load order without any sort, and lines that insert nothing leave gaps.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,11 +23,12 @@ from viromart.operators.joins import union_all
 from viromart.operators.upsert import collapse_repeats, highest_id, upsert, with_defaults
 from viromart.operators.validation import accepted_lines, convert_lines, line_problems
 from viromart.plans.ingest.tallies import run_counts
-from viromart.schema import FACTS, GENES, MEASURES, QUALITY, SAMPLES, TAXONOMY, Table
+from viromart.schema import FACTS, GENES, MEASURES, QUALITY, SAMPLES, TABLES, TAXONOMY, Table
 from viromart.session import concurrently, materialize
 from viromart.sources.formats import (
     ANNOTATION,
     COVERAGE,
+    LINE_KEY,
     MANIFEST,
     STANDARD_LAYOUT,
     SUMMARY,
@@ -44,6 +45,8 @@ log = logging.getLogger(__name__)
 LOAD_LOG = "load_log"
 LOAD_PROBLEMS = "load_problems"
 
+_OVERLONG = cells.too_long("read_accession", SAMPLES["read_accession"])
+
 
 @dataclass(frozen=True)
 class CheckedRuns:
@@ -80,6 +83,7 @@ def load_runs(
     layout: RunLayout = STANDARD_LAYOUT,
     cohort_labels: Mapping[str, str] | None = None,
     run_id: int | None = None,
+    retry: bool = False,
     reload: bool = False,
     max_runs: int | None = None,
 ) -> CheckedRuns | None:
@@ -90,10 +94,12 @@ def load_runs(
 
     Args:
         dry_run: read and check everything, but leave the warehouse as it is.
-        accessions: the ``read_accession`` of each ``sample_name``; other samples get null.
+        accessions: the ``read_accession`` of each ``sample_name``; other samples get null, as does
+            one whose accession is too long to store, which is reported.
         layout: where the files lie inside a run's folder.
         cohort_labels: a study's own names for the cohorts, such as ``{"Cases": "ND"}``.
         run_id: take ``input_root`` itself as the folder of this one run.
+        retry: also take up the runs that were rejected, as after their files were corrected.
         reload: treat every folder as a fresh delivery. This appends its genes once more.
         max_runs: load only this many of the pending runs, and leave the rest for the next start.
     """
@@ -105,7 +111,7 @@ def load_runs(
     if not current.version:
         raise FileNotFoundError(f"There is no warehouse at {location}; create it first.")
 
-    pending = list(folders.names) if reload else pending_runs(folders, current)
+    pending = list(folders.names) if reload else pending_runs(folders, current, retry)
     if not pending[:max_runs]:
         log.info("No run under %s is left to load.", input_root)
         return None
@@ -118,12 +124,15 @@ def load_runs(
     return checked
 
 
-def pending_runs(folders: RunFolders, current: Snapshot) -> list[int]:
-    """The ids of the folders that the load log does not mention yet, in load order."""
-    if LOAD_LOG not in current.tables:
+def pending_runs(
+    folders: RunFolders, current: Snapshot, retry: bool = False, log_table: str = LOAD_LOG
+) -> list[int]:
+    """The ids, in load order, of the runs that are not logged, or with ``retry`` not committed."""
+    if log_table not in current.tables:
         return list(folders.names)
-    unseen = folders.runs.join(current.read(LOAD_LOG), "run_id", "left_anti")
-    return sorted(row.run_id for row in unseen.collect())
+    logged = current.read(log_table)
+    settled = logged.where("status = 'committed'") if retry else logged
+    return sorted(row.run_id for row in folders.runs.join(settled, "run_id", "left_anti").collect())
 
 
 def check_files(files: RunFiles, cohort_labels: Mapping[str, str] | None = None) -> CheckedRuns:
@@ -168,9 +177,16 @@ def warn_of(problems: DataFrame) -> None:
         log.warning("%s: %d x %s, first at %s", table_name, count, problem, place)
 
 
-def stage_runs(draft: Draft, checked: CheckedRuns, accessions: DataFrame | None = None) -> None:
-    """Merge the good runs into whichever warehouse tables the draft has, and log every run.
+def stage_runs(
+    draft: Draft,
+    checked: CheckedRuns,
+    accessions: DataFrame | None = None,
+    tables: Collection[Table] = TABLES,
+    log_table: str = LOAD_LOG,
+) -> None:
+    """Merge the good runs into the draft's ``tables``, and log every run.
 
+    A load of only some tables needs its own ``log_table``, or a full load would pass its runs over.
     The lines must have a ``serial`` number, as those read from run folders do.
     """
     dimensions = {
@@ -182,12 +198,12 @@ def stage_runs(draft: Draft, checked: CheckedRuns, accessions: DataFrame | None
     logged = checked.outcomes.withColumn("loaded_at", F.current_timestamp())
     concurrently(
         draft.spark,
-        *(step for table, step in dimensions.items() if table.name in draft.tables),
-        partial(draft.append, LOAD_LOG, logged),
-        partial(draft.append, LOAD_PROBLEMS, checked.problems),
+        *(step for table, step in dimensions.items() if table in tables),
+        partial(draft.append, log_table, logged),
+        partial(_record_problems, draft, checked, accessions),
     )
     # Facts come last, since they need the ids that the dimensions have just handed out.
-    if FACTS.name in draft.tables:
+    if FACTS in tables:
         _merge_facts(draft, checked.loadable(COVERAGE))
 
 
@@ -213,14 +229,37 @@ def _outcomes(runs: DataFrame, problems: DataFrame) -> DataFrame:
     return counts.withColumn("status", F.expr("IF(faults > 0, 'rejected', 'committed')"))
 
 
+def _record_problems(draft: Draft, checked: CheckedRuns, accessions: DataFrame | None) -> None:
+    """Store the runs' problems, and each manifest line whose accession could not be stored."""
+    draft.append(LOAD_PROBLEMS, checked.problems)
+    if accessions is None or accessions.where(_OVERLONG).isEmpty():
+        return
+    overlong = accessions.where(_OVERLONG).select("sample_name", "read_accession")
+    problems = (
+        checked.loadable(MANIFEST)
+        .join(overlong, "sample_name")
+        .selectExpr(
+            "'accessions' AS table_name",
+            *LINE_KEY,
+            "'read_accession' AS column_name",
+            "read_accession AS cell_text",
+            "'too_long' AS problem",
+        )
+    )
+    warn_of(problems)
+    draft.append(LOAD_PROBLEMS, problems)
+
+
 def _merge_samples(draft: Draft, manifest: DataFrame, accessions: DataFrame | None) -> None:
     lines = manifest.select("serial", *MANIFEST.columns)
     samples = collapse_repeats(lines, SAMPLES.key, ["serial"], ["cohort_type"])
     if accessions is None:
         _upsert(draft, SAMPLES, samples.withColumn("read_accession", F.lit(None).cast("string")))
     else:
-        known = accessions.select("sample_name", "read_accession")
-        enforce(repeated_keys(known, "accessions", SAMPLES.key))
+        enforce(repeated_keys(accessions, "accessions", SAMPLES.key))
+        limit = SAMPLES["read_accession"].max_length
+        fitted = F.substring("read_accession", 1, limit).alias("read_accession")
+        known = accessions.where(f"NOT ({_OVERLONG})").select("sample_name", fitted)
         _upsert(draft, SAMPLES, samples.join(known, "sample_name", "left"))
 
 
@@ -247,5 +286,5 @@ def _with_new_ids(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _upsert(draft: Draft, table: Table, changes: DataFrame) -> None:
-    changes = materialize(_with_new_ids(draft, table, changes))
-    draft.rewrite(table.name, changes.select(*table.key), lambda rows: upsert(rows, changes, table))
+    with_ids = _with_new_ids(draft, table, changes)
+    draft.rewrite(table.name, changes.select(*table.key), lambda old: upsert(old, with_ids, table))

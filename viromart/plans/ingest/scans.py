@@ -6,11 +6,10 @@ reader that loads use. What cannot be read is logged and published at ``output``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viromart.functions import cells
-from viromart.operators.joins import lookup
 from viromart.plans.ingest.loader import warn_of
 from viromart.session import new_folder
 from viromart.sources.formats import (
@@ -29,21 +28,21 @@ from viromart.sources.snapshots import publish_tables
 
 def scan_tsv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cells of every vOTU summary as text, bound by header name, with missing cells as null."""
-    files = _read_and_report(_export(spark, folder), [SUMMARY], output)
+    folders = _export(spark, folder, _may_be(SUMMARY))
+    files = _read_and_report(folders, [SUMMARY], output)
     return files.numbered_lines(SUMMARY).selectExpr("run_id", "record_no", *_cells(SUMMARY))
 
 
 def scan_sample_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cells of each listed sample's coverage file as text, tagged with the sample."""
-    files = _read_and_report(_export(spark, folder), [MANIFEST, COVERAGE], output)
-    lines = files.numbered_lines(COVERAGE)
-    listed = lookup(lines, files.expected(COVERAGE), ["run_id", "file_sample"], "left_semi")
-    return listed.selectExpr("run_id", "file_sample AS sample_name", "record_no", *_cells(COVERAGE))
+    folders = _export(spark, folder, _may_be(MANIFEST) | _may_be(COVERAGE))
+    lines = _read_and_report(folders, [MANIFEST, COVERAGE], output).numbered_lines(COVERAGE)
+    return lines.selectExpr("run_id", "file_sample AS sample_name", "record_no", *_cells(COVERAGE))
 
 
 def scan_optional_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Take stock of each run before loading it; see :func:`file_inventory`."""
-    return file_inventory(_export(spark, folder))
+    return file_inventory(_export(spark, folder, F.lit(True)))
 
 
 def file_inventory(folders: RunFolders, layout: RunLayout = STANDARD_LAYOUT) -> DataFrame:
@@ -78,8 +77,13 @@ def file_inventory(folders: RunFolders, layout: RunLayout = STANDARD_LAYOUT) ->
     )
 
 
-def _export(spark: SparkSession, folder: str) -> RunFolders:
-    return RunFolders.under(spark, write_run_folders(read_file_lines(spark, folder)))
+def _may_be(kind: FileKind) -> Column:
+    """A test of ``file_path`` that all files of this kind pass, and that Parquet can apply."""
+    return F.col("file_path").startswith(STANDARD_LAYOUT.template(kind).partition("{")[0])
+
+
+def _export(spark: SparkSession, folder: str, wanted: Column) -> RunFolders:
+    return RunFolders.under(spark, write_run_folders(read_file_lines(spark, folder).where(wanted)))
 
 
 def _cells(kind: FileKind) -> list[str]:

@@ -18,7 +18,7 @@ from viromart.plans.star import with_contig
 from viromart.schema import FACTS, GENES, QUALITY, SAMPLES, TAXONOMY, Table
 from viromart.session import concurrently, materialize
 from viromart.sources.landing import read_delete_requests
-from viromart.sources.warehouse import Warehouse, open_warehouse
+from viromart.sources.warehouse import Warehouse, open_for_change
 
 # The table that each kind of request names a row of, and the tables that the delete cascades to.
 TARGETS = {"sample": (SAMPLES,), "votu": (TAXONOMY, GENES), "quality": (QUALITY,)}
@@ -31,7 +31,7 @@ def delete_restrict(
 
     Returns each distinct request with its outcome: 'deleted', 'refused' or 'not_found'.
     """
-    warehouse = open_warehouse(spark, location)
+    warehouse = open_for_change(spark, location, output)
     verdicts = _judge(warehouse, _requests(spark, location, requests), list(TARGETS))
     _publish_without(warehouse, _granted(verdicts, list(TARGETS)), output)
     return verdicts
@@ -41,7 +41,7 @@ def delete_cascade(
     spark: SparkSession, location: str, output: str | None = None, requests: DataFrame | None = None
 ) -> DataFrame:
     """Delete the requested vOTUs that have no facts, with their genes, and show what is left."""
-    before = open_warehouse(spark, location)
+    before = open_for_change(spark, location, output)
     verdicts = _judge(before, _requests(spark, location, requests), ["votu"])
     after = _publish_without(before, _granted(verdicts, ["votu"]), output)
 
@@ -71,7 +71,7 @@ def sample_withdrawal(
     spark: SparkSession, location: str, output: str | None = None, requests: DataFrame | None = None
 ) -> DataFrame:
     """Remove the requested samples with all their facts, and list the vOTUs that lose evidence."""
-    before = open_warehouse(spark, location)
+    before = open_for_change(spark, location, output)
     names = _targets(_requests(spark, location, requests), "sample")
     withdrawn = materialize(before.samples.join(names, "sample_name").select("sample_id"))
     after = _publish_without(before, {FACTS: withdrawn, SAMPLES: withdrawn}, output)

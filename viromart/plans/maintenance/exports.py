@@ -9,7 +9,7 @@ from viromart.functions.abundance import as_percent
 from viromart.operators.ordering import number_rows
 from viromart.plans.star import detections
 from viromart.session import concurrently, new_folder
-from viromart.sources.snapshots import Snapshot
+from viromart.sources.snapshots import Layout, Snapshot
 from viromart.sources.warehouse import open_warehouse
 
 
@@ -35,11 +35,10 @@ def star_export(spark: SparkSession, location: str, output: str | None = None) -
             "rpkm",
             "tpm",
             as_percent("covered_fraction").alias("coverage_pct"),
-            F.col("cohort_type").alias("cohort"),
         )
     )
     draft = Snapshot.latest(spark, output or new_folder(spark, "star")).draft()
-    draft.replace("star", wide, folders=["cohort"])
+    draft.replace("star", wide, Layout(folders={"cohort": "cohort_type"}))
     return draft.publish().read("star")
 
 

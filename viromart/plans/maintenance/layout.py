@@ -7,12 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viromart.functions.abundance import is_covered
+from viromart.functions.abundance import MIN_COVERAGE, is_covered
 from viromart.operators.constraints import enforce, warehouse_breaches
 from viromart.operators.joins import union_all
 from viromart.schema import FACTS, GENES, QUALITY, TABLES, TAXONOMY, Table
 from viromart.session import concurrently, new_folder
-from viromart.sources.warehouse import Warehouse, create_warehouse, open_warehouse
+from viromart.sources.snapshots import Layout
+from viromart.sources.warehouse import (
+    COVERAGE_FOLDER,
+    TIER_FOLDER,
+    Warehouse,
+    create_warehouse,
+    open_for_change,
+    open_warehouse,
+)
+
+_Z_ORDER_STEPS = 1 << 20
 
 
 def warehouse_create(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -35,33 +45,43 @@ def warehouse_create(spark: SparkSession, folder: str, output: str | None = None
 
 def write_clustered(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Cluster the warehouse, and count contigs, genes and facts per quality tier in the result."""
-    return _tier_totals(cluster_tables(open_warehouse(spark, location), output))
+    return _tier_totals(cluster_tables(open_for_change(spark, location, output), output))
 
 
 def cluster_tables(warehouse: Warehouse, output: str | None = None) -> Warehouse:
     """Rewrite the large tables so that a lookup reads little of them. This also compacts them.
 
     Folders set apart each quality tier and the well-covered facts. Within them, files cover narrow
-    ranges of the lookup keys, so the Parquet statistics let a filter skip all the others.
+    ranges of the lookup keys, so the Parquet statistics let a filter skip all the others. Later
+    loads, deletes and repairs write in the same layout.
     """
-    layouts = (
-        (QUALITY, {"tier": F.col("checkv_quality")}, ["contig_id"]),
-        (FACTS, {"well_covered": F.coalesce(is_covered(), F.lit(False))}, ["sample_id", "votu_id"]),
-        (GENES, {}, ["contig_id", "gene_id"]),
-        (TAXONOMY, {}, ["predicted_taxonomy", "votu_id"]),
-    )
+    well_covered = f"nvl(covered_fraction >= {MIN_COVERAGE}, false)"
+    # Each order ends in a unique key, so even a hot sample or contig spans many files.
+    layouts = {
+        QUALITY.name: Layout({TIER_FOLDER: "checkv_quality"}, ["contig_id"]),
+        FACTS.name: Layout(
+            {COVERAGE_FOLDER: well_covered}, [_z_order(warehouse.facts, *FACTS.key), *FACTS.key]
+        ),
+        GENES.name: Layout(order=["contig_id", "gene_id"]),
+        TAXONOMY.name: Layout(order=["predicted_taxonomy", "votu_id"]),
+    }
     draft = warehouse.draft(output)
-    writes = []
-    for table, folders, keys in layouts:
-        # The keys end in a unique column, so even a hot sample or contig spans many files.
-        order = [*folders, *keys]
-        rows = draft.read(table.name).withColumns(folders)
-        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        writes.append(partial(draft.replace, table.name, clustered, list(folders)))
+    writes = [partial(draft.replace, name, draft.read(name), layouts[name]) for name in layouts]
     concurrently(draft.spark, *writes)
     return open_warehouse(draft.spark, draft.publish().location)
 
 
+def _z_order(rows: DataFrame, one: str, other: str) -> str:
+    """SQL that interleaves the bits of two ids, so that a range of it is narrow in both."""
+    limits = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in (one, other))).first()
+    spaced = []
+    for name, (lowest, highest) in zip((one, other), limits):
+        step = f"width_bucket({name}, {lowest or 0}, {(highest or 0) + 1}, {_Z_ORDER_STEPS - 2})"
+        # Binary digits read in base 4 leave a free bit after each.
+        spaced.append(f"bigint(conv(bin({step}), 4, 10))")
+    return f"2 * {spaced[0]} + {spaced[1]}"
+
+
 def _column_profile(rows: DataFrame, table: Table) -> DataFrame:
     profiles = ", ".join(
         f"struct('{name}' AS column_name, {position} AS column_position,"

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from viromart.functions.hashing import fingerprint
 from viromart.schema import FACTS, GENES
 from viromart.session import materialize
-from viromart.sources.warehouse import open_warehouse
+from viromart.sources.warehouse import open_for_change
 
 
 def gene_deduplication(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Keep only the latest copy of each gene, and say how many it had and whether they differed."""
-    warehouse = open_warehouse(spark, location)
+    warehouse = open_for_change(spark, location, output)
     gene = ["contig_id", "viral_gene_id"]
     content = fingerprint(name for name in GENES.columns if name not in (*gene, GENES.id))
     repeated = materialize(
@@ -48,7 +48,7 @@ def tpm_refresh(spark: SparkSession, location: str, output: str | None = None) -
 
     A null or negative RPKM gives a null TPM. Returns every fact with its old and new value.
     """
-    warehouse = open_warehouse(spark, location)
+    warehouse = open_for_change(spark, location, output)
     positive = warehouse.facts.where(F.col("rpkm") > 0)
     totals = materialize(positive.groupBy("sample_id").agg(F.sum("rpkm").alias("total")))
     # Integer division gives the exact quotient in units of 0.0001, rounded half up. Decimal

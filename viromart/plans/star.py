@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from viromart.functions.abundance import MIN_COVERAGE, is_case, is_control, is_detection, ratio
 from viromart.operators.bitsets import holders_per_label
 from viromart.operators.joins import with_group_totals
-from viromart.sources.warehouse import Warehouse
+from viromart.schema import FACTS
+from viromart.sources.warehouse import COVERAGE_FOLDER, Warehouse
 
 
 def detections(warehouse: Warehouse, min_coverage: Decimal | float = MIN_COVERAGE) -> DataFrame:
     """The facts in which a vOTU counts as present in a sample."""
-    return warehouse.facts.where(is_detection(min_coverage))
+    folders = ["true"] if Decimal(str(min_coverage)) >= MIN_COVERAGE else ["true", "false"]
+    facts = warehouse.snapshot.read_folders(FACTS.name, COVERAGE_FOLDER, folders)
+    return facts.where(is_detection(min_coverage))
 
 
 def with_cohort(facts: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -29,12 +29,24 @@ class ConcurrentUpdateError(RuntimeError):
     """Another job published to the same location first. Nothing was changed; run again."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How every write arranges a table's rows, in SQL expressions.
+
+    Each of the ``folders`` names a level of subfolders, and files hold ranges of the ``order``.
+    """
+
+    folders: Mapping[str, str] = field(default_factory=dict)
+    order: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The columns of a table, as DDL, and the Parquet files or folders that hold its rows."""
 
     schema: str
     paths: tuple[str, ...] = ()
+    layout: Layout = field(default_factory=Layout)
 
 
 @dataclass
@@ -60,6 +72,7 @@ class Snapshot:
             table: StoredTable(
                 entry["schema"],
                 tuple(path if "://" in path else f"{location}/{path}" for path in entry["paths"]),
+                Layout(**entry.get("layout", {})),
             )
             for table, entry in listing["tables"].items()
         }
@@ -68,6 +81,17 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return self._scan(table, self.tables[table].paths)
 
+    def read_folders(self, table: str, name: str, values: Sequence[str]) -> DataFrame:
+        """Like :meth:`read`, but skip the subfolders of that ``name`` that have another value.
+
+        A table need not have such folders, so this does not replace a filter on the rows.
+        """
+        stored = self.tables[table]
+        if name not in stored.layout.folders or not stored.paths:
+            return self.read(table)
+        folder = F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)
+        return self.read(table).where(folder.isin(*values))
+
     def read_unshared(self, table: str, other: Snapshot) -> DataFrame:
         """The rows in files that ``other`` does not list. No other row can differ between them."""
         return self._scan(table, sorted(self._files(table) - other._files(table)))
@@ -76,17 +100,21 @@ class Snapshot:
         """Begin the next version, here or at another ``location``.
 
         A draft elsewhere shares the files of unchanged tables with this snapshot, so branching a
-        warehouse copies nothing. It may supersede an earlier branch of the same origin, but no
-        other tables.
+        warehouse copies nothing. It never supersedes tables that are there already.
         """
         target, properties = self, dict(self.properties)
         if location is not None and filesystem.qualify(self.spark, location) != self.location:
             target = Snapshot.latest(self.spark, location)
-            if target.version and target.properties.get(_ORIGIN) != self.location:
-                raise FileExistsError(f"{location} holds tables that are no branch of these.")
+            if target.version:
+                raise FileExistsError(f"{location} holds other tables already.")
             properties[_ORIGIN] = self.location
         return Draft(self.spark, target.location, target.version + 1, dict(self.tables), properties)
 
+    def branch_at(self, location: str) -> Snapshot | None:
+        """The latest version at ``location``, if it began as a branch of these tables."""
+        branch = Snapshot.latest(self.spark, location)
+        return branch if branch.properties.get(_ORIGIN) == self.location else None
+
     def _files(self, table: str) -> set[str]:
         return {filesystem.from_uri(uri) for uri in self.read(table).inputFiles()}
 
@@ -101,31 +129,28 @@ class Snapshot:
 class Draft(Snapshot):
     """A version under construction. It reads its own writes; nobody else sees them yet."""
 
-    def replace(self, table: str, rows: DataFrame, folders: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table. Columns in ``folders`` only name its subfolders."""
-        path = self._write(table, rows, folders)
-        self.tables[table] = StoredTable(rows.drop(*folders).schema.toDDL(), (path,))
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Make ``rows`` the whole table. It keeps its layout unless it is given a new one."""
+        kept = self.tables[table].layout if table in self.tables else Layout()
+        self._add(table, StoredTable(rows.schema.toDDL(), (), layout or kept), rows)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table, which is created if need be. No stored file is read."""
-        stored = self.tables.get(table) or StoredTable(rows.schema.toDDL())
-        self.tables[table] = StoredTable(stored.schema, (*stored.paths, self._write(table, rows)))
+        self._add(table, self.tables.get(table) or StoredTable(rows.schema.toDDL()), rows)
 
     def rewrite(
         self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the files that hold any of ``keys`` with ``change`` of their rows.
 
-        Only the key columns of the other files are read, and those files stay where they are. A
-        table of a single file is rewritten without looking.
+        Only the key columns of the other files are read, and those files stay where they are.
         """
         files = self._files(table)
-        touched = self._files_holding(table, keys) if len(files) > 1 else files
+        touched = self._files_holding(table, keys) if files else set()
         if not touched <= files:
             raise RuntimeError(f"Cannot tell which files of {table} these are: {touched - files}")
-        written = self._write(table, change(self._scan(table, sorted(touched))))
-        paths = (*sorted(files - touched), written)
-        self.tables[table] = StoredTable(self.tables[table].schema, paths)
+        untouched = replace(self.tables[table], paths=tuple(sorted(files - touched)))
+        self._add(table, untouched, change(self._scan(table, sorted(touched))))
 
     def delete(self, table: str, keys: DataFrame) -> None:
         """Leave out the rows that match any of ``keys`` on all of its columns."""
@@ -141,7 +166,7 @@ class Draft(Snapshot):
         """Make every write of this draft visible at once."""
         prefix = f"{self.location}/"
         tables = {
-            name: {"schema": table.schema, "paths": [p.removeprefix(prefix) for p in table.paths]}
+            name: asdict(table) | {"paths": [path.removeprefix(prefix) for path in table.paths]}
             for name, table in self.tables.items()
         }
         listing = {"version": self.version, "tables": tables, "properties": self.properties}
@@ -155,13 +180,24 @@ class Draft(Snapshot):
 
     def _files_holding(self, table: str, keys: DataFrame) -> set[str]:
         rows = self.read(table).select(F.col("_metadata.file_path").alias("_file"), *keys.columns)
+        # Ordered files cover narrow ranges, so Parquet can skip those outside the keys' range.
+        for name in sorted(set(keys.columns) & set(self.tables[table].layout.order)):
+            lowest, highest = keys.agg(F.min(name), F.max(name)).first()
+            rows = rows.where(F.col(name).between(lowest, highest))
         files = rows.join(keys, keys.columns, "left_semi").select("_file").distinct()
         return {filesystem.from_uri(uri) for (uri,) in files.collect()}
 
-    def _write(self, table: str, rows: DataFrame, folders: Sequence[str] = ()) -> str:
+    def _add(self, table: str, stored: StoredTable, rows: DataFrame) -> None:
+        """Make the table ``stored`` and a new folder of ``rows``."""
+        folders, order = stored.layout.folders, stored.layout.order
+        rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in folders.items()))
+        if order:
+            keys = {f"_order_{place}": F.expr(value) for place, value in enumerate(order)}
+            ranges = rows.withColumns(keys).repartitionByRange(*folders, *keys)
+            rows = ranges.sortWithinPartitions(*folders, *keys).drop(*keys)
         path = f"{self.location}/{table}/v{self.version}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*folders).parquet(path)
-        return path
+        self.tables[table] = replace(stored, paths=(*stored.paths, path))
 
 
 def publish_tables(spark: SparkSession, location: str, tables: Mapping[str, DataFrame]) -> Snapshot:

@@ -11,6 +11,10 @@ from viromart.session import new_folder
 from viromart.sources import filesystem
 from viromart.sources.snapshots import Draft, Snapshot, StoredTable
 
+# The subfolders into which clustering sorts quality rows and facts.
+TIER_FOLDER = "tier"
+COVERAGE_FOLDER = "well_covered"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -65,6 +69,17 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return Warehouse(snapshot)
 
 
+def open_for_change(spark: SparkSession, location: str, output: str | None) -> Warehouse:
+    """The state on which a job that publishes at ``output`` builds.
+
+    That is the warehouse at ``location`` for the first such job. Later ones continue from what is
+    at ``output``, so that none of them undoes another.
+    """
+    source = open_warehouse(spark, location)
+    branch = output and source.snapshot.branch_at(output)
+    return Warehouse(branch) if branch else source
+
+
 def create_warehouse(spark: SparkSession, location: str) -> Warehouse:
     """Create the five tables, typed and empty. Refuses a location that holds a warehouse."""
     snapshot = Snapshot.latest(spark, location)
