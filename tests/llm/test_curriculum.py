@@ -67,7 +67,8 @@ def test_odd_rows_and_odd_schedules(spark):
     plan = plan_curriculum(given, schedules(spark, weights), budget_share=9.0, max_epochs=2)
 
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text, *_ in rows]
-    expected = [(doc_id, size, 2 * size) for doc_id, size in sizes] + [(60, 1, 0), (61, 1, 0), (62, 0, 0)]
+    expected = [(doc_id, size, 2 * size) for doc_id, size in sizes]
+    expected += [(60, 1, 0), (61, 1, 0), (62, 0, 0)]
     assert Counter(tuples(plan, "doc_id", "size", "taken")) == Counter(expected)
     used = Counter(row.doc_id for row in in_training_order(given, plan).collect())
     assert used == Counter(2 * [doc_id for doc_id, size in sizes if size])

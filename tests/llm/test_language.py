@@ -18,7 +18,9 @@ CYRILLIC = str.maketrans("adeghinort", "адегхинорт")
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    rows = [(i, prose(rng, rng.randint(20, 200), lang), lang) for i in range(60) for lang in SYLLABLES]
+    rows = [
+        (i, prose(rng, rng.randint(20, 200), lang), lang) for i in range(60) for lang in SYLLABLES
+    ]
     second_script = [(i, prose(rng, 80).lower().translate(CYRILLIC), "aa") for i in range(60)]
     useless = [(1, None, "dd"), (2, "42", "dd"), (3, "unlabelled words", None)]
     return fit_language_model(documents(spark, rows + second_script + useless), 3, 100)
@@ -57,7 +59,8 @@ def test_distant_texts_are_rejected_but_name_a_learnt_language(spark, model):
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
     found = predictions(spark, model, [*ODD_TEXTS, "́"])
-    assert [row.doc_id for row in found if row.lang_pred == "und"] == [0, 1, 2, 3, 4, len(ODD_TEXTS)]
+    undetermined = [row.doc_id for row in found if row.lang_pred == "und"]
+    assert undetermined == [0, 1, 2, 3, 4, len(ODD_TEXTS)]
     assert all(row.score == 0 and row.rejected for row in found if row.lang_pred == "und")
 
 

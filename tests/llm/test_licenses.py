@@ -16,8 +16,10 @@ NOTICES = {
     "# Licensed under the Apache License, Version 2.0 (the 'License');\n# you may not use this file"
     "\n# except in compliance with the License.": "Apache",
     "Frobnicate is free software; you can redistribute it and/or\nmodify it under the terms of the "
-    "GNU General Public License as\npublished by the Free Software Foundation; either version 2.": "GPL",
-    "The library is distributed under the terms of the GNU Lesser General Public License v2.1": "LGPL",
+    "GNU General Public License as\npublished by the Free Software Foundation; "
+    "either version 2.": "GPL",
+    "The library is distributed under the terms of the GNU Lesser General Public "
+    "License v2.1": "LGPL",
     "Our server is published under the GNU Affero General Public License.": "AGPL",
     "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": "CC-BY-SA",
     "Photo by Jo Example, licensed under CC BY-NC 2.0": "CC-BY-NC",
@@ -51,7 +53,8 @@ def test_new_wordings_get_their_family_and_look_alikes_none(spark):
 
 def test_every_paragraph_of_a_long_text_is_scanned(spark):
     rng = random.Random(2)
-    lines = ["All rights reserved.", *(prose(rng, 20) for _ in range(9999)), "License: the MIT License"]
+    between = [prose(rng, 20) for _ in range(9999)]
+    lines = ["All rights reserved.", *between, "License: the MIT License"]
     rows = documents(spark, [(1, "\n".join(lines))] * 2)
     findings = license_findings(rows, standard_license_model())
     expected = [(0, "proprietary", True), (10_000, "MIT", True)]

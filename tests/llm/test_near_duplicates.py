@@ -37,7 +37,7 @@ def brute_force(texts: list[str | None], width: int) -> list[tuple]:
 
 
 def crowded_corpus() -> list[str | None]:
-    """Edited copies and texts with a common passage, on both sides of the threshold, and a chain."""
+    """Edited copies and texts with a common passage, around the threshold, and a chain."""
     rng = random.Random(1)
     original, passage, long = words(rng, 120), words(rng, 100), words(rng, 400)
     edited = [

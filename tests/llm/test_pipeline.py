@@ -24,15 +24,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     foreign = [(300, prose(rng, 120).translate(GREEK), None, "s2")]
     copies = [(301, *clean[0][1:]), (302, clean[1][1][:-1] + " thering.", None, None), clean[2]]
     blank = [(310 + i, text, None, None) for i, text in enumerate(ODD_TEXTS[:4])]
-    labels = [(i, int(i // 100 != 1), int(i // 100 == 2)) for i, *_ in clean + junk + toxic if i % 5]
-    spark.createDataFrame([*labels, (0, None, None)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    labelled = [i for i, *_ in clean + junk + toxic if i % 5]
+    labels = [(i, int(i // 100 != 1), int(i // 100 == 2)) for i in labelled] + [(0, None, None)]
+    spark.createDataFrame(labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
 
     given = documents(spark, clean + junk + toxic + foreign + copies + blank)
     docs, ids = given, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
         docs = materialize(stage(spark, docs, str(tmp_path)))
-        ids[name] = Counter(row.doc_id for row in docs.collect() if row.asDict().get("start", 0) == 0)
+        beginnings = [row for row in docs.collect() if row.asDict().get("start", 0) == 0]
+        ids[name] = Counter(row.doc_id for row in beginnings)
 
     originals = Counter(range(90))
     assert ids["quality"] == originals + Counter([2, 300, 301, 302])
@@ -51,11 +53,13 @@ def test_empty_tables_give_no_pieces(spark, tmp_path):
 
 def test_the_corpus_ends_as_whole_distinct_and_clean_documents(spark, small):
     texts = {row["doc_id"]: row["text"] for row in read_rows(small, "documents")}
-    bad = {row["doc_id"] for row in read_rows(small, "labels") if row["toxic"] or not row["quality"]}
+    labels = read_rows(small, "labels")
+    bad = {row["doc_id"] for row in labels if row["toxic"] or not row["quality"]}
     encode, tokens = Tokenizer.from_file("word_bpe_49k.json").encoder(), Counter()
     for piece in corpus_pipeline.run(spark, small).collect():
         tokens[piece.doc_id, piece.copy] += piece.length
-    assert all(count == len(encode(texts[i])) + 1 and copy < 3 for (i, copy), count in tokens.items())
+    for (doc_id, copy), count in tokens.items():
+        assert count == len(encode(texts[doc_id])) + 1 and copy < 3
     used = {doc_id for doc_id, _ in tokens}
     assert len({texts[doc_id] for doc_id in used}) == len(used) > len(texts) / 3
     assert not used & bad

@@ -23,7 +23,8 @@ TALK = "A reader has a very great deal to say about all this. " * 2
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return with_clashing_columns(table)
 
 
 def main_text(source: str) -> str:

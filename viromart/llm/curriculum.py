@@ -33,15 +33,16 @@ def plan_curriculum(
 ) -> DataFrame:
     """Decide how often, and when, each row of ``documents`` is trained on.
 
-    ``schedules`` has a ``source`` and its ``weights``, an array; one weight is a constant. Null is a
-    source like any other. Missing, null and negative weights count as 0. The budget is
+    ``schedules`` has a ``source`` and its ``weights``, an array; one weight is a constant. Null is
+    a source like any other. Missing, null and negative weights count as 0. The budget is
     ``budget_share`` of all words. No source's ``target`` exceeds ``max_epochs`` times its size, and
     what that cuts off is shared among the others by weight.
 
     Returns for every row ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (words, with
-    repeats), ``source``, the ``positions`` of its uses and a ``row_key``. Documents are taken whole,
-    so a source misses its target by at most half a document. Those without words are never taken.
-    Repeated rows count as documents of their own. The result depends on ``seed`` but not on chance.
+    repeats), ``source``, the ``positions`` of its uses and a ``row_key``. Documents are taken
+    whole, so a source misses its target by at most half a document. Those without words are never
+    taken. Repeated rows count as documents of their own. The result depends on ``seed`` but not on
+    chance.
     """
     sized = documents.select(
         "doc_id", _source_key(), word_count("text").alias("size"), _row_key().alias("row_key")
@@ -141,7 +142,8 @@ def _defer_first_left_out(queued: DataFrame) -> DataFrame:
 
     Long documents are the likeliest to be that one, and would leave the widest gap.
     """
-    deferred = _first_left_out(queued).select("origin", F.struct("row", "ahead", "size").alias("it"))
+    place = F.struct("row", "ahead", "size")
+    deferred = _first_left_out(queued).select("origin", place.alias("it"))
     ahead = (
         F.when(F.col("row") == F.col("it.row"), F.col("source_size") - F.col("size"))
         .when(F.col("ahead") > F.col("it.ahead"), F.col("ahead") - F.col("it.size"))

@@ -31,10 +31,10 @@ def exact_top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, and ties go to the
-    smaller id. Scores are 64-bit integers, which must not overflow, if both tables hold integers,
-    and doubles otherwise. Rows with a null id or vector, or a null or non-finite component, take no
-    part. An id counts once, and a shorter vector is taken to end in zeros.
+    Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, and ties go to
+    the smaller id. Scores are 64-bit integers, which must not overflow, if both tables hold
+    integers, and doubles otherwise. Rows with a null id or vector, or a null or non-finite
+    component, take no part. An id counts once, and a shorter vector is taken to end in zeros.
     """
     element_types = (table.schema["embedding"].dataType.elementType for table in (vectors, queries))
     score_type = "long" if all(isinstance(t, IntegralType) for t in element_types) else "double"

@@ -30,10 +30,10 @@ def build_graph_index(
 ) -> DataFrame:
     """Index every usable row of ``vec_id`` and ``embedding``. The result can be saved and reused.
 
-    It has one row per distinct vector of a shard: ``shard``, ``node``, the ``vec_ids`` that hold the
-    ``embedding``, its ``neighbours`` and ``is_entry``. Rows with a null id, or a vector that is null,
-    zero or has a null or non-finite component, take no part. An id counts once, and a shorter vector
-    is taken to end in zeros.
+    It has one row per distinct vector of a shard: ``shard``, ``node``, the ``vec_ids`` that hold
+    the ``embedding``, its ``neighbours`` and ``is_entry``. Rows with a null id, or a vector that is
+    null, zero or has a null or non-finite component, take no part. An id counts once, and a shorter
+    vector is taken to end in zeros.
     """
 
     def index_shard(shard: pa.Table) -> pa.Table:

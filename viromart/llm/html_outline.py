@@ -45,7 +45,9 @@ _STATED_PARTS = {
     FURNITURE,
 )
 # Words that sites use in class names and ids.
-_ADVERT_WORDS = set("ad ads adsense adslot advert advertisement adverts promo sponsor sponsored".split())
+_ADVERT_WORDS = set(
+    "ad ads adsense adslot advert advertisement adverts promo sponsor sponsored".split()
+)
 _HEADER_WORDS = {"header", "masthead"}
 _FURNITURE_WORDS = _ADVERT_WORDS | set(
     "banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright discussion "
@@ -69,7 +71,7 @@ class Subtree(NamedTuple):
 
 
 class Outline(NamedTuple):
-    """A page's blocks, how many characters of each are links, and its subtrees, inner ones first."""
+    """A page's blocks, the length of the links in each, and its subtrees, inner ones first."""
 
     blocks: list[str]
     linked: list[int]
@@ -132,7 +134,8 @@ class _OutlineParser(HTMLParser):
                 self._linked += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        # Browsers read "<![...>" as a comment; the base class refuses keywords that it does not know.
+        # Browsers read "<![...>" as a comment; the base class refuses keywords that it does not
+        # know.
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:

@@ -2,8 +2,8 @@
 
 A text is the unit-length TF-IDF vector of its hashed character n-grams. Each language's training
 vectors are clustered, so that its registers and scripts get centroids of their own, and a text goes
-to the language of the centroid with the highest cosine. It is rejected if even that centroid is much
-further away than it is for typical texts of the language that are as long.
+to the language of the centroid with the highest cosine. It is rejected if even that centroid is
+much further away than it is for typical texts of the language that are as long.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ class LanguageModel:
     noise: np.ndarray
 
     def predict(self, text: Column | str, min_closeness: float = 0.4) -> Column:
-        """A struct of ``lang_pred``, its cosine as ``score``, and ``rejected``, from the whole text.
+        """A struct of ``lang_pred``, its cosine as ``score``, and ``rejected``, of a whole text.
 
         A text is rejected if its cosine is under ``min_closeness`` times the expected one; it still
         names the nearest language. Ties go to the language that sorts first. A null text, or one
@@ -90,7 +90,7 @@ def fit_language_model(
     most_languages = MAX_CENTROIDS // centroids_per_language
     counts = dict(examples.groupBy("label").count().limit(most_languages + 1).collect())
     if len(counts) > most_languages:
-        raise ValueError(f"There are over {most_languages} languages; use fewer centroids for each.")
+        raise ValueError(f"There are over {most_languages} languages; give each fewer centroids.")
     idf = _inverse_document_frequencies(examples, sum(counts.values()))
 
     def cluster(sample: pa.Table) -> pa.Table:

@@ -131,7 +131,7 @@ def _damaged(
         return [filler[index] for index in random.integers(max(len(filler), 1), size=count)]
 
     hits = random.random(len(words)) < damage
-    body = [new for word, is_hit in zip(words, hits) for new in (some_filler(1) if is_hit else [word])]
+    body = [new for word, hit in zip(words, hits) for new in (some_filler(1) if hit else [word])]
     return [*some_filler(4), *body, *some_filler(4)]
 
 
@@ -154,7 +154,8 @@ def _regress(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         intercepts, weights = point[:classes], point[classes:]
-        loss, errors = _cross_entropy(_logits(rows, weights.reshape(classes, -1)) + intercepts, labels)
+        logits = _logits(rows, weights.reshape(classes, -1)) + intercepts
+        loss, errors = _cross_entropy(logits, labels)
         by_weight = np.ravel([np.bincount(rows.values, error[row_of], width) for error in errors.T])
         gradient = np.concatenate([errors.sum(axis=0), by_weight + l2 * weights])
         return loss + l2 / 2 * weights @ weights, gradient

@@ -70,9 +70,9 @@ SPDX_IDENTIFIERS = {
 }
 
 _GNU_GRANT = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "GNU {} as published by the Free Software Foundation, either version 3 of the License, or (at "
-    "your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} as published by the Free Software Foundation, either version 3 of the License, or "
+    "(at your option) any later version."
 )
 
 # Paragraphs of the standard notices, as the licences' stewards publish them.
@@ -92,7 +92,8 @@ STANDARD_NOTICES = {
     ),
     "GPL": (
         _GNU_GRANT.format("General Public License"),
-        "You should have received a copy of the GNU General Public License along with this program.",
+        "You should have received a copy of the GNU General Public License along with this "
+        "program.",
     ),
     "LGPL": (
         _GNU_GRANT.format("Lesser General Public License"),
@@ -106,7 +107,9 @@ STANDARD_NOTICES = {
         "The above copyright notice and this permission notice shall be included in all copies or "
         "substantial portions of the Software.",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "proprietary": (
         "All rights reserved.",
         "Copyright (c) the authors. All rights reserved.",

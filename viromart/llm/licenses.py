@@ -49,10 +49,12 @@ def license_findings(
         for family, templates in model.templates.items()
     ]
     known = _model_table(spark, families, "class long, family string, templates array<array<int>>")
-    held = F.transform("templates", lambda own: F.size(F.array_intersect(own, "features")) / F.size(own))
+    containment = F.array_max(
+        F.transform("templates", lambda t: F.size(F.array_intersect(t, "features")) / F.size(t))
+    )
     return (
         predicted.join(known, "class")
-        .select("doc_id", "paragraph", "family", "probability", F.array_max(held).alias("containment"))
+        .select("doc_id", "paragraph", "family", "probability", containment.alias("containment"))
         .withColumn("confirmed", F.col("containment") >= min_containment)
     )
 
@@ -62,9 +64,9 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per ``doc_id``, with the sorted ``licenses`` that its paragraphs confirm.
 
-    ``license`` and ``probability`` are those of the surest finding; without one they are ``unknown``
-    and null. ``unconfirmed`` counts the paragraphs that were predicted but match no template, and so
-    deserve a look. Rows that share an id, or a null id, are one document.
+    ``license`` and ``probability`` are those of the surest finding; without one they are
+    ``unknown`` and null. ``unconfirmed`` counts the paragraphs that were predicted but match no
+    template, and so deserve a look. Rows that share an id, or a null id, are one document.
     """
     findings = license_findings(documents, model, min_containment)
     rows = findings.unionByName(documents.select("doc_id"), allowMissingColumns=True)
@@ -98,8 +100,9 @@ def _paragraph_features(documents: DataFrame, model: LicenseModel) -> DataFrame:
     ngrams = [F.col("word")]
     for ahead in range(1, MAX_NGRAM):
         ngrams.append(F.concat(ngrams[-1], F.lit(" "), F.get("words", F.col("place") + ahead)))
-    found = starts.select(*key, F.explode(F.array(*ngrams)).alias("ngram")).join(vocabulary, "ngram")
-    return found.groupBy(*key).agg(F.collect_set("feature").alias("features"))
+    found = starts.select(*key, F.explode(F.array(*ngrams)).alias("ngram"))
+    known = found.join(vocabulary, "ngram")
+    return known.groupBy(*key).agg(F.collect_set("feature").alias("features"))
 
 
 def _constant(value: list, sql_type: str) -> Column:
@@ -108,5 +111,5 @@ def _constant(value: list, sql_type: str) -> Column:
 
 
 def _model_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    table = spark.range(1, numPartitions=1).select(F.inline(_constant(rows, f"array<struct<{schema}>>")))
-    return F.broadcast(table)
+    entries = _constant(rows, f"array<struct<{schema}>>")
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(entries)))

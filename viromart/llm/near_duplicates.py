@@ -64,7 +64,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One whole row of each component, and the rows with a null id, which belong to none."""
     kept = find_near_duplicates(documents, similarity).where("kept").select("doc_id")
     identified = documents.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
-    one_per_id = identified.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    with_last_text = F.max_by("row", F.struct("row.text"))
+    one_per_id = identified.groupBy("doc_id").agg(with_last_text.alias("row"))
     survivors = one_per_id.join(kept, "doc_id", "left_semi").select("row.*")
     return survivors.union(documents.where(F.isnull("doc_id")))
 
@@ -75,7 +76,9 @@ def _components(rows: DataFrame, similarity: Similarity) -> DataFrame:
     distinct_sets = materialize(
         sketches.where("size > 0")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"), F.count("*").alias("rows"))
+        .agg(
+            F.min("id").alias("id"), F.first("buckets").alias("buckets"), F.count("*").alias("rows")
+        )
     )
     originals = distinct_sets.where("rows > 1").select("digest", F.col("id").alias("original"))
     copies = sketches.join(originals, "digest").select("id", "original")
@@ -100,7 +103,8 @@ def _components(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _sketch(text: str, similarity: Similarity) -> Column:
     def sketch(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, similarity.shingle_words)
-        keys = band_keys(signatures(sets, similarity.bands * similarity.band_rows), similarity.bands)
+        signature = signatures(sets, similarity.bands * similarity.band_rows)
+        keys = band_keys(signature, similarity.bands)
         return tx.struct_of(
             size=sets.lengths,
             digest=pa.array([hashlib.sha256(row).digest()[:16] for row in sets.rows()]),
@@ -184,7 +188,10 @@ def _pairs_across_groups(unsettled: DataFrame, similarity: Similarity) -> DataFr
     a passage have enough rarer shingles of their own, and drop out without meeting anyone.
     """
     sets = unsettled.select(
-        "id", F.xxhash64("text").alias("version"), "group", _shingles("text", similarity).alias("set")
+        "id",
+        F.xxhash64("text").alias("version"),
+        "group",
+        _shingles("text", similarity).alias("set"),
     )
     entries = sets.select(
         "id", "version", "group", F.size("set").cast("long").alias("size"), F.explode_outer("set")

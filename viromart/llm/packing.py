@@ -43,7 +43,9 @@ def pack_documents(
     each further copy goes on a further lap of the curve, so that it does not follow its original.
     Documents at the same point of the curve are ordered by id.
     """
-    encoded = tokenizer.map_ids("text", lambda ids: _encode(ids, end_id), "ids binary, vector binary")
+    encoded = tokenizer.map_ids(
+        "text", lambda ids: _encode(ids, end_id), "ids binary, vector binary"
+    )
     tokens = materialize(
         documents.select("doc_id", encoded.alias("encoded")).select(
             F.monotonically_increasing_id().alias("row"),
@@ -63,8 +65,9 @@ def pack_documents(
             _curve_key(tokens.select("vector"), dimensions).alias("key"),
         )
     )
-    copies = materialize(with_running(points, ["document"], ["content", "row"], copy=count_before()))
-    placed = with_running(copies, [], ["copy", "key", "document"], first=sum_before("doc_tokens"))
+    copies = with_running(points, ["document"], ["content", "row"], copy=count_before())
+    curve_order = ["copy", "key", "document"]
+    placed = with_running(materialize(copies), [], curve_order, first=sum_before("doc_tokens"))
     return _cut(tokens.join(placed.select("row", "copy", "first"), "row"), sequence_length)
 
 
@@ -107,7 +110,8 @@ def _encode(ids: Ragged, end_id: int) -> pa.Array:
 
 
 def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    byte_offsets = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
@@ -156,7 +160,8 @@ def _cut(placed: DataFrame, sequence_length: int) -> DataFrame:
     )
     sequence_start = F.col("sequence_id") * sequence_length
     piece_start = F.greatest(first, sequence_start)
-    start, length = piece_start - first, F.least(end, sequence_start + sequence_length) - piece_start
+    start = piece_start - first
+    length = F.least(end, sequence_start + sequence_length) - piece_start
     ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
     return placed.withColumn("sequence_id", F.explode(spanned)).select(
         "doc_id",

@@ -43,7 +43,7 @@ class QualityModel:
     def predict(
         self, text: Column | str, min_grade: int | None = None, min_probability: float = 0.5
     ) -> Column:
-        """A struct of ``expected_grade``, ``tail_probability`` and ``selected``, from the whole text.
+        """A struct of a whole text's ``expected_grade``, ``tail_probability`` and ``selected``.
 
         The tail is the probability of ``min_grade`` or better, by default of the top grade, and a
         text is selected if that is at least ``min_probability``. A null or blank text has grade 0.
@@ -129,7 +129,8 @@ def _fit(
 ) -> QualityModel:
     # A feature of a single example could only memorise it.
     is_shared = np.bincount(features.values, minlength=FEATURE_COUNT) > 1
-    values, features = values[is_shared[features.values]], features.where(is_shared[features.values])
+    keep = is_shared[features.values]
+    values, features = values[keep], features.where(keep)
     columns, width = (np.cumsum(is_shared) - 1)[features.values], is_shared.sum()
     mean = np.bincount(columns, values, width) / max(len(grade), 1)
 
@@ -183,7 +184,8 @@ def _feature_groups(texts: pa.Array) -> tuple[list[tuple[Ragged, np.ndarray]], n
     present = tx.bucket_counts(WORD_BITS, words)[0]
     classes = Ragged(tx.translate(characters.values, _character_class), characters.offsets)
     is_visible = (classes.values != _SPACE) & (classes.values != ord("\n"))
-    groups = [(present, np.ones(len(present.values))), _shape_shares(classes), _repeat_shares(words)]
+    word_presence = present, np.ones(len(present.values))
+    groups = [word_presence, _shape_shares(classes), _repeat_shares(words)]
     return groups, ~tx.row_sums(is_visible, classes.offsets)
 
 

@@ -40,7 +40,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's expected grade and chance of being clean, learnt without the ``held_out``."""
+    """Every document's expected grade and chance of being clean; no ``held_out`` one is learnt."""
     documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     model = quality_model_from_labels(documents, labels.where(~_is_held_out()))
     return score_quality(documents, model).withColumn("held_out", _is_held_out())
@@ -67,12 +67,12 @@ def quantized_top_matches(spark: SparkSession, folder: str) -> DataFrame:
         F.col("embedding").cast("array<double>"),
         lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x)),
     )
-    vectors = read_table(spark, folder, "embeddings").select("vec_id", components.alias("embedding"))
+    vectors = read_table(spark, folder, "embeddings").withColumn("embedding", components)
     return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a digest of its ids."""
+    """Where each piece of a document lies in the training sequences, with a digest of its ids."""
     return training_pieces(read_table(spark, folder, "documents"), tokenizers).drop("ids")
 
 
@@ -112,7 +112,7 @@ def quality_model_from_labels(documents: DataFrame, labels: DataFrame) -> Qualit
 
 
 def training_plan(documents: DataFrame) -> DataFrame:
-    """The curriculum in which the sources, sorted by name, have mean weights of 1, 2, 3, 1 and so on.
+    """The curriculum in which the sources, sorted by name, have mean weights of 1, 2, 3 in turn.
 
     Training begins closer to an even mix and ends further from it: the light sources fade from 1.5
     to 0.5 while the heavy ones rise from 2.5 to 3.5.

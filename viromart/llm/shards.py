@@ -33,7 +33,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def deal(vectors: DataFrame, name: str, rows_each: int) -> tuple[DataFrame, int]:
-    """Number the vectors, as column ``name``, into lots of about ``rows_each``; also count those."""
+    """Number the vectors, as column ``name``, into lots of about ``rows_each``; count those."""
     stored = materialize(vectors)
     lots = max(-(-stored.count() // rows_each), 1)
     return stored.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(lots))), lots
@@ -53,8 +53,8 @@ def search_shards(
 
     def tiles(rows: DataFrame, across: str, count: int) -> DataFrame:
         copied = rows.withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        tiled = copied.withColumn("tile", F.col("shard").cast("long") * block_count + F.col("block"))
-        return spread(tiled.drop("shard", "block"), ["tile"])
+        tile = F.col("shard").cast("long") * block_count + F.col("block")
+        return spread(copied.withColumn("tile", tile).drop("shard", "block"), ["tile"])
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = list(search(shard, block)) if len(shard) and len(block) else []

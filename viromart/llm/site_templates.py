@@ -1,8 +1,8 @@
 """The main text of web pages, by removing what their site repeats from page to page.
 
-Every page is parsed once, into blocks of text and hashed element subtrees. Spark counts the subtrees
-per host, and those on many of a host's pages are its template and are deleted. Counting shrinks a
-host before it is shuffled and the join back can be split, so a host may be of any size.
+Every page is parsed once, into blocks of text and hashed element subtrees. Spark counts the
+subtrees per host, and those on many of a host's pages are its template and are deleted. Counting
+shrinks a host before it is shuffled and the join back can be split, so a host may be of any size.
 """
 
 from __future__ import annotations
@@ -55,9 +55,10 @@ def extract_main_text(
     """``page_id``, ``url``, ``text``, ``n_chars`` and ``template_subtrees`` for every row.
 
     The text is the article's blocks, one per line, with character references decoded and white
-    space collapsed. It is empty if the html is null or has no article. Articles do share paragraphs,
-    so it takes more to delete a subtree within the article than around it. Pages with the same
-    article, such as repeated rows, count once. A page whose url names no host has no template.
+    space collapsed. It is empty if the html is null or has no article. Articles do share
+    paragraphs, so it takes more to delete a subtree within the article than around it. Pages with
+    the same article, such as repeated rows, count once. A page whose url names no host has no
+    template.
     """
     parsed = materialize(
         pages.select(

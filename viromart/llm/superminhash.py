@@ -38,14 +38,15 @@ def signatures(sets: Ragged, size: int) -> np.ndarray:
 
     Every element shuffles the slots in its own way, and offers the slot of rank ``j`` the value
     ``j`` plus a random fraction. A slot keeps its lowest offer. As an element has only one slot of
-    each rank, the slots are won by different elements more often than with independent hashes, which
-    lowers the variance. A set is finished once all its slots are filled, since later ranks offer
-    more; for a large set that is after the first rank.
+    each rank, the slots are won by different elements more often than with independent hashes,
+    which lowers the variance. A set is finished once all its slots are filled, since later ranks
+    offer more; for a large set that is after the first rank.
     """
     result = np.full((len(sets.lengths), size), _UNSET, np.uint64)
     states, owners = sets.values.copy(), sets.row_numbers().astype(np.int64)
-    # Each element's partial shuffle of the slots, as each place's value XOR the place. Zeros are the
-    # unshuffled order, so the table needs no filling and is only made for the unfinished elements.
+    # Each element's partial shuffle of the slots, as each place's value XOR the place. Zeros are
+    # the unshuffled order, so the table needs no filling and is only made for the unfinished
+    # elements.
     shuffles = rows = None
     for rank in range(size):
         states += tx.GOLDEN

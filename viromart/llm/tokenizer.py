@@ -82,7 +82,7 @@ class Tokenizer:
         return lambda text: loaded.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def is_wordwise(self) -> bool:
-        """Whether a space after a word ends its tokens, and starts the next word as a text starts."""
+        """Whether a space ends a word's tokens, and starts the next word as a text starts."""
         if self.library == "sentencepiece":
             loaded = sentencepiece.SentencePieceProcessor(model_proto=self.model)
             pieces = loaded.id_to_piece(list(range(loaded.vocab_size())))
