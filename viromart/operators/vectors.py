@@ -33,7 +33,8 @@ def as_matrices(vectors: pa.Array, width: int | None = None) -> Iterator[np.ndar
     for start in range(0, len(vectors), step):
         bounds = offsets[start : start + step + 1]
         matrix, entries = np.zeros((len(bounds) - 1, width)), slice(bounds[0], bounds[-1])
-        matrix[np.repeat(np.arange(len(matrix)), np.diff(bounds)), positions[entries]] = values[entries]
+        rows = np.repeat(np.arange(len(matrix)), np.diff(bounds))
+        matrix[rows, positions[entries]] = values[entries]
         yield matrix
 
 

@@ -34,8 +34,11 @@ def votu_rank_sum_test(spark: SparkSession, location: str, min_detections: int =
     all_cases, all_controls = (float(size) for size in cohort_sizes(warehouse))
     n, pairs = all_cases + all_controls, all_cases * all_controls
 
+    # Most vOTUs are too rare to test, and are left out before anything is sorted.
+    counts = detections(warehouse).groupBy("votu_id").count()
+    testable = counts.where(F.col("count") >= min_detections).select("votu_id")
     values = (
-        with_cohort(detections(warehouse), warehouse)
+        with_cohort(lookup(detections(warehouse), testable, "votu_id", "left_semi"), warehouse)
         .groupBy("votu_id", "rpkm")
         .agg(F.count_if(is_case()).alias("cases"), F.count_if(is_control()).alias("controls"))
     )

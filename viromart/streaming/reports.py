@@ -90,7 +90,7 @@ def maintain_differential(
     )
     cases, controls = rpkm_or_zero("rpkm_nd"), rpkm_or_zero("rpkm_nt")
     label = F.when(cases + controls > 0, enrichment_pattern(cases, controls, ENRICHMENT_FOLD))
-    labels = maxima.withColumns({"rpkm_nd": cases, "rpkm_nt": controls, "enrichment_pattern": label})
+    labels = maxima.withColumns(dict(rpkm_nd=cases, rpkm_nt=controls, enrichment_pattern=label))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         draft.append(LABEL_CHANGES.table, batch)
@@ -101,7 +101,8 @@ def maintain_differential(
 
 def current_labels(streamed: Snapshot, warehouse: Warehouse) -> DataFrame:
     """The latest comparison of every vOTU that has any abundance."""
-    labels = with_contig(LABEL_CHANGES.read(streamed).dropna(subset="enrichment_pattern"), warehouse)
+    latest = LABEL_CHANGES.read(streamed)
+    labels = with_contig(latest.dropna(subset="enrichment_pattern"), warehouse)
     return labels.select("contig_id", "facts_seen", "rpkm_nd", "rpkm_nt", "enrichment_pattern")
 
 

@@ -60,7 +60,8 @@ def versioned_sink(
 class ChangeLog:
     """A table to which each batch only appends its changes, so that it costs what it brings.
 
-    ``resolve`` reduces any of the rows to one per key, in the same columns and whatever their order.
+    ``resolve`` reduces any of the rows to one per key, in the same columns and whatever their
+    order.
     """
 
     table: str
