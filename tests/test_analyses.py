@@ -187,7 +187,8 @@ def test_count_model_sees_through_study_and_depth(spark, tmp_path):
 def test_count_model_keeps_its_level_on_sparse_counts_without_an_effect(spark, tmp_path):
     dice = np.random.default_rng(2)
     is_case, prevalence = dice.random(160) < 0.5, np.repeat([1, 0.15, 0.008], [20, 600, 200])
-    counts = (dice.random((160, 820)) < prevalence) * (1 + dice.poisson(dice.gamma(2, 20, (160, 820))))
+    is_present = dice.random((160, 820)) < prevalence
+    counts = is_present * (1 + dice.poisson(dice.gamma(2, 20, (160, 820))))
     folder = write_folder(tmp_path, **study_tables(counts, is_case, ["S0", "S1"] * 80))
     fits = count_model_differential(spark, folder).toPandas()
     tested = fits.dropna(subset="q_value")

@@ -1,13 +1,11 @@
-"""Clustered tables let lookups skip most files, and stay so; k-means leaves no group empty."""
+"""Clustered tables let lookups skip most files, and stay so."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from tests.example_run import example_run, write_run
 from tests.support import settings
-from viromart.operators.clustering import refine
 from viromart.plans.ingest.loader import load_runs
 from viromart.plans.maintenance.layout import cluster_tables
 from viromart.plans.maintenance.repairs import tpm_refresh
@@ -38,7 +36,8 @@ def assert_lookups_are_cheap(warehouse: Warehouse) -> None:
         (FACTS, COVERAGE_FOLDER, "true", "covered_fraction >= 0.75"),
     ]:
         wanted = warehouse.snapshot.read(table.name).where(condition)
-        assert warehouse.snapshot.read_folders(table.name, folder, [value]).count() == wanted.count()
+        read = warehouse.snapshot.read_folders(table.name, folder, [value])
+        assert read.count() == wanted.count()
 
 
 def test_the_layout_outlasts_a_load_and_a_repair(spark, medium, tmp_path):
@@ -52,12 +51,3 @@ def test_the_layout_outlasts_a_load_and_a_repair(spark, medium, tmp_path):
     with settings(spark, MANY_FILES):
         tpm_refresh(spark, location)
     assert_lookups_are_cheap(open_warehouse(spark, location))
-
-
-def test_a_centre_without_points_moves_to_the_furthest_one(spark):
-    width = 20_000
-    vectors = [({0: 1.0},), ({0: 3.0},), ({width - 1: 9.0},)]
-    centres = np.zeros((2, width))
-    centres[1, 5] = 100
-    _, means = refine(spark.createDataFrame(vectors, "vector map<long,double>"), centres)
-    assert means[:, [0, -1]].tolist() == [[2, 0], [0, 9]] and means.sum() == 11

@@ -107,7 +107,7 @@ def test_json_numbers_are_kept_as_written(spark, tmp_path):
 
 def test_trailing_text_spoils_a_document_but_deep_nesting_does_not(spark, tmp_path):
     start, deep = '{"topology": "DTR"', "[" * 1100 + '"]"' + "]" * 1100
-    texts = [start + "} x", start + "},1]", start + "}]", f'{start}, "deep": {deep}}}', start + "} "]
+    texts = [start + end for end in ("} x", "},1]", "}]", f', "deep": {deep}}}', "} ")]
     folder = documents(tmp_path, *texts)
     found = tuples(json_annotations(spark, folder), "contig_id", "topology")
     assert [topology for _, topology in found] == [None, None, None, "DTR", "DTR"]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.example_run import example_run, write_run
-from tests.support import duckdb_over, read_rows, tuples, write_folder
+from tests.support import SCHEMAS, assert_same_rows, duckdb_over, read_rows, tuples, write_folder
 from viromart.operators.constraints import ConstraintError
 from viromart.plans.ingest.backfills import load_retry, load_samples
 from viromart.plans.ingest.loader import LOAD_LOG, LOAD_PROBLEMS, load_runs
@@ -139,7 +139,8 @@ def test_exactly_the_listed_coverage_files_are_read(spark, location, runs):
     warehouse = open_warehouse(spark, location)
     assert sizes(spark, location) == [4, 6, 6, 8, 15]
     assert tuples(warehouse.samples.select("sample_name", "read_accession").dropna()) == known[1:]
-    assert tuples(warehouse.snapshot.read(LOAD_PROBLEMS), "file_sample", "cell_text", "problem") == [
+    problems = warehouse.snapshot.read(LOAD_PROBLEMS)
+    assert tuples(problems, "file_sample", "cell_text", "problem") == [
         ("", "A" * 21, "too_long"),
         ("..", None, "missing_file"),
     ]
@@ -157,8 +158,8 @@ def test_unfinished_files_reject_a_run_until_it_is_corrected_and_retried(spark,
 
     write_run(runs / "1", example_run())
     assert load_runs(spark, str(runs), location) is None
-    retried = load_runs(spark, str(runs), location, retry=True).outcomes
-    assert tuples(retried, "run_id", "status") == [(1, "committed"), (2, "rejected"), (3, "rejected")]
+    retried = load_runs(spark, str(runs), location, retry=True).outcomes.select("run_id", "status")
+    assert tuples(retried) == [(1, "committed"), (2, "rejected"), (3, "rejected")]
     assert sizes(spark, location) == [2, 6, 6, 16, 11]
 
 
@@ -187,6 +188,29 @@ def test_a_retried_run_loses_its_bad_lines_and_overrides_later_runs(spark, tmp_p
     assert tuples(load_retry(spark, folder)) == expected
 
 
+def test_a_retry_equals_delivering_the_corrected_runs_last(spark, awkward, tmp_path):
+    def result(folder, job):
+        return duckdb_over(folder).sql(portable_sql(job)).to_arrow_table()
+
+    bad = {
+        (row["table_name"], row["run_id"], row.get("file_sample", ""), row["line_no"])
+        for check in ("check_not_null", "check_domain", "check_range", "check_type_limits")
+        for row in result(awkward, check).to_pylist()
+    }
+    rejected = {run_id for _, run_id, _, _ in bad}
+    tables = {name: read_rows(awkward, name) for name in SCHEMAS}
+    for kind in (MANIFEST, SUMMARY, COVERAGE, ANNOTATION):
+        lines, tables[kind.table] = tables[kind.table], []
+        for line in lines:
+            run_id, sample = line["run_id"], line["sample_name"] if kind is COVERAGE else ""
+            if (kind.table, run_id, sample, line["line_no"]) not in bad:
+                tables[kind.table].append(line | {"run_id": run_id + 10**15 * (run_id in rejected)})
+
+    expected = result(write_folder(tmp_path, **tables), "load_restart")
+    assert rejected and expected.num_rows
+    assert_same_rows(load_retry(spark, awkward).select(expected.column_names).toArrow(), expected)
+
+
 def test_a_second_backfill_continues_the_first(spark, awkward, tmp_path):
     first = tuples(load_samples(spark, awkward, str(tmp_path)))
     assert tuples(load_samples(spark, awkward, str(tmp_path))) == first

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from viromart.operators import pairs, similarity
 from viromart.operators.bitsets import holders_per_label
+from viromart.operators.clustering import refine
 from viromart.operators.components import connected_components
 from viromart.operators.false_discovery import with_q_values
 from viromart.operators.matrices import nonnegative_factors, principal_scores
@@ -173,6 +174,19 @@ def test_similarity_join_misses_no_pair(spark, monkeypatch, threshold, min_size)
     assert tuples(similarity.similar_sets(contents, threshold, min_size)) == expected
 
 
+def test_a_set_that_resembles_all_others_is_compared_chunk_by_chunk(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_ITEMS_PER_CHUNK", 8)
+    # Set 0 has 40 items. Each other set has 30 of them and 10 of its own, which gives 30 / 50.
+    dice = random.Random(4)
+    rows = [(0, item) for item in range(40)] + [
+        (member, item)
+        for member in range(1, 120)
+        for item in [*dice.sample(range(40), 30), *range(100 * member, 100 * member + 10)]
+    ]
+    found = similarity.similar_sets(spark.createDataFrame(rows, ["member", "item"]), 0.6, 5)
+    assert tuples(found) == [(0, member, 30, 0.6) for member in range(1, 120)]
+
+
 def test_sets_that_share_too_little_are_never_compared(spark, monkeypatch):
     compared = []
     verify = similarity._verify
@@ -231,6 +245,15 @@ def test_shuffles_across_blocks_are_uniform_permutations(spark):
     assert len(frequencies) == 21 and 150 < frequencies.min() < frequencies.max() < 250
 
 
+def test_a_centre_without_points_moves_to_the_furthest_one(spark):
+    width = 20_000
+    vectors = [({0: 1.0},), ({0: 3.0},), ({width - 1: 9.0},)]
+    centres = np.zeros((2, width))
+    centres[1, 5] = 100
+    _, means = refine(spark.createDataFrame(vectors, "vector map<long,double>"), centres)
+    assert means[:, [0, -1]].tolist() == [[2, 0], [0, 9]] and means.sum() == 11
+
+
 def test_principal_scores_converge_on_a_flat_spectrum(spark):
     dice = np.random.default_rng(5)
     matrix = dice.random((70, 90)) * (dice.random((70, 90)) < 0.2)
