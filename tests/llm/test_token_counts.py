@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import read_rows, tuples
@@ -45,6 +46,15 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert counts(["known"], by=other) == ([1], 5)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [("word_bpe_49k.json", "a b"), ("byte_bpe_50k.json", "a\nb"), ("piece_bpe_32k.model", "a\nb")],
+)
+def test_line_breaks_stay_for_tokenizers_that_tell_them_from_spaces(spark, name, expected):
+    normalised = Tokenizer.from_file(name).normalised(F.lit("a\nb"))
+    assert tuples(spark.range(1).select(normalised)) == [(expected,)]
+
+
 def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(documents(spark, []), Tokenizer.from_file("piece_bpe_32k.model")).isEmpty()
 

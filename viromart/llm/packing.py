@@ -44,7 +44,7 @@ def pack_documents(
     Documents at the same point of the curve are ordered by id.
     """
     encoded = tokenizer.map_ids(
-        "text", lambda ids: _encode(ids, end_id), "ids binary, vector binary"
+        tokenizer.normalised(F.col("text")), lambda ids: _encode(ids, end_id), "ids binary, vector binary"
     )
     tokens = materialize(
         documents.select("doc_id", encoded.alias("encoded")).select(

@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -104,7 +105,11 @@ class Tokenizer:
         text = F.coalesce(text, F.lit(""))
         encode = self.encoder()
         if self.library == "sentencepiece" and encode(f"a{_SPACE_MARK * 2}b") == encode("a  b"):
-            return F.replace(text, F.lit(_SPACE_MARK), F.lit(" "))
+            text = F.replace(text, F.lit(_SPACE_MARK), F.lit(" "))
+        # Words that only a line break parts would otherwise be one word, which hardly ever recurs.
+        pairs = product(("", *_PROBES), repeat=2)
+        if all(encode("\n".join(p)) == encode(" ".join(p)) for p in pairs) and self.is_wordwise():
+            text = F.replace(text, F.lit("\n"), F.lit(" "))
         return text
 
     def map_ids(
