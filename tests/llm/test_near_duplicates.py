@@ -116,6 +116,13 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert tuples(kept, "doc_id", "text") == expected
 
 
+def test_the_row_that_stays_does_not_depend_on_the_order_of_its_twins(spark):
+    twins = [(1, "a b", "aa", "first"), (1, "a b", None, "second"), (1, "a b", "bb", None)]
+    forward = tuples(drop_near_duplicates(documents(spark, twins)), "lang", "source")
+    backward = tuples(drop_near_duplicates(documents(spark, twins[::-1])), "lang", "source")
+    assert len(forward) == 1 and forward == backward
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 

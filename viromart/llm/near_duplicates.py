@@ -61,10 +61,15 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One whole row of each component, and the rows with a null id, which belong to none."""
+    """One whole row of each component, and the rows with a null id, which belong to none.
+
+    Of rows that share the kept id, the one whose text sorts last stays. If their texts are equal
+    too, a hash of the other columns decides, so that a rerun or a retried task keeps the same row.
+    """
     kept = find_near_duplicates(documents, similarity).where("kept").select("doc_id")
     identified = documents.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
-    with_last_text = F.max_by("row", F.struct("row.text"))
+    other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    with_last_text = F.max_by("row", F.struct("row.text", other_columns))
     one_per_id = identified.groupBy("doc_id").agg(with_last_text.alias("row"))
     survivors = one_per_id.join(kept, "doc_id", "left_semi").select("row.*")
     return survivors.union(documents.where(F.isnull("doc_id")))
