@@ -43,9 +43,8 @@ def pack_documents(
     each further copy goes on a further lap of the curve, so that it does not follow its original.
     Documents at the same point of the curve are ordered by id.
     """
-    encoded = tokenizer.map_ids(
-        tokenizer.normalised(F.col("text")), lambda ids: _encode(ids, end_id), "ids binary, vector binary"
-    )
+    text = tokenizer.normalised(F.col("text"))
+    encoded = tokenizer.map_ids(text, lambda ids: _encode(ids, end_id), "ids binary, vector binary")
     tokens = materialize(
         documents.select("doc_id", encoded.alias("encoded")).select(
             F.monotonically_increasing_id().alias("row"),
