@@ -9,13 +9,14 @@ import pytest
 from tests.support import SCHEMAS, Rows, read_rows, tuples, write_folder
 from viromart.plans.ecology.composition import taxon_abundance_rollup
 from viromart.plans.ecology.diversity import votu_accumulation_curve
-from viromart.plans.ecology.mapping import coverage_threshold_sweep
+from viromart.plans.ecology.mapping import approx_rpkm_quantiles, coverage_threshold_sweep
 from viromart.plans.genomics.clusters import cluster_membership, votu_cluster_merge
 from viromart.plans.genomics.gene_functions import resistance_gene_burden
 from viromart.plans.genomics.structure import gene_neighbor_pairs
-from viromart.plans.ingest.previews import assign_keys, load_report
+from viromart.plans.ingest.previews import assign_keys, load_dry_run, load_report
 from viromart.plans.maintenance.repairs import tpm_refresh
-from viromart.schema import GENES, TAXONOMY
+from viromart.plans.reports.documents import json_field_profile
+from viromart.schema import FACTS, GENES, SAMPLES, TAXONOMY
 
 
 def copy_with(folder: str, target: Path, **changed: Rows) -> str:
@@ -86,3 +87,54 @@ def test_reversing_and_reloading_the_genes_changes_nothing(spark, medium, tmp_pa
     ]
     changed = copy_with(medium, tmp_path, dim_gene_annotations=genes)
     assert tuples(job(spark, changed)) == tuples(job(spark, medium)) != []
+
+
+def test_new_ids_ignore_row_order_and_repeated_lines(spark, small, tmp_path):
+    lines = read_rows(small, "raw_votu_summary")
+    repeats = [row | {"line_no": row["line_no"] + 10**6} for row in lines]
+    changed = copy_with(small, tmp_path, raw_votu_summary=(lines + repeats)[::-1])
+    columns = ("contig_id", "votu_id", "is_new")
+    expected = tuples(assign_keys(spark, small), *columns)
+    assert tuples(assign_keys(spark, changed), *columns) == expected
+
+
+def test_a_dry_run_judges_a_run_without_other_runs_or_stored_tables(spark, small, tmp_path):
+    among_all = load_dry_run(spark, small).collect()
+    last = max(among_all, key=lambda row: row.run_id)
+    its_lines = {
+        name: [row for row in read_rows(small, name) if row["run_id"] == last.run_id]
+        for name in ("raw_manifest", "raw_votu_summary", "raw_coverage", "raw_genes")
+    }
+    assert len(among_all) > 1
+    assert load_dry_run(spark, write_folder(tmp_path, **its_lines)).collect() == [last]
+
+
+def test_a_cohorts_curve_ignores_the_other_cohort(spark, small, tmp_path):
+    cases = [row for row in read_rows(small, SAMPLES.name) if row["cohort_type"] == "ND"]
+    ids = {row["sample_id"] for row in cases}
+    facts = [row for row in read_rows(small, FACTS.name) if row["sample_id"] in ids]
+    alone = copy_with(small, tmp_path, dim_samples=cases, fact_votu_metrics=facts)
+    expected = tuples(votu_accumulation_curve(spark, small).where("cohort_type = 'ND'"))
+    assert tuples(votu_accumulation_curve(spark, alone)) == expected != []
+
+
+def test_a_higher_quantile_never_has_a_lower_rpkm(spark, small):
+    quantiles = approx_rpkm_quantiles(spark, small).toPandas().astype({"approx_rpkm": float})
+    group = list(quantiles.columns.drop(["quantile_pct", "approx_rpkm"]))
+    ascending = quantiles.sort_values("quantile_pct").groupby(group, dropna=False)
+    steps = ascending["approx_rpkm"].diff().dropna()
+    assert (steps >= 0).all() and (steps > 0).any()
+
+
+def test_the_field_profile_ignores_key_order_and_spacing(spark, small, tmp_path_factory):
+    votu = read_rows(small, TAXONOMY.name)[0]
+
+    def profile(document: str) -> list[tuple]:
+        votus = [votu | {"raw_genomad_annotations": document}]
+        folder = write_folder(tmp_path_factory.mktemp("profile"), dim_viral_taxonomy=votus)
+        return tuples(json_field_profile(spark, folder))
+
+    compact = '{"topology":"DTR","classification":{"fdr":0.5,"scores":[1,2]},"flags":[]}'
+    spaced = """ { "flags" : [ ],
+        "classification" : { "scores" : [ 1 , 2 ] , "fdr" : 0.5 } , "topology" : "DTR" } """
+    assert profile(compact) == profile(spaced) != []
