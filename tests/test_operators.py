@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from viromart.operators import pairs, similarity
+from viromart.operators import matrices, pairs, similarity
 from viromart.operators.bitsets import holders_per_label
 from viromart.operators.clustering import refine
 from viromart.operators.components import connected_components
@@ -284,3 +285,20 @@ def test_nonnegative_factors_rebuild_a_matrix_of_that_rank(spark):
     assert rows.min() >= 0 and columns.min() >= 0
     assert np.linalg.norm(rows @ columns.T - matrix) < 0.05 * np.linalg.norm(matrix)
     assert columns.argmax(axis=1).tolist() == [0] * 5 + [1] * 5 + [2] * 5
+
+
+def test_panels_give_the_factors_of_joins_without_joining_in_each_pass(spark, monkeypatch):
+    dice = np.random.default_rng(7)
+    matrix = dice.random((20, 30)) * (dice.random((20, 30)) < np.linspace(0.1, 1, 30))
+    cells = as_cells(spark, matrix)
+
+    def product(**options) -> np.ndarray:
+        factors = nonnegative_factors(cells, rank=2, tolerance=0.5, **options)
+        rows, columns = (np.array([vector for _, vector in tuples(side)]) for side in factors)
+        return rows @ columns.T
+
+    monkeypatch.setattr(matrices, "lookup", joins := Mock(wraps=matrices.lookup))
+    in_panels = product()
+    assert joins.call_count == 1
+    assert product(panel_cells=12) == pytest.approx(in_panels, abs=1e-9)
+    assert joins.call_count > 2

@@ -7,15 +7,20 @@ no harder than a hot join key. Only square matrices of the vectors' length are e
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viromart.operators.joins import lookup
-from viromart.operators.vectors import gram_matrix, map_vectors, vector_times
-from viromart.session import materialize, release
+from viromart.operators.ordering import sum_before, with_running
+from viromart.operators.vectors import as_matrix, as_vectors, gram_matrix, map_vectors, vector_times
+from viromart.session import materialize, materialize_result, release
 
 # Directions added per pass of the eigensolver, and the most that it carries into the next.
 _NEW_DIRECTIONS = 16
@@ -26,6 +31,10 @@ _NOISE = 1e-11
 
 _DESCENT_SWEEPS = 30
 
+# A task holds one panel of columns, which has fewer than twice this many cells.
+PANEL_CELLS = 3_000_000
+_FEWEST_PANELS = 12
+
 
 def principal_scores(
     cells: DataFrame, components: int, tolerance: float = 0.01, max_passes: int = 100
@@ -64,29 +73,36 @@ def principal_scores(
 
 
 def nonnegative_factors(
-    cells: DataFrame, rank: int, tolerance: float = 0.002
+    cells: DataFrame, rank: int, tolerance: float = 0.002, panel_cells: int = PANEL_CELLS
 ) -> tuple[DataFrame, DataFrame]:
     """Non-negative row and column factors whose product is close to the matrix, zeros included.
 
     Alternating least squares, until a pass improves the explained sum of squares by less than
     ``tolerance`` of it. Each column factor has unit length, and the strongest comes first.
+
+    The cells are dealt once into panels of whole columns, and stay there. A pass exchanges only
+    one vector each way for every row of a panel.
     """
-    cells = materialize(cells)
+    panels = _Panels.of(cells, panel_cells)
     # Rows start as random mixtures, made uneven so that the factors soon grow apart.
     start = F.transform(_random_vector("row", rank, 0.0), lambda weight: weight**8)
-    rows = materialize(cells.select("row").distinct().withColumn("vector", start))
+    of_rows = panels.cells.groupBy("row").agg(F.collect_set("panel").alias("panels"))
+    rows = stored = materialize(of_rows.withColumn("vector", start))
     row_gram, explained = gram_matrix(rows, rank), 0.0
     while True:
-        columns = _fit_side(cells, rows, "row", row_gram)
-        release(rows)
-        column_gram = gram_matrix(columns, rank)
-        rows = _fit_side(cells, columns, "column", column_gram)
-        row_gram = gram_matrix(rows, rank)
-        previous, explained = explained, float((row_gram * column_gram).sum())
+        sums, column_gram = panels.sweep(rows, row_gram)
+        fit = map_vectors(partial(_nonnegative_fit, column_gram))
+        fitted = sums.where("gram_row IS NULL").select("row", "panels", fit.alias("vector"))
+        fitted_gram = gram_matrix(fitted, rank)
+        previous, explained = explained, float((fitted_gram * column_gram).sum())
         if not explained - previous > tolerance * explained:
             break
-        release(columns)
-    release(cells)
+        release(stored)
+        rows, row_gram, stored = fitted, fitted_gram, sums
+    columns = panels.columns(rows, row_gram)
+    rows, row_gram = fitted.drop("panels"), fitted_gram
+    release(stored)
+    panels.release()
 
     lengths = np.sqrt(np.diag(column_gram))
     order = np.argsort(-np.diag(row_gram) * lengths**2, kind="stable")
@@ -97,6 +113,118 @@ def nonnegative_factors(
     )
 
 
+@dataclass(frozen=True)
+class _Panels:
+    """The ``cells`` of a matrix, each with the ``panel`` of its column.
+
+    ``held`` has the cells of all panels, cached where their tasks run. A column that is too long
+    for a panel, or has nulls, is in none: its cells are ``loose`` and are multiplied by joins.
+    """
+
+    cells: DataFrame
+    held: DataFrame
+    loose: DataFrame | None
+    tasks: int
+
+    @classmethod
+    def of(cls, cells: DataFrame, panel_cells: int) -> _Panels:
+        cells = materialize(cells)
+        total = cells.count()
+        tasks = max(-(-total // panel_cells), _FEWEST_PANELS)
+        deal = partial(_with_panel, cells, total // tasks + 1, panel_cells)
+        dealt = materialize_result(cells.sparkSession, deal)
+        release(cells)
+        held = dealt.where("panel IS NOT NULL").repartitionById(tasks, "panel")
+        loose = dealt.where("panel IS NULL")
+        cached = held.sortWithinPartitions("panel").persist()
+        return cls(dealt, cached, loose if cached.count() < total else None, tasks)
+
+    def columns(self, rows: DataFrame, gram: np.ndarray) -> DataFrame:
+        """The best column factor, given the row factor and its Gram matrix."""
+        schema = f"{self.cells.select('column').schema.toDDL()}, vector array<double>"
+        columns = materialize(self._apply(rows, gram, _panel_columns, schema))
+        if self.loose is None:
+            return columns
+        return columns.unionByName(_fit_side(self.loose, rows, "row", gram))
+
+    def sweep(self, rows: DataFrame, gram: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+        """The matrix times that column factor, and the factor's Gram matrix.
+
+        Both are sums over the panels, so the table holds the latter too, numbered by ``gram_row``.
+        """
+        rank, key = len(gram), self.cells.select("row").schema.toDDL()
+        schema = f"{key}, panel int, gram_row int, vector array<double>"
+        parts, column_gram = self._apply(rows, gram, _panel_sums, schema), np.zeros_like(gram)
+        loose_columns = [] if self.loose is None else [_fit_side(self.loose, rows, "row", gram)]
+        for columns in loose_columns:
+            column_gram += gram_matrix(columns, rank)
+            products = _product(self.loose, columns, "column", rank)
+            parts = parts.unionByName(products, allowMissingColumns=True)
+        total = F.array(*(F.sum(F.col("vector")[i]) for i in range(rank))).alias("vector")
+        panels = F.collect_list("panel").alias("panels")
+        # A panel gives each row once, so there is nothing to add up ahead of the shuffle.
+        sums = materialize(parts.repartition("row").groupBy("row", "gram_row").agg(total, panels))
+        release(*loose_columns)
+        for part in sums.where("gram_row IS NOT NULL").collect():
+            column_gram[part.gram_row] += part.vector
+        return sums, column_gram
+
+    def release(self) -> None:
+        self.held.unpersist()
+        release(self.cells)
+
+    def _apply(self, rows: DataFrame, gram: np.ndarray, step: Callable, schema: str) -> DataFrame:
+        """Run ``step`` on the cells of each panel and the vectors of the rows that occur in it."""
+        sent = rows.select(F.explode("panels").alias("panel"), "row", "vector")
+        vectors = sent.repartitionById(self.tasks, "panel").groupBy("panel")
+        both = self.held.groupBy("panel").cogroup(vectors)
+        return both.applyInArrow(lambda cells, factor: step(gram, cells, factor), schema)
+
+
+def _with_panel(cells: DataFrame, size: int, longest: int) -> DataFrame:
+    """Deal the columns of at most ``longest`` cells into panels of about ``size`` cells.
+
+    Columns that begin in the same row go together, so that a row occurs in fewer panels.
+    """
+    columns = cells.groupBy("column").agg(
+        F.count("*").alias("cells"),
+        F.expr("count(row, column, value) AS complete"),
+        F.min("row").alias("first_row"),
+    )
+    short = columns.where(f"complete = cells AND cells <= {longest}").withColumn("all", F.lit(0))
+    placed = with_running(short, ["all"], ["first_row", "column"], earlier=sum_before("cells"))
+    panels = placed.selectExpr("column", f"int(earlier div {size}) AS panel")
+    return lookup(cells, panels, "column", "left")
+
+
+def _fit_panel(
+    gram: np.ndarray, cells: pa.Table, factor: pa.Table
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A panel's columns, their best vectors given the row ``factor``, and its cells times them."""
+    rows = pc.index_in(cells["row"], factor["row"].combine_chunks()).to_numpy().astype(np.intp)
+    encoded = cells["column"].combine_chunks().dictionary_encode()
+    columns, values = encoded.indices.to_numpy().astype(np.intp), cells["value"].to_numpy()
+
+    def times(vectors: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(target, values * part[source]) for part in vectors.T])
+
+    products = times(as_matrix(factor["vector"].combine_chunks()), rows, columns)
+    fit = _nonnegative_fit(gram, products)
+    return encoded.dictionary, fit, times(fit, columns, rows)
+
+
+def _panel_columns(gram: np.ndarray, cells: pa.Table, factor: pa.Table) -> pa.Table:
+    columns, fit, _ = _fit_panel(gram, cells, factor)
+    return pa.table({"column": columns, "vector": as_vectors(fit)})
+
+
+def _panel_sums(gram: np.ndarray, cells: pa.Table, factor: pa.Table) -> pa.Table:
+    _, fit, products = _fit_panel(gram, cells, factor)
+    of_rows = factor.select(["row", "panel"]).append_column("vector", as_vectors(products))
+    of_gram = {"gram_row": np.arange(len(gram), dtype=np.int32), "vector": as_vectors(fit.T @ fit)}
+    return pa.concat_tables([of_rows, pa.table(of_gram)], promote_options="default")
+
+
 def _random_vector(key: str, length: int, lowest: float) -> Column:
     """Repeatable uniform numbers, in an interval of width 1, for each value of ``key``."""
     numbers = (f"pmod(xxhash64({i}, {key}), 1000003) / 1000003 + {lowest}d" for i in range(length))
