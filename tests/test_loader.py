@@ -79,6 +79,23 @@ def test_a_later_run_refreshes_only_the_updatable_columns(spark, location, runs)
     assert high_confidence_votus(spark, location).count() == 4
 
 
+def test_a_reload_writes_again_only_the_files_in_which_a_value_changes(spark, location, runs):
+    run = example_run()
+    write_run(runs / "1", run)
+    load_runs(spark, str(runs), location)
+    first = open_warehouse(spark, location).snapshot
+
+    run[SUMMARY, ""][0]["virus_score"] = "0.125"
+    write_run(runs / "1", run)
+    load_runs(spark, str(runs), location, reload=True)
+    second = open_warehouse(spark, location)
+
+    replaced = [t.name for t in TABLES if first.read_unshared(t.name, second.snapshot).count()]
+    assert replaced == ["dim_viral_taxonomy"]
+    assert tuples(second.taxonomy.where("virus_score = 0.125"), "contig_id") == [("c1",)]
+    assert sizes(spark, location) == [2, 6, 6, 16, 11]
+
+
 def test_any_fault_rejects_its_own_run_and_no_other(spark, location, runs):
     expected = []
     for run_id, (file, column, value, problem) in enumerate(FAULTS):
