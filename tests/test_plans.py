@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tests.support import settings
 from viromart.jobs import all_jobs
 from viromart.operators.joins import with_group_totals
-from viromart.session import concurrently, materialize, scratch_folder, scratch_scope, shared_root
+from viromart.session import (
+    concurrently,
+    configure,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_root,
+)
 from viromart.sources import filesystem
 
 # Jobs that return one lazy plan, so that all of their work can be inspected.
@@ -92,6 +99,12 @@ def test_a_hot_key_is_split_when_totals_are_joined_back(spark, capsys):
         assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_generated_code_stays_short_enough_for_the_jvm_to_compile(spark):
+    session = spark.newSession()
+    configure(session)
+    assert int(session.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     root = shared_root(spark).removeprefix("file:")
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
